@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, is_dataclass, replace
 from decimal import Decimal
 from typing import Any
 
@@ -75,20 +75,19 @@ class AuditRules:
     @classmethod
     def from_dict(cls, settings: dict[str, Any]) -> AuditRules:
         """Build rules from parsed JSON. Settings that are left out keep their defaults."""
-        defaults = {field.name: field.default for field in fields(cls)}
-        unknown = sorted(settings.keys() - defaults.keys())
-        if unknown:
-            raise ValueError(f"Unknown audit rules: {', '.join(unknown)}")
-        return cls(**{name: _typed_like(defaults[name], value) for name, value in settings.items()})
+        return _typed_like(cls(), settings, "rules")
 
 
-def _typed_like(default: Any, value: Any) -> Any:
-    if isinstance(default, SchemeSelection):
-        return SchemeSelection(**{name: _frozen(part) for name, part in value.items()})
-    if isinstance(default, Decimal):
+def _typed_like(default: Any, value: Any, name: str) -> Any:
+    """The JSON `value` of the setting `name` as the type of its default."""
+    if is_dataclass(default) and isinstance(value, dict):
+        if unknown := sorted(value.keys() - vars(default).keys()):
+            raise ValueError(f"Unknown settings in {name}: {', '.join(unknown)}")
+        return replace(default, **{key: _typed_like(getattr(default, key), part, key) for key, part in value.items()})
+    if isinstance(default, Decimal) and type(value) in (int, float):
         return Decimal(str(value))
-    return _frozen(value)
-
-
-def _frozen(value: Any) -> Any:
-    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+    if isinstance(default, tuple) and isinstance(value, list):
+        return tuple(tuple(item) if isinstance(item, list) else item for item in value)
+    if type(value) is type(default) or default is None and isinstance(value, str):
+        return value
+    raise ValueError(f"The setting {name} cannot be {value!r}")

@@ -9,7 +9,7 @@ from claimsieve.functions.money import money
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.master import SchemeTerms
 from claimsieve.operators.pricing import fill_baskets, price_baskets
-from claimsieve.operators.relational import lookup, occurrence_number
+from claimsieve.operators.relational import lookup, occurrence_number, union_ragged
 from claimsieve.run_window import RunWindow
 
 USAGE_KEY = ["period", "scheme_code", "retailer_id"]
@@ -46,33 +46,46 @@ def retailer_usage(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
     )
 
 
-def expected_discount(baskets: DataFrame, usage: DataFrame, terms: SchemeTerms, rules: AuditRules) -> DataFrame:
-    """What each claim should have been: its price, unless the retailer's uses are spent, up to the cap.
+def price_claims(baskets: DataFrame, usage: DataFrame, terms: SchemeTerms) -> DataFrame:
+    """Each claim's slab price, with the `cap` and the retailer's `usage_limit` that still have to be applied.
 
     A claim without an eligible product or a matching slab is not priced and gives no row.
     """
     priced = price_baskets(baskets, terms, keep=["retailer_id", "amount"]).where("priced IS NOT NULL")
     priced = lookup(priced, terms.schemes().drop("usage_limit"), "scheme_code", "inner")
-    numbered = occurrence_number(priced, USAGE_KEY, ["ship_date", "invoice_id"], "use_number")
-    earns_nothing = "over_limit OR groups_missing" if rules.enforce_all_groups else "over_limit"
-    return (
-        lookup(numbered, usage.select(*USAGE_KEY, "usage_limit"), USAGE_KEY)
-        .selectExpr(
-            *AUDIT_KEY,
-            "retailer_id",
-            "amount AS claimed",
-            "priced",
-            "groups_bought < group_count AS groups_missing",
-            "use_number",
-            "(use_number > usage_limit) IS TRUE AS over_limit",
-            f"IF({earns_nothing}, 0, priced) AS earned",
-            "(cap < earned) IS TRUE AS capped",
-            "least(earned, cap) AS expected",
-        )
-        .drop("earned")
+    return lookup(priced, usage.select(*USAGE_KEY, "usage_limit"), USAGE_KEY).selectExpr(
+        *AUDIT_KEY,
+        "retailer_id",
+        "amount AS claimed",
+        "priced",
+        "groups_bought < group_count AS groups_missing",
+        "cap",
+        "usage_limit",
     )
 
 
+def number_uses(priced: DataFrame) -> DataFrame:
+    """Add the `use_number`, which counts a retailer's priced claims on a scheme through the period."""
+    return occurrence_number(priced, USAGE_KEY, ["ship_date", "invoice_id"], "use_number")
+
+
+def number_limited_uses(priced: DataFrame) -> DataFrame:
+    """Like `number_uses`, but only for the few claims that are under a limit. The others get null."""
+    return union_ragged(number_uses(priced.where("usage_limit IS NOT NULL")), priced.where("usage_limit IS NULL"))
+
+
+def expected_discount(numbered: DataFrame, rules: AuditRules) -> DataFrame:
+    """What each claim should have been: its price, unless the retailer's uses are spent, up to the cap."""
+    earns_nothing = "over_limit OR groups_missing" if rules.enforce_all_groups else "over_limit"
+    return numbered.selectExpr(
+        "*",
+        "(use_number > usage_limit) IS TRUE AS over_limit",
+        f"IF({earns_nothing}, 0, priced) AS earned",
+        "(cap < earned) IS TRUE AS capped",
+        "least(earned, cap) AS expected",
+    ).drop("earned", "cap", "usage_limit")
+
+
 def rate_audit(expected: DataFrame, window: RunWindow, rules: AuditRules) -> DataFrame:
     """The claims that differ from their expected discount by more than the tolerance, with the reason.
 

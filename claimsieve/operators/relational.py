@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from claimsieve.sources.staging import materialize
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table on a key that may be very frequent, such as a scheme or a retailer.
 
     Spark broadcasts the table if it finds it small, and otherwise splits the oversized partitions
-    of the join. It can split them only when both sides come straight out of a shuffle, which a table
-    that was just grouped by the key does not. Rebalancing gives it a shuffle of its own.
+    of the join. It can split them only when both sides come straight out of a shuffle, and it skips
+    that shuffle for a table that was just grouped by the key. A coalesce that merges nothing makes
+    it forget the grouping, and costs nothing when the table is broadcast.
     """
-    return rows.join(table.hint("rebalance"), key, how)
+    return rows.join(table.coalesce(_ALL_PARTITIONS), key, how)
 
 
 def flag_exists(rows: DataFrame, others: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -60,6 +63,5 @@ def occurrence_number(rows: DataFrame, key: Sequence[str], order: Sequence[str],
     return (
         ranges.withColumn(name, F.row_number().over(Window.partitionBy(piece).orderBy(*order)))
         .join(offsets, piece, "left")
-        .withColumn(name, F.expr(f"{name} + coalesce(_before, 0)"))
-        .drop("_range", "_before")
+        .selectExpr(*rows.columns, f"{name} + coalesce(_before, 0) AS {name}")
     )

@@ -26,11 +26,6 @@ def period_profile(rows: DataFrame, control: str = "0") -> DataFrame:
     )
 
 
-def control_totals(rows: DataFrame, control: str = "0") -> DataFrame:
-    """One row with the `row_count` and the `control_total` of the expression `control`."""
-    return rows.agg(F.expr("count(*) AS row_count"), total("control_total", of=control))
-
-
 def require_same_totals(before: DataFrame, after: DataFrame, control: str) -> None:
     """Raise `ValueError` if a step that should only add columns changed the row count or a control total."""
     both = before.selectExpr("-1 AS sign", control).unionByName(after.selectExpr("1 AS sign", control))

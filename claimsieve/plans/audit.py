@@ -158,12 +158,16 @@ class AuditPlan:
         goods = invoiced_goods(*self._lines())
         return rates.eligible_baskets(claims, goods, self.inputs.products, self.rate_terms, self.window)
 
+    @step
+    def priced_claims(self) -> DataFrame:
+        """The slab price of each claim."""
+        baskets = self.eligible_baskets
+        return rates.price_claims(baskets, rates.retailer_usage(self.written("claims"), self.rate_terms), self.rate_terms)
+
     @step
     def expected_discount(self) -> DataFrame:
         """What each claim should have been."""
-        baskets = self.eligible_baskets
-        usage = rates.retailer_usage(self.written("claims"), self.rate_terms)
-        return rates.expected_discount(baskets, usage, self.rate_terms, self.rules)
+        return rates.expected_discount(rates.number_limited_uses(self.written("priced_claims")), self.rules)
 
     @step
     def rate_audit(self) -> DataFrame:

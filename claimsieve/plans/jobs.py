@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.config import SchemeSelection
+from claimsieve.functions.money import total
 from claimsieve.operators.classification import schemes_without_family
 from claimsieve.operators.readiness import GAPS, gap_report
 from claimsieve.operators.reports import format_report, readable_headers
@@ -61,6 +62,11 @@ class Job:
         """Let later steps of the plan read the stored table instead of computing it."""
         plan.use(self.step, self.stored(plan, warehouse))
 
+    def control_totals(self, stored: DataFrame) -> DataFrame:
+        """One row with the `table_name`, and the `row_count` and `control_total` of its stored rows."""
+        name = F.lit(self.table).alias("table_name")
+        return stored.agg(name, F.expr("count(*) AS row_count"), total("control_total", of=self.control))
+
 
 def _deliver_gap_reports(plan: AuditPlan, warehouse: Warehouse) -> None:
     def deliver(gap: str) -> None:
@@ -107,6 +113,6 @@ def waive_stored_returns(warehouse: Warehouse, waiver: SchemeSelection) -> DataF
 def export_site_report(site_summary: DataFrame, folder: str) -> DataFrame:
     """Write a stored site summary for finance, one CSV file per period, and return the rows shown."""
     report = format_report(site_summary, hide=["settlement"])
-    in_order = report.repartition("period").sortWithinPartitions("period", "distributor_id", "site")
-    write_csv(readable_headers(in_order), folder, split_by="period")
+    by_month = report.withColumn("month", F.col("period")).repartition("month")
+    write_csv(readable_headers(by_month.sortWithinPartitions("month", "distributor_id", "site")), folder, "month")
     return report

@@ -136,6 +136,15 @@ def stored_sheets(warehouse: Warehouse) -> DataFrame:
     return union_ragged(empty, *parts).select(empty.columns)
 
 
+def stored_masters(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The input tables that loads have stored in the warehouse, to hand to `Inputs`."""
+    masters = {name: warehouse.snapshot(name) for name in ("products", "release_rules")}
+    found = {name: table.read() for name, table in masters.items() if table.exists()}
+    if all(warehouse.table(table).exists() for table in SHEET_TABLES.values()):
+        found["scheme_sheets"] = stored_sheets(warehouse)
+    return found
+
+
 def load_product_master(csv_path: str, warehouse: Warehouse) -> DataFrame:
     """Replace the stored product master with the delivered CSV files.
 

@@ -23,6 +23,16 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A close generates far more classes than Spark keeps by default, and its jobs share many of them.
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set each of `SQL_DEFAULTS` that the session has not chosen for itself."""
@@ -34,12 +44,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master and its sizing come from `spark-submit` or `settings`."""
-    builder = (
-        SparkSession.builder.appName("claimsieve")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("claimsieve").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return apply_defaults(builder.getOrCreate())
 
 
@@ -48,8 +53,9 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.session.timeZone": "UTC",
         "spark.ui.showConsoleProgress": "false",
     }
 

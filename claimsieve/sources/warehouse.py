@@ -15,6 +15,9 @@ from claimsieve.sources.staging import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
+# A write without rows leaves an empty file in this period, so that the table still knows its columns.
+_NO_PERIOD = "000000"
+
 
 @dataclass(frozen=True)
 class PeriodTable:
@@ -42,7 +45,8 @@ class PeriodTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns, without rewriting anything."""
-        rows.write.mode("append").partitionBy("period").parquet(self.path)
+        if not write_partitions(rows, self.path, "append"):
+            self._write_empty(rows, _NO_PERIOD)
 
     def replace(self, rows: DataFrame, periods: Iterable[str] = ()) -> DataFrame:
         """Replace the periods that `rows` holds, and empty those of `periods` that it does not hold.
@@ -50,11 +54,11 @@ class PeriodTable:
         The old rows stay until all new ones are written, so a failed job loses nothing and `rows`
         may be read from this very table. Returns the replaced periods as they are now stored.
         """
-        written = overwrite_partitions(rows, self.path)
-        emptied = set(periods) - written
-        for period in emptied:
-            rows.drop("period").limit(0).write.mode("overwrite").parquet(self.folder(period))
-        return self._scan(rows.schema, sorted(written | emptied))
+        written = write_partitions(rows, self.path, "overwrite")
+        replaced = written | set(periods) or {_NO_PERIOD}
+        for period in replaced - written:
+            self._write_empty(rows, period)
+        return self._scan(rows.schema, sorted(replaced))
 
     def delete_where(self, condition: Column) -> int:
         """Delete the rows where the condition is true, not null. Returns how many there were."""
@@ -78,6 +82,9 @@ class PeriodTable:
         log.info("Updated %d rows of %s", sum(hits.values()), self.path)
         return sum(hits.values())
 
+    def _write_empty(self, like: DataFrame, period: str) -> None:
+        like.drop("period").limit(0).write.parquet(self.folder(period), mode="overwrite")
+
     def _scan(self, schema: StructType, periods: Sequence[str] | None) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
         return rows if periods is None else rows.where(F.col("period").isin(*periods))
@@ -130,11 +137,14 @@ class Warehouse:
         return SnapshotTable(self.spark, self.path(name))
 
 
-def overwrite_partitions(rows: DataFrame, path: str, *within_period: str) -> set[str]:
-    """Swap in the partitions that `rows` holds, by period and further columns. Returns their periods."""
+def write_partitions(rows: DataFrame, path: str, mode: str, *within_period: str) -> set[str]:
+    """Append to or overwrite just the partitions that `rows` holds, and return their periods.
+
+    The partitions are by period, and then by the columns `within_period`.
+    """
     seen = Observation()
     writer = rows.observe(seen, F.collect_set("period").alias("periods")).write.partitionBy("period", *within_period)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode)
     return set(seen.get["periods"])
 
 
