@@ -1,6 +1,6 @@
 """The raw claim feed: checking it and reducing it to one row per claim."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsieve.functions.dates import period_of
@@ -16,6 +16,11 @@ SCHEME_KEY = ["period", "scheme_code"]
 _CLAIM_FIELDS = ("distributor_id", "branch_id", "retailer_id", "channel", "scheme_name", "scheme_start", "scheme_end")
 
 
+def within_claim(*finer: str) -> WindowSpec:
+    """A window over the rows of one audited claim. The invoice leads, since it tells rows apart soonest in a sort."""
+    return Window.partitionBy(*CLAIM_KEY, "period", *finer)
+
+
 def keyed_rows(claim_rows: DataFrame) -> DataFrame:
     """The rows of the feed that name a scheme and a ship date, with the `period` of that date."""
     keyed = claim_rows.where("scheme_code IS NOT NULL AND ship_date IS NOT NULL")
@@ -28,9 +33,9 @@ def consolidate_claims(claim_rows: DataFrame) -> DataFrame:
     A row that was sent twice counts once, while instalments add up. Where instalments disagree on
     another field the least value is taken, so the order of the feed never matters.
     """
-    return (
+    claims = (
         keyed_rows(claim_rows.distinct())
-        .groupBy(AUDIT_KEY)
+        .groupBy(CLAIM_KEY)
         .agg(
             *[F.expr(f"min({field}) AS {field}") for field in _CLAIM_FIELDS],
             total("amount", as_type=MONEY),
@@ -38,6 +43,7 @@ def consolidate_claims(claim_rows: DataFrame) -> DataFrame:
             F.expr("count(*) AS row_count"),
         )
     )
+    return claims.select(period_of("ship_date").alias("period"), "*")
 
 
 def validate_claims(claim_rows: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -73,14 +73,10 @@ def approval_terms(claimed_schemes: DataFrame, scheme_sheets: DataFrame, scheme_
     )
 
 
-def carried_over(return_audit: DataFrame, window: RunWindow) -> DataFrame:
-    """The keys of the returned claims that were shipped before the run that audits their return."""
+def ledger_population(claims: DataFrame, history: DataFrame, return_audit: DataFrame, window: RunWindow) -> DataFrame:
+    """Each run's own claims, and the earlier claims of `history` that were returned in it."""
     shipped_in_run = (F.col("period") == period_of("ship_date")) & window.covers("ship_date")
-    return return_audit.where(~shipped_in_run).select(AUDIT_KEY)
-
-
-def ledger_population(claims: DataFrame, history: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The run's own claims, and those of `history` that the keys `earlier` carry into a later period."""
+    earlier = return_audit.where(~shipped_in_run).select(AUDIT_KEY)
     return claims.unionByName(history.drop("period").join(earlier, CLAIM_KEY))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from claimsieve.functions.codes import is_return_document
 from claimsieve.functions.money import MONEY, goods_totals
 from claimsieve.functions.text import folded
-from claimsieve.operators.relational import lookup, union_ragged
+from claimsieve.operators.relational import lookup, never_broadcast, union_ragged
+
+_SALE_KEY = ["product", "invoice_id", "month"]
 
 
 def with_product_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -14,29 +16,26 @@ def with_product_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(products.select("product_id", "category", "brand", "brandform"), "product_id", "left")
 
 
-def with_sub_brandform(invoice_lines: DataFrame, document_lines: DataFrame) -> DataFrame:
-    """Add the folded `sub_brandform`, which only the document feed knows as it was at the sale."""
-    key = ["invoice_id", "product", "month"]
-    known = document_lines.groupBy(
-        F.expr("document_id AS invoice_id"),
-        F.expr("trim(product_id) AS product"),
-        F.expr("trunc(document_date, 'month') AS month"),
-    ).agg(F.min(folded("sub_brandform")).alias("sub_brandform"))
-    keyed = invoice_lines.withColumns({"product": F.trim("product_id"), "month": F.trunc("invoice_date", "month")})
-    return keyed.join(known, key, "left").drop("product", "month")
-
-
 def enrich_invoice_lines(invoice_lines: DataFrame, document_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every invoice line, once, with its full product hierarchy."""
     hierarchy = ("product_id", "category", "brand", "brandform", "sub_brandform")
-    enriched = with_product_levels(with_sub_brandform(invoice_lines, document_lines), products)
-    return enriched.select("invoice_id", "invoice_date", "retailer_id", *hierarchy, "qty", "gross", "tax", "net")
+    return (
+        lookup(_with_sale_key(invoice_lines), _sub_brandforms(document_lines), _SALE_KEY)
+        .transform(with_product_levels, products)
+        .select("invoice_id", "invoice_date", "retailer_id", *hierarchy, "qty", "gross", "tax", "net")
+    )
 
 
 def invoiced_goods(invoice_lines: DataFrame, document_lines: DataFrame) -> DataFrame:
     """What each invoice sold, by the billing feed: one row per product, keyed like a claim."""
     goods = invoice_lines.groupBy("invoice_id", "invoice_date", "retailer_id", "product_id").agg(*goods_totals())
-    return with_sub_brandform(goods, document_lines).withColumnRenamed("invoice_date", "ship_date")
+    return (
+        _with_sale_key(goods)
+        .join(_sub_brandforms(document_lines), _SALE_KEY, "left")
+        .drop("product", "month")
+        .withColumnRenamed("invoice_date", "ship_date")
+        .transform(never_broadcast)
+    )
 
 
 def return_references(document_lines: DataFrame) -> DataFrame:
@@ -91,3 +90,14 @@ def reconcile_line_feeds(invoice_lines: DataFrame, document_lines: DataFrame) ->
         .selectExpr("document_id", "product_id", f"{status} AS status", *sums)
         .where("status IS NOT NULL")
     )
+
+
+def _with_sale_key(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "trim(product_id) AS product", "trunc(invoice_date, 'month') AS month")
+
+
+def _sub_brandforms(document_lines: DataFrame) -> DataFrame:
+    """The folded `sub_brandform` of each product as it was at a sale, which only the document feed knows."""
+    sales = document_lines.withColumnsRenamed({"document_id": "invoice_id", "document_date": "invoice_date"})
+    least = F.min(folded("sub_brandform")).alias("sub_brandform")
+    return never_broadcast(_with_sale_key(sales).groupBy(_SALE_KEY).agg(least))

@@ -7,12 +7,12 @@ why one shuffle by claim can serve all the sums and choices here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.money import goods_totals, money
 from claimsieve.functions.text import folded
-from claimsieve.operators.claims import AUDIT_KEY
+from claimsieve.operators.claims import AUDIT_KEY, within_claim
 from claimsieve.operators.lines import with_product_levels
 from claimsieve.operators.master import SchemeTerms, value_at_level
 from claimsieve.operators.relational import lookup
@@ -70,11 +70,11 @@ def price_baskets(
         groups_bought: The number of groups with goods.
         groups_kept: The number of groups that reached a slab and hold some quantity.
     """
-    whole_group = Window.partitionBy(*AUDIT_KEY, "group_name")
+    whole_group = within_claim("group_name")
     group_sums = {f"group_{measure}": F.sum(measure).over(whole_group) for measure in ("qty", "gross", "net")}
     offers = _with_slabs(baskets.repartition(*AUDIT_KEY).withColumns(group_sums), terms, "left")
 
-    best_first = Window.partitionBy(*AUDIT_KEY, "sub_brandform").orderBy(
+    best_first = within_claim("sub_brandform").orderBy(
         F.isnull("rate"), *group_order, F.desc("discount"), "group_name", F.desc("rate"), F.desc("per_unit")
     )
     groups = (

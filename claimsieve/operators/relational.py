@@ -22,6 +22,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     return rows.join(table.coalesce(_ALL_PARTITIONS), key, how)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that has a row per sales line.
+
+    Spark judges a side by its compressed files, and would ship millions of such rows to every executor.
+    """
+    return table.hint("merge")
+
+
 def flag_exists(rows: DataFrame, others: DataFrame, key: list[str], name: str) -> DataFrame:
     """Add the boolean column `name`: whether `others` has a row with the same key."""
     found = others.select(*key).distinct().withColumn(name, F.lit(True))

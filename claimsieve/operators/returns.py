@@ -1,13 +1,13 @@
 """The return audit: after goods come back, does the rest still earn the discount that was kept?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.config import AuditRules
 from claimsieve.functions.dates import period_of
-from claimsieve.functions.money import MONEY, amount_if, goods_totals, money, total
+from claimsieve.functions.money import MONEY, TOTAL, amount_if, goods_totals, money, total
 from claimsieve.functions.text import comma_list, folded
-from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY
+from claimsieve.operators.claims import AUDIT_KEY, within_claim
 from claimsieve.operators.master import SchemeTerms
 from claimsieve.operators.pricing import BASKET_KEY, DOCUMENT_KEY, fill_baskets, price_baskets, targeted_goods
 from claimsieve.operators.relational import lookup
@@ -66,8 +66,9 @@ def remaining_baskets(
     originals: DataFrame, returned: DataFrame, document_lines: DataFrame, products: DataFrame, terms: SchemeTerms
 ) -> DataFrame:
     """The baskets of the original claims, less the period's returns. Untouched originals are left out."""
+    returned_invoices = _by_original(returned).select("invoice_id").distinct()
     goods = (
-        lookup(_keyed_like_claims(document_lines), originals.select(DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_semi")
+        lookup(_keyed_like_claims(document_lines), returned_invoices, "invoice_id", "left_semi")
         .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform")
         .agg(*goods_totals())
     )
@@ -79,7 +80,7 @@ def remaining_baskets(
     return (
         fill_baskets(originals, goods, products, terms)
         .join(came_back, _RETURNED_KEY, "left")
-        .withColumn("returned_rows", F.count("returned_qty").over(Window.partitionBy(AUDIT_KEY)))
+        .withColumn("returned_rows", F.count("returned_qty").over(within_claim()))
         .where("returned_rows > 0")
         .select(
             *BASKET_KEY,
@@ -113,7 +114,7 @@ def variety_check(remaining: DataFrame, terms: SchemeTerms) -> DataFrame:
     return (
         lookup(kept, terms.groups(), ["scheme_code", "group_name"])
         .selectExpr(*kept.columns, "min_variety", "(kept_variety >= min_variety) IS NOT FALSE AS group_passes")
-        .withColumn("claim_passes", F.bool_and("group_passes").over(Window.partitionBy(AUDIT_KEY)))
+        .withColumn("claim_passes", F.bool_and("group_passes").over(within_claim()))
     )
 
 
@@ -123,7 +124,7 @@ def return_links(remaining: DataFrame, returned: DataFrame) -> DataFrame:
         remaining.repartition(*AUDIT_KEY)
         .groupBy(*AUDIT_KEY, "original_amount", "sub_brandform")
         .agg(F.expr("max(original_gross) AS original_gross"))
-        .withColumn("original_gross", F.sum("original_gross").over(Window.partitionBy(AUDIT_KEY)))
+        .withColumn("original_gross", F.sum("original_gross").over(within_claim()))
     )
     return (
         bought.join(_by_original(returned), _RETURNED_KEY)
@@ -134,21 +135,17 @@ def return_links(remaining: DataFrame, returned: DataFrame) -> DataFrame:
 
 def return_totals(links: DataFrame) -> DataFrame:
     """Each original claim's returns, what they reversed, and what would be proportional to the goods."""
-    return (
-        links.groupBy(AUDIT_KEY)
-        .agg(
-            comma_list(F.collect_set("return_id")).alias("return_ids"),
-            F.expr("max(return_date) AS last_return_date"),
-            F.expr("max(original_amount) AS original_amount"),
-            total("reversed", of="reversal", as_type=MONEY),
-            money("aggregate(collect_set(reversal), 0::decimal(38,6), (sum, one) -> sum + one)").alias(
-                "distinct_reversed"
-            ),
-            F.expr("try_divide(double(sum(returned_gross)), double(max(original_gross))) AS returned_share"),
-            F.expr("bool_or(return_id = invoice_id) AS returns_itself"),
-        )
-        .withColumn("prorata_reversal", F.expr("double(original_amount) * returned_share + 0D"))
-        .drop("returned_share")
+    each_value_once = f"aggregate(collect_set(reversal), CAST(0 AS {TOTAL}), (sum, one) -> sum + one)"
+    returned_gross = f"CAST(sum(returned_gross) AS {MONEY})"
+    prorata = f"try_divide(double(max(original_amount) * {returned_gross}), double(max(original_gross)))"
+    return links.groupBy(AUDIT_KEY).agg(
+        comma_list(F.collect_set("return_id")).alias("return_ids"),
+        F.expr("max(return_date) AS last_return_date"),
+        F.expr("max(original_amount) AS original_amount"),
+        total("reversed", of="reversal", as_type=MONEY),
+        money(each_value_once).alias("distinct_reversed"),
+        F.expr(f"{prorata} AS prorata_reversal"),
+        F.expr("bool_or(return_id = invoice_id) AS returns_itself"),
     )
 
 

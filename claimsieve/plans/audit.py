@@ -20,7 +20,7 @@ from claimsieve.operators import (
     statement,
     summaries,
 )
-from claimsieve.operators.claims import CLAIM_KEY, SCHEME_KEY, consolidate_claims
+from claimsieve.operators.claims import SCHEME_KEY, consolidate_claims
 from claimsieve.operators.lines import invoiced_goods
 from claimsieve.operators.master import SchemeTerms, claimed_master
 from claimsieve.operators.outlets import retailer_outlets
@@ -189,16 +189,22 @@ class AuditPlan:
         return returns.returned_goods(claims, document_lines, self.inputs.products, self.return_terms)
 
     @step
-    def original_claims(self) -> DataFrame:
-        """The claims that the returns take back."""
-        returned = self.written("returned_goods")
-        history = self._history(returned.selectExpr("original_invoice_id AS invoice_id", "scheme_code"))
-        return returns.original_claims(returned, history, self.window)
+    def history(self) -> DataFrame:
+        """Claims that include all the returned ones, found without consolidating the whole look-back."""
+        if self.window.covers_all_dates:
+            return self.written("claims")
+        if "return_audit" in self._written:
+            named = self.return_audit.select("invoice_id", "scheme_code")
+        else:
+            named = self.written("returned_goods").selectExpr("original_invoice_id AS invoice_id", "scheme_code")
+        rows = self.inputs.claims.where(self.window.reaches("ship_date"))
+        return materialize(consolidate_claims(lookup(rows, named.distinct(), named.columns, "left_semi")), "history")
 
     @step
     def remaining_baskets(self) -> DataFrame:
         """What the retailers kept."""
-        originals, returned = self.written("original_claims"), self.written("returned_goods")
+        returned = self.written("returned_goods")
+        originals = returns.original_claims(returned, self.history, self.window)
         document_lines = self.inputs.document_lines.where(self.window.reaches("document_date"))
         return returns.remaining_baskets(originals, returned, document_lines, self.inputs.products, self.return_terms)
 
@@ -245,8 +251,7 @@ class AuditPlan:
     def population(self) -> DataFrame:
         """The claims of the ledger, with their timing and their returns."""
         return_audit = self.written("return_audit")
-        earlier = ledger.carried_over(return_audit, self.window)
-        rows = ledger.ledger_population(self.written("claims"), self._history(earlier.select(CLAIM_KEY)), earlier)
+        rows = ledger.ledger_population(self.written("claims"), self.history, return_audit, self.window)
         return ledger.with_timing(ledger.with_return_findings(rows, return_audit), self.window)
 
     @step
@@ -316,7 +321,13 @@ class AuditPlan:
     @step
     def first_half(self) -> AuditPlan:
         """The mid-month audit of the same periods."""
-        return AuditPlan(self.inputs, self.window.first_half(), self.rules)
+        plan = AuditPlan(self.inputs, self.window.first_half(), self.rules)
+        if self.window.covers_all_dates:
+            claims, master = self.all_written("claims", "master")
+            plan.use("claims", claims.where(plan.window.covers("ship_date")))
+            plan.use("history", claims)
+            plan.use("master", master)
+        return plan
 
     @step
     def first_half_summary(self) -> DataFrame:
@@ -342,10 +353,3 @@ class AuditPlan:
             self.inputs.invoice_lines.where(self.window.covers("invoice_date")),
             self.inputs.document_lines.where(self.window.covers("document_date")),
         )
-
-    def _history(self, wanted: DataFrame) -> DataFrame:
-        """Claims of the look-back that include those with the keys `wanted`, without consolidating all."""
-        if self.window.covers_all_dates:
-            return self.written("claims")
-        rows = self.inputs.claims.where(self.window.reaches("ship_date"))
-        return consolidate_claims(lookup(rows, wanted.distinct(), wanted.columns, "left_semi"))
