@@ -38,6 +38,37 @@ class SchemeSelection:
         return selected if self.period is None else selected & (F.col("period") == self.period)
 
 
+@dataclass(frozen=True)
+class ProgrammeRemarks:
+    """The ledger remarks by which the statement knows the claims of each excluded programme.
+
+    Deferred schemes carry another remark at month end, so they have a second list. By default the
+    one for laundry schemes does not include that remark, 'Laundry Plan'.
+    """
+
+    site: tuple[str, ...] = ("Not Consider - Site Plan",)
+    account: tuple[str, ...] = (
+        "Not Consider-PPD",
+        "Not Consider-CPC",
+        "Not Consider-Ullage",
+        "Not Consider - Key Account",
+    )
+    corporate: tuple[str, ...] = ("Not Consider - Productivity", "Not Consider - GB")
+    price_reset: tuple[str, ...] = ("Not Consider-MR-I-Adaptive",)
+    laundry: tuple[str, ...] = ("Not Consider - Laundry Plan",)
+    laundry_second_half: tuple[str, ...] = ("Not Consider - Laundry Plan",)
+    multi_brand: tuple[str, ...] = ("Not Consider - Multi Brand Scheme",)
+    multi_brand_second_half: tuple[str, ...] = ("Multi Brand Scheme",)
+
+    def in_first_half(self, programme: str) -> tuple[str, ...]:
+        """The mid-month remarks of a programme."""
+        return getattr(self, programme)
+
+    def in_second_half(self, programme: str) -> tuple[str, ...]:
+        """The month-end remarks of a programme."""
+        return getattr(self, f"{programme}_second_half", self.in_first_half(programme))
+
+
 @dataclass(frozen=True)
 class AuditRules:
     """Thresholds, brand lists, options and overrides of one run.
@@ -56,6 +87,7 @@ class AuditRules:
         second_half_disallowed: Schemes whose second-half claims are disallowed in full at month end.
         waived_returns: Schemes whose returns are not clawed back.
         held_first_payouts: Schemes whose mid-month payout is withheld.
+        programme_remarks: Which claims the statement shows as excluded.
     """
 
     rate_tolerance: Decimal = Decimal("0.2")
@@ -71,6 +103,7 @@ class AuditRules:
     second_half_disallowed: SchemeSelection = SchemeSelection()
     waived_returns: SchemeSelection = SchemeSelection()
     held_first_payouts: SchemeSelection = SchemeSelection()
+    programme_remarks: ProgrammeRemarks = ProgrammeRemarks()
 
     @classmethod
     def from_dict(cls, settings: dict[str, Any]) -> AuditRules:

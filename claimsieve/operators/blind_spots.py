@@ -20,9 +20,7 @@ def unpriced_claims(
     claims: DataFrame, baskets: DataFrame, invoice_lines: DataFrame, terms: SchemeTerms, window: RunWindow
 ) -> DataFrame:
     """The claims that the rate audit cannot price and so never challenges, with the `reason`."""
-    reached = (
-        match_slabs(baskets, terms, "left").groupBy(AUDIT_KEY).agg(F.expr("count(discount) > 0 AS reached_slab"))
-    )
+    reached = match_slabs(baskets, terms, "left").groupBy(AUDIT_KEY).agg(F.expr("count(discount) > 0 AS reached_slab"))
     reason = """CASE WHEN live IS NOT TRUE THEN 'scheme_ended'
         WHEN NOT has_terms THEN 'no_terms'
         WHEN NOT has_lines THEN 'no_lines'
@@ -64,12 +62,34 @@ def unreversed_returns(baskets: DataFrame, document_lines: DataFrame, claim_rows
     )
 
 
+def over_returned_goods(document_lines: DataFrame) -> DataFrame:
+    """The products of which more came back than their invoice sold, over all months together.
+
+    The return audit nets each month's returns on their own and prices the absolute rest, so it
+    takes such a surplus for goods that were kept.
+    """
+    is_return = "qty < 0 AND original_invoice_id != '' AND original_invoice_id != document_id"
+    balances = (
+        document_lines.where(f"product_id IS NOT NULL AND (qty > 0 OR {is_return})")
+        .groupBy(
+            F.expr("IF(qty > 0, document_id, original_invoice_id) AS invoice_id"),
+            F.expr("trim(product_id) AS product_id"),
+        )
+        .agg(
+            total("sold_qty", of="qty", where="qty > 0", as_type="bigint"),
+            total("returned_qty", of="-qty", where="qty < 0", as_type="bigint"),
+            F.expr("max(document_date) FILTER (WHERE qty < 0) AS last_return_date"),
+        )
+    )
+    return balances.where("sold_qty > 0 AND returned_qty > sold_qty")
+
+
 def orphan_reversals(
     claims: DataFrame, links: DataFrame, document_lines: DataFrame, claim_rows: DataFrame, window: RunWindow
 ) -> DataFrame:
     """The negative claims that the return audit ties to no original claim, with the `reason`."""
-    self_returns = links.where("return_id = invoice_id").select(AUDIT_KEY)
-    tied = links.join(self_returns, AUDIT_KEY, "left_anti").selectExpr("period", "return_id AS invoice_id", "scheme_code")
+    audited = links.join(links.where("return_id = invoice_id").select(AUDIT_KEY), AUDIT_KEY, "left_anti")
+    tied = audited.selectExpr("period", "return_id AS invoice_id", "scheme_code")
     documents = document_lines.selectExpr(
         "document_id AS invoice_id", "nullif(original_invoice_id, '') AS original_id", "true AS documented"
     ).distinct()

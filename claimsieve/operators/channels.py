@@ -70,11 +70,9 @@ def channel_audit(sales: DataFrame, scheme_sheets: DataFrame) -> DataFrame:
     """The best `verdict` per invoice, scheme and outlet, and whether the scheme ever had an `approval`."""
     key = ["period", "invoice_id", "scheme_code", "distributor_id", "branch_id"]
     best_first = F.lit([MATCHING, MISMATCH, NOT_LISTED])
-    best = (
-        channel_verdicts(sales, channel_permits(scheme_sheets))
-        .groupBy(key)
-        .agg(F.element_at(best_first, F.min(F.array_position(best_first, F.col("verdict"))).cast("int")).alias("verdict"))
-    )
+    best_place = F.min(F.array_position(best_first, F.col("verdict"))).cast("int")
+    judged = channel_verdicts(sales, channel_permits(scheme_sheets))
+    best = judged.groupBy(key).agg(F.element_at(best_first, best_place).alias("verdict"))
     return flag_exists(best, rows_of(scheme_sheets, PRIMARY), ["scheme_code"], "approved").selectExpr(
         *key, f"IF(approved, '{ON_PRIMARY_SHEET}', '{NOT_ON_PRIMARY_SHEET}') AS approval", "verdict"
     )

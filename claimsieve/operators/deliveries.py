@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.dates import SETTLEMENT_DATE_FORMATS, parse_date, period_of
 from claimsieve.functions.text import column_name, is_blank
-from claimsieve.operators.relational import keep_best, lookup
+from claimsieve.operators.relational import keep_best, lookup, union_ragged
 from claimsieve.operators.sheets import PRIMARY, SECONDARY, SETTLEMENT
 
 IGNORED = "ignored"
@@ -63,7 +63,7 @@ class SheetLayout:
     kind: str
     aliases: dict[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
-    rivals: tuple[str, ...] = ()
+    rivals: tuple[str, str] | None = None
 
 
 _APPROVAL_ALIASES = {"initcode": "scheme_code", "applicable": "applicable_perc"}
@@ -114,7 +114,8 @@ def clean_sheet_headers(cells: DataFrame) -> DataFrame:
 def describe_files(files: DataFrame, sheet_rows: DataFrame, layout: SheetLayout) -> DataFrame:
     """Add each file's `error`, cleaned `headers`, the `columns` that these stand for and their `col_nos`."""
     tops = sheet_rows.where("row_no = 1 OR error IS NOT NULL").select("path", "error", "cells")
-    aliases = F.create_map(*[F.lit(name) for pair in layout.aliases.items() for name in pair]).cast("map<string,string>")
+    pairs = [F.lit(name) for pair in layout.aliases.items() for name in pair]
+    aliases = F.create_map(*pairs).cast("map<string,string>")
     return (
         files.drop("content")
         .join(tops, "path", "left")
@@ -127,18 +128,31 @@ def describe_files(files: DataFrame, sheet_rows: DataFrame, layout: SheetLayout)
 
 def check_headers(described: DataFrame, layout: SheetLayout, unit: Sequence[str]) -> DataFrame:
     """One row per `unit` of files that stand or fall together, with the `reason` to refuse it or null."""
+
+    def used(among: str, name: str) -> Column:
+        return F.bool_or(F.array_contains(among, name))
+
     file_fault = """CASE WHEN error IS NOT NULL THEN path || ' is unreadable: ' || error
         WHEN size(array_distinct(columns)) < size(columns) THEN path || ' has clashing headers' END"""
-    missing = F.concat_ws(", ", *[F.when(~F.bool_or(F.array_contains("columns", name)), name) for name in layout.required])
-    rivals = F.concat_ws(" and ", *[F.when(F.bool_or(F.array_contains("headers", name)), name) for name in layout.rivals])
-    reason = """CASE WHEN file_fault IS NOT NULL THEN file_fault
-        WHEN contains(rivals, ' and ') THEN 'both ' || rivals || ' are in use'
-        WHEN missing != '' THEN 'no column for ' || missing END"""
-    return (
-        described.groupBy(*unit)
-        .agg(F.expr(f"min({file_fault}) AS file_fault"), missing.alias("missing"), rivals.alias("rivals"))
-        .selectExpr(*unit, f"{reason} AS reason")
-    )
+    reasons = [F.min(F.expr(file_fault))]
+    if layout.rivals:
+        one, other = layout.rivals
+        reasons.append(F.when(used("headers", one) & used("headers", other), f"both {one} and {other} are in use"))
+    if layout.required:
+        missing = F.concat_ws(", ", *[F.when(~used("columns", name), name) for name in layout.required])
+        reasons.append(F.concat(F.lit("no column for "), F.nullif(missing, F.lit(""))))
+    return described.groupBy(*unit).agg(F.coalesce(*reasons).alias("reason"))
+
+
+def refused_deliveries(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Each `period` and `kind` whose files fail the header checks, with the `reason`."""
+
+    def verdicts(layout: SheetLayout) -> DataFrame:
+        described = describe_files(files.where(F.col("kind") == layout.kind), sheet_rows, layout)
+        return check_headers(described, layout, ["period", "kind"])
+
+    layouts = (SETTLEMENT_LAYOUT, SECONDARY_LAYOUT, PRIMARY_LAYOUT)
+    return union_ragged(*map(verdicts, layouts)).where("reason IS NOT NULL")
 
 
 def sheet_records(described: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def with_channel_findings(rows: DataFrame, mismatches: DataFrame) -> DataFrame:
 
 
 def with_timing(rows: DataFrame, window: RunWindow) -> DataFrame:
-    """Add when the claim was shipped: in the period (`current`), in the month before (`previous`), in a `first_half`."""
+    """Add whether the claim was shipped in the `current` period, in the `previous` one, and in a `first_half`."""
     month, period = F.trunc("ship_date", "month"), period_start()
     return rows.withColumns(
         {

@@ -38,7 +38,7 @@ def invoiced_goods(invoice_lines: DataFrame, document_lines: DataFrame) -> DataF
     )
 
 
-def return_references(document_lines: DataFrame) -> DataFrame:
+def named_originals(document_lines: DataFrame) -> DataFrame:
     """The distinct pairs of a `return_id` and the `invoice_id` that it names as an original."""
     named = document_lines.where("original_invoice_id != ''")
     return named.selectExpr("document_id AS return_id", "original_invoice_id AS invoice_id").distinct()
@@ -48,7 +48,7 @@ def return_subchannels(claim_rows: DataFrame, invoice_lines: DataFrame, document
     """The `sub_channel` of each claimed return: its own, or else `inherited` from its originals."""
     returns = claim_rows.where(is_return_document("invoice_id")).selectExpr("invoice_id AS return_id").distinct()
     sources = returns.selectExpr("return_id", "return_id AS invoice_id", "true AS own").unionByName(
-        return_references(document_lines).withColumn("own", F.lit(False))
+        named_originals(document_lines).withColumn("own", F.lit(False))
     )
     known = invoice_lines.groupBy("invoice_id").agg(F.min("txn_customer_type").alias("sub_channel"))
     return (

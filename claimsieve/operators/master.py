@@ -43,7 +43,8 @@ def master_in_force(scheme_master: DataFrame) -> DataFrame:
 
 def claimed_master(scheme_master: DataFrame, claim_rows: DataFrame) -> DataFrame:
     """The master rows in force for the schemes that are claimed."""
-    return lookup(master_in_force(scheme_master), claim_rows.select("scheme_code").distinct(), "scheme_code", "left_semi")
+    claimed = claim_rows.select("scheme_code").distinct()
+    return lookup(master_in_force(scheme_master), claimed, "scheme_code", "left_semi")
 
 
 def explode_members(master: DataFrame) -> DataFrame:
@@ -157,3 +158,29 @@ def slab_conflicts(scheme_master: DataFrame) -> DataFrame:
         .selectExpr(*group, "buy_min", "buy_max", "reached", f"{conflict} AS conflict")
         .where("conflict IS NOT NULL")
     )
+
+
+def master_feed_differences(scheme_master: DataFrame) -> DataFrame:
+    """For the schemes in both feeds, how many members, slabs and limits stand in only one of them.
+
+    The audits price by the main feed while approvals are checked against the fallback, so the two
+    should agree.
+    """
+    terms = """stack(3,
+        'members', struct(group_name, upper(level_type), upper(trim(member))), NULL, NULL,
+        'slabs', NULL, struct(group_name, buy_min, buy_max, lower(get_type), rate), NULL,
+        'limits', NULL, NULL, struct(cap, usage_limit)) AS (aspect, target, slab, limits)"""
+    return (
+        explode_members(scheme_master.where("scheme_code IS NOT NULL"))
+        .selectExpr("scheme_code", "feed", terms)
+        .groupBy("scheme_code", "aspect", "target", "slab", "limits")
+        .agg(*[F.expr(f"bool_or(feed = '{feed}') AS in_{feed}") for feed in ("main", "fallback")])
+        .groupBy("scheme_code", "aspect")
+        .agg(
+            F.expr("bool_or(in_main) AND bool_or(in_fallback) AS in_both"),
+            F.expr("count_if(in_main AND NOT in_fallback) AS main_only"),
+            F.expr("count_if(in_fallback AND NOT in_main) AS fallback_only"),
+        )
+        .where("in_both AND main_only + fallback_only > 0")
+        .drop("in_both")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.text import folded
-from claimsieve.operators.relational import keep_best, lookup
+from claimsieve.operators.relational import lookup
 
 
 def branch_sites(branches: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def with_distributor_name(rows: DataFrame, branches: DataFrame) -> DataFrame:
 
 def retailer_outlets(retailers: DataFrame, branches: DataFrame) -> DataFrame:
     """The name, branch and site of each retailer and period. Of several branches the least id counts."""
-    outlets = keep_best(retailers, ["period", "retailer_id"], ["branch_id", "retailer_name", "branch_name"])
-    return lookup(outlets, branch_sites(branches), "branch_id").select(
-        "period", "retailer_id", "retailer_name", "branch_id", "branch_name", "site"
+    outlets = (
+        retailers.groupBy("retailer_id", "period")
+        .agg(F.expr("min(struct(branch_id, retailer_name, branch_name)) AS outlet"))
+        .select("period", "retailer_id", "outlet.*")
     )
+    return lookup(outlets, branch_sites(branches), "branch_id")

@@ -41,6 +41,11 @@ def format_report(rows: DataFrame, scale: int = 2, hide: Sequence[str] = ()) ->
     return shown.withColumns({name: F.col(name).cast(f"decimal(38,{scale})") for name in amounts})
 
 
+def site_report(site_summary: DataFrame) -> DataFrame:
+    """A site summary as finance gets it. The settlement disallowance shows only within the totals."""
+    return format_report(site_summary, hide=["settlement"])
+
+
 def readable_headers(rows: DataFrame) -> DataFrame:
     """Show each column name with spaces in place of underscores."""
     return rows.toDF(*[name.replace("_", " ") for name in rows.columns])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.config import AuditRules
 from claimsieve.functions.dates import period_of
-from claimsieve.functions.money import MONEY, TOTAL, amount_if, goods_totals, money, total
+from claimsieve.functions.money import MONEY, amount_if, goods_totals, money, total
 from claimsieve.functions.text import comma_list, folded
 from claimsieve.operators.claims import AUDIT_KEY, within_claim
 from claimsieve.operators.master import SchemeTerms
@@ -135,7 +135,6 @@ def return_links(remaining: DataFrame, returned: DataFrame) -> DataFrame:
 
 def return_totals(links: DataFrame) -> DataFrame:
     """Each original claim's returns, what they reversed, and what would be proportional to the goods."""
-    each_value_once = f"aggregate(collect_set(reversal), CAST(0 AS {TOTAL}), (sum, one) -> sum + one)"
     returned_gross = f"CAST(sum(returned_gross) AS {MONEY})"
     prorata = f"try_divide(double(max(original_amount) * {returned_gross}), double(max(original_gross)))"
     return links.groupBy(AUDIT_KEY).agg(
@@ -143,7 +142,7 @@ def return_totals(links: DataFrame) -> DataFrame:
         F.expr("max(return_date) AS last_return_date"),
         F.expr("max(original_amount) AS original_amount"),
         total("reversed", of="reversal", as_type=MONEY),
-        money(each_value_once).alias("distinct_reversed"),
+        total("distinct_reversed", of="DISTINCT reversal", as_type=MONEY),
         F.expr(f"{prorata} AS prorata_reversal"),
         F.expr("bool_or(return_id = invoice_id) AS returns_itself"),
     )

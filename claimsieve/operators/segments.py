@@ -28,7 +28,7 @@ def retailer_profiles(claims: DataFrame) -> DataFrame:
 
 def segment_retailers(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a `segment` by k-means over the standardised features. Segment 0 claims the least."""
-    moments = profiles.agg(*[F.expr(f"struct(avg({value}), stddev_pop({value}))") for value in _FEATURES.values()]).first()
+    moments = profiles.selectExpr(*[f"(avg({value}), stddev_pop({value}))" for value in _FEATURES.values()]).first()
     if any(mean is None for mean, _ in moments):
         return profiles.withColumn("segment", F.lit(0))
     standardised = [

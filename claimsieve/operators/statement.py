@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.config import AuditRules, ProgrammeRemarks
 from claimsieve.functions.dates import period_of
 from claimsieve.functions.money import total
 from claimsieve.operators.ledger import with_timing
@@ -21,33 +22,15 @@ VERIFICATION = "Performance Verification"
 CALCULATIONS = "Calculations"
 
 
-@dataclass(frozen=True)
-class Programme:
-    """Claims that are paid outside the regular payouts, known by their ledger remarks.
-
-    Attributes:
-        caption: What the statement calls it.
-        remarks: The remarks of its claims.
-        second_half_remarks: The remarks of its second-half claims, where they differ.
-        paid_at_month_end: Whether its second-half claims stay in the balance.
-    """
-
-    caption: str
-    remarks: tuple[str, ...]
-    second_half_remarks: tuple[str, ...] | None = None
-    paid_at_month_end: bool = False
-
-
+# The programmes that are paid outside the regular payouts, in the order of their lines: the field of
+# `ProgrammeRemarks`, the caption, and whether second-half claims are paid at month end after all.
 PROGRAMMES = (
-    Programme("Schemes set up by sites", ("Not Consider - Site Plan",)),
-    Programme(
-        "Account and damage programmes",
-        ("Not Consider-PPD", "Not Consider-CPC", "Not Consider-Ullage", "Not Consider - Key Account"),
-    ),
-    Programme("Corporate programmes", ("Not Consider - Productivity", "Not Consider - GB")),
-    Programme("Price reset schemes", ("Not Consider-MR-I-Adaptive",)),
-    Programme("Laundry schemes", ("Not Consider - Laundry Plan",), paid_at_month_end=True),
-    Programme("Multi-brand schemes", ("Not Consider - Multi Brand Scheme",), ("Multi Brand Scheme",), True),
+    ("site", "Schemes set up by sites", False),
+    ("account", "Account and damage programmes", False),
+    ("corporate", "Corporate programmes", False),
+    ("price_reset", "Price reset schemes", False),
+    ("laundry", "Laundry schemes", True),
+    ("multi_brand", "Multi-brand schemes", True),
 )
 
 
@@ -64,9 +47,9 @@ class Line:
 LINES = (
     Line(OVERALL, "All claims", 1, 1),
     *(
-        Line(section, programme.caption, -1, 0 if programme.paid_at_month_end else -1)
+        Line(section, caption, -1, 0 if paid_at_month_end else -1)
         for section in (POSITIVE_EXCLUDED, NEGATIVE_EXCLUDED)
-        for programme in PROGRAMMES
+        for _, caption, paid_at_month_end in PROGRAMMES
     ),
     Line(VERIFICATION, "Wrong channel"),
     Line(VERIFICATION, "Wrong rate"),
@@ -87,9 +70,9 @@ _BALANCE_LINE = 20
 PAYMENT_LINE = 22
 
 
-def statement_claim_lines(ledger: DataFrame, window: RunWindow) -> DataFrame:
+def statement_claim_lines(ledger: DataFrame, window: RunWindow, rules: AuditRules) -> DataFrame:
     """Lines 1 to 13: all claims of the period, then the positive and the negative ones of each programme."""
-    programme = F.coalesce(*[F.when(_belongs_to(one), number) for number, one in enumerate(PROGRAMMES)])
+    programme = _programme_number(rules.programme_remarks)
     first_line = F.when(F.col("amount") > 0, 2).otherwise(2 + len(PROGRAMMES))
     sums = (
         with_timing(ledger.where("distributor_id IS NOT NULL"), window)
@@ -165,10 +148,45 @@ def distributor_statement(
     )
 
 
-def _belongs_to(programme: Programme) -> Column:
-    in_first_half = F.col("fortnight_remark").isin(*programme.remarks)
-    in_second_half = F.col("monthly_remark").isin(*(programme.second_half_remarks or programme.remarks))
-    return F.when(F.col("first_half"), in_first_half).otherwise(in_second_half)
+def payout_reconciliation(statements: DataFrame, fortnight_sites: DataFrame, monthly_sites: DataFrame) -> DataFrame:
+    """The bridge from each distributor's `statement_payment` to the `net_payable` of its sites in both payouts.
+
+    Subtracting these four amounts from the first gives the second:
+        untagged_returns: Stand on the statement only.
+        not_released: Claims that the statement does not exclude, although no payout includes them.
+        not_approved: Payouts that are withheld for want of an approval.
+        further_disallowance: What the sites lose beyond the returns that the statement deducts.
+    """
+    lines = statements.select(*STATEMENT_KEY, "total")
+    return (
+        union_ragged(lines, fortnight_sites, monthly_sites)
+        .where("distributor_id IS NOT NULL")
+        .groupBy("period", "distributor_id")
+        .agg(
+            total("statement_payment", of="total", where=f"line_no = {PAYMENT_LINE}"),
+            total("untagged_returns", of="total", where=f"line_no = {_UNTAGGED_LINE}"),
+            total("stated_returns", of="-total", where=f"line_no = {_RETURNS_LINE}"),
+            *[total(name) for name in ("considered", "not_approved", "total_disallowance", "net_payable")],
+        )
+        .selectExpr(
+            *("period", "distributor_id", "statement_payment", "untagged_returns"),
+            "statement_payment + stated_returns - untagged_returns - considered - not_approved AS not_released",
+            "not_approved",
+            "total_disallowance - stated_returns AS further_disallowance",
+            "net_payable",
+        )
+    )
+
+
+def _programme_number(remarks: ProgrammeRemarks) -> Column:
+    """The place in `PROGRAMMES` of the programme that a ledger row's remark names, or null."""
+
+    def names(programme: str) -> Column:
+        return F.when(F.col("first_half"), F.col("fortnight_remark").isin(*remarks.in_first_half(programme))).otherwise(
+            F.col("monthly_remark").isin(*remarks.in_second_half(programme))
+        )
+
+    return F.coalesce(*[F.when(names(programme), number) for number, (programme, _, _) in enumerate(PROGRAMMES)])
 
 
 def _of_line(attribute: str) -> Column:

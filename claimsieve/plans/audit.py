@@ -20,7 +20,7 @@ from claimsieve.operators import (
     statement,
     summaries,
 )
-from claimsieve.operators.claims import SCHEME_KEY, consolidate_claims
+from claimsieve.operators.claims import SCHEME_KEY, consolidate_claims, consolidate_some
 from claimsieve.operators.lines import invoiced_goods
 from claimsieve.operators.master import SchemeTerms, claimed_master
 from claimsieve.operators.outlets import retailer_outlets
@@ -110,6 +110,11 @@ class AuditPlan:
             return [self.window.period]
         return sorted(row.period for row in self.written("claims").select("period").distinct().collect())
 
+    @step
+    def sheets(self) -> DataFrame:
+        """The rows of the monthly sheets for the periods that are run."""
+        return self.inputs.scheme_sheets.where(self.window.covers_period())
+
     @step
     def master(self) -> DataFrame:
         """The master rows in force for the claimed schemes."""
@@ -129,7 +134,7 @@ class AuditPlan:
     def readiness_check(self) -> DataFrame:
         """The gaps in the master data."""
         claims, _ = self.all_written("claims", "rule_matches")
-        masters = (self.inputs.scheme_master, self.inputs.scheme_mapping, self.inputs.scheme_sheets)
+        masters = (self.inputs.scheme_master, self.inputs.scheme_mapping, self.sheets)
         return readiness.readiness_check(claims, self.resolved_rules, *masters)
 
     @step
@@ -137,7 +142,8 @@ class AuditPlan:
         """The brand families that each trade plan promotes."""
         rule_matches, master = self.all_written("rule_matches", "master")
         families = classification.product_families(self.inputs.products, self.inputs.brand_map)
-        return classification.scheme_brand_sets(classification.classification_candidates(rule_matches), master, families)
+        candidates = classification.classification_candidates(rule_matches)
+        return classification.scheme_brand_sets(candidates, master, families)
 
     @step
     def classify_schemes(self) -> DataFrame:
@@ -162,7 +168,8 @@ class AuditPlan:
     def priced_claims(self) -> DataFrame:
         """The slab price of each claim."""
         baskets = self.eligible_baskets
-        return rates.price_claims(baskets, rates.retailer_usage(self.written("claims"), self.rate_terms), self.rate_terms)
+        usage = rates.retailer_usage(self.written("claims"), self.rate_terms)
+        return rates.price_claims(baskets, usage, self.rate_terms)
 
     @step
     def expected_discount(self) -> DataFrame:
@@ -197,8 +204,8 @@ class AuditPlan:
             named = self.return_audit.select("invoice_id", "scheme_code")
         else:
             named = self.written("returned_goods").selectExpr("original_invoice_id AS invoice_id", "scheme_code")
-        rows = self.inputs.claims.where(self.window.reaches("ship_date"))
-        return materialize(consolidate_claims(lookup(rows, named.distinct(), named.columns, "left_semi")), "history")
+        in_reach = self.inputs.claims.where(self.window.reaches("ship_date"))
+        return materialize(consolidate_some(in_reach, named), "history")
 
     @step
     def remaining_baskets(self) -> DataFrame:
@@ -263,11 +270,11 @@ class AuditPlan:
     @step
     def payout_terms(self) -> DataFrame:
         """The release and approval terms together, so that claims are joined to their scheme only once."""
-        return ledger.approval_terms(self.release_terms, self.inputs.scheme_sheets, self.inputs.scheme_mapping)
+        return ledger.approval_terms(self.release_terms, self.sheets, self.inputs.scheme_mapping)
 
     def located(self, rows: DataFrame) -> DataFrame:
         """Ledger rows with their outlet and their invoice header."""
-        outlets = retailer_outlets(self.inputs.retailers, self.inputs.branches)
+        outlets = retailer_outlets(self.inputs.retailers.where(self.window.covers_period()), self.inputs.branches)
         return ledger.with_invoice_header(ledger.with_outlet(rows, outlets), self.inputs.invoice_lines, self.window)
 
     @step
@@ -303,7 +310,7 @@ class AuditPlan:
     @step
     def scheme_profiles(self) -> DataFrame:
         """The level, brand type and approval status of each claimed scheme."""
-        masters = (self.inputs.scheme_sheets, self.inputs.scheme_master, self.inputs.scheme_mapping)
+        masters = (self.sheets, self.inputs.scheme_master, self.inputs.scheme_mapping)
         return summaries.scheme_profiles(self.resolved_rules, *masters)
 
     @step
@@ -343,7 +350,7 @@ class AuditPlan:
     def distributor_statement(self) -> DataFrame:
         """The monthly statement of each distributor."""
         audit_lines = self.statement_audit_lines
-        claim_lines = statement.statement_claim_lines(self.written("claim_ledger"), self.window)
+        claim_lines = statement.statement_claim_lines(self.written("claim_ledger"), self.window, self.rules)
         untagged = statement.untagged_returns(self.inputs.document_lines, self.window)
         return statement.distributor_statement(claim_lines, audit_lines, untagged, self.inputs.branches)
 

@@ -11,8 +11,9 @@ from claimsieve.config import SchemeSelection
 from claimsieve.functions.money import total
 from claimsieve.operators.classification import schemes_without_family
 from claimsieve.operators.readiness import GAPS, gap_report
-from claimsieve.operators.reports import format_report, readable_headers
-from claimsieve.operators.statement import PAYMENT_LINE
+from claimsieve.operators.reports import format_report, readable_headers, site_report
+from claimsieve.operators.statement import PAYMENT_LINE, STATEMENT_KEY
+from claimsieve.operators.summaries import SITE_KEY
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.session import side_by_side
 from claimsieve.sources.csv_files import write_csv
@@ -68,6 +69,12 @@ class Job:
         return stored.agg(name, F.expr("count(*) AS row_count"), total("control_total", of=self.control))
 
 
+def deliver_by_month(report: DataFrame, folder: str, order: list[str]) -> None:
+    """Write a report that has a few rows per site or distributor as one sorted CSV file per period."""
+    by_month = report.withColumn("month", F.col("period")).repartition("month").sortWithinPartitions("month", *order)
+    write_csv(readable_headers(by_month), folder, split_by="month")
+
+
 def _deliver_gap_reports(plan: AuditPlan, warehouse: Warehouse) -> None:
     def deliver(gap: str) -> None:
         folder = warehouse.path(f"reports/{gap}/{plan.window.period or 'all'}")
@@ -85,6 +92,15 @@ def _report_verdicts(plan: AuditPlan, _: Warehouse) -> None:
     _log_counts(plan.channel_audit, "verdict")
 
 
+def _deliver_site_report(plan: AuditPlan, warehouse: Warehouse) -> None:
+    folder = warehouse.path(f"reports/sites_{'fortnight' if plan.window.fortnight else 'monthly'}")
+    deliver_by_month(site_report(plan.site_summary), folder, SITE_KEY)
+
+
+def _deliver_statements(plan: AuditPlan, warehouse: Warehouse) -> None:
+    deliver_by_month(format_report(plan.distributor_statement), warehouse.path("reports/statements"), STATEMENT_KEY)
+
+
 def _log_counts(rows: DataFrame, label: str) -> None:
     for counts in sorted(rows.groupBy("period", label).count().collect()):
         log.info("%s, %s: %d rows", *counts)
@@ -97,10 +113,12 @@ RATE_AUDIT = Job("rate_audit", "rate_audit", "difference")
 CHANNEL_AUDIT = Job("channel_audit", "channel_audit", report=_report_verdicts)
 LEDGER = Job("claim_ledger", "claim_ledger", "amount")
 FORTNIGHT_SCHEMES = Job("scheme_summary_fortnight", "scheme_summary", "total_disallowance")
-FORTNIGHT_SITES = Job("site_summary_fortnight", "site_summary", "net_payable")
+FORTNIGHT_SITES = Job("site_summary_fortnight", "site_summary", "net_payable", _deliver_site_report)
 MONTHLY_SCHEMES = Job("scheme_summary_monthly", "scheme_summary", "total_disallowance")
-MONTHLY_SITES = Job("site_summary_monthly", "site_summary", "net_payable")
-STATEMENT = Job("distributor_statement", "distributor_statement", f"IF(line_no = {PAYMENT_LINE}, total, 0)")
+MONTHLY_SITES = Job("site_summary_monthly", "site_summary", "net_payable", _deliver_site_report)
+STATEMENT = Job(
+    "distributor_statement", "distributor_statement", f"IF(line_no = {PAYMENT_LINE}, total, 0)", _deliver_statements
+)
 
 
 def waive_stored_returns(warehouse: Warehouse, waiver: SchemeSelection) -> DataFrame:
@@ -108,11 +126,3 @@ def waive_stored_returns(warehouse: Warehouse, waiver: SchemeSelection) -> DataF
     table = warehouse.table(RETURN_AUDIT.table)
     table.update_where(waiver.matches(), {"disallowance": F.lit(0)})
     return table.read().withColumn("waived", waiver.matches())
-
-
-def export_site_report(site_summary: DataFrame, folder: str) -> DataFrame:
-    """Write a stored site summary for finance, one CSV file per period, and return the rows shown."""
-    report = format_report(site_summary, hide=["settlement"])
-    by_month = report.withColumn("month", F.col("period")).repartition("month")
-    write_csv(readable_headers(by_month.sortWithinPartitions("month", "distributor_id", "site")), folder, "month")
-    return report

@@ -6,7 +6,8 @@ WITH billed AS (
     FROM invoice_lines JOIN cycle ON day(invoice_date) <= cycle.last_day GROUP BY 1, 2
 ), documented AS (
     SELECT strftime(document_date, '%Y%m') AS period, document_id AS invoice_id, max(upper(sub_channel)) AS on_document
-    FROM document_lines JOIN cycle ON day(document_date) <= cycle.last_day WHERE trim(sub_channel, ' ') <> '' GROUP BY 1, 2
+    FROM document_lines JOIN cycle ON day(document_date) <= cycle.last_day WHERE trim(sub_channel, ' ') <> ''
+    GROUP BY 1, 2
 )
 SELECT period, invoice_id, line_channel, coalesce(at_sale, on_file, on_document) AS sub_channel
 FROM billed FULL JOIN documented USING (period, invoice_id)

@@ -42,7 +42,8 @@ def _assemble(statement: str, names: tuple[str, ...], bodies: dict[str, str]) ->
 
     for name in names:
         add(name)
-    return "WITH " + ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in bodies.items()) + f"\n{statement}"
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in bodies.items())
+    return f"WITH {parts}\n{statement}"
 
 
 def _header(text: str, label: str) -> list[str]:

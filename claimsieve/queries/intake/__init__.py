@@ -42,6 +42,12 @@ def clean_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.clean_sheet_headers(sheet_cells(read_sheet_rows(Inputs(spark, data_dir).workbooks)))
 
 
+def refused_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months and kinds of sheet that a load would refuse, with the reason. Nothing is loaded."""
+    files = deliveries.label_files(Inputs(spark, data_dir).workbooks).where(F.col("kind") != deliveries.IGNORED)
+    return deliveries.refused_deliveries(files, materialize(read_sheet_rows(files), "sheet-rows"))
+
+
 def ingest_settlements(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the settlement workbooks and return the months that were replaced."""
     return loads.load_settlements(*_prepare_load(spark, data_dir, warehouse, sheets.SETTLEMENT)).rows

@@ -7,6 +7,7 @@ WITH merged AS (
 SELECT period, scheme_code, sr_no, plan_for, customer_type, start_date, end_date, disbursement_count,
        base_condition_product_level, base_condition_product_list,
        coalesce(array_to_string(list_sort(list_distinct(
-           [piece::DOUBLE FOR piece IN pieces IF trim(piece, ' ') SIMILAR TO '\d+(\.\d+)?'])), ','), '') AS applicable_perc,
+           [piece::DOUBLE FOR piece IN pieces IF trim(piece, ' ') SIMILAR TO '\d+(\.\d+)?'])), ','), '')
+               AS applicable_perc,
        merged_rows
 FROM merged

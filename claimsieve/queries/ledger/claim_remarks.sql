@@ -3,7 +3,7 @@
 WITH facts AS (
     SELECT s.*, past_settlement, coalesce(round(disallowance, 2) <> 0, false) AS returned,
            coalesce(claimed <> expected, false) AS misrated, strftime(ship_date, '%Y%m') = period AS shipped_now,
-           fortnight_flag = 'Consider' AS mid_month, fortnight_flag = 'Consider' OR monthly_flag = 'Consider' AS released
+           fortnight_flag = 'Consider' AS mid_month, mid_month OR monthly_flag = 'Consider' AS released
     FROM release_split s
     JOIN claim_date_checks USING (period, invoice_id, scheme_code, ship_date)
     LEFT JOIN return_audit USING (period, invoice_id, scheme_code, ship_date)

@@ -4,7 +4,8 @@ WITH members AS (
     SELECT period, invoice_id, scheme_code, ship_date FROM audited_claims
     UNION SELECT period, invoice_id, scheme_code, ship_date FROM return_audit
 ), entries AS (
-    SELECT m.period, c.* EXCLUDE (period) FROM members m JOIN consolidate_claims c USING (invoice_id, scheme_code, ship_date)
+    SELECT m.period, c.* EXCLUDE (period)
+    FROM members m JOIN consolidate_claims c USING (invoice_id, scheme_code, ship_date)
 ), outlets AS (
     SELECT * FROM retailers
     QUALIFY row_number() OVER (

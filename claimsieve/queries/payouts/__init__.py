@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.operators import statement
+from claimsieve.operators import reports, statement
 from claimsieve.plans import jobs
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.plans.close import run_close
@@ -43,15 +43,18 @@ def site_summary_monthly(
 
 def export_site_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the month-end site summary as a rounded report with readable headers, and return its rows."""
-    store = Warehouse(spark, warehouse)
-    summary = jobs.MONTHLY_SITES.run(AuditPlan(Inputs(spark, data_dir)), store)
-    return jobs.export_site_report(summary, store.path(f"reports/{jobs.MONTHLY_SITES.table}"))
+    return reports.site_report(site_summary_monthly(spark, data_dir, warehouse=warehouse))
 
 
 def statement_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines 1 to 13: each distributor's claims and the excluded programmes."""
     plan = AuditPlan(Inputs(spark, data_dir))
-    return statement.statement_claim_lines(plan.remarked_claims, plan.window)
+    return statement.statement_claim_lines(plan.remarked_claims, plan.window, plan.rules)
+
+
+def statement_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines 14 to 18: what the audits disallowed in each distributor's two payouts."""
+    return AuditPlan(Inputs(spark, data_dir)).statement_audit_lines
 
 
 def distributor_statement(
@@ -62,6 +65,13 @@ def distributor_statement(
     return stored.orderBy(statement.STATEMENT_KEY)
 
 
+def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the last line of each distributor's statement differs from what its sites are paid."""
+    plan = AuditPlan(Inputs(spark, data_dir))
+    statements = plan.distributor_statement
+    return statement.payout_reconciliation(statements, plan.first_half.site_summary, plan.site_summary)
+
+
 def fortnight_close(
     spark: SparkSession, data_dir: str, start: str = "2024-04-01", end: str = "2024-04-14", warehouse: str | None = None
 ) -> DataFrame:

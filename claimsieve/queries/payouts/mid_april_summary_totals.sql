@@ -4,4 +4,5 @@ SELECT 'scheme_summary_fortnight' AS table_name, count(*) AS row_count,
        coalesce(sum(total_disallowance), 0) AS control_total
 FROM scheme_summary_fortnight WHERE period = '202404'
 UNION ALL
-SELECT 'site_summary_fortnight', count(*), coalesce(sum(net_payable), 0) FROM site_summary_fortnight WHERE period = '202404'
+SELECT 'site_summary_fortnight', count(*), coalesce(sum(net_payable), 0) FROM site_summary_fortnight
+WHERE period = '202404'

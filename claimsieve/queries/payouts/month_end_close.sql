@@ -1,5 +1,6 @@
 -- The control totals after both closes of April 2024.
--- uses: april_audit_totals, distributor_statement, mid_april_summary_totals, scheme_summary_monthly, site_summary_monthly
+-- uses: april_audit_totals, distributor_statement, mid_april_summary_totals
+-- uses: scheme_summary_monthly, site_summary_monthly
 SELECT * FROM april_audit_totals
 UNION ALL
 SELECT * FROM mid_april_summary_totals

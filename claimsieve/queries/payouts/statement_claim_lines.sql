@@ -9,7 +9,8 @@ WITH offered AS (
     SELECT *, shipped_now AND (line_no = 1 OR (if(line_no <= 7, amount > 0, amount < 0) AND
         CASE if(line_no <= 7, line_no, line_no - 6)
             WHEN 2 THEN remark = 'Not Consider - Site Plan'
-            WHEN 3 THEN remark IN ('Not Consider-PPD', 'Not Consider-CPC', 'Not Consider-Ullage', 'Not Consider - Key Account')
+            WHEN 3 THEN remark IN ('Not Consider-PPD', 'Not Consider-CPC', 'Not Consider-Ullage',
+                'Not Consider - Key Account')
             WHEN 4 THEN remark IN ('Not Consider - Productivity', 'Not Consider - GB')
             WHEN 5 THEN remark = 'Not Consider-MR-I-Adaptive'
             WHEN 6 THEN remark = 'Not Consider - Laundry Plan'

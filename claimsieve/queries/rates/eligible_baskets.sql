@@ -4,7 +4,8 @@ SELECT c.period, c.invoice_id, c.scheme_code, c.ship_date, g.group_name, coalesc
        sum(coalesce(qty, 0))::BIGINT AS qty, sum(coalesce(gross, 0))::DECIMAL(18, 6) AS gross,
        sum(coalesce(net, 0))::DECIMAL(18, 6) AS net
 FROM audited_claims c
-JOIN enrich_invoice_lines l ON l.invoice_id = c.invoice_id AND l.retailer_id = c.retailer_id AND l.invoice_date = c.ship_date
+JOIN enrich_invoice_lines l ON l.invoice_id = c.invoice_id AND l.retailer_id = c.retailer_id
+    AND l.invoice_date = c.ship_date
 JOIN (SELECT DISTINCT scheme_code, group_name FROM rate_terms) g ON g.scheme_code = c.scheme_code
 WHERE c.scheme_end >= c.run_start AND EXISTS (
     FROM rate_terms t

@@ -19,7 +19,8 @@ WITH assigned AS (
     SELECT scheme_code, count(DISTINCT group_name) AS group_count, min(usage_limit) AS usage_limit, min(cap) AS cap
     FROM rate_terms GROUP BY ALL
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY period, scheme_code, retailer_id ORDER BY ship_date, invoice_id) AS use_number
+    SELECT *, row_number() OVER (PARTITION BY period, scheme_code, retailer_id ORDER BY ship_date, invoice_id)
+        AS use_number
     FROM audited_claims
     JOIN prices USING (invoice_id, scheme_code, ship_date)
     JOIN bought USING (invoice_id, scheme_code, ship_date)

@@ -63,6 +63,11 @@ def unreversed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.unreversed_returns(plan.eligible_baskets, plan.inputs.document_lines, plan.inputs.claims)
 
 
+def over_returned_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of which more came back than their invoice sold."""
+    return blind_spots.over_returned_goods(Inputs(spark, data_dir).document_lines)
+
+
 def orphan_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative claims that the return audit cannot tie to an original claim, with the reason."""
     plan = AuditPlan(Inputs(spark, data_dir))

@@ -9,5 +9,6 @@ SELECT c.invoice_id, c.scheme_code, c.ship_date, d.period AS booked_in, d.origin
               WHEN 'BRANDFORM' THEN p.brandform WHEN 'SUB-BRANDFORM' THEN d.sub_brandform
               WHEN 'SKU' THEN d.product_id END, ' '))) AS targeted_by
 FROM consolidate_claims c
-JOIN document_lines d ON d.document_id = c.invoice_id AND d.document_date = c.ship_date AND d.retailer_id = c.retailer_id
+JOIN document_lines d ON d.document_id = c.invoice_id AND d.document_date = c.ship_date
+    AND d.retailer_id = c.retailer_id
 LEFT JOIN products p ON p.product_id = d.product_id

@@ -1,6 +1,7 @@
 -- The origin of each document that names an original, found one step at a time.
 WITH RECURSIVE parents AS (
-    SELECT document_id, min(original_invoice_id) AS parent FROM document_lines WHERE original_invoice_id <> '' GROUP BY 1
+    SELECT document_id, min(original_invoice_id) AS parent FROM document_lines WHERE original_invoice_id <> ''
+    GROUP BY 1
 ), walks AS (
     SELECT document_id, parent AS reached, [document_id] AS passed FROM parents
     UNION ALL

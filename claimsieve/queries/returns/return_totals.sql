@@ -18,5 +18,6 @@ SELECT period, invoice_id, scheme_code, ship_date, string_agg(DISTINCT return_id
        amount::DOUBLE * (sum(gross)::DOUBLE / nullif(original_gross, 0)::DOUBLE) AS prorata_reversal
 FROM documents
 JOIN whole USING (period, invoice_id, scheme_code, ship_date)
-JOIN (SELECT invoice_id, scheme_code, ship_date, amount FROM consolidate_claims) USING (invoice_id, scheme_code, ship_date)
+JOIN (SELECT invoice_id, scheme_code, ship_date, amount FROM consolidate_claims)
+    USING (invoice_id, scheme_code, ship_date)
 GROUP BY period, invoice_id, scheme_code, ship_date, amount, original_gross

@@ -10,4 +10,5 @@ WITH kept AS (
     LEFT JOIN (SELECT scheme_code, group_name, max(min_variety) AS min_variety FROM effective_master GROUP BY ALL)
         USING (scheme_code, group_name)
 )
-SELECT *, bool_and(group_passes) OVER (PARTITION BY period, invoice_id, scheme_code, ship_date) AS claim_passes FROM judged
+SELECT *, bool_and(group_passes) OVER (PARTITION BY period, invoice_id, scheme_code, ship_date) AS claim_passes
+FROM judged

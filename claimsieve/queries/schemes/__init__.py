@@ -43,6 +43,11 @@ def slab_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.slab_conflicts(Inputs(spark, data_dir).scheme_master)
 
 
+def master_feed_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schemes whose members, slabs or limits differ between the main master and the fallback."""
+    return master.master_feed_differences(Inputs(spark, data_dir).scheme_master)
+
+
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised product hierarchy with each brand's family."""
     inputs = Inputs(spark, data_dir)
@@ -62,6 +67,11 @@ def classify_schemes(
     return jobs.CLASSES.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
 
 
+def schemes_without_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade plans that cannot be classified because none of their brands is in the brand map."""
+    return classification.schemes_without_family(AuditPlan(Inputs(spark, data_dir)).brand_sets)
+
+
 def most_specific_brand_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands that are named inside the members of each claimed scheme."""
     plan = AuditPlan(Inputs(spark, data_dir))

@@ -9,7 +9,8 @@ WITH members AS (
     SELECT scheme_code, family FROM members JOIN product_families ON level = 'CATEGORY' AND member = category
     UNION SELECT scheme_code, family FROM members JOIN product_families ON level = 'BRAND' AND member = brand
     UNION SELECT scheme_code, family FROM members JOIN product_families ON level = 'BRANDFORM' AND member = brandform
-    UNION SELECT scheme_code, family FROM members JOIN product_families ON level = 'SUB-BRANDFORM' AND member = sub_brandform
+    UNION SELECT scheme_code, family FROM members JOIN product_families
+        ON level = 'SUB-BRANDFORM' AND member = sub_brandform
     UNION SELECT scheme_code, family FROM members JOIN product_families ON level = 'SKU' AND member = product_id
 ), candidates AS (
     SELECT DISTINCT period, scheme_code FROM matching_rules WHERE pattern[:3] IN ('LTR', 'LTT', 'LSS')

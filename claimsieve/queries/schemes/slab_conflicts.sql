@@ -1,6 +1,6 @@
 -- The bands that overlap or leave a gap.
 WITH steps AS (
-    SELECT feed, scheme_code, group_name, CASE WHEN bool_or(upper(scheme_type) = 'QUANTITY') THEN 1 ELSE 0.01 END AS step
+    SELECT feed, scheme_code, group_name, if(bool_or(upper(scheme_type) = 'QUANTITY'), 1, 0.01) AS step
     FROM scheme_master GROUP BY ALL
 ), bands AS (
     SELECT DISTINCT feed, scheme_code, group_name, buy_min, buy_max FROM scheme_master WHERE buy_min <= buy_max

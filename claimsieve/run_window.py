@@ -75,6 +75,10 @@ class RunWindow:
             return F.col(day).between(self.start, self.end)
         return self.in_first_half(day) if self.fortnight else F.lit(True)
 
+    def covers_period(self) -> Column:
+        """Whether a row's `period` is one that is run."""
+        return F.col("period") == self.period if self.start else F.lit(True)
+
     def reaches(self, day: str) -> Column:
         """Whether `day` is audited or lies within the look-back for returns."""
         if self.start:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,10 +38,8 @@ class PeriodTable:
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some periods. Columns that a period was stored without are null there."""
-        folders = [self.folder(period) for period in periods] if periods else [self.path]
-        found = self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders).schema
-        fields = [field for field in found if field.name != "period"]
-        return self._scan(StructType([StructField("period", StringType()), *fields]), periods)
+        found = self._scan(self.spark.read.option("mergeSchema", True), periods).drop("period").schema
+        return self._read_as(StructType([StructField("period", StringType()), *found]), periods)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns, without rewriting anything."""
@@ -58,7 +56,7 @@ class PeriodTable:
         replaced = written | set(periods) or {_NO_PERIOD}
         for period in replaced - written:
             self._write_empty(rows, period)
-        return self._scan(rows.schema, sorted(replaced))
+        return self._read_as(rows.schema, sorted(replaced))
 
     def delete_where(self, condition: Column) -> int:
         """Delete the rows where the condition is true, not null. Returns how many there were."""
@@ -85,9 +83,14 @@ class PeriodTable:
     def _write_empty(self, like: DataFrame, period: str) -> None:
         like.drop("period").limit(0).write.parquet(self.folder(period), mode="overwrite")
 
-    def _scan(self, schema: StructType, periods: Sequence[str] | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        return rows if periods is None else rows.where(F.col("period").isin(*periods))
+    def _read_as(self, schema: StructType, periods: Sequence[str] | None) -> DataFrame:
+        return self._scan(self.spark.read.schema(schema), periods).select(*schema.names)
+
+    def _scan(self, reader: DataFrameReader, periods: Sequence[str] | None) -> DataFrame:
+        if periods:
+            return reader.option("basePath", self.path).parquet(*map(self.folder, periods))
+        rows = reader.parquet(self.path)
+        return rows if periods is None else rows.limit(0)
 
 
 @dataclass(frozen=True)

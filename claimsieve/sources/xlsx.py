@@ -67,11 +67,12 @@ def _date_styles(styles: Element) -> set[str]:
 
 def _row_cells(row: Element, strings: list[str], date_styles: set[str]) -> dict[int, str]:
     cells, col_no = {}, 0
+    value_tag, inline_tag = _sibling_tag(row, "v"), _sibling_tag(row, "is")
     for cell in row:
         col_no = _column_number(cell.get("r", "")) or col_no + 1
-        kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, text = cell.get("t", "n"), cell.findtext(value_tag)
         if kind == "inlineStr":
-            text = "".join(map(_rich_text, cell.iterfind("{*}is")))
+            text = "".join(map(_rich_text, cell.findall(inline_tag)))
         elif text and kind == "s":
             text = strings[int(text)]
         elif text and kind == "n" and cell.get("s", "0") in date_styles:
@@ -81,6 +82,11 @@ def _row_cells(row: Element, strings: list[str], date_styles: set[str]) -> dict[
     return cells
 
 
+def _sibling_tag(element: Element, name: str) -> str:
+    """`name` in the namespace of `element`. Searching by it is several times faster than by a wildcard."""
+    return element.tag[: element.tag.rfind("}") + 1] + name
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
@@ -89,7 +95,9 @@ def _column_number(address: str) -> int:
 
 
 def _rich_text(item: Element) -> str:
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    """The text of a string, plain or in formatted runs, without its phonetic hints."""
+    text_tag = _sibling_tag(item, "t")
+    return "".join(part.findtext(text_tag, "") for part in (item, *item.findall(_sibling_tag(item, "r"))))
 
 
 def _date_text(number: str) -> str:

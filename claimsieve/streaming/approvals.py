@@ -18,7 +18,8 @@ def take_in_approvals(arrivals: DataFrame, approvals: PeriodTable, set_aside: Pe
     times, the files may come in any order.
     """
     layout = deliveries.PRIMARY_LAYOUT
-    merge_approvals = MergeSink(approvals, ["scheme_code"], [F.isnull("sr_no"), F.desc("modified_at"), "path", "row_no"])
+    best_first = [F.isnull("sr_no"), F.desc("modified_at"), "path", "row_no"]
+    merge_approvals = MergeSink(approvals, ["scheme_code"], best_first)
     merge_set_aside = MergeSink(set_aside, ["path"])
 
     def take_in(files: DataFrame, batch_id: int) -> None:

@@ -45,7 +45,8 @@ def slab(buy_min=1, buy_max=999, rate=10, scheme_code=SCHEME, **other) -> dict:
     """A band of units of product A that earns a percentage."""
     scheme = {"feed": "main", "scheme_type": "Quantity", "valid_from": "2024-01-01", "valid_to": "2024-06-30"}
     group = {"group_name": "Group_Level1", "level_type": "SKU", "members": "A", "get_type": "Discount Percent"}
-    return {"scheme_code": scheme_code, **scheme, **group, "buy_min": buy_min, "buy_max": buy_max, "rate": rate, **other}
+    band = {"buy_min": buy_min, "buy_max": buy_max, "rate": rate}
+    return {"scheme_code": scheme_code, **scheme, **group, **band, **other}
 
 
 def two_slabs(scheme_code=SCHEME, **other) -> list[dict]:

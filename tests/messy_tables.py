@@ -8,24 +8,34 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
-from tests.builders import claim, line, rule, sheet_row, slab, workbook, write_tables
+from tests.builders import claim, line, return_line, rule, sheet_row, slab, two_slabs, workbook, write_tables
 
+ORPHAN_BRAND_CODE = "LTR2401N00000100"
 CODES = [
+    ORPHAN_BRAND_CODE,
     *(f"LTR2401N0000010{number}" for number in (1, 2, 3, 4)),
-    *("LTR2401N00000101A", "LTR2401N00000101 ", "LTR2401N00000105_NC", "LTR2401N00000107_MRI", "LTR2401N00000108_MRI"),
+    *("LTR2401N00000101A", "LTR2401N00000101 ", "LTR2401N00000105_NC"),
+    *("LTR2401N00000107_MRI", "LTR2401N00000108_MRI"),
     *("LTR2401E00000109", "LTR2401K00000110", "LTT2401N00000104", "LSS2401N00000103_K2", "LPV2401N00000111"),
     *("LFG2401N00000112", "lfg2401n00000113_MRI", "RKWI00000114", "DEPOT00000115", "YARD\\00000116", ""),
 ]
 NAMES = ["Jan-24 Festive offer", "Jan-24 PRODUCTIVITY drive", "Feb"]
-BRANDS = ["SUDVARA", "Sudvara Liquid", " brivane", "KESTROV", "Velmiq", "TARN-MUSK", "Lustrène", "Orphan", "UNKNOWN", ""]
+BRANDS = ["SUDVARA", "Sudvara Liquid", " brivane", "KESTROV", "Velmiq", "TARN-MUSK", "Lustrène"]
 FAMILIES = ["Sudvara", "Sudvara", "Brivane", "Kestrov", "Velmiq", "Tarn Musk", "NA"]
+UNMAPPED_BRANDS = ["Orphan", "UNKNOWN", ""]
 FORMS = ["Small", "small ", "Large", "Jumbo", ""]
 CHANNELS = ["Retail", "retail ", "Online"]
-SUB_CHANNELS = ["Kiosk", " kiosk", "Chemist", "Café", " "]
-SHEET_DATES = ["1/1/24", "20240101", "6/30/24", "30-jun-24", "2024-02-10", " 3/20/2024", "Monday, April 01, 2024", "TBD"]
+SUB_CHANNELS = ["Kiosk", " kiosk", "Chemist", "Café", " ", None]
+SHEET_DATES = ["1/1/24", "20240101", "6/30/24", "30-jun-24", "2024-02-10", " 3/20/2024", "April 01, 2024", "TBD"]
 PERIODS = ["202312", "202401", "202402", "202403", "202404"]
 DISTRIBUTORS, BRANCHES, RETAILERS = ["D1", "D2", "D3"], ["B1", "B2", "B3", "B4"], ["R1", "R2", "R3", "R4"]
 NEVER_NULL = {"invoice_id", "received_at", "invoice_date", "document_id", "document_date", "period", "feed", "sheet"}
+KEYS = {
+    "products": {"product_id"},
+    "brand_map": {"brand"},
+    "branches": {"branch_id"},
+    "retailers": {"retailer_id", "period"},
+}
 
 
 def write_messy_tables(folder: Path, seed: int, invoices: int = 500) -> str:
@@ -35,7 +45,7 @@ def write_messy_tables(folder: Path, seed: int, invoices: int = 500) -> str:
     products = [
         {"product_id": f"P{n}", "category": pick(["Care", "care "]), "brand": brand, "brandform": pick(["Gel", "Bar"])}
         | {"sub_brandform": pick(FORMS)}
-        for n, brand in enumerate(BRANDS)
+        for n, brand in enumerate(BRANDS + UNMAPPED_BRANDS)
     ]
     claims, lines = _trade(dice, invoices, [*(row["product_id"] for row in products), "P1 ", "P99"])
     tables = {
@@ -67,14 +77,26 @@ def write_messy_tables(folder: Path, seed: int, invoices: int = 500) -> str:
     }
     paths = ["May-24/Channel 1.XLSX", "may-24/dime channel.xlsx", "Jun-24/Old dime channel.xlsx", "Settlement.xlsx"]
     paths += ["JUN-24/Settelment.xlsx", "Old/May-24/channel.xlsx", "Mai-24/channel.xlsx", "Jul-24/channel.csv"]
+    planted = _returns_in_both_halves()
     return write_tables(
         folder,
         workbooks=[workbook(path) for path in paths],
-        **{name: _spoiled(dice, rows, NEVER_NULL) for name, rows in tables.items()},
-        **{name: _spoiled(dice, rows, {next(iter(rows[0])), "period"}, name != "products") for name, rows in keyed.items()},
+        **{name: _spoiled(dice, rows, NEVER_NULL) + planted.get(name, []) for name, rows in tables.items()},
+        **{name: _spoiled(dice, rows, KEYS[name], repeat=name != "products") for name, rows in keyed.items()},
     )
 
 
+def _returns_in_both_halves() -> dict[str, list[dict]]:
+    """A claim that is paid at mid-month and comes back in two parts, which chance alone seldom yields."""
+    code, parts = "SOUND", {"Y-24-R1": "2024-04-10", "Y-24-R2": "2024-04-20"}
+    return {
+        "claims": [claim("Y-24-I1", scheme_code=code), *(claim(part, -10, day, code) for part, day in parts.items())],
+        "document_lines": [line("Y-24-I1"), *(return_line(part, "Y-24-I1", 4, day) for part, day in parts.items())],
+        "scheme_master": two_slabs(code),
+        "release_rules": [rule(code)],
+    }
+
+
 def _spoiled(dice: random.Random, rows: list[dict], never_null: set[str], repeat: bool = True) -> list[dict]:
     rows = [{name: value for name, value in row.items() if name in never_null or dice.random() > 0.04} for row in rows]
     return rows + dice.sample(rows, len(rows) // 12 if repeat else 0)
@@ -91,11 +113,12 @@ def _trade(dice: random.Random, invoices: int, product_ids: list[str]) -> tuple[
             claims.append(claim(document_id, amount, str(day), code, **outlet, **terms, **upload))
         for item in goods:
             dated = str(day + timedelta(pick([0] * 18 + [1, 20])))
-            types = {name: pick([*SUB_CHANNELS, None]) for name in ("txn_customer_type", "customer_type", "sub_channel")}
+            types = {name: pick(SUB_CHANNELS) for name in ("txn_customer_type", "customer_type", "sub_channel")}
             qty = sign * item["qty"]
             values = {"qty": qty, "gross": f"{qty * 33.333333:.6f}", "net": qty * 30, "discount": qty * 3}
             booked = {"period": pick(PERIODS)} if dice.random() < 0.05 else {}
-            lines.append(line(document_id, day=dated, channel=pick(CHANNELS), **outlet | types | item | values | booked))
+            fields = outlet | types | item | values | booked
+            lines.append(line(document_id, day=dated, channel=pick(CHANNELS), **fields))
 
     for number in range(invoices):
         invoice_id, day = f"X-24-I{dice.randrange(3 * invoices)}", date(2023, 12, 25) + timedelta(dice.randrange(125))
@@ -119,6 +142,8 @@ def _trade(dice: random.Random, invoices: int, product_ids: list[str]) -> tuple[
 
 
 def _terms(dice: random.Random, code: str, products: list[dict]) -> list[dict]:
+    if code == ORPHAN_BRAND_CODE:
+        return [slab(scheme_code=code, level_type="Brand", members="Orphan")] * 2
     pick, rows = dice.choice, []
     levels = {"Category": "category", "BRAND": "brand", "Brandform": "brandform", "Sub-Brandform": "sub_brandform"}
     levels |= {"sku": "product_id", "SKU ": "product_id"}

@@ -74,8 +74,8 @@ def _cells(content: bytes) -> dict[tuple[int, int], str] | None:
     book = zipfile.ZipFile(io.BytesIO(content))
     parts = {name: book.read(name).decode() for name in book.namelist()}
     shared = re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
-    cells = {}
-    for col, row, marks, inner in re.findall(r'(?s)<c r="(\D)(\d+)"([^>/]*)>(.*?)</c>', parts["xl/worksheets/sheet1.xml"]):
+    sheet, cells = parts["xl/worksheets/sheet1.xml"], {}
+    for col, row, marks, inner in re.findall(r'(?s)<c r="(\D)(\d+)"([^>/]*)>(.*?)</c>', sheet):
         text = _text(inner)
         if 't="s"' in marks:
             text = _text(shared[int(text)])

@@ -31,7 +31,8 @@ def many_claims_dir(tmp_path_factory):
 
 def test_reach_is_within_five_percent(spark, many_claims_dir):
     exact = run_sql(
-        """SELECT scheme_code, coalesce(period, 'all'), count(*), count(DISTINCT retailer_id), count(DISTINCT invoice_id)
+        """SELECT scheme_code, coalesce(period, 'all'), count(*),
+            count(DISTINCT retailer_id), count(DISTINCT invoice_id)
         FROM (SELECT *, strftime(ship_date, '%Y%m') AS period FROM claims)
         WHERE amount > 0 AND scheme_code IS NOT NULL AND period IS NOT NULL
         GROUP BY scheme_code, ROLLUP (period) ORDER BY 1, 2""",
@@ -58,8 +59,10 @@ def test_quantiles_are_amounts_near_their_rank(spark, many_claims_dir):
 
 
 def test_the_risk_model_beats_the_distributors_record_on_a_later_month(spark, sample_dir, warehouse):
-    labelled = """SELECT period, invoice_id, scheme_code, ship_date, distributor_id, claimed > expected IS TRUE AS overclaimed
-        FROM consolidate_claims LEFT JOIN rate_audit USING (period, invoice_id, scheme_code, ship_date) WHERE amount > 0"""
+    labelled = """SELECT period, invoice_id, scheme_code, ship_date, distributor_id,
+            claimed > expected IS TRUE AS overclaimed
+        FROM consolidate_claims LEFT JOIN rate_audit USING (period, invoice_id, scheme_code, ship_date)
+        WHERE amount > 0"""
     claims = run_sql(with_definitions(labelled, "rate_audit"), sample_dir).to_pandas()
     past, new = claims[claims.period < "202404"], claims[claims.period >= "202404"]
     record = past.groupby("distributor_id").overclaimed.mean()
@@ -87,8 +90,9 @@ def test_without_a_past_every_claim_is_an_even_bet(spark, tmp_path):
 
 def test_segments_are_tighter_than_bands_by_amount(spark, sample_dir):
     retailers = monitoring.retailer_segments(spark, sample_dir)
-    profiles = """SELECT retailer_id, count(*) FILTER (amount > 0) AS claim_count, sum(amount) FILTER (amount > 0) AS claimed,
-        least(-sum(least(amount, 0))::DOUBLE / claimed::DOUBLE, 1) AS reversed_share
+    profiles = """SELECT retailer_id, count(*) FILTER (amount > 0) AS claim_count,
+            sum(amount) FILTER (amount > 0) AS claimed,
+            least(-sum(least(amount, 0))::DOUBLE / claimed::DOUBLE, 1) AS reversed_share
         FROM consolidate_claims WHERE retailer_id IS NOT NULL GROUP BY 1 HAVING claim_count > 0"""
     assert_same_table(retailers.drop("segment"), run_sql(with_definitions(profiles, "consolidate_claims"), sample_dir))
 

@@ -21,15 +21,20 @@ CUT_OFF = xlsx([["INITCode"]])[:200]
 
 def test_cells_keep_their_position_and_text():
     rows = [[" padded ", None, "a<b & é\nc"], [], [date(2024, 5, 1), "", 2.50, 7]]
-    assert first_sheet_rows(xlsx(rows)) == [(1, {1: " padded ", 3: "a<b & é\nc"}), (3, {1: "5/1/24", 3: "2.5", 4: "7"})]
+    assert first_sheet_rows(xlsx(rows)) == [
+        (1, {1: " padded ", 3: "a<b & é\nc"}),
+        (3, {1: "5/1/24", 3: "2.5", 4: "7"}),
+    ]
 
 
 def test_shared_strings_custom_date_formats_and_cells_without_an_address():
     shared = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>sound</t></rPh></si><si><t/></si>"
-    formats = '<numFmt numFmtId="164" formatCode="dd\\-mmm"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    formats = '<numFmt numFmtId="164" formatCode="dd\\-mmm"/>'
+    formats += '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
     styles = f'<numFmts>{formats}</numFmts><cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
     row = [b'<c r="AB1" t="s"><v>1</v></c><c t="s"><v>2</v></c><c s="1"><v>45413.75</v></c><c s="2"><v>3</v></c>']
-    assert first_sheet_rows(xlsx([row], sharedStrings=shared, styles=styles)) == [(1, {28: "rich", 30: "5/1/24", 31: "3"})]
+    content = xlsx([row], sharedStrings=shared, styles=styles)
+    assert first_sheet_rows(content) == [(1, {28: "rich", 30: "5/1/24", 31: "3"})]
 
 
 def test_an_unreadable_file_is_listed_and_does_not_stop_the_others(spark, warehouse, tmp_path):
@@ -59,13 +64,14 @@ def test_a_folder_of_files_is_read_like_the_input_table(spark, tmp_path):
 
 
 def test_settlements_replace_delivered_months_and_keep_refused_ones(spark, warehouse):
-    so_far = [sheet_row("settlement", "OLD", period, details="So far") for period in ("202404", "202405", "202406", "202407")]
+    so_far = [sheet_row("settlement", "OLD", period) for period in ("202404", "202405", "202406", "202407")]
     loads.start_sheet_table(frame(spark, "scheme_sheets", so_far), warehouse, "settlement")
     headers = ["Initiative Code?", "InitiativeCode", "initiativename", "initiativestartdate", "initiativeenddate"]
+    other_headers = ["Description", "initiativecode", "initiativeenddate"]
     row = ["x", " A ", None, " 20240510", date(2024, 5, 31)]
     files = [
         workbook("May-24/Settlement.xlsx", headers, row, row, ["no code"]),
-        workbook("May-24/Settelment.xlsx", ["Description", "initiativecode", "initiativeenddate"], ["d", "B", "2024-05-31"]),
+        workbook("May-24/Settelment.xlsx", other_headers, ["d", "B", "2024-05-31"]),
         workbook("Jun-24/Settlement 1.xlsx", headers, row),
         workbook("Jun-24/Settlement 2.xlsx", content=CUT_OFF),
         workbook("Jul-24/Settlement.xlsx", headers),
@@ -84,7 +90,7 @@ def test_settlements_replace_delivered_months_and_keep_refused_ones(spark, wareh
 
 def test_secondary_headers_may_be_spelt_in_several_ways(spark, warehouse):
     files = [
-        workbook("May-24/Dime 1.xlsx", ["INITCode", "PlanFor", "Applicable %", "Note"], ["A", "x", 10], [], [None] * 3 + ["n"]),
+        workbook("May-24/Dime 1.xlsx", ["Note", "INITCode", "PlanFor", "Applicable %"], ["", "A", "x", 10], [], ["n"]),
         workbook("May-24/Dime 2.xlsx", ["applicable_perc", "Plan For", "SchemeCode"], [10, "x", "A"], [2.5, "x", "A"]),
         workbook("Jun-24/Dime.xlsx", ["INITCode", "PlanFor", "Plan For"]),
     ]
@@ -121,7 +127,8 @@ def test_primary_files_are_checked_together_and_keep_one_row_per_code(spark, war
         "202407": "both applicable and applicable_perc are in use",
     }
     assert "Primary rows of 202405: 2 rejected, 3 duplicate, 3 saved" in caplog.messages
-    assert rows_of(warehouse.table("primary_approvals").read(), "period", "scheme_code", "sr_no", "budget_k", "sheet__period") == [
+    stored = warehouse.table("primary_approvals").read()
+    assert rows_of(stored, "period", "scheme_code", "sr_no", "budget_k", "sheet__period") == [
         ("202405", None, "6", None, None),
         ("202405", "A", "3", "40", "Q2"),
         ("202405", "B", "1", None, None),

@@ -82,3 +82,13 @@ def test_primary_approvals(spark, sample_dir, files):
     for period, record in sorted(candidates, key=lambda candidate: "sr_no" not in candidate[1]):
         kept.setdefault((period, record.get("scheme_code")), (period, *map(record.get, PRIMARY_COLUMNS)))
     assert_rows(intake.ingest_primary_approvals(spark, sample_dir), list(kept.values()))
+
+
+def test_refused_deliveries(spark, sample_dir, files):
+    primary = [file for file in files if file.kind == "primary"]
+    expected = {
+        (file.period, "primary")
+        for file in primary
+        if not sound_as_primary([other for other in primary if other.period == file.period])
+    }
+    assert_rows(intake.refused_deliveries(spark, sample_dir).drop("reason"), expected)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsieve import Inputs
-from claimsieve.operators.reports import require_same_totals
+from claimsieve.operators.reports import require_same_totals, site_report
 from claimsieve.plans import jobs, loads
 from claimsieve.sources.csv_files import write_csv
 from claimsieve.sources.schemas import SchemaError
@@ -97,8 +97,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_product_values_survive_the_csv_round_trip(spark, warehouse, tmp_path):
-    values = [" padded ", "007", "a,b", 'say "hi"', '""', "two\nlines", "dos\r\nlines", "mac\rlines", "back\\", "भंडार"]
-    values += ["#1", "null", "product_id", " ", "\t", "\n"]
+    values = [" padded ", "007", "a,b", 'say "hi"', '""', "two\nlines", "dos\r\nlines", "mac\rlines", "back\\"]
+    values += ["भंडार", "#1", "null", "product_id", " ", "\t", "\n"]
     products = [{"product_id": value, "brand": value, "sub_brandform": value, "category": ""} for value in values]
     warehouse.snapshot("products").replace(frame(spark, "products", [{"product_id": "obsolete"}]))
     write_csv(frame(spark, "products", products).repartition(3), str(tmp_path / "delivery"))
@@ -144,7 +144,7 @@ def test_the_site_report_is_rounded_and_has_readable_headers(spark, tmp_path):
         """VALUES ('202403', 'D1', 'NORTH', 1.0, -0.125), ('202404', 'D1', NULL, 1.0, 2.675)
         AS sites(period, distributor_id, site, settlement, net_payable)"""
     )
-    jobs.export_site_report(summary, str(tmp_path))
+    jobs.deliver_by_month(site_report(summary), str(tmp_path), ["site"])
     reports = {path.parent.name: path.read_text().splitlines() for path in tmp_path.glob("*/*.csv")}
     assert reports == {
         "month=202403": ["period,distributor id,site,net payable", "202403,D1,NORTH,-0.13"],
