@@ -1,8 +1,9 @@
 """Slab pricing, shared by the rate audit and the return audit.
 
 A basket row holds the goods of one claim, group and sub-brandform. Goods arrive summed per
-product, so a claim's rows are bounded by the catalogue however often a line is repeated. That is
-why one shuffle by claim can serve all the sums and choices here.
+product, so a claim's rows are bounded by the catalogue however often a line is repeated. That makes
+it safe to partition by claim, which serves several sums and windows in a row. Spark drops such a
+repartition wherever the rows have not moved since the last one.
 """
 
 from collections.abc import Sequence

@@ -16,6 +16,10 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names in this folder, if there is one."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

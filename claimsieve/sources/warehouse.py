@@ -33,8 +33,10 @@ class PeriodTable:
         return f"{self.path}/period={period}"
 
     def exists(self, period: str | None = None) -> bool:
-        """Whether the table, or one period of it, has been written, even if without rows."""
-        return StoragePath(self.spark, self.folder(period) if period else self.path).exists()
+        """Whether the given period, or else any, has been written, even if without rows."""
+        if period:
+            return StoragePath(self.spark, self.folder(period)).exists()
+        return any(name.startswith("period=") for name in StoragePath(self.spark, self.path).names())
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some periods. Columns that a period was stored without are null there."""
@@ -53,7 +55,7 @@ class PeriodTable:
         may be read from this very table. Returns the replaced periods as they are now stored.
         """
         written = write_partitions(rows, self.path, "overwrite")
-        replaced = written | set(periods) or {_NO_PERIOD}
+        replaced = written.union(periods) or {_NO_PERIOD}
         for period in replaced - written:
             self._write_empty(rows, period)
         return self._read_as(rows.schema, sorted(replaced))

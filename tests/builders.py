@@ -4,6 +4,7 @@ import io
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -106,9 +107,7 @@ def xlsx(rows, **parts: str) -> bytes:
 
 def as_arrow(table: str, rows: list[dict]) -> pa.Table:
     """Rows under the declared schema of an input table. Dates may be ISO texts and amounts plain numbers."""
-    with duckdb.connect() as database:
-        database.execute(f"CREATE TABLE declared ({SCHEMAS[table].replace('timestamp_ntz', 'timestamp')})")
-        schema = database.sql("FROM declared").to_arrow_table().schema
+    schema = _arrow_schema(table)
     return pa.table({field.name: [_typed(row.get(field.name), field.type) for row in rows] for field in schema}, schema)
 
 
@@ -139,6 +138,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows), key=_nulls_first)
 
 
+@cache
+def _arrow_schema(table: str) -> pa.Schema:
+    with duckdb.connect() as database:
+        database.execute(f"CREATE TABLE declared ({SCHEMAS[table].replace('timestamp_ntz', 'timestamp')})")
+        return database.sql("FROM declared").to_arrow_table().schema
+
+
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 

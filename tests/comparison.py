@@ -1,7 +1,6 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
 from collections import Counter
-from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +11,7 @@ from claimsieve.sources.schemas import SCHEMAS
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of `statement` over views of the input tables in `data_dir`."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
         return database.sql(statement).to_arrow_table()
@@ -39,6 +38,4 @@ def _rows(table: pa.Table) -> Counter:
 
 
 def _comparable(value: object) -> object:
-    if isinstance(value, float):
-        return float(f"{value:.9g}")
-    return value.isoformat() if isinstance(value, datetime) else value
+    return float(f"{value:.9g}") if isinstance(value, float) else value

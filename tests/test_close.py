@@ -15,6 +15,7 @@ from tests.builders import rows_of
 
 MARCH = RunWindow.between("2024-03-01", "2024-03-31")
 APRIL = RunWindow.between("2024-04-01", "2024-04-30")
+MID_APRIL_OPTIONS = ("--start", "2024-04-01", "--end", "2024-04-14")
 
 
 def files_of(warehouse: Warehouse, pattern: str) -> list[Path]:
@@ -29,17 +30,18 @@ def inputs(spark, messy_dir):
 
 
 @pytest.fixture(scope="module")
-def closed(spark, inputs, tmp_path_factory):
+def closed(spark, inputs, messy_dir, tmp_path_factory):
     """A warehouse after the mid-month close of April, with the return audit of March."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("closed")))
     jobs.RETURN_AUDIT.run(AuditPlan(inputs, MARCH), warehouse)
-    run_close(inputs, warehouse, APRIL.first_half())
+    assert cli.main(["close", "--data", messy_dir, "--warehouse", warehouse.root, *MID_APRIL_OPTIONS]) == 0
     return warehouse
 
 
 def test_each_gap_has_its_own_report_with_the_largest_amount_first(closed):
     reports = Path(closed.root, "reports")
-    assert {folder.name for folder in reports.iterdir()} >= {"no_rule", "no_master", "no_mapping", "no_approval"}
+    delivered = {folder.name for folder in reports.iterdir()}
+    assert delivered >= {"no_rule", "no_master", "no_mapping", "no_approval", "sites_fortnight"}
     files = sorted(reports.glob("no_rule/202404/*.csv"))
     amounts = [Decimal(row["amount"]) for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert len(amounts) > 1 and amounts == sorted(amounts, reverse=True)
@@ -100,7 +102,7 @@ def test_one_job_is_rerun_from_the_command_line_with_other_rules(closed, messy_d
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"held_first_payouts": {"patterns": ["%"]}}))
     audits = files_of(closed, "*_audit/*")
-    options = ["--data", messy_dir, "--warehouse", closed.root, "--start", "2024-04-01", "--end", "2024-04-14"]
+    options = ["--data", messy_dir, "--warehouse", closed.root, *MID_APRIL_OPTIONS]
     assert cli.main(["job", "claim_ledger", *options, "--rules", str(rules)]) == 0
     assert rows_of(closed.table("claim_ledger").read().select("first_payout").distinct()) == [(0,)]
     assert files_of(closed, "*_audit/*") == audits

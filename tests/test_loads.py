@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from claimsieve import Inputs
+from claimsieve import Inputs, cli
 from claimsieve.operators import deliveries
 from claimsieve.operators.deliveries import MANDATORY_COLUMNS
 from claimsieve.plans import loads
@@ -137,10 +137,9 @@ def test_primary_files_are_checked_together_and_keep_one_row_per_code(spark, war
 
 
 def test_loaded_lists_can_stand_in_for_the_input_sheets(spark, warehouse, sample_dir):
+    some_months_refused = 1
+    assert cli.main(["ingest", "--data", sample_dir, "--warehouse", warehouse.root]) == some_months_refused
     inputs = Inputs(spark, sample_dir)
-    for kind in loads.SHEET_TABLES:
-        loads.start_sheet_table(inputs.scheme_sheets, warehouse, kind)
-    loads.load_settlements(inputs.workbooks, warehouse)
     sheets = Inputs(spark, **loads.stored_masters(warehouse)).scheme_sheets
     key, before_may = ("period", "sheet", "scheme_code"), F.col("period") < "202405"
     assert rows_of(sheets.where(before_may), *key) == rows_of(inputs.scheme_sheets.where(before_may), *key)

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimsieve import cli
 from claimsieve.sources.warehouse import PeriodTable
 from claimsieve.streaming import approvals, claims, returns
 from claimsieve.streaming.arrivals import catch_up, read_arrivals
@@ -43,6 +44,13 @@ def test_totals_count_late_rows_but_not_resent_ones(landing, warehouse):
     assert rows_of(table.read()) == [("202301", 2, None, 1, 7, 0), ("202404", 1, "D1", 3, 200, -50)]
 
 
+def test_a_stream_catches_up_from_the_command_line(warehouse, tmp_path):
+    write_table(tmp_path / "claims" / "monday" / "upload.parquet", "claims", [claim()])
+    folders = ["--data", str(tmp_path), "--arrivals", str(tmp_path), "--warehouse", warehouse.root]
+    assert [cli.main(["stream", "claim_totals", *folders]) for _ in range(2)] == [0, 0]
+    assert rows_of(warehouse.table("claim_totals").read(), "row_count", "claimed") == [(1, 200)]
+
+
 def test_a_batch_that_fails_after_damaging_the_table_is_replayed(landing, warehouse, monkeypatch):
     table = warehouse.table("claims")
     writer = claims.upsert_claims(landing.stream("claims"), table)

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimsieve import Inputs
+from claimsieve import Inputs, cli
 from claimsieve.operators.reports import require_same_totals, site_report
 from claimsieve.plans import jobs, loads
 from claimsieve.sources.csv_files import write_csv
@@ -50,6 +50,12 @@ def test_a_failed_replacement_keeps_the_old_rows(table, rows):
     assert rows_of(table.read(["202401"])) == [("202401", 1)]
 
 
+def test_a_failed_first_write_does_not_pass_for_a_table(warehouse, rows):
+    with pytest.raises(JOB_FAILURE):
+        warehouse.table("numbers").replace(rows(("202401", 0)).withColumn("value", F.expr("int(1 / value)")))
+    assert not warehouse.table("numbers").exists()
+
+
 def test_a_table_without_rows_still_has_its_columns(warehouse, rows):
     warehouse.table("nothing").replace(rows())
     assert warehouse.table("nothing").read().dtypes == rows().dtypes
@@ -102,7 +108,8 @@ def test_product_values_survive_the_csv_round_trip(spark, warehouse, tmp_path):
     products = [{"product_id": value, "brand": value, "sub_brandform": value, "category": ""} for value in values]
     warehouse.snapshot("products").replace(frame(spark, "products", [{"product_id": "obsolete"}]))
     write_csv(frame(spark, "products", products).repartition(3), str(tmp_path / "delivery"))
-    loaded = loads.load_product_master(str(tmp_path / "delivery"), warehouse)
+    assert cli.main(["products", str(tmp_path / "delivery"), "--warehouse", warehouse.root]) == 0
+    loaded = warehouse.snapshot("products").read()
     assert rows_of(loaded) == [(value, None, value, None, value) for value in sorted(values)]
 
 
