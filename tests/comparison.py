@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,24 +19,27 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_table(found: DataFrame, expected: pa.Table) -> None:
-    """Both have the same columns, types and rows, in any order. Doubles must agree to 9 digits."""
+    """Both have the same columns, types and rows, in any order. Doubles must agree to 12 digits."""
     found = found.toArrow()
     assert _columns(found) == _columns(expected), f"{_columns(found)} instead of {_columns(expected)}"
-    found_rows, expected_rows = _rows(found), _rows(expected)
+    doubles = [name for name, kind in _columns(expected) if kind == "double"]
+
+    found_rows, expected_rows = (_rows(table.drop_columns(doubles)) for table in (found, expected))
     surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
     assert not surplus and not missing, (
         f"{len(surplus)} surplus rows such as {sorted(surplus, key=str)[:3]}, "
         f"{len(missing)} missing rows such as {sorted(missing, key=str)[:3]}"
     )
 
+    order = [(name, "ascending") for name in sorted(expected.column_names, key=doubles.__contains__)]
+    for name in doubles:
+        found_values, expected_values = (table.sort_by(order)[name].to_numpy() for table in (found, expected))
+        np.testing.assert_allclose(found_values, expected_values, rtol=1e-12, err_msg=name)
+
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
 def _rows(table: pa.Table) -> Counter:
-    return Counter(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
-
-
-def _comparable(value: object) -> object:
-    return float(f"{value:.9g}") if isinstance(value, float) else value
+    return Counter(zip(*[column.to_pylist() for column in table.columns]))
