@@ -30,9 +30,13 @@ class StoragePath:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or replace a small file."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
