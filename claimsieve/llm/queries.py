@@ -3,10 +3,12 @@
 Where an operator returns whole texts or long lists, the query reports a digest of them instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import decontamination, mixing, near_duplicates, repeats, token_files
+from claimsieve.llm import decontamination, language, mixing, near_duplicates, neighbours, repeats, token_files, toxicity
+from claimsieve.llm.personal_data import patterns, redaction
+from claimsieve.llm.sampling import held_out
 from claimsieve.sources.staging import scratch_path
 
 END_OF_DOCUMENT_ID = 2
@@ -22,6 +24,33 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learnt from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    tagger = toxicity.train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    spans = _listed(F.col("toxic_spans"), "start", "end").alias("toxic_spans")
+    scored = toxicity.score_toxicity(documents, tagger, threshold=0.3)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", spans)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the personal data in strict form, and all spans to redact."""
+    documents = read_table(spark, data_dir, "documents")
+    found = redaction.redact(documents, redaction.train_redactor(documents)).select("doc_id", "pii_spans")
+    return found.withColumn("strict_spans", F.expr("filter(pii_spans, span -> span.strict)")).select(
+        "doc_id",
+        *[F.expr(f"bigint(size(filter(strict_spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in patterns.KINDS],
+        F.sha2(_listed(F.col("strict_spans"), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("pii_spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty among all others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search_graph(neighbours.build_graph(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -35,6 +64,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    predicted = language.identify_languages(documents, language.train_languages(documents.where(~held_out())))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mixture that weights sources by the square root of their size."""
     documents = read_table(spark, data_dir, "documents")
@@ -53,3 +89,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that stand twice in the corpus."""
     cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")

@@ -26,6 +26,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +115,16 @@ def write_token_files(
     _manifest(documents.sparkSession, folder).write.parquet(f"{folder}/manifest")
 
 
+def stored_order(documents: DataFrame) -> list[Column]:
+    """An `order` that follows the rows through their Parquet files. It is empty for any other DataFrame."""
+    try:
+        origin = documents.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    # Spark numbers its files with five digits at least, so longer names come later.
+    return [F.length(origin["file_name"]), origin["file_name"], origin["row_index"]]
+
+
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Decode a folder into `doc_id`, `start`, `n_tokens`, `ids_crc32`, `file` and, if wanted, the `ids`.
 
