@@ -66,22 +66,27 @@ def over_returned_goods(document_lines: DataFrame) -> DataFrame:
     """The products of which more came back than their invoice sold, over all months together.
 
     The return audit nets each month's returns on their own and prices the absolute rest, so it
-    takes such a surplus for goods that were kept.
+    takes such a surplus for goods that were kept. A product that a known invoice never sold has a
+    `sold_qty` of 0. `unnamed_goods` says that the invoice sold something without a product id, which
+    may be the explanation. Returns against an invoice that has no lines cannot be judged.
     """
-    is_return = "qty < 0 AND original_invoice_id != '' AND original_invoice_id != document_id"
-    balances = (
-        document_lines.where(f"product_id IS NOT NULL AND (qty > 0 OR {is_return})")
-        .groupBy(
-            F.expr("IF(qty > 0, document_id, original_invoice_id) AS invoice_id"),
-            F.expr("trim(product_id) AS product_id"),
-        )
-        .agg(
-            total("sold_qty", of="qty", where="qty > 0", as_type="bigint"),
-            total("returned_qty", of="-qty", where="qty < 0", as_type="bigint"),
-            F.expr("max(document_date) FILTER (WHERE qty < 0) AS last_return_date"),
-        )
+    is_return = "coalesce(qty < 0 AND original_invoice_id != '' AND original_invoice_id != document_id, false)"
+    lines = document_lines.where(f"coalesce(qty, 0) >= 0 OR {is_return}").selectExpr(
+        f"IF({is_return}, original_invoice_id, document_id) AS invoice_id",
+        "trim(product_id) AS product_id",
+        *("qty", "document_date"),
+    )
+    invoices = (
+        lines.where("coalesce(qty, 0) >= 0")
+        .groupBy("invoice_id")
+        .agg(F.expr("bool_or(product_id IS NULL) AS unnamed_goods"))
+    )
+    balances = lines.groupBy("invoice_id", "product_id").agg(
+        total("sold_qty", of="qty", where="qty > 0", as_type="bigint"),
+        total("returned_qty", of="-qty", where="qty < 0", as_type="bigint"),
+        F.expr("max(document_date) FILTER (WHERE qty < 0) AS last_return_date"),
     )
-    return balances.where("sold_qty > 0 AND returned_qty > sold_qty")
+    return lookup(balances.where("returned_qty > sold_qty"), invoices, "invoice_id", "inner")
 
 
 def orphan_reversals(

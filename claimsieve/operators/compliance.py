@@ -132,19 +132,22 @@ def approx_scheme_reach(claim_rows: DataFrame, precision: int = 14) -> DataFrame
 
 
 def approx_claim_quantiles(claim_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The median and the 90th and 99th percentile of claim sizes, off by 1 / `accuracy` of the rows at most."""
+    """The median and the 90th and 99th percentile of claim sizes, off by 1 / `accuracy` of the rows at most.
+
+    The sketch holds doubles, so a second pass finds the exact amount behind each estimate.
+    """
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    amounts = claim_rows.where("amount > 0 AND ship_date IS NOT NULL").select(
+        F.struct(period_of("ship_date").alias("period"), "distributor_id").alias("key"), "amount"
+    )
+    rough = F.col("amount").cast("double")
+    sketched = F.percentile_approx(rough, list(shares.values()), accuracy)
+    estimates = amounts.groupBy("key").agg(*[sketched[number].alias(name) for number, name in enumerate(shares)])
+    exact = [F.max(F.when(rough == F.col(name), F.col("amount"))).alias(name) for name in shares]
     return (
-        claim_rows.where("amount > 0 AND ship_date IS NOT NULL")
-        .groupBy(period_of("ship_date").alias("period"), "distributor_id")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("quantiles"),
-            F.expr("max(amount) AS max_amount"),
-        )
-        .selectExpr(
-            *("period", "distributor_id", "row_count"),
-            *("quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99", "max_amount"),
-        )
+        lookup(amounts, estimates, "key")
+        .groupBy("key.period", "key.distributor_id")
+        .agg(F.expr("count(*) AS row_count"), *exact, F.expr("max(amount) AS max_amount"))
     )
 
 

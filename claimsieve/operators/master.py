@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.codes import UNPRICED_CODES, base_code, is_free_goods, is_site_code
 from claimsieve.functions.text import folded
-from claimsieve.operators.relational import lookup, prefer_primary
+from claimsieve.operators.relational import lookup, prefer_primary, union_ragged
 
 # The product column that each level type names.
 PRODUCT_LEVELS = {
@@ -164,23 +164,28 @@ def master_feed_differences(scheme_master: DataFrame) -> DataFrame:
     """For the schemes in both feeds, how many members, slabs and limits stand in only one of them.
 
     The audits price by the main feed while approvals are checked against the fallback, so the two
-    should agree.
+    should agree. A slab includes whether it measures quantity or value. A row without members still
+    states its slab and limits.
     """
-    terms = """stack(3,
-        'members', struct(group_name, upper(level_type), upper(trim(member))), NULL, NULL,
-        'slabs', NULL, struct(group_name, buy_min, buy_max, lower(get_type), rate), NULL,
-        'limits', NULL, NULL, struct(cap, usage_limit)) AS (aspect, target, slab, limits)"""
-    return (
-        explode_members(scheme_master.where("scheme_code IS NOT NULL"))
-        .selectExpr("scheme_code", "feed", terms)
-        .groupBy("scheme_code", "aspect", "target", "slab", "limits")
-        .agg(*[F.expr(f"bool_or(feed = '{feed}') AS in_{feed}") for feed in ("main", "fallback")])
-        .groupBy("scheme_code", "aspect")
-        .agg(
-            F.expr("bool_or(in_main) AND bool_or(in_fallback) AS in_both"),
-            F.expr("count_if(in_main AND NOT in_fallback) AS main_only"),
-            F.expr("count_if(in_fallback AND NOT in_main) AS fallback_only"),
+    rows = scheme_master.where("scheme_code IS NOT NULL")
+    feeds = [F.expr(f"bool_or(feed = '{feed}') AS in_{feed}") for feed in ("main", "fallback")]
+
+    def terms(source: DataFrame, aspect: str, *fields: str) -> DataFrame:
+        term = ", ".join(f"string({field})" for field in fields)
+        return source.selectExpr("scheme_code", "feed", f"'{aspect}' AS aspect", f"array({term}) AS term")
+
+    members = explode_members(rows).where("member IS NOT NULL")
+    differences = (
+        union_ragged(
+            terms(members, "members", "group_name", "upper(level_type)", "upper(trim(member))"),
+            terms(rows, "slabs", "group_name", _BY_QUANTITY, "buy_min", "buy_max", "lower(get_type)", "rate"),
+            terms(rows, "limits", "cap", "usage_limit", "min_variety"),
         )
-        .where("in_both AND main_only + fallback_only > 0")
-        .drop("in_both")
+        .groupBy("scheme_code", "aspect", "term")
+        .agg(*feeds)
+        .where("in_main != in_fallback")
+        .groupBy("scheme_code", "aspect")
+        .agg(F.expr("count_if(in_main) AS main_only"), F.expr("count_if(in_fallback) AS fallback_only"))
     )
+    in_both = rows.groupBy("scheme_code").agg(*feeds).where("in_main AND in_fallback")
+    return differences.join(in_both, "scheme_code", "left_semi")

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.sources.staging import materialize
 
 _ALL_PARTITIONS = 2**31 - 1
+_SALTS = 32
+_MAX_SCREEN_CELLS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -22,6 +26,32 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     return rows.join(table.coalesce(_ALL_PARTITIONS), key, how)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """`lookup` for a stream, in which Spark cannot split a frequent key by itself.
+
+    The table is repeated once per salt, and the column `spread_by` deals each key's rows among the copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def may_be_among(keys: DataFrame, column: str) -> Column:
+    """A condition that holds for every value of `column` that `keys` has, and for few others.
+
+    It thins out a large table at its scan, ahead of the shuffle of an exact join. It is a Bloom filter
+    of 16 MB at most, which beyond some twenty million keys just lets more rows through.
+    """
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {shift}) & 63))" for shift in (46, 52, 58))
+    cell = F.expr(f"xxhash64({column}) & {_MAX_SCREEN_CELLS - 1} AS cell")
+    filled = keys.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    cells = np.zeros(min(1 << filled.num_rows.bit_length(), _MAX_SCREEN_CELLS), np.int64)
+    np.bitwise_or.at(cells, filled["cell"].to_numpy() % len(cells), filled["bits"].to_numpy())
+    screen = keys.sparkSession.createDataFrame(pa.table({"cells": [cells]})).scalar()
+    own_cell = F.get(screen, F.expr(f"int(xxhash64({column}) & {len(cells) - 1})"))
+    return own_cell.bitwiseAND(F.expr(bits)) == F.expr(bits)
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join side that has a row per sales line.
 
@@ -53,23 +83,31 @@ def keep_best(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 
 
 def occurrence_number(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`, which numbers the rows of each non-null key from 1 in `order`.
+    """Add the column `name`, which numbers the rows of each non-null key from 1 in `order`."""
+    return running_total(rows, key, order, F.lit(1), name)
+
+
+def running_total(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the column `name`: the sum of `value` over the rows of each non-null key, up to this one in `order`.
 
     The rows are cut into even ranges, so that a frequent key spreads over many tasks. Each range
-    is numbered on its own, and the rows that the key has in earlier ranges are added on top.
+    is summed on its own, and what the key has in earlier ranges is added on top.
     """
+
+    def up_to(window: Window, last_row: int) -> Column:
+        return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
     ranges = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges, name)
+    ranges = materialize(ranges, name).withColumn("_value", value)
     piece = [*key, "_range"]
-    earlier_ranges = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(piece)
-        .count()
-        .select(*piece, F.sum("count").over(earlier_ranges).alias("_before"))
+        .agg(F.sum("_value").alias("_value"))
+        .select(*piece, up_to(Window.partitionBy(*key).orderBy("_range"), -1).alias("_before"))
         .where("_before IS NOT NULL")
     )
     return (
-        ranges.withColumn(name, F.row_number().over(Window.partitionBy(piece).orderBy(*order)))
+        ranges.withColumn(name, up_to(Window.partitionBy(piece).orderBy(*order), Window.currentRow))
         .join(offsets, piece, "left")
         .selectExpr(*rows.columns, f"{name} + coalesce(_before, 0) AS {name}")
     )

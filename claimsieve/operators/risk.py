@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.codes import FREE_GOODS_CODES
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.master import SchemeTerms
-from claimsieve.operators.relational import lookup
+from claimsieve.operators.relational import lookup, running_total
 from claimsieve.sources.files import StoragePath
 from claimsieve.sources.staging import materialize
 
@@ -114,15 +114,15 @@ class RiskModel:
 def area_under_roc(scored: DataFrame, *scores: str) -> DataFrame:
     """For each named `score` from 0 to 1, the chance `auc` that it ranks an overclaim above a sound claim.
 
-    Scores are compared to four decimals, so that the ranking covers 10,001 values at most.
+    Scores are ranked exactly, and a tie counts as half.
     """
     counts = (
         scored.unpivot("overclaimed", list(scores), "score", "value")
-        .groupBy("score", F.expr("round(value, 4) AS value"))
+        .groupBy("score", "value")
         .agg(F.expr("double(count_if(overclaimed)) AS over"), F.expr("double(count_if(NOT overclaimed)) AS sound"))
     )
     return (
-        counts.withColumn("sound_so_far", F.sum("sound").over(Window.partitionBy("score").orderBy("value")))
+        running_total(counts, ["score"], ["value"], F.col("sound"), "sound_so_far")
         .groupBy("score")
         .agg(F.expr("try_divide(sum(over * (sound_so_far - sound / 2)), sum(over) * sum(sound)) AS auc"))
     )
