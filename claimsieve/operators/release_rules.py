@@ -23,24 +23,23 @@ RULE_COLUMNS = (
     "monthly_remark",
 )
 
-_ANCHOR_LENGTH = 4
-
 
 def match_rules(claim_rows: DataFrame, release_rules: DataFrame) -> DataFrame:
     """Each period's claimed codes with every rule they match. A code may also have a row without a rule.
 
     A rule matches when the code starts with its pattern and, if it uses a keyword, one of the
-    code's names contains that. Rules are not tried against all codes: the literal characters that
-    a pattern starts with, its anchor, are a join key, and each code offers its possible anchors.
+    code's names contains that. Rules are not tried against all codes: all the literal characters that
+    a pattern starts with, its anchor, are a join key. Each code offers its beginnings of the lengths
+    that anchors have, of which there are no more than the longest pattern has characters.
     """
+    rules = release_rules.select(*RULE_COLUMNS, F.regexp_extract("pattern", "^[^_%]*", 0).alias("anchor"))
+    lengths = {length for (length,) in rules.dropna(subset="anchor").select(F.length("anchor")).distinct().collect()}
     codes = (
         keyed_rows(claim_rows)
         .select(*SCHEME_KEY, "scheme_name")
         .distinct()
-        .withColumn("length", F.expr(f"explode(sequence(0, least({_ANCHOR_LENGTH}, length(scheme_code))))"))
-    )
-    rules = release_rules.select(
-        *RULE_COLUMNS, F.regexp_extract("pattern", f"^[^_%]{{0,{_ANCHOR_LENGTH}}}", 0).alias("anchor")
+        .withColumn("length", F.explode(F.lit(sorted({0, *lengths}))))
+        .where("length <= length(scheme_code)")
     )
     matches = F.expr(
         r"""anchor = left(scheme_code, length)
