@@ -68,7 +68,7 @@ class SheetLayout:
 
 _APPROVAL_ALIASES = {"initcode": "scheme_code", "applicable": "applicable_perc"}
 
-SETTLEMENT_LAYOUT = SheetLayout(SETTLEMENT)
+SETTLEMENT_LAYOUT = SheetLayout(SETTLEMENT, required=("initiativecode",))
 SECONDARY_LAYOUT = SheetLayout(
     SECONDARY, aliases={**_APPROVAL_ALIASES, **{name.replace("_", ""): name for name in SECONDARY_COLUMNS}}
 )

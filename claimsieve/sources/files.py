@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,10 @@ class StoragePath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The full form of this path, as Spark reports it for the files that it reads."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -46,3 +53,12 @@ class StoragePath:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Create a new folder here that goes away when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)

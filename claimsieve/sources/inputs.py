@@ -30,6 +30,10 @@ class Inputs:
         setattr(self, name, rows)
         return rows
 
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """These inputs with some tables exchanged."""
+        return Inputs(self.spark, self.folder, **{name: getattr(self, name) for name in self._handed_in} | tables)
+
     def verify(self, *names: str) -> None:
         """Raise `SchemaError` if the files of one of these tables do not fit its schema.
 

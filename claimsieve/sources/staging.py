@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.sources.files import StoragePath
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -15,10 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsieve-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -32,7 +36,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Parquet is used instead of `checkpoint()` because later steps then read only the columns they
     need, and the planner sees the true size when it chooses a join.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _write_and_scan(rows, _staging_path(rows.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `build` returns, and remove the tables that it staged on the way."""
+    path = _staging_path(spark, label)
+    with temporary_staging(spark):
+        return _write_and_scan(build(), path)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Give what `materialize` writes within the block a new folder, and remove that folder when the block ends."""
+    folder = scratch_path(spark, "block")
+    outer = _block_folder.set(folder)
+    try:
+        with StoragePath(spark, folder).as_temporary_folder():
+            yield
+    finally:
+        _block_folder.reset(outer)
+
+
+def _staging_path(spark: SparkSession, label: str) -> str:
+    block = _block_folder.get()
+    return f"{block}/{label}-{uuid.uuid4().hex}" if block else scratch_path(spark, label)
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 
 # A write without rows leaves an empty file in this period, so that the table still knows its columns.
 _NO_PERIOD = "000000"
+# Rows with this integer column are stored in one subfolder of their period per value. Readers do not see it.
+PART = "table_part"
+# The column and value of the one partition in which a snapshot lies.
+_SNAPSHOT = ("snapshot", "current")
 
 
 @dataclass(frozen=True)
@@ -36,11 +40,16 @@ class PeriodTable:
         """Whether the given period, or else any, has been written, even if without rows."""
         if period:
             return StoragePath(self.spark, self.folder(period)).exists()
-        return any(name.startswith("period=") for name in StoragePath(self.spark, self.path).names())
+        return bool(self.periods())
+
+    def periods(self) -> list[str]:
+        """The periods that have been written."""
+        names = StoragePath(self.spark, self.path).names()
+        return sorted(name.removeprefix("period=") for name in names if name.startswith("period="))
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some periods. Columns that a period was stored without are null there."""
-        found = self._scan(self.spark.read.option("mergeSchema", True), periods).drop("period").schema
+        found = self._scan(self.spark.read.option("mergeSchema", True), periods).drop("period", PART).schema
         return self._read_as(StructType([StructField("period", StringType()), *found]), periods)
 
     def append(self, rows: DataFrame) -> None:
@@ -52,13 +61,14 @@ class PeriodTable:
         """Replace the periods that `rows` holds, and empty those of `periods` that it does not hold.
 
         The old rows stay until all new ones are written, so a failed job loses nothing and `rows`
-        may be read from this very table. Returns the replaced periods as they are now stored.
+        may be read from this very table. Returns the replaced periods as they are now stored. If
+        `rows` has the column `PART`, only the parts that it holds are replaced.
         """
-        written = write_partitions(rows, self.path, "overwrite")
+        written = write_partitions(rows, self.path, "overwrite", *{PART}.intersection(rows.columns))
         replaced = written.union(periods) or {_NO_PERIOD}
         for period in replaced - written:
             self._write_empty(rows, period)
-        return self._read_as(rows.schema, sorted(replaced))
+        return self._read_as(rows.drop(PART).schema, sorted(replaced))
 
     def delete_where(self, condition: Column) -> int:
         """Delete the rows where the condition is true, not null. Returns how many there were."""
@@ -83,7 +93,11 @@ class PeriodTable:
         return sum(hits.values())
 
     def _write_empty(self, like: DataFrame, period: str) -> None:
-        like.drop("period").limit(0).write.parquet(self.folder(period), mode="overwrite")
+        empty, folder = like.drop("period").limit(0), self.folder(period)
+        if PART in empty.columns:
+            empty.write.partitionBy(PART).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+            empty, folder = empty.drop(PART), f"{folder}/{PART}=0"
+        empty.write.parquet(folder, mode="overwrite")
 
     def _read_as(self, schema: StructType, periods: Sequence[str] | None) -> DataFrame:
         return self._scan(self.spark.read.schema(schema), periods).select(*schema.names)
@@ -103,23 +117,37 @@ class SnapshotTable:
     path: str
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return StoragePath(self.spark, self.path).exists()
+        """Whether the table has been written, by `replace` or by a stream."""
+        names = StoragePath(self.spark, self.path).names()
+        return any(name == "=".join(_SNAPSHOT) or name.endswith(".parquet") for name in names)
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self._current if StoragePath(self.spark, self._current).exists() else self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store `rows`, which must not be read from this table, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        """Store `rows` and return them as stored.
+
+        They are written beside the table and swapped in when complete. So a failed job leaves the old
+        rows, and `rows` may be read from this very table.
+        """
+        column, value = _SNAPSHOT
+        seen = Observation()
+        writer = rows.observe(seen, F.count("*").alias("rows")).withColumn(column, F.lit(value)).write
+        writer.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        if not seen.get["rows"]:
+            self.spark.createDataFrame([], rows.schema).limit(0).write.parquet(self._current, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self._current)
 
     def upsert(self, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let each incoming row replace all stored rows with its key, or add it. Null keys match nothing."""
         stored = self.read()
         untouched = stored.join(incoming.select(*key), list(key), "left_anti").select(*stored.columns)
-        return self.replace(materialize(untouched.unionByName(incoming), "upsert"))
+        return self.replace(untouched.unionByName(incoming))
+
+    @property
+    def _current(self) -> str:
+        return f"{self.path}/{'='.join(_SNAPSHOT)}"
 
 
 class Warehouse:

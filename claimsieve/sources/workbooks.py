@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.sources import xlsx
+from claimsieve.sources.files import StoragePath
 
 # The reader travels with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -16,10 +17,14 @@ _SHEET_ROW_SCHEMA = "path string, row_no int, cells map<int,string>, error strin
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the month folders of `folder`, laid out like the input table `workbooks`."""
+    """The files in the month folders of `folder`, laid out like the input table `workbooks`.
+
+    Each `path` is relative to `folder`, so a file in a deeper folder cannot pass for one of a month.
+    """
+    depth = StoragePath(spark, folder).qualified().rstrip("/").count("/") + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
-        F.substring_index("path", "/", -2).alias("path"),
+        F.split("path", "/", depth + 1)[depth].alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
