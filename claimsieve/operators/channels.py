@@ -7,7 +7,7 @@ from claimsieve.functions.dates import period_of
 from claimsieve.functions.text import comma_list, folded, list_items
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.rates import live_claims
-from claimsieve.operators.relational import flag_exists, lookup, union_ragged
+from claimsieve.operators.relational import flag_exists, lookup, salted_lookup, union_ragged
 from claimsieve.operators.sheets import PRIMARY, SECONDARY, rows_of
 from claimsieve.run_window import RunWindow
 
@@ -62,7 +62,8 @@ def channel_verdicts(sales: DataFrame, permits: DataFrame) -> DataFrame:
         WHEN sub_channel IS NULL OR array_contains(channels, trim(channel))
             OR array_contains(sub_channels, trim(sub_channel)) THEN '{MATCHING}'
         ELSE '{MISMATCH}' END"""
-    judged = lookup(sales.withColumn("code", folded("scheme_code")), permits, ["period", "code"])
+    coded, key = sales.withColumn("code", folded("scheme_code")), ["period", "code"]
+    judged = salted_lookup(coded, permits, key, "invoice_id") if sales.isStreaming else lookup(coded, permits, key)
     return judged.selectExpr(*sales.columns, f"{verdict} AS verdict")
 
 

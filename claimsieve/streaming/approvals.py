@@ -10,6 +10,8 @@ from claimsieve.sources.warehouse import PeriodTable
 from claimsieve.sources.workbooks import read_sheet_rows
 from claimsieve.streaming.sinks import MergeSink
 
+_PARTS_PER_MONTH = 16
+
 
 def take_in_approvals(arrivals: DataFrame, approvals: PeriodTable, set_aside: PeriodTable) -> DataStreamWriter:
     """Keep one current row per period and scheme in `approvals`, and the faulty files in `set_aside`.
@@ -19,8 +21,8 @@ def take_in_approvals(arrivals: DataFrame, approvals: PeriodTable, set_aside: Pe
     """
     layout = deliveries.PRIMARY_LAYOUT
     best_first = [F.isnull("sr_no"), F.desc("modified_at"), "path", "row_no"]
-    merge_approvals = MergeSink(approvals, ["scheme_code"], best_first)
-    merge_set_aside = MergeSink(set_aside, ["path"])
+    merge_approvals = MergeSink(approvals, ["scheme_code"], F.pmod(F.hash("scheme_code"), _PARTS_PER_MONTH), best_first)
+    merge_set_aside = MergeSink(set_aside, ["path"], F.lit(0))
 
     def take_in(files: DataFrame, batch_id: int) -> None:
         sheet_rows = read_sheet_rows(files).persist()
