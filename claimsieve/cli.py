@@ -1,23 +1,27 @@
 """The command line: `python -m claimsieve COMMAND ...`, or the same under `spark-submit`."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsieve.config import AuditRules
-from claimsieve.plans import loads
+from claimsieve.plans import loads, months
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.plans.close import FORTNIGHT_STAGES, MONTHLY_STAGES, rerun_job, run_close
 from claimsieve.plans.jobs import MissingResultError
 from claimsieve.queries.catalog import QUERIES
 from claimsieve.run_window import RunWindow
 from claimsieve.session import build_session
+from claimsieve.sources.csv_files import read_csv
 from claimsieve.sources.inputs import Inputs
+from claimsieve.sources.schemas import SCHEMAS
 from claimsieve.sources.warehouse import Warehouse
 from claimsieve.sources.workbooks import read_delivery_folder
 from claimsieve.streaming import approvals, arrivals, claims, returns
@@ -41,8 +45,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def close(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all jobs of a payout. An end on day 14 selects the mid-month cycle."""
-    plan, warehouse = _plan(spark, options), Warehouse(spark, options.warehouse)
-    run_close(plan.inputs, warehouse, plan.window, plan.rules, resume=options.resume).show(truncate=False)
+    inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
+    window = RunWindow.between(options.start, options.end)
+    run_close(inputs, warehouse, window, _rules(options), resume=options.resume).show(truncate=False)
 
 
 def job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,14 +59,32 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the delivered workbooks. Exits with status 1 if a month was refused."""
     inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
     workbooks = read_delivery_folder(spark, options.deliveries) if options.deliveries else inputs.workbooks
-    for kind in loads.SHEET_TABLES:
-        loads.start_sheet_table(inputs.scheme_sheets, warehouse, kind)
-    outcomes = [
-        loads.load_settlements(workbooks, warehouse),
-        loads.load_secondary_approvals(workbooks, warehouse, options.collapse),
-        loads.load_primary_approvals(workbooks, warehouse),
-    ]
-    return int(any(outcome.refused for outcome in outcomes))
+    outcomes = loads.load_sheets(workbooks, inputs.scheme_sheets, warehouse, options.collapse)
+    return int(any(outcome.refused for outcome in outcomes.values()))
+
+
+def month(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the delivered files of a month and run both of its payouts on them."""
+    inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
+    reviewed = read_csv(spark, options.release_rules, SCHEMAS["release_rules"]) if options.release_rules else None
+    files = (options.deliveries, options.products, reviewed)
+    months.load_and_close(inputs, warehouse, options.period, *files, _rules(options)).show(truncate=False)
+
+
+def resettle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load corrected settlement lists into a closed month, close it again and show the claims that changed."""
+    inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
+    window = RunWindow.between(options.start, options.end)
+    months.correct_settlements(inputs, warehouse, window, options.deliveries, _rules(options)).show(truncate=False)
+
+
+def restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Close again the months that late claims affect, and store and show each site's adjustment."""
+    warehouse = Warehouse(spark, options.warehouse)
+    adjustments = months.restate(Inputs(spark, options.data), warehouse, options.cutoff, _rules(options))
+    changed = adjustments.where("adjustment != 0").withColumn("cutoff", F.lit(options.cutoff.isoformat()))
+    warehouse.table("adjustments").append(changed)
+    changed.show(truncate=False)
 
 
 def products(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,7 +94,11 @@ def products(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over all months, and write or show its result."""
-    rows = QUERIES[options.name](spark, options.data)
+    given = {"warehouse": options.warehouse, "rules": options.rules and _rules(options)}
+    arguments = {name: value for name, value in given.items() if value}
+    if unused := sorted(arguments.keys() - inspect.signature(QUERIES[options.name]).parameters.keys()):
+        raise ValueError(f"The query {options.name} takes no --{unused[0]}")
+    rows = QUERIES[options.name](spark, options.data, **arguments)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -80,7 +107,8 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a streamed table up to date with the files that have arrived."""
-    at_rest, warehouse, name = Inputs(spark, options.data), Warehouse(spark, options.warehouse), options.table
+    warehouse, name = Warehouse(spark, options.warehouse), options.table
+    at_rest = loads.current_inputs(Inputs(spark, options.data), warehouse)
     table, appended = warehouse.table(name), warehouse.snapshot(name)
 
     def feed(source: str) -> DataFrame:
@@ -104,21 +132,21 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> AuditPlan:
-    window = RunWindow.between(options.start, options.end)
-    rules = AuditRules.from_dict(json.loads(options.rules.read_text())) if options.rules else AuditRules()
-    masters = loads.stored_masters(Warehouse(spark, options.warehouse))
-    for name in masters:
-        log.info("Taking %s from the warehouse", name)
-    return AuditPlan(Inputs(spark, options.data, **masters), window, rules)
+    inputs = loads.current_inputs(Inputs(spark, options.data), Warehouse(spark, options.warehouse))
+    return AuditPlan(inputs, RunWindow.between(options.start, options.end), _rules(options))
+
+
+def _rules(options: argparse.Namespace) -> AuditRules:
+    return AuditRules.from_dict(json.loads(options.rules.read_text())) if options.rules else AuditRules()
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, run = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, warehouse, run, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     run.add_argument("--start", required=True, type=date.fromisoformat, help="first day audited")
     run.add_argument("--end", required=True, type=date.fromisoformat, help="last day audited")
-    run.add_argument("--rules", type=Path, help="JSON file with the audit rules that differ from the defaults")
+    rules.add_argument("--rules", type=Path, help="JSON file with the audit rules that differ from the defaults")
 
     parser = argparse.ArgumentParser(prog="claimsieve", description="Audit of trade-promotion claims.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -129,15 +157,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     tables = sorted({one.table for stage in (*FORTNIGHT_STAGES, *MONTHLY_STAGES) for one in stage})
-    add(close, data, warehouse, run).add_argument("--resume", action="store_true", help="continue a stopped close")
-    add(job, data, warehouse, run).add_argument("table", choices=tables)
+    dated = (data, warehouse, run, rules)
+    add(close, *dated).add_argument("--resume", action="store_true", help="continue a stopped close")
+    add(job, *dated).add_argument("table", choices=tables)
+    add(resettle, *dated).add_argument("deliveries", nargs="+", help="folders of month folders, loaded in this order")
     add(products, warehouse).add_argument("csv", help="file or folder of the delivered master")
 
     ingesting = add(ingest, data, warehouse)
     ingesting.add_argument("--deliveries", help="folder of month folders such as May-24, instead of the input table")
     ingesting.add_argument("--collapse", nargs="+", default=(), metavar="PERIOD", help="merge one-percentage rows")
 
-    querying = add(query, data)
+    restating = add(restate, data, warehouse, rules)
+    restating.add_argument("cutoff", type=datetime.fromisoformat, help="claims received from this time on are late")
+
+    running = add(month, data, warehouse, rules)
+    running.add_argument("period", help="the month as yyyyMM")
+    running.add_argument("--deliveries", required=True, help="folder of month folders such as May-24")
+    running.add_argument("--products", help="CSV files of a new product master")
+    running.add_argument("--release-rules", help="CSV files of reviewed release rules")
+
+    querying = add(query, data, rules)
+    querying.add_argument("--warehouse", help="folder of the stored tables, for a query that stores its result")
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
     querying.add_argument("--output", help="new Parquet folder for the result")
 

@@ -45,6 +45,12 @@ LEDGER_COLUMNS = (
     *("fortnight_remark", "monthly_remark", *RELEASE_COLUMNS),
 )
 
+# The columns that only a reader of the ledger needs, and no summary or statement.
+DETAIL_COLUMNS = (
+    *("last_return_date", "scheme_month", "branch_id", "branch_name", "retailer_name", "channel", "sub_channel"),
+    *("past_settlement", "fortnight_rule_remark", "monthly_rule_remark"),
+)
+
 RELEASED_MID_MONTH = f"fortnight_flag <=> '{CONSIDER}'"
 RELEASED = f"({RELEASED_MID_MONTH} OR monthly_flag <=> '{CONSIDER}')"
 
@@ -232,3 +238,18 @@ def with_components(ledger: DataFrame, window: RunWindow) -> DataFrame:
             "return_pm": money("IF(previous, return_disallowance, 0)"),
         }
     )
+
+
+def settlement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The claims whose `past_settlement` differs between two ledgers, with their old and new disallowances."""
+    amounts = ("settlement_disallowance", "return_disallowance")
+    old = before.select(*AUDIT_KEY, *[F.col(name).alias(f"old_{name}") for name in ("past_settlement", *amounts)])
+    return (
+        after.join(old, AUDIT_KEY)
+        .where("past_settlement != old_past_settlement")
+        .select(
+            *(*CLAIM_KEY, "distributor_id", "amount", "past_settlement"),
+            *[f"{age}{name}" for name in amounts for age in ("old_", "")],
+            "monthly_remark",
+        )
+    )

@@ -1,12 +1,13 @@
 """The two feeds of sales lines: invoice lines from billing, and document lines, which include returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.codes import is_return_document
 from claimsieve.functions.money import MONEY, goods_totals
 from claimsieve.functions.text import folded
 from claimsieve.operators.relational import lookup, never_broadcast, union_ragged
+from claimsieve.run_window import RunWindow
 
 _SALE_KEY = ["product", "invoice_id", "month"]
 
@@ -26,18 +27,37 @@ def enrich_invoice_lines(invoice_lines: DataFrame, document_lines: DataFrame, pr
     )
 
 
-def invoiced_goods(invoice_lines: DataFrame, document_lines: DataFrame) -> DataFrame:
-    """What each invoice sold, by the billing feed: one row per product, keyed like a claim."""
+def invoiced_goods(invoice_lines: DataFrame, document_lines: DataFrame, window: RunWindow) -> DataFrame:
+    """What each invoice sold, by the billing feed: one row per product, keyed like a claim.
+
+    Beside the `sub_brandform` stands the one that was known at mid-month, for `first_half_goods`.
+    """
     goods = invoice_lines.groupBy("invoice_id", "invoice_date", "retailer_id", "product_id").agg(*goods_totals())
+    early = F.min(F.when(window.in_first_half("invoice_date"), folded("sub_brandform"))).alias("early_sub_brandform")
     return (
         _with_sale_key(goods)
-        .join(_sub_brandforms(document_lines), _SALE_KEY, "left")
+        .join(_sub_brandforms(document_lines, early), _SALE_KEY, "left")
         .drop("product", "month")
         .withColumnRenamed("invoice_date", "ship_date")
-        .transform(never_broadcast)
     )
 
 
+def first_half_goods(goods: DataFrame, window: RunWindow) -> DataFrame:
+    """The `invoiced_goods` of a mid-month run, from those of the whole month."""
+    return goods.where(window.covers("ship_date")).withColumn("sub_brandform", F.col("early_sub_brandform"))
+
+
+def invoice_heads(invoice_lines: DataFrame) -> DataFrame:
+    """What the billing feed says about whole invoices. Lines mostly agree, so this has about one row for each."""
+    heads = ("invoice_id", "invoice_date", "retailer_id", "channel", "txn_customer_type", "customer_type")
+    return invoice_lines.select(*heads).distinct()
+
+
+def document_heads(document_lines: DataFrame) -> DataFrame:
+    """What the document feed says about whole documents."""
+    return document_lines.select("document_id", "document_date", "sub_channel").distinct()
+
+
 def named_originals(document_lines: DataFrame) -> DataFrame:
     """The distinct pairs of a `return_id` and the `invoice_id` that it names as an original."""
     named = document_lines.where("original_invoice_id != ''")
@@ -96,8 +116,8 @@ def _with_sale_key(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "trim(product_id) AS product", "trunc(invoice_date, 'month') AS month")
 
 
-def _sub_brandforms(document_lines: DataFrame) -> DataFrame:
+def _sub_brandforms(document_lines: DataFrame, *further: Column) -> DataFrame:
     """The folded `sub_brandform` of each product as it was at a sale, which only the document feed knows."""
     sales = document_lines.withColumnsRenamed({"document_id": "invoice_id", "document_date": "invoice_date"})
     least = F.min(folded("sub_brandform")).alias("sub_brandform")
-    return never_broadcast(_with_sale_key(sales).groupBy(_SALE_KEY).agg(least))
+    return never_broadcast(_with_sale_key(sales).groupBy(_SALE_KEY).agg(least, *further))

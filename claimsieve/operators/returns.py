@@ -7,7 +7,7 @@ from claimsieve.config import AuditRules
 from claimsieve.functions.dates import period_of
 from claimsieve.functions.money import MONEY, amount_if, goods_totals, money, total
 from claimsieve.functions.text import comma_list, folded
-from claimsieve.operators.claims import AUDIT_KEY, within_claim
+from claimsieve.operators.claims import AUDIT_KEY, keyed_rows, within_claim
 from claimsieve.operators.master import SchemeTerms
 from claimsieve.operators.pricing import BASKET_KEY, DOCUMENT_KEY, fill_baskets, price_baskets, targeted_goods
 from claimsieve.operators.relational import lookup
@@ -62,6 +62,20 @@ def original_claims(returned: DataFrame, history: DataFrame, window: RunWindow)
     )
 
 
+def periods_reached(claim_rows: DataFrame, document_lines: DataFrame, window: RunWindow) -> DataFrame:
+    """The `period`s whose audits read one of `claim_rows`: its own, and those in which its invoice comes back.
+
+    A return counts if the look-back of either payout reaches the claim. Periods may repeat.
+    """
+    shipped = keyed_rows(claim_rows).select("period", "invoice_id", "ship_date")
+    returns = document_lines.where("original_invoice_id != ''").selectExpr(
+        "original_invoice_id AS invoice_id", "trunc(document_date, 'month') AS month"
+    )
+    in_reach = F.col("ship_date").between(window.first_half().lookback_start("month"), F.last_day("month"))
+    returned = shipped.join(returns.distinct(), "invoice_id").where(in_reach).select(period_of("month").alias("period"))
+    return shipped.select("period").union(returned)
+
+
 def remaining_baskets(
     originals: DataFrame, returned: DataFrame, document_lines: DataFrame, products: DataFrame, terms: SchemeTerms
 ) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from claimsieve.config import AuditRules, ProgrammeRemarks
 from claimsieve.functions.dates import period_of
 from claimsieve.functions.money import total
+from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.ledger import with_timing
 from claimsieve.operators.outlets import with_distributor_name
 from claimsieve.operators.relational import union_ragged
+from claimsieve.operators.summaries import CLAIM_FAULTS
 from claimsieve.run_window import RunWindow
 
 STATEMENT_KEY = ["period", "distributor_id", "line_no"]
@@ -148,32 +150,55 @@ def distributor_statement(
     )
 
 
-def payout_reconciliation(statements: DataFrame, fortnight_sites: DataFrame, monthly_sites: DataFrame) -> DataFrame:
+def release_differences(
+    ledger: DataFrame, mid_month_ledger: DataFrame, window: RunWindow, rules: AuditRules
+) -> DataFrame:
+    """Per distributor, the claims on which the statement and the two payouts disagree.
+
+    not_released: Claims that the statement counts, although neither payout includes them.
+    excluded_but_released: Claims that the statement excludes, although a payout includes them.
+    released_twice: Claims in both payouts, because their scheme was deferred after mid-month.
+    """
+    programme = _programme_number(rules.programme_remarks)
+    never_paid = programme.isin([number for number, (*_, paid_later) in enumerate(PROGRAMMES) if not paid_later])
+    return (
+        with_timing(ledger, window)
+        .where("current")
+        .drop("first_payout")
+        .join(mid_month_ledger.where("first_payout != 0").select(*AUDIT_KEY, "first_payout"), AUDIT_KEY, "left")
+        .withColumn("excluded", programme.isNotNull() & (F.col("first_half") | never_paid))
+        .withColumn("releases", F.expr("int(first_payout IS NOT NULL) + int(second_payout != 0)"))
+        .groupBy("period", "distributor_id")
+        .agg(
+            total("not_released", of="amount", where="NOT excluded AND releases = 0"),
+            total("excluded_but_released", of="amount", where="excluded AND releases > 0"),
+            total("released_twice", of="amount", where="releases = 2"),
+        )
+    )
+
+
+def payout_reconciliation(statements: DataFrame, differences: DataFrame, payouts: DataFrame) -> DataFrame:
     """The bridge from each distributor's `statement_payment` to the `net_payable` of its sites in both payouts.
 
-    Subtracting these four amounts from the first gives the second:
+    Every cause is summed from its own rows, and none is a remainder. `excluded_but_released` and
+    `released_twice` of `release_differences` are added. `not_released` and these are subtracted:
         untagged_returns: Stand on the statement only.
-        not_released: Claims that the statement does not exclude, although no payout includes them.
         not_approved: Payouts that are withheld for want of an approval.
-        further_disallowance: What the sites lose beyond the returns that the statement deducts.
+        claim_faults: Wrong rates, channels and dates, free goods and expired settlements.
+        further_returns: Clawbacks that the sites bear beyond those that the statement deducts.
     """
-    lines = statements.select(*STATEMENT_KEY, "total")
     return (
-        union_ragged(lines, fortnight_sites, monthly_sites)
+        union_ragged(statements.select(*STATEMENT_KEY, "total"), differences, payouts)
         .where("distributor_id IS NOT NULL")
         .groupBy("period", "distributor_id")
         .agg(
             total("statement_payment", of="total", where=f"line_no = {PAYMENT_LINE}"),
+            *map(total, ("excluded_but_released", "released_twice", "not_released")),
             total("untagged_returns", of="total", where=f"line_no = {_UNTAGGED_LINE}"),
-            total("stated_returns", of="-total", where=f"line_no = {_RETURNS_LINE}"),
-            *[total(name) for name in ("considered", "not_approved", "total_disallowance", "net_payable")],
-        )
-        .selectExpr(
-            *("period", "distributor_id", "statement_payment", "untagged_returns"),
-            "statement_payment + stated_returns - untagged_returns - considered - not_approved AS not_released",
-            "not_approved",
-            "total_disallowance - stated_returns AS further_disallowance",
-            "net_payable",
+            total("not_approved"),
+            total("claim_faults", of=" + ".join(CLAIM_FAULTS)),
+            total("further_returns", of=f"IF(line_no = {_RETURNS_LINE}, total, return_cm + return_pm)"),
+            total("net_payable"),
         )
     )
 

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.config import AuditRules
-from claimsieve.functions.money import total
-from claimsieve.operators.claims import SCHEME_KEY
+from claimsieve.functions.money import money, total
+from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY, SCHEME_KEY
 from claimsieve.operators.ledger import COMPONENTS, PRESENT, RELEASED, RELEASED_MID_MONTH, with_components
 from claimsieve.operators.mapping import scheme_levels
 from claimsieve.operators.outlets import with_distributor_name
-from claimsieve.operators.relational import flag_exists, lookup, union_ragged
+from claimsieve.operators.relational import lookup, union_ragged
 from claimsieve.operators.sheets import APPROVED, approval_status
 from claimsieve.run_window import RunWindow
 
 SITE_KEY = ["period", "distributor_id", "site"]
+CYCLE_KEY = ["period", "cycle", "distributor_id", "site"]
+RETURNS = ("return_cm", "return_pm")
+CLAIM_FAULTS = tuple(component for component in COMPONENTS if component not in RETURNS)
 
 _SITE_COLUMNS = ("period", "distributor_id", "distributor_name", "site")
-_RETURNS = ("return_cm", "return_pm")
-_CLAIM_FAULTS = tuple(component for component in COMPONENTS if component not in _RETURNS)
 
 
 @dataclass(frozen=True)
@@ -27,15 +28,17 @@ class _Payout:
     """How the summaries of the two cycles differ.
 
     Attributes:
+        cycle: The name of the cycle.
         amount: The ledger column that is paid.
         status: The approval status that applies.
         listed: Which ledger rows stand in the scheme summary.
         charged: Which of those have their disallowances deducted.
         site_rows: Which ledger rows count towards a site's overall claims.
-        site_returns: Which of those have their returns deducted.
+        site_returns: Which of those have their returns deducted. They are all listed.
         returns: The return components that a site summary shows.
     """
 
+    cycle: str
     amount: str
     status: str
     listed: str
@@ -44,8 +47,17 @@ class _Payout:
     site_returns: str
     returns: tuple[str, ...]
 
+    def deducted_returns(self, rules: AuditRules) -> dict[str, str]:
+        """For each return component of a site summary, the SQL for what a ledger row adds to it."""
+        in_both_months = "false" if rules.strict_return_months else f"{RELEASED_MID_MONTH} AND NOT first_half"
+        deducted = f"{self.site_rows} AND {self.site_returns}"
+        return {
+            month: f"IF({deducted}, IF({in_both_months}, return_disallowance, {month}), 0)" for month in self.returns
+        }
+
 
 _MID_MONTH = _Payout(
+    cycle="fortnight",
     amount="first_payout",
     status="fortnight_status",
     listed=f"current AND {RELEASED_MID_MONTH}",
@@ -55,13 +67,14 @@ _MID_MONTH = _Payout(
     returns=("return_cm",),
 )
 _MONTH_END = _Payout(
+    cycle="monthly",
     amount="second_payout",
     status="monthly_status",
     listed=RELEASED,
     charged="late",
     site_rows="true",
     site_returns="late",
-    returns=_RETURNS,
+    returns=RETURNS,
 )
 
 
@@ -92,7 +105,7 @@ def scheme_summary(ledger: DataFrame, profiles: DataFrame, branches: DataFrame,
         )
     )
     withheld = f"{payout.status} != '{APPROVED}' AND {payout.amount} > 0"
-    after_withholding = {name: F.expr(f"IF({withheld}, 0, {name})") for name in (payout.amount, *_RETURNS)}
+    after_withholding = {name: F.expr(f"IF({withheld}, 0, {name})") for name in (payout.amount, *RETURNS)}
     return (
         with_distributor_name(lookup(sums, profiles, SCHEME_KEY), branches)
         .withColumns({"not_approved": F.expr(f"IF({withheld}, {payout.amount}, 0)"), **after_withholding})
@@ -117,34 +130,36 @@ def site_summary(
     is set, a return on a second-half claim that is released mid-month stands under both months.
     """
     payout = _MID_MONTH if window.fortnight else _MONTH_END
-    known_schemes = ledger.where(F.col("presence") == PRESENT)
-    from_summary = flag_exists(summary, known_schemes, SCHEME_KEY, "known").selectExpr(
-        *SITE_KEY, "known", f"{payout.amount} AS considered", "not_approved", *_CLAIM_FAULTS
+    from_summary = summary.selectExpr(
+        *SITE_KEY, "scheme_code", f"{payout.amount} AS considered", "not_approved", *CLAIM_FAULTS
     )
-    in_both_months = "false" if rules.strict_return_months else f"{RELEASED_MID_MONTH} AND NOT first_half"
     from_ledger = (
         with_components(ledger, window)
         .where(payout.site_rows)
         .selectExpr(
-            *SITE_KEY,
+            *(*SITE_KEY, "scheme_code", "presence"),
             "IF(current, amount, 0) AS overall",
             f"overall - {payout.amount} AS not_considered",
-            f"{payout.site_returns} AS deducted",
-            *[f"IF({in_both_months}, return_disallowance, {month}) AS {month}" for month in payout.returns],
+            *[f"{amount} AS {month}" for month, amount in payout.deducted_returns(rules).items()],
         )
     )
-    deductions = (*_CLAIM_FAULTS, *payout.returns)
+    deductions = (*CLAIM_FAULTS, *payout.returns)
     claims = ("overall", "considered", "not_considered", "not_approved")
     sites = (
         union_ragged(from_summary, from_ledger)
+        .groupBy(*SITE_KEY, "scheme_code")
+        .agg(
+            F.expr("count(considered) > 0 AS listed"),
+            F.expr(f"bool_or(presence = '{PRESENT}') AS known"),
+            *map(total, (*claims, *deductions)),
+        )
         .groupBy(SITE_KEY)
         .agg(
-            F.expr("count(known) AS schemes"),
-            *[total(name) for name in claims],
-            *[total(fault, where="known") for fault in _CLAIM_FAULTS],
-            *[total(month, where="deducted") for month in payout.returns],
+            F.expr("bool_or(listed) AS listed"),
+            *map(total, (*claims, *payout.returns)),
+            *[total(fault, where="known") for fault in CLAIM_FAULTS],
         )
-        .where("schemes > 0")
+        .where("listed")
     )
     return with_distributor_name(sites, branches).selectExpr(
         *_SITE_COLUMNS,
@@ -153,3 +168,53 @@ def site_summary(
         f"{' + '.join(deductions)} AS total_disallowance",
         "considered - total_disallowance AS net_payable",
     )
+
+
+def both_payouts(fortnight_sites: DataFrame, monthly_sites: DataFrame) -> DataFrame:
+    """The amounts of the two site summaries as one table by `CYCLE_KEY`. At mid-month `return_pm` is 0."""
+    amounts = monthly_sites.drop(*_SITE_COLUMNS).columns
+    mid_month = fortnight_sites.withColumns({"cycle": F.lit(_MID_MONTH.cycle), "return_pm": F.lit(0)})
+    month_end = monthly_sites.withColumn("cycle", F.lit(_MONTH_END.cycle))
+    return mid_month.unionByName(month_end).select(*CYCLE_KEY, *amounts)
+
+
+def payout_adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What each site was `paid`, what is `due` and the `adjustment`, from two versions of `both_payouts`."""
+    paid, due = before.selectExpr(*CYCLE_KEY, "net_payable AS paid"), after.selectExpr(*CYCLE_KEY, "net_payable AS due")
+    sums = union_ragged(paid, due).groupBy(CYCLE_KEY).agg(total("paid"), total("due"))
+    return sums.withColumn("adjustment", F.expr("due - paid"))
+
+
+def deduction_advice(
+    ledger: DataFrame, summary: DataFrame, rate_audit: DataFrame, window: RunWindow, rules: AuditRules
+) -> DataFrame:
+    """What `site_summary` withholds, claim by claim: a row for each `cause` with the amount `deducted`.
+
+    The causes are the columns of the site summary, and their rows add up to it. The `reason` is the
+    approval status, the finding of the rate audit, or the return documents.
+    """
+    payout = _MID_MONTH if window.fortnight else _MONTH_END
+    summary_row = F.struct(*SITE_KEY, "scheme_code", "scheme_name").alias("summary_row")
+    withheld = summary.where("not_approved > 0").select(summary_row, "status")
+    charged = f"{payout.charged} AND presence = '{PRESENT}'"
+    causes = {
+        "not_approved": f"IF(status IS NOT NULL, {payout.amount}, 0)",
+        **{fault: f"IF({charged}, {fault}, 0)" for fault in CLAIM_FAULTS},
+        **payout.deducted_returns(rules),
+    }
+    reason = f"""CASE WHEN cause = 'not_approved' THEN status WHEN cause = 'wrong_rate' THEN reason
+        WHEN cause IN {RETURNS} THEN return_ids END AS reason"""
+    pairs = [part for cause, amount in causes.items() for part in (F.lit(cause), money(amount))]
+    return (
+        with_components(ledger, window)
+        .where(payout.listed)
+        .select("*", summary_row)
+        .transform(lookup, withheld, "summary_row")
+        .select("*", F.explode(F.create_map(*pairs)).alias("cause", "deducted"))
+        .where("deducted != 0")
+        .join(rate_audit.select(*AUDIT_KEY, "reason"), AUDIT_KEY, "left")
+        .selectExpr(
+            *("period", f"'{payout.cycle}' AS cycle", *CLAIM_KEY, "cause"),
+            *("distributor_id", "site", "retailer_id", "amount", "deducted", reason),
+        )
+    )

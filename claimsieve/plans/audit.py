@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from operator import call
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from claimsieve.operators import (
     channels,
     classification,
     ledger,
+    lines,
     rates,
     readiness,
     release_rules,
@@ -21,10 +23,9 @@ from claimsieve.operators import (
     summaries,
 )
 from claimsieve.operators.claims import SCHEME_KEY, consolidate_claims, consolidate_some
-from claimsieve.operators.lines import invoiced_goods
 from claimsieve.operators.master import SchemeTerms, claimed_master
 from claimsieve.operators.outlets import retailer_outlets
-from claimsieve.operators.relational import lookup
+from claimsieve.operators.relational import lookup, may_be_among, never_broadcast
 from claimsieve.run_window import RunWindow
 from claimsieve.session import side_by_side
 from claimsieve.sources.inputs import Inputs
@@ -105,9 +106,9 @@ class AuditPlan:
 
     @step
     def periods(self) -> list[str]:
-        """The periods that are run: that of the date range, or each month that has claims."""
-        if self.window.period:
-            return [self.window.period]
+        """The periods that are run: those of the window, or each month that has claims."""
+        if self.window.periods:
+            return self.window.periods
         return sorted(row.period for row in self.written("claims").select("period").distinct().collect())
 
     @step
@@ -150,6 +151,42 @@ class AuditPlan:
         """The laundry and multi-brand schemes."""
         return classification.classify_schemes(self.written("brand_sets"), self.rules)
 
+    # Sales lines. Each feed is reduced to what the audits need, which both cycles can then share.
+
+    @step
+    def sold_goods(self) -> DataFrame:
+        """What the invoices of the window sold, per product."""
+        return lines.invoiced_goods(*self._lines(), self.window)
+
+    @step
+    def invoice_heads(self) -> DataFrame:
+        """The dates, retailers and channels that the billing feed states for the invoices of the window."""
+        return lines.invoice_heads(self._lines()[0])
+
+    @step
+    def document_heads(self) -> DataFrame:
+        """The sub-channels that the document feed states for the documents of the window."""
+        return lines.document_heads(self._lines()[1])
+
+    @step
+    def return_lines(self) -> DataFrame:
+        """The document lines of the window that name an original."""
+        return self._lines()[1].where("original_invoice_id != '' OR original_invoice_id = document_id")
+
+    @step
+    def header_lines(self) -> DataFrame:
+        """The billing lines, of any date, that can give an invoice of the ledger its header.
+
+        A run over some months passes over the lines of all other invoices as it reads them.
+        """
+        billed = self.inputs.invoice_lines
+        if self.window.periods is None:
+            return billed
+        if self.window.fortnight and self.window.end:
+            billed = billed.where(billed.invoice_date <= self.window.end)
+        claims, returned = (rows.select("invoice_id") for rows in self.all_written("claims", "return_audit"))
+        return billed.where(may_be_among(claims.union(returned), "invoice_id"))
+
     # Rate audit
 
     @step
@@ -161,7 +198,7 @@ class AuditPlan:
     def eligible_baskets(self) -> DataFrame:
         """The promoted goods of each claim's invoice."""
         claims, _ = self.all_written("claims", "master")
-        goods = invoiced_goods(*self._lines())
+        goods = never_broadcast(self.sold_goods.drop("early_sub_brandform"))
         return rates.eligible_baskets(claims, goods, self.inputs.products, self.rate_terms, self.window)
 
     @step
@@ -192,8 +229,7 @@ class AuditPlan:
     def returned_goods(self) -> DataFrame:
         """The promoted goods that came back with each reversal."""
         claims, _ = self.all_written("claims", "master")
-        _, document_lines = self._lines()
-        return returns.returned_goods(claims, document_lines, self.inputs.products, self.return_terms)
+        return returns.returned_goods(claims, self.return_lines, self.inputs.products, self.return_terms)
 
     @step
     def history(self) -> DataFrame:
@@ -244,7 +280,7 @@ class AuditPlan:
     @step
     def invoice_channels(self) -> DataFrame:
         """The channel and sub-channel that each invoice's lines state."""
-        return channels.invoice_channels(*self._lines())
+        return channels.invoice_channels(self.invoice_heads, self.document_heads)
 
     @step
     def channel_audit(self) -> DataFrame:
@@ -275,7 +311,7 @@ class AuditPlan:
     def located(self, rows: DataFrame) -> DataFrame:
         """Ledger rows with their outlet and their invoice header."""
         outlets = retailer_outlets(self.inputs.retailers.where(self.window.covers_period()), self.inputs.branches)
-        return ledger.with_invoice_header(ledger.with_outlet(rows, outlets), self.inputs.invoice_lines, self.window)
+        return ledger.with_invoice_header(ledger.with_outlet(rows, outlets), self.header_lines, self.window)
 
     @step
     def remarked_claims(self) -> DataFrame:
@@ -313,29 +349,58 @@ class AuditPlan:
         masters = (self.sheets, self.inputs.scheme_master, self.inputs.scheme_mapping)
         return summaries.scheme_profiles(self.resolved_rules, *masters)
 
+    @step
+    def ledger_amounts(self) -> DataFrame:
+        """The ledger without its details, as a table. Unless it is stored anyway, they are never computed."""
+        amounts = self.claim_ledger.drop(*ledger.DETAIL_COLUMNS)
+        return amounts if "claim_ledger" in self._written else materialize(amounts, "ledger_amounts")
+
     @step
     def scheme_summary(self) -> DataFrame:
         """The payout of the window's cycle per distributor, site and scheme."""
-        claim_ledger, profiles = self.all_written("claim_ledger", "scheme_profiles")
-        return summaries.scheme_summary(claim_ledger, profiles, self.inputs.branches, self.window)
+        steps = (lambda: self.ledger_amounts, lambda: self.written("scheme_profiles"))
+        amounts, profiles = side_by_side(self.inputs.spark, call, steps)
+        return summaries.scheme_summary(amounts, profiles, self.inputs.branches, self.window)
 
     @step
     def site_summary(self) -> DataFrame:
         """The net payout of the window's cycle per site."""
-        summary, claim_ledger = self.scheme_summary, self.written("claim_ledger")
-        return summaries.site_summary(summary, claim_ledger, self.inputs.branches, self.window, self.rules)
+        summary = self.scheme_summary
+        return summaries.site_summary(summary, self.ledger_amounts, self.inputs.branches, self.window, self.rules)
+
+    @step
+    def deductions(self) -> DataFrame:
+        """What the payout of the window's cycle withholds from each claim."""
+        summary, rate_audit = self.scheme_summary, self.written("rate_audit")
+        return summaries.deduction_advice(self.ledger_amounts, summary, rate_audit, self.window, self.rules)
+
+    # Both cycles together
 
     @step
     def first_half(self) -> AuditPlan:
-        """The mid-month audit of the same periods."""
+        """The mid-month audit of the same days. It reads the claims and sales lines as this one reduced them."""
         plan = AuditPlan(self.inputs, self.window.first_half(), self.rules)
+        dated_by = {
+            "claims": "ship_date",
+            "invoice_heads": "invoice_date",
+            "document_heads": "document_date",
+            "return_lines": "document_date",
+        }
+        self.all_written("sold_goods", "master", *dated_by)
+        for name, day in dated_by.items():
+            plan.use(name, getattr(self, name).where(plan.window.covers(day)))
+        plan.use("sold_goods", lines.first_half_goods(self.sold_goods, plan.window))
+        plan.use("master", self.master)
         if self.window.covers_all_dates:
-            claims, master = self.all_written("claims", "master")
-            plan.use("claims", claims.where(plan.window.covers("ship_date")))
-            plan.use("history", claims)
-            plan.use("master", master)
+            plan.use("history", self.claims)
+            for each in (self, plan):
+                each.use("header_lines", self.invoice_heads)
         return plan
 
+    def in_both_cycles(self, name: str) -> list[DataFrame]:
+        """The result `name` at mid-month and at month end, computed side by side."""
+        return side_by_side(self.inputs.spark, lambda plan: getattr(plan, name), [self.first_half, self])
+
     @step
     def first_half_summary(self) -> DataFrame:
         """The scheme summary that the mid-month payout was made by."""
@@ -344,16 +409,31 @@ class AuditPlan:
     @step
     def statement_audit_lines(self) -> DataFrame:
         """What the audits disallowed in the two payouts, per distributor."""
-        return statement.statement_audit_lines(*self.all_written("first_half_summary", "scheme_summary"))
+        if "first_half_summary" not in self._written:
+            self.in_both_cycles("scheme_summary")
+        return statement.statement_audit_lines(self.first_half_summary, self.scheme_summary)
 
     @step
     def distributor_statement(self) -> DataFrame:
         """The monthly statement of each distributor."""
         audit_lines = self.statement_audit_lines
-        claim_lines = statement.statement_claim_lines(self.written("claim_ledger"), self.window, self.rules)
-        untagged = statement.untagged_returns(self.inputs.document_lines, self.window)
+        claim_lines = statement.statement_claim_lines(self.ledger_amounts, self.window, self.rules)
+        untagged = statement.untagged_returns(self.return_lines, self.window)
         return statement.distributor_statement(claim_lines, audit_lines, untagged, self.inputs.branches)
 
+    @step
+    def payout_reconciliation(self) -> DataFrame:
+        """Why each distributor's statement differs from what its sites are paid."""
+        payouts = summaries.both_payouts(*self.in_both_cycles("site_summary"))
+        ledgers = (self.ledger_amounts, self.first_half.ledger_amounts)
+        differences = statement.release_differences(*ledgers, self.window, self.rules)
+        return statement.payout_reconciliation(self.distributor_statement, differences, payouts)
+
+    @step
+    def deduction_advice(self) -> DataFrame:
+        """What the two payouts withhold from each claim."""
+        return DataFrame.unionByName(*self.in_both_cycles("deductions"))
+
     def _lines(self) -> tuple[DataFrame, DataFrame]:
         """The invoice lines and the document lines that are dated in the window."""
         return (

@@ -1,22 +1,27 @@
 """The jobs of a payout. Each stores one result of an `AuditPlan` and reports on it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.config import SchemeSelection
+from claimsieve.config import AuditRules, SchemeSelection
 from claimsieve.functions.money import total
+from claimsieve.operators.claims import CLAIM_KEY
 from claimsieve.operators.classification import schemes_without_family
 from claimsieve.operators.readiness import GAPS, gap_report
 from claimsieve.operators.reports import format_report, readable_headers, site_report
 from claimsieve.operators.statement import PAYMENT_LINE, STATEMENT_KEY
 from claimsieve.operators.summaries import SITE_KEY
 from claimsieve.plans.audit import AuditPlan
+from claimsieve.plans.loads import current_inputs
+from claimsieve.run_window import RunWindow
 from claimsieve.session import side_by_side
 from claimsieve.sources.csv_files import write_csv
+from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,15 +40,27 @@ class Job:
         step: The step of the plan that yields its rows.
         control: The expression whose sum is the table's control total.
         report: What else to deliver once the table is stored.
+        cycle: For a table that belongs to one payout, how a window is turned into that payout's.
     """
 
     table: str
     step: str
     control: str = "0"
     report: Callable[[AuditPlan, Warehouse], None] | None = None
+    cycle: Callable[[RunWindow], RunWindow] | None = None
+
+    def run_alone(
+        self, spark: SparkSession, data_dir: str, window: RunWindow, warehouse: str | None, rules: AuditRules
+    ) -> DataFrame:
+        """Compute the table from the input tables and the masters that the warehouse holds, and store it there."""
+        store = Warehouse(spark, warehouse)
+        inputs = current_inputs(Inputs(spark, data_dir), store)
+        return self.run(AuditPlan(inputs, self.cycle(window) if self.cycle else window, rules), store)
 
     def run(self, plan: AuditPlan, warehouse: Warehouse) -> DataFrame:
         """Replace the plan's periods of the table. Later steps of the plan read what was stored."""
+        if self.cycle and self.cycle(plan.window).fortnight != plan.window.fortnight:
+            raise ValueError(f"{self.table} cannot be stored from a run of the other cycle")
         stored = warehouse.table(self.table).replace(getattr(plan, self.step), plan.periods)
         plan.use(self.step, stored)
         log.info("Stored %s for %s", self.table, ", ".join(plan.periods))
@@ -69,18 +86,27 @@ class Job:
         return stored.agg(name, F.expr("count(*) AS row_count"), total("control_total", of=self.control))
 
 
-def deliver_by_month(report: DataFrame, folder: str, order: list[str]) -> None:
-    """Write a report that has a few rows per site or distributor as one sorted CSV file per period."""
-    by_month = report.withColumn("month", F.col("period")).repartition("month").sortWithinPartitions("month", *order)
-    write_csv(readable_headers(by_month), folder, split_by="month")
+def deliver_by_month(report: DataFrame, folder: str, order: list[str], periods: Sequence[str] = ()) -> None:
+    """Write a report that has a few rows per site or distributor as one sorted CSV file per period.
+
+    The files of `periods` are replaced even where the report has no rows.
+    """
+
+    def deliver(period: str) -> None:
+        month = report.where(F.col("period") == period).coalesce(1).sortWithinPartitions(*order)
+        write_csv(readable_headers(month), f"{folder}/month={period}")
+
+    reported = {row.period for row in report.select("period").distinct().collect()}
+    side_by_side(report.sparkSession, deliver, reported.union(periods))
 
 
 def _deliver_gap_reports(plan: AuditPlan, warehouse: Warehouse) -> None:
-    def deliver(gap: str) -> None:
-        folder = warehouse.path(f"reports/{gap}/{plan.window.period or 'all'}")
-        write_csv(gap_report(plan.readiness_check, gap), folder)
+    def deliver(report: tuple[str, str | None]) -> None:
+        gap, period = report
+        gaps = plan.readiness_check.where(F.col("period") == period) if period else plan.readiness_check
+        write_csv(gap_report(gaps, gap), warehouse.path(f"reports/{gap}/{period or 'all'}"))
 
-    side_by_side(warehouse.spark, deliver, GAPS)
+    side_by_side(warehouse.spark, deliver, product(GAPS, plan.window.periods or [None]))
 
 
 def _report_classes(plan: AuditPlan, warehouse: Warehouse) -> None:
@@ -94,11 +120,23 @@ def _report_verdicts(plan: AuditPlan, _: Warehouse) -> None:
 
 def _deliver_site_report(plan: AuditPlan, warehouse: Warehouse) -> None:
     folder = warehouse.path(f"reports/sites_{'fortnight' if plan.window.fortnight else 'monthly'}")
-    deliver_by_month(site_report(plan.site_summary), folder, SITE_KEY)
+    deliver_by_month(site_report(plan.site_summary), folder, SITE_KEY, plan.periods)
 
 
 def _deliver_statements(plan: AuditPlan, warehouse: Warehouse) -> None:
-    deliver_by_month(format_report(plan.distributor_statement), warehouse.path("reports/statements"), STATEMENT_KEY)
+    folder = warehouse.path("reports/statements")
+    deliver_by_month(format_report(plan.distributor_statement), folder, STATEMENT_KEY, plan.periods)
+
+
+def _deliver_advice(plan: AuditPlan, warehouse: Warehouse) -> None:
+    """One folder of CSV files per period and distributor. A large distributor's report has several files."""
+
+    def deliver(period: str) -> None:
+        rows = plan.deduction_advice.where(F.col("period") == period).withColumn("distributor", F.col("distributor_id"))
+        rows = readable_headers(rows.orderBy("distributor", "cycle", *CLAIM_KEY, "cause"))
+        write_csv(rows, warehouse.path(f"reports/deductions/month={period}"), split_by="distributor")
+
+    side_by_side(warehouse.spark, deliver, plan.periods)
 
 
 def _log_counts(rows: DataFrame, label: str) -> None:
@@ -112,13 +150,20 @@ RETURN_AUDIT = Job("return_audit", "return_audit", "disallowance")
 RATE_AUDIT = Job("rate_audit", "rate_audit", "difference")
 CHANNEL_AUDIT = Job("channel_audit", "channel_audit", report=_report_verdicts)
 LEDGER = Job("claim_ledger", "claim_ledger", "amount")
-FORTNIGHT_SCHEMES = Job("scheme_summary_fortnight", "scheme_summary", "total_disallowance")
-FORTNIGHT_SITES = Job("site_summary_fortnight", "site_summary", "net_payable", _deliver_site_report)
-MONTHLY_SCHEMES = Job("scheme_summary_monthly", "scheme_summary", "total_disallowance")
-MONTHLY_SITES = Job("site_summary_monthly", "site_summary", "net_payable", _deliver_site_report)
+FORTNIGHT_SCHEMES = Job("scheme_summary_fortnight", "scheme_summary", "total_disallowance", cycle=RunWindow.first_half)
+FORTNIGHT_SITES = Job(
+    "site_summary_fortnight", "site_summary", "net_payable", _deliver_site_report, RunWindow.first_half
+)
+MONTHLY_SCHEMES = Job("scheme_summary_monthly", "scheme_summary", "total_disallowance", cycle=RunWindow.month_end)
+MONTHLY_SITES = Job("site_summary_monthly", "site_summary", "net_payable", _deliver_site_report, RunWindow.month_end)
 STATEMENT = Job(
-    "distributor_statement", "distributor_statement", f"IF(line_no = {PAYMENT_LINE}, total, 0)", _deliver_statements
+    table="distributor_statement",
+    step="distributor_statement",
+    control=f"IF(line_no = {PAYMENT_LINE}, total, 0)",
+    report=_deliver_statements,
+    cycle=RunWindow.month_end,
 )
+ADVICE = Job("deduction_advice", "deduction_advice", "deducted", _deliver_advice, RunWindow.month_end)
 
 
 def waive_stored_returns(warehouse: Warehouse, waiver: SchemeSelection) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,6 @@ log = logging.getLogger(__name__)
 
 SHEET_TABLES = {SETTLEMENT: "settlements", SECONDARY: "secondary_approvals", PRIMARY: "primary_approvals"}
 
-# A sheet has at most this many columns. More distinct headers than that cannot be a table's schema.
-_MAX_COLUMNS = 16_384
-
 
 @dataclass(frozen=True)
 class SheetLoad:
@@ -59,10 +57,8 @@ class _Delivery:
         self.records = deliveries.sheet_records(self.files, sheet_rows)
 
     def further_columns(self, known: Sequence[str]) -> list[str]:
-        """The columns of the sound files beyond those `known`."""
-        found = self.files.select(F.explode("columns")).distinct().take(_MAX_COLUMNS + 1)
-        if len(found) > _MAX_COLUMNS:
-            raise ValueError(f"The {self.kind} files have more than {_MAX_COLUMNS} different headers")
+        """The columns of the sound files beyond those `known`. They become the schema of the table."""
+        found = self.files.select(F.explode("columns")).distinct().collect()
         return sorted({name for (name,) in found} - set(known))
 
     def store(self, rows: DataFrame, warehouse: Warehouse) -> SheetLoad:
@@ -121,37 +117,56 @@ def start_sheet_table(scheme_sheets: DataFrame, warehouse: Warehouse, kind: str)
     table.replace(rows)
 
 
-def stored_sheets(warehouse: Warehouse) -> DataFrame:
-    """The three stored lists laid out like the input table `scheme_sheets`, so that the audit can use them."""
-    lists = {kind: warehouse.table(table).read() for kind, table in SHEET_TABLES.items()}
-    lists[SETTLEMENT] = lists[SETTLEMENT].selectExpr(
-        "period",
-        "scheme_code",
-        "short_description AS details",
-        "string(current_valid_to) AS start_date",
-        "string(required_valid_to) AS end_date",
-    )
-    empty = warehouse.spark.createDataFrame([], SCHEMAS["scheme_sheets"]).limit(0)
-    parts = [rows.withColumn("sheet", F.lit(kind)) for kind, rows in lists.items()]
-    return union_ragged(empty, *parts).select(empty.columns)
-
-
-def stored_masters(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The input tables that loads have stored in the warehouse, to hand to `Inputs`."""
+def load_sheets(
+    workbooks: DataFrame, scheme_sheets: DataFrame, warehouse: Warehouse, collapse: Sequence[str] = ()
+) -> dict[str, SheetLoad]:
+    """Load all three kinds of workbook. A list that is not stored yet starts from `scheme_sheets`."""
+    loaders = {
+        SETTLEMENT: load_settlements,
+        SECONDARY: partial(load_secondary_approvals, collapse=collapse),
+        PRIMARY: load_primary_approvals,
+    }
+
+    def load(kind: str) -> SheetLoad:
+        start_sheet_table(scheme_sheets, warehouse, kind)
+        return loaders[kind](workbooks, warehouse)
+
+    return dict(zip(loaders, side_by_side(warehouse.spark, load, loaders)))
+
+
+def current_sheets(scheme_sheets: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The input table `scheme_sheets`, with each stored month of each stored list in place of its own rows."""
+    sheets = scheme_sheets
+    for kind, name in SHEET_TABLES.items():
+        table = warehouse.table(name)
+        if not (periods := table.periods()):
+            continue
+        log.info("Taking %s from the warehouse", name)
+        rows = table.read()
+        if kind == SETTLEMENT:
+            rows = rows.selectExpr(
+                *("period", "scheme_code", "short_description AS details"),
+                *("string(current_valid_to) AS start_date", "string(required_valid_to) AS end_date"),
+            )
+        others = sheets.where((F.col("sheet") != kind) | ~F.col("period").isin(periods))
+        sheets = union_ragged(others, rows.withColumn("sheet", F.lit(kind))).select(scheme_sheets.columns)
+    return sheets
+
+
+def current_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
+    """`inputs` with whichever sheets, products and release rules the loads have stored in the warehouse."""
     masters = {name: warehouse.snapshot(name) for name in ("products", "release_rules")}
-    found = {name: table.read() for name, table in masters.items() if table.exists()}
-    if all(warehouse.table(table).exists() for table in SHEET_TABLES.values()):
-        found["scheme_sheets"] = stored_sheets(warehouse)
-    return found
+    stored = {name: table.read() for name, table in masters.items() if table.exists()}
+    for name in stored:
+        log.info("Taking %s from the warehouse", name)
+    if any(warehouse.table(name).exists() for name in SHEET_TABLES.values()):
+        stored["scheme_sheets"] = current_sheets(inputs.scheme_sheets, warehouse)
+    return inputs.with_tables(**stored)
 
 
 def load_product_master(csv_path: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored product master with the delivered CSV files.
-
-    The files are parsed in full first, so a malformed delivery leaves the stored master as it is.
-    """
-    products = materialize(read_csv(warehouse.spark, csv_path, SCHEMAS["products"]), "products")
-    return warehouse.snapshot("products").replace(products)
+    """Replace the stored product master with the delivered CSV files. A malformed delivery leaves it as it is."""
+    return warehouse.snapshot("products").replace(read_csv(warehouse.spark, csv_path, SCHEMAS["products"]))
 
 
 def merge_release_rules(incoming: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataFrame:

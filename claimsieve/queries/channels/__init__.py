@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.config import AuditRules
 from claimsieve.operators import channels
 from claimsieve.plans import jobs
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.run_window import RunWindow
 from claimsieve.sources.inputs import Inputs
-from claimsieve.sources.warehouse import Warehouse
 
 
 def allowed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,11 @@ def claim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_audit(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Whether each claim was sold through a channel or sub-channel that its approval allows."""
-    return jobs.CHANNEL_AUDIT.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.CHANNEL_AUDIT.run_alone(spark, data_dir, window, warehouse, rules)

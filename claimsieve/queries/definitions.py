@@ -24,12 +24,32 @@ def sql_definition(name: str) -> str:
     return with_definitions(f"SELECT * FROM {name}", name)
 
 
-def with_definitions(statement: str, *names: str) -> str:
-    """`statement`, preceded by the definitions `names` and by all that these build on."""
-    return _assemble(statement, names, {})
+def sql_script(name: str) -> str:
+    """Like `sql_definition`, but with a temporary table for each definition that `name` builds on.
 
+    This is for the few results that are too much for DuckDB to plan as one statement.
+    """
+    steps = [f"CREATE OR REPLACE TEMP TABLE {step} AS\n{body};" for step, body in _bodies((name,), {}, {}).items()]
+    return "\n".join([*steps, f"SELECT * FROM {name}"])
+
+
+def with_definitions(statement: str, *names: str, **amendments: str) -> str:
+    """`statement`, preceded by the definitions `names` and by all that these build on.
+
+    Each of `amendments` is a statement over `original` that takes the place of the definition of its name.
+    """
+    return _assemble(statement, names, {}, amendments)
+
+
+def _assemble(statement: str, names: tuple[str, ...], given: dict[str, str], amendments: dict[str, str]) -> str:
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in _bodies(names, given, amendments).items())
+    return f"WITH {parts}\n{statement}"
+
+
+def _bodies(names: tuple[str, ...], given: dict[str, str], amendments: dict[str, str]) -> dict[str, str]:
+    """The statements of `names` and of all that they build on, each after those that it uses."""
+    bodies = dict(given)
 
-def _assemble(statement: str, names: tuple[str, ...], bodies: dict[str, str]) -> str:
     def add(name: str) -> None:
         if name in bodies:
             return
@@ -37,13 +57,12 @@ def _assemble(statement: str, names: tuple[str, ...], bodies: dict[str, str]) ->
         for used in _header(text, "uses"):
             add(used)
         for monthly in _header(text, "mid-month of"):
-            text = _assemble(text, (monthly,), {"cycle": f"SELECT {RunWindow().cutoff_day} AS last_day\n"})
-        bodies[name] = text
+            text = _assemble(text, (monthly,), {"cycle": f"SELECT {RunWindow().cutoff_day} AS last_day\n"}, amendments)
+        bodies[name] = f"WITH original AS (\n{text}) {amendments[name]}\n" if name in amendments else text
 
     for name in names:
         add(name)
-    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in bodies.items())
-    return f"WITH {parts}\n{statement}"
+    return bodies
 
 
 def _header(text: str, label: str) -> list[str]:

@@ -11,7 +11,6 @@ from claimsieve.plans.audit import AuditPlan
 from claimsieve.run_window import RunWindow
 from claimsieve.session import side_by_side
 from claimsieve.sources.inputs import Inputs
-from claimsieve.sources.warehouse import Warehouse
 
 FEBRUARY_HOLD = SchemeSelection(
     "202402", patterns=("%MRI",), exceptions=("LTR2401N00000108_MRI",), codes=("LTR2401N00000102", "LTT2401N00000104")
@@ -57,10 +56,14 @@ def claim_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_ledger(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Every claim with its outlet, verdicts, payouts, disallowances and remarks."""
-    return jobs.LEDGER.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.LEDGER.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def fortnight_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

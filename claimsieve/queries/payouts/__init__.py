@@ -1,86 +1,134 @@
 """What each payout owes: the summaries, the statement and the closes that store them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.config import AuditRules
 from claimsieve.operators import reports, statement
-from claimsieve.plans import jobs
+from claimsieve.plans import jobs, months
 from claimsieve.plans.audit import AuditPlan
-from claimsieve.plans.close import run_close
+from claimsieve.plans.close import close_months, run_close, stored_payouts
+from claimsieve.queries.ledger import FEBRUARY_HOLD
+from claimsieve.queries.rates import PRICE_RESET_SCHEMES
+from claimsieve.queries.returns import FEBRUARY_WAIVER
 from claimsieve.run_window import RunWindow
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.warehouse import Warehouse
 
+FEBRUARY_OVERRIDES = AuditRules(
+    held_first_payouts=FEBRUARY_HOLD, waived_returns=FEBRUARY_WAIVER, second_half_disallowed=PRICE_RESET_SCHEMES
+)
+
 
 def scheme_summary_fortnight(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Claims, first payout and disallowances per distributor, site and scheme at mid-month."""
-    plan = AuditPlan(Inputs(spark, data_dir), window.first_half())
-    return jobs.FORTNIGHT_SCHEMES.run(plan, Warehouse(spark, warehouse))
+    return jobs.FORTNIGHT_SCHEMES.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def scheme_summary_monthly(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Claims, second payout and disallowances per distributor, site and scheme at month end."""
-    return jobs.MONTHLY_SCHEMES.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.MONTHLY_SCHEMES.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def site_summary_fortnight(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The net amount payable to each site at mid-month."""
-    plan = AuditPlan(Inputs(spark, data_dir), window.first_half())
-    return jobs.FORTNIGHT_SITES.run(plan, Warehouse(spark, warehouse))
+    return jobs.FORTNIGHT_SITES.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def site_summary_monthly(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The net amount payable to each site at month end."""
-    return jobs.MONTHLY_SITES.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.MONTHLY_SITES.run_alone(spark, data_dir, window, warehouse, rules)
+
+
+def distributor_statement(
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
+) -> DataFrame:
+    """The monthly statement of each distributor, in the order in which it is read."""
+    return jobs.STATEMENT.run_alone(spark, data_dir, window, warehouse, rules).orderBy(statement.STATEMENT_KEY)
+
+
+def deduction_advice(
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
+) -> DataFrame:
+    """What each payout withholds from each claim and why, also written as a report for each distributor."""
+    return jobs.ADVICE.run_alone(spark, data_dir, window, warehouse, rules)
 
 
-def export_site_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def export_site_report(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, rules: AuditRules = AuditRules()
+) -> DataFrame:
     """Write the month-end site summary as a rounded report with readable headers, and return its rows."""
-    return reports.site_report(site_summary_monthly(spark, data_dir, warehouse=warehouse))
+    return reports.site_report(site_summary_monthly(spark, data_dir, warehouse=warehouse, rules=rules))
 
 
-def statement_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_claim_lines(spark: SparkSession, data_dir: str, rules: AuditRules = AuditRules()) -> DataFrame:
     """Statement lines 1 to 13: each distributor's claims and the excluded programmes."""
-    plan = AuditPlan(Inputs(spark, data_dir))
-    return statement.statement_claim_lines(plan.remarked_claims, plan.window, plan.rules)
+    plan = AuditPlan(Inputs(spark, data_dir), rules=rules)
+    return statement.statement_claim_lines(plan.remarked_claims, plan.window, rules)
 
 
-def statement_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_audit_lines(spark: SparkSession, data_dir: str, rules: AuditRules = AuditRules()) -> DataFrame:
     """Statement lines 14 to 18: what the audits disallowed in each distributor's two payouts."""
-    return AuditPlan(Inputs(spark, data_dir)).statement_audit_lines
-
-
-def distributor_statement(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
-) -> DataFrame:
-    """The monthly statement of each distributor, in the order in which it is read."""
-    stored = jobs.STATEMENT.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
-    return stored.orderBy(statement.STATEMENT_KEY)
+    return AuditPlan(Inputs(spark, data_dir), rules=rules).statement_audit_lines
 
 
-def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the last line of each distributor's statement differs from what its sites are paid."""
-    plan = AuditPlan(Inputs(spark, data_dir))
-    statements = plan.distributor_statement
-    return statement.payout_reconciliation(statements, plan.first_half.site_summary, plan.site_summary)
+def payout_reconciliation(spark: SparkSession, data_dir: str, rules: AuditRules = AuditRules()) -> DataFrame:
+    """Why the last line of each distributor's statement differs from what its sites are paid, cause by cause."""
+    return AuditPlan(Inputs(spark, data_dir), rules=rules).payout_reconciliation
 
 
 def fortnight_close(
-    spark: SparkSession, data_dir: str, start: str = "2024-04-01", end: str = "2024-04-14", warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-04-01",
+    end: str = "2024-04-14",
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Run every job of the mid-month payout, and return the control totals of what was stored."""
-    return run_close(Inputs(spark, data_dir), Warehouse(spark, warehouse), RunWindow.between(start, end))
+    return run_close(Inputs(spark, data_dir), Warehouse(spark, warehouse), RunWindow.between(start, end), rules)
 
 
 def month_end_close(
-    spark: SparkSession, data_dir: str, start: str = "2024-04-01", end: str = "2024-04-30", warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-04-01",
+    end: str = "2024-04-30",
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """Run every job of the month-end payout, and return the control totals of what was stored.
 
@@ -88,5 +136,29 @@ def month_end_close(
     """
     inputs, store, window = Inputs(spark, data_dir), Warehouse(spark, warehouse), RunWindow.between(start, end)
     if not store.table(jobs.FORTNIGHT_SITES.table).exists(window.period):
-        run_close(inputs, store, window.first_half())
-    return run_close(inputs, store, window)
+        run_close(inputs, store, window.first_half(), rules)
+    return run_close(inputs, store, window, rules)
+
+
+def close_with_overrides(
+    spark: SparkSession,
+    data_dir: str,
+    period: str = "202402",
+    warehouse: str | None = None,
+    rules: AuditRules = FEBRUARY_OVERRIDES,
+) -> DataFrame:
+    """Run both payouts of a month with finance's holds, waivers and listed schemes, and return the site summaries."""
+    store = Warehouse(spark, warehouse)
+    close_months(Inputs(spark, data_dir), store, [period], rules)
+    return stored_payouts(store, [period]).drop("period")
+
+
+def restate_closed_months(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2024-05-01 00:00",
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
+) -> DataFrame:
+    """What each site is still owed or must repay, once the claims received from `cutoff` on are audited too."""
+    return months.restate(Inputs(spark, data_dir), Warehouse(spark, warehouse), datetime.fromisoformat(cutoff), rules)

@@ -10,7 +10,6 @@ from claimsieve.plans.audit import AuditPlan
 from claimsieve.run_window import RunWindow
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.staging import materialize
-from claimsieve.sources.warehouse import Warehouse
 
 PRICE_RESET_SCHEMES = SchemeSelection(patterns=(r"%\_MRI",))
 
@@ -48,10 +47,14 @@ def expected_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_audit(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The claims that were made at a wrong rate."""
-    return jobs.RATE_AUDIT.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.RATE_AUDIT.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def rate_audit_listed_schemes(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.config import AuditRules
 from claimsieve.config import SchemeSelection
 from claimsieve.functions.money import total
 from claimsieve.operators import blind_spots, lines, return_chains, returns, statement
@@ -42,10 +43,14 @@ def variety_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_audit(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The discount to claw back because what the retailer kept no longer earns it."""
-    return jobs.RETURN_AUDIT.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.RETURN_AUDIT.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def waive_return_disallowance(

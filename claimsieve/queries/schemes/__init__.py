@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.config import AuditRules
 from claimsieve.operators import classification, mapping, master, release_rules, sheets
 from claimsieve.operators.claims import SCHEME_KEY, keyed_rows
 from claimsieve.plans import jobs
@@ -12,10 +13,14 @@ from claimsieve.sources.warehouse import Warehouse
 
 
 def readiness_check(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The claimed schemes that lack a rule, terms, a mapping or an approval, with the money at stake."""
-    return jobs.READINESS.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.READINESS.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def resolve_release_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +66,14 @@ def scheme_brand_sets(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def classify_schemes(
-    spark: SparkSession, data_dir: str, window: RunWindow = RunWindow(), warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: RunWindow = RunWindow(),
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
 ) -> DataFrame:
     """The laundry and multi-brand schemes, which are paid only at month end."""
-    return jobs.CLASSES.run(AuditPlan(Inputs(spark, data_dir), window), Warehouse(spark, warehouse))
+    return jobs.CLASSES.run_alone(spark, data_dir, window, warehouse, rules)
 
 
 def schemes_without_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +16,9 @@ from pyspark.sql import functions as F
 class RunWindow:
     """One date range, or every calendar month as a run of its own.
 
-    `RunWindow()` audits all months in a single pass over the data, and `RunWindow.between` one
-    range. Operators ask the window for column expressions, so the same code serves both. Each
-    `day` argument names a date column.
+    `RunWindow()` audits all months in a single pass over the data, `RunWindow(months=...)` some of
+    them, and `RunWindow.between` one range. Operators ask the window for column expressions, so the
+    same code serves all three. Each `day` argument names a date column.
 
     Attributes:
         start: First day audited, or None for every month.
@@ -23,6 +26,7 @@ class RunWindow:
         fortnight: Whether this is the mid-month cycle, which sees nothing after the cut-off day.
         cutoff_day: Last day of the first half of a month.
         lookback_months: How far before the window's end a returned invoice may have been shipped.
+        months: The only periods (yyyyMM) that are run, if there are no dates.
     """
 
     start: date | None = None
@@ -30,10 +34,13 @@ class RunWindow:
     fortnight: bool = False
     cutoff_day: int = 14
     lookback_months: int = 3
+    months: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if (self.start is None) != (self.end is None):
             raise ValueError("A run needs both a start and an end date, or neither")
+        if self.start and self.months:
+            raise ValueError("A run has either dates or a list of months")
         if self.start and self.start > self.end:
             raise ValueError(f"The start {self.start} lies after the end {self.end}")
         if self.start and self.start.replace(day=1) != self.end.replace(day=1):
@@ -50,16 +57,26 @@ class RunWindow:
         """The yyyyMM of a date range, or None for every month."""
         return self.start and f"{self.start:%Y%m}"
 
+    @property
+    def periods(self) -> list[str] | None:
+        """The periods that are run, or None for every month."""
+        return [self.period] if self.start else sorted(self.months) or None
+
     @property
     def covers_all_dates(self) -> bool:
         """Whether no date is left out."""
-        return self.start is None and not self.fortnight
+        return self.periods is None and not self.fortnight
 
     def first_half(self) -> RunWindow:
-        """The mid-month run of the same period or periods."""
+        """The mid-month run over the same days up to the cut-off. It sees nothing if they start after it."""
         if self.start is None:
             return replace(self, fortnight=True)
-        return replace(self, start=self.start.replace(day=1), end=self.end.replace(day=self.cutoff_day), fortnight=True)
+        end = max(self.start, min(self.end, self.end.replace(day=self.cutoff_day)))
+        return replace(self, end=end, fortnight=True)
+
+    def month_end(self) -> RunWindow:
+        """The month-end run over the same days, on whichever day they end."""
+        return replace(self, fortnight=False)
 
     def in_first_half(self, day: str) -> Column:
         """Whether `day` is on or before the cut-off day of its month."""
@@ -70,20 +87,20 @@ class RunWindow:
         return F.when(self.in_first_half(day), 1).otherwise(2)
 
     def covers(self, day: str) -> Column:
-        """Whether `day` is audited. For a date range this reaches the Parquet scan."""
-        if self.start:
-            return F.col(day).between(self.start, self.end)
-        return self.in_first_half(day) if self.fortnight else F.lit(True)
+        """Whether `day` is audited. For a date range or a list of months this reaches the Parquet scan."""
+        in_cycle = self.in_first_half(day) if self.fortnight else F.lit(True)
+        return in_cycle & self._in_any_span(lambda start, end: F.col(day).between(start, end))
 
     def covers_period(self) -> Column:
         """Whether a row's `period` is one that is run."""
-        return F.col("period") == self.period if self.start else F.lit(True)
+        return F.col("period").isin(self.periods) if self.periods else F.lit(True)
 
     def reaches(self, day: str) -> Column:
-        """Whether `day` is audited or lies within the look-back for returns."""
+        """Whether `day` is audited or can lie within the look-back for returns."""
         if self.start:
             return F.col(day).between(self.lookback_start(day), self.end)
-        return F.lit(True)
+        lookback = -self.lookback_months
+        return self._in_any_span(lambda start, end: F.col(day).between(F.add_months(F.lit(start), lookback), end))
 
     def first_day(self, day: str) -> Column:
         """The first day of the run that audits `day`."""
@@ -102,3 +119,10 @@ class RunWindow:
     def lookback_start(self, day: str) -> Column:
         """The earliest ship date that a return on `day` is followed back to."""
         return F.add_months(self.last_day(day), -self.lookback_months)
+
+    def _in_any_span(self, condition: Callable[[date, date], Column]) -> Column:
+        """Whether `condition` holds for the first and last day of one of the runs. For every month it does."""
+        firsts = [date(int(month[:4]), int(month[4:]), 1) for month in self.months]
+        spans = [(first, (first + timedelta(31)).replace(day=1) - timedelta(1)) for first in firsts]
+        conditions = [condition(*span) for span in ([(self.start, self.end)] if self.start else spans)]
+        return reduce(or_, conditions) if conditions else F.lit(True)

@@ -23,7 +23,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Replace the folder `path` with CSV files of `rows`, each with a header line.
 
-    With `split_by`, each value of that column has a subfolder, and only those in `rows` are replaced.
+    With `split_by`, each value of that column has a subfolder.
     """
-    writer = rows.write.partitionBy(split_by).option("partitionOverwriteMode", "dynamic") if split_by else rows.write
+    writer = rows.write.partitionBy(split_by).option("partitionOverwriteMode", "static") if split_by else rows.write
     writer.csv(path, mode="overwrite", **_DIALECT)

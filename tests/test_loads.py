@@ -63,6 +63,18 @@ def test_a_folder_of_files_is_read_like_the_input_table(spark, tmp_path):
     assert rows_of(files, "path", "period", "kind") == [("May-24/Settelment May 100%.xlsx", "202405", "settlement")]
 
 
+def test_a_file_in_a_deeper_folder_is_not_mixed_into_the_month(spark, warehouse, tmp_path):
+    contents = {
+        "May-24": [["initiativecode", "initiativename"], ["A", "a"]],
+        "old/May-24": [["initiativename", "initiativecode"], ["b", "B"]],
+    }
+    for folder, rows in contents.items():
+        (tmp_path / "in box" / folder).mkdir(parents=True)
+        (tmp_path / "in box" / folder / "Settlement.xlsx").write_bytes(xlsx(rows))
+    load = loads.load_settlements(read_delivery_folder(spark, f"{tmp_path}/in box/"), warehouse)
+    assert rows_of(load.rows, "scheme_code", "short_description") == [("A", "a")]
+
+
 def test_settlements_replace_delivered_months_and_keep_refused_ones(spark, warehouse):
     so_far = [sheet_row("settlement", "OLD", period) for period in ("202404", "202405", "202406", "202407")]
     loads.start_sheet_table(frame(spark, "scheme_sheets", so_far), warehouse, "settlement")
@@ -140,7 +152,7 @@ def test_loaded_lists_can_stand_in_for_the_input_sheets(spark, warehouse, sample
     some_months_refused = 1
     assert cli.main(["ingest", "--data", sample_dir, "--warehouse", warehouse.root]) == some_months_refused
     inputs = Inputs(spark, sample_dir)
-    sheets = Inputs(spark, **loads.stored_masters(warehouse)).scheme_sheets
+    sheets = loads.current_inputs(inputs, warehouse).scheme_sheets
     key, before_may = ("period", "sheet", "scheme_code"), F.col("period") < "202405"
     assert rows_of(sheets.where(before_may), *key) == rows_of(inputs.scheme_sheets.where(before_may), *key)
     assert not sheets.where("period = '202406' AND end_date IS NOT NULL").isEmpty()

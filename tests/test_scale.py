@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
-from claimsieve.operators.relational import keep_best, lookup, occurrence_number
+from claimsieve.operators.relational import keep_best, lookup, may_be_among, occurrence_number, salted_lookup
+from claimsieve.operators.release_rules import match_rules
 from claimsieve.queries.definitions import with_definitions
-from tests.builders import rows_of
+from claimsieve.sources.staging import materialize
+from tests.builders import claim, frame, rows_of, rule
 from tests.comparison import assert_same_table, run_sql
 
 NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,9 +65,9 @@ def test_the_best_row_is_chosen_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(best))
 
 
-@pytest.fixture(scope="module")
-def unbroadcast_close(spark, messy_dir):
-    """The site summary of one month without any broadcast, and the plans of all that it writes."""
+@contextmanager
+def recorded_writes(spark, values: dict[str, str]):
+    """The plans of all that is written meanwhile, under these settings."""
     plans, write = [], DataFrameWriter.parquet
 
     def record(writer, *arguments, **options):
@@ -73,8 +75,15 @@ def unbroadcast_close(spark, messy_dir):
         write(writer, *arguments, **options)
 
     long_lines = {"spark.sql.maxMetadataStringLength": "1000"}
-    with pytest.MonkeyPatch.context() as patch, settings(spark, NEVER_BROADCAST | long_lines):
+    with pytest.MonkeyPatch.context() as patch, settings(spark, values | long_lines):
         patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def unbroadcast_close(spark, messy_dir):
+    """The site summary of one month without any broadcast, and the plans of all that it writes."""
+    with recorded_writes(spark, NEVER_BROADCAST) as plans:
         plan = AuditPlan(Inputs(spark, messy_dir), RunWindow.between("2024-03-01", "2024-03-31"))
         return plan.written("site_summary"), "\n".join(plans)
 
@@ -91,3 +100,43 @@ def test_a_date_range_reaches_every_scan(unbroadcast_close, table, day):
     _, plans = unbroadcast_close
     scans = [scan for scan in plans.splitlines() if f"/{table}.parquet" in scan]
     assert scans and all(f"LessThanOrEqual({day},2024-03-31)" in scan for scan in scans)
+
+
+def test_invoice_lines_are_cut_by_date_or_to_the_ledger_before_any_shuffle(unbroadcast_close):
+    _, plans = unbroadcast_close
+    scans = [scan for scan in plans.splitlines() if "/invoice_lines.parquet" in scan]
+    undated = [scan for scan in scans if "LessThanOrEqual(invoice_date,2024-03-31)" not in scan]
+    assert len(undated) == 1
+    assert "xxhash64(invoice_id" in plans[: plans.index(undated[0])].rpartition("Aggregate")[2]
+
+
+@pytest.mark.parametrize("n_keys", [0, 5000])
+def test_the_screen_passes_all_of_its_keys_and_few_others(spark, n_keys):
+    rows = spark.range(100_000).selectExpr("id", "string(id) AS key")
+    passed = rows.where(may_be_among(rows.where(F.col("id") < n_keys), "key"))
+    assert passed.where(F.col("id") < n_keys).count() == n_keys and passed.count() <= n_keys + 500
+
+
+def test_the_two_cycles_of_a_statement_share_their_scans_of_the_lines(spark, messy_dir):
+    with recorded_writes(spark, {}) as plans:
+        AuditPlan(Inputs(spark, messy_dir)).written("distributor_statement")
+    assert 0 < "\n".join(plans).count("_lines.parquet") <= 7
+
+
+def test_codes_and_rules_with_one_common_prefix_meet_only_their_own(spark):
+    yards = spark.range(20_000).selectExpr("format_string('Yard%05d', id) AS code")
+    claims = yards.crossJoin(frame(spark, "claims", [claim()])).withColumn("scheme_code", F.col("code"))
+    rules = yards.crossJoin(frame(spark, "release_rules", [rule()])).withColumn("pattern", F.col("code"))
+    matches = match_rules(materialize(claims, "claims"), materialize(rules, "rules"))
+    assert matches.where("pattern = scheme_code").count() == matches.dropna(subset="pattern").count() == 20_000
+    offers = re.search(r"explode\(\[([0-9,]+)\]\)", physical_plan(matches))[1]
+    assert offers == "0,9"
+
+
+def test_salt_spreads_a_frequent_key_without_adaptive_execution(spark):
+    rows = spark.range(8000).selectExpr("string(id) AS invoice_id", "if(id >= 0, 'hot', '') AS code")
+    table = spark.createDataFrame([("hot", 1)], "code string, permit int")
+    with settings(spark, NEVER_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["code"], "invoice_id")
+        tasks = joined.groupBy(F.spark_partition_id()).sum("permit").collect()
+    assert sum(task[1] for task in tasks) == 8000 and max(task[1] for task in tasks) < 4000

@@ -2,15 +2,30 @@
 
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimsieve import cli
+from claimsieve.plans import loads
 from claimsieve.sources.warehouse import PeriodTable
 from claimsieve.streaming import approvals, claims, returns
 from claimsieve.streaming.arrivals import catch_up, read_arrivals
-from tests.builders import claim, inputs_of, line, return_line, rows_of, sheet_row, slab, workbook, write_table
+from tests.builders import (
+    SCHEME,
+    claim,
+    frame,
+    inputs_of,
+    line,
+    return_line,
+    rows_of,
+    sheet_row,
+    slab,
+    workbook,
+    write_table,
+    write_tables,
+)
 from tests.workbook_samples import PRIMARY_HEADERS, approval
 
 
@@ -71,6 +86,30 @@ def test_a_batch_that_fails_after_damaging_the_table_is_replayed(landing, wareho
     ]
 
 
+def test_a_batch_rewrites_only_the_days_it_touches_and_the_log_stays_small(landing, warehouse):
+    table = warehouse.table("claims")
+    writer = claims.upsert_claims(landing.stream("claims"), table)
+    landing.upload(writer, claims=[claim("I1", 1, "2024-04-05"), claim("I2", 1, "2024-04-06")])
+    other_day = sorted(Path(warehouse.root).glob("*/*/table_part=6/**/*.parquet"))
+    for instalment in (2, 4, 8):
+        landing.upload(writer, claims=[claim("I1", instalment, "2024-04-05")])
+    assert rows_of(table.read(), "invoice_id", "amount") == [("I1", 15), ("I2", 1)]
+    assert other_day and all(path.exists() for path in other_day)
+    assert len(list(Path(warehouse.root).glob("claims_versions/*/table_part=5/**/*.parquet"))) == 2
+
+
+def test_a_loaded_approval_changes_the_alerts(spark, warehouse, tmp_path):
+    lines = [line(invoice, customer_type="Kiosk") for invoice in ("I1", "I2")]
+    data = write_tables(tmp_path / "at rest", lines=lines, scheme_sheets=[sheet_row()])
+    online_only = approval(SCHEME, 1, plan_for="Online", customer_type="All Customer Types")
+    files = frame(spark, "workbooks", [workbook("Apr-24/Channel.xlsx", PRIMARY_HEADERS, online_only)])
+    loads.load_primary_approvals(files, warehouse)
+    write_table(tmp_path / "claims" / "upload.parquet", "claims", [claim("I1", channel="Online"), claim("I2")])
+    folders = ["--data", data, "--arrivals", str(tmp_path), "--warehouse", warehouse.root]
+    assert cli.main(["stream", "channel_alerts", *folders]) == 0
+    assert rows_of(warehouse.snapshot("channel_alerts").read(), "invoice_id", "channel") == [("I2", "RETAIL")]
+
+
 def test_a_wrong_channel_raises_one_alert(spark, landing, warehouse, tmp_path):
     lines = [line(invoice, customer_type="Kiosk") for invoice in ("I1", "I2")]
     at_rest = inputs_of(spark, tmp_path / "at rest", lines=lines, scheme_sheets=[sheet_row()])

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from claimsieve import Inputs, cli
 from claimsieve.operators.reports import require_same_totals, site_report
 from claimsieve.plans import jobs, loads
+from claimsieve.session import side_by_side
 from claimsieve.sources.csv_files import write_csv
 from claimsieve.sources.schemas import SchemaError
-from claimsieve.sources.staging import materialize, shared_folder
+from claimsieve.sources.staging import materialize, shared_folder, temporary_staging
 from tests.builders import claim, frame, inputs_of, rows_of
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
@@ -91,11 +92,33 @@ def test_an_upsert_replaces_all_rows_of_a_key(warehouse, rows):
     assert rows_of(merged) == [(None, 4), ("a", 9), ("b", 3), ("b", 3), ("c", 5)]
 
 
+def test_a_failed_snapshot_write_leaves_the_table_as_it_was(warehouse, rows):
+    snapshot, failing = warehouse.snapshot("numbers"), rows(("a", 0)).withColumn("value", F.expr("int(1 / value)"))
+    with pytest.raises(JOB_FAILURE):
+        snapshot.replace(failing)
+    assert not snapshot.exists()
+    snapshot.replace(rows(("a", 1)))
+    with pytest.raises(JOB_FAILURE):
+        snapshot.upsert(failing, ["period"])
+    assert rows_of(snapshot.read()) == [("a", 1)]
+    snapshot.replace(rows())
+    assert snapshot.read().dtypes == rows().dtypes and snapshot.read().isEmpty()
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark, rows):
     staged = materialize(rows(("202401", 1)), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_a_block_removes_what_was_staged_in_it_by_any_thread_and_nothing_else(spark, rows):
+    kept = materialize(rows(("202401", 1)), "numbers")
+    with temporary_staging(spark):
+        (staged,) = side_by_side(spark, lambda label: materialize(kept, label), ["copy"])
+        files = [Path(path.removeprefix("file://")) for path in staged.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files) and rows_of(kept) == [("202401", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -157,3 +180,10 @@ def test_the_site_report_is_rounded_and_has_readable_headers(spark, tmp_path):
         "month=202403": ["period,distributor id,site,net payable", "202403,D1,NORTH,-0.13"],
         "month=202404": ["period,distributor id,site,net payable", "202404,D1,,2.68"],
     }
+
+
+def test_a_rerun_without_rows_empties_the_report_of_its_period_only(rows, tmp_path):
+    jobs.deliver_by_month(rows(("202403", 1), ("202404", 2)), str(tmp_path), ["value"])
+    jobs.deliver_by_month(rows(), str(tmp_path), ["value"], ["202404"])
+    reports = {path.parent.name: path.read_text().splitlines() for path in tmp_path.glob("*/*.csv")}
+    assert reports == {"month=202403": ["period,value", "202403,1"], "month=202404": ["period,value"]}
