@@ -52,7 +52,9 @@ class BoostedTrees:
         return replace(self, scale=scale, shift=shift)
 
 
-def grow_trees(features: np.ndarray, truth: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def grow_trees(
+    features: np.ndarray, truth: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Newton boosting of the logistic loss (Friedman, 2001), with splits chosen from histograms."""
     features = np.minimum(features, LEVELS - 1)
     margins, trees = np.zeros(len(truth)), []
@@ -77,8 +79,8 @@ def _grow_tree(features: np.ndarray, errors: np.ndarray, curvatures: np.ndarray,
     columns, limits = [], []
     for n_nodes in 1 << np.arange(depth):
         cells = nodes * LEVELS + features.T
-        left = np.array([[np.bincount(cell, each, n_nodes * LEVELS) for cell in cells] for each in (errors, curvatures)])
-        left = left.reshape(2, len(cells), n_nodes, LEVELS).cumsum(axis=-1)
+        histograms = [np.bincount(cell, each, n_nodes * LEVELS) for each in (errors, curvatures) for cell in cells]
+        left = np.reshape(histograms, (2, len(cells), n_nodes, LEVELS)).cumsum(axis=-1)
         gains = sum(error**2 / (curvature + _LEAF_PENALTY) for error, curvature in (left, left[..., -1:] - left))
         column, limit = np.divmod(gains.swapaxes(0, 1).reshape(n_nodes, -1).argmax(axis=1), LEVELS)
         columns.append(column)

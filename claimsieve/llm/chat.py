@@ -39,7 +39,9 @@ _LEARNED_ROLE = "assistant"
 _STRETCHES = _BEGINNING, _OPENING, _NAME, _AFTER_NAME, _TEXT, _CLOSING = range(6)
 
 _SEQUENCE_KEY = "conv_id long, part long, is_whole boolean"
-_DIGEST_COLUMNS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGEST_COLUMNS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 class _Template:
@@ -48,8 +50,9 @@ class _Template:
     def __init__(self, vocabulary: str) -> None:
         self.encoder = encoder_for(vocabulary)
         self.first_marker_id = self.encoder.tokenizer.get_vocab_size()
-        special = [token.content for token in self.encoder.tokenizer.get_added_tokens_decoder().values() if token.special]
-        heads = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in (*MARKERS, *special) if control[1:]]
+        added = self.encoder.tokenizer.get_added_tokens_decoder().values()
+        controls = [*MARKERS, *(token.content for token in added if token.special and len(token.content) > 1)]
+        heads = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls]
         self._needs_escape = re.compile("|".join([r"\\", *heads]))
 
     def marker_id(self, marker: str) -> int:
@@ -117,11 +120,14 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         return f"if(is_whole, sha2({text}, 256), {text}) AS {name}"
 
     rows = parts.selectExpr(
-        *["conv_id", "part", "is_whole", "formatted_chars", "size(turns) AS n_turns", "length(loss_text) AS loss_chars"],
+        *("conv_id", "part", "is_whole", "formatted_chars"),
+        "size(turns) AS n_turns",
+        "length(loss_text) AS loss_chars",
         hashed_if_whole(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')", "turns_sha256"),
         hashed_if_whole("loss_text", "loss_sha256"),
     )
-    return map_partitions(rows.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digests, _DIGEST_COLUMNS)
+    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_partitions(in_order, _digests, _DIGEST_COLUMNS)
 
 
 def _assemble(batch: pa.RecordBatch, vocabulary: str, learn_closing: bool) -> Columns:

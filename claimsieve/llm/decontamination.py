@@ -83,11 +83,13 @@ def benchmark_overlap(
     prefixes = materialize(_rarest_shingles(windows, texts), "prefixes")
     probe = partial(_probes, screen=_ShingleScreen(prefixes), **sizes)
     scanned = materialize(map_slices(texts, probe, _PROBE_COLUMNS), "probes")
+    fits = F.expr("offset <= lead AND end <= n_words")
+    contained = F.expr("slice(context, lead - offset + 1, size(words)) = words")
     hits = materialize(
         scanned.select("doc_id", "n_words", F.inline("probes"))
         .join(prefixes, "shingle")
         .withColumns({"start": F.expr("at - offset"), "end": F.expr("at - offset + size(words)")})
-        .where("CASE WHEN offset <= lead AND end <= n_words THEN slice(context, lead - offset + 1, size(words)) = words END")
+        .where(F.when(fits, contained))
         .select("doc_id", "window_id", "start", "end"),
         "hits",
     )

@@ -72,7 +72,8 @@ class LanguageModel:
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Texts by languages: probabilities that fall with each codeword's weighted logistic loss."""
-        losses = sum(np.logaddexp(0, -bit * margins) @ (self.reliability * (self.codewords == bit)).T for bit in (1, -1))
+        weights = {bit: self.reliability * (self.codewords == bit) for bit in (1, -1)}
+        losses = sum(np.logaddexp(0, -bit * margins) @ weight.T for bit, weight in weights.items())
         likelihoods = np.exp((losses.min(axis=1, keepdims=True) - losses) * margins.shape[1])
         return likelihoods / likelihoods.sum(axis=1, keepdims=True)
 

@@ -43,7 +43,8 @@ _COMMON_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "info", "io", "net", "
 def propose(text: str) -> Iterator[Span]:
     """All candidates in `text`, at most a few for each number or address in it."""
     if _EMAIL_HINT.search(text):
-        yield from (Span("email", *found.span()) for found in _LOOSE_EMAIL.finditer(text) if _EMAIL_HINT.search(found[0]))
+        addresses = _LOOSE_EMAIL.finditer(text)
+        yield from (Span("email", *found.span()) for found in addresses if _EMAIL_HINT.search(found[0]))
     if text.count(":") > 1:
         yield from (Span("ip", *found.span()) for found in _COLON_GROUPS.finditer(text))
     for run in _NUMBER_RUN.finditer(text):

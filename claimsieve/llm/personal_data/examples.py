@@ -16,20 +16,29 @@ from claimsieve.llm.personal_data.patterns import KINDS, Span, digits_of, passes
 # Formats. `#` is a digit, N a digit from 2, H a hex digit, B a number up to 255, W a word, Z a top-level
 # domain, and Y, M and D a year, month and day.
 _FORMATS = {
-    "email": ("W.W@W.Z", "W## @ W.Z", "Wé@W.Z", "W [at] W [dot] Z", "W.W(at)W.Z", "W at W dot Z", "W dot W at W dot Z",
-              "W[at]W.W[.]Z", "W#@W (dot) Z"),
-    "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2HHH:HHH::HHHH", "fe80::HHH:HHHH:HHHH:HHHH", "2HHH:HHH:HHHH::HHHH:HHH:H",
-           "2HHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH"),
-    "card": ("4###############", "5###############", "4### #### #### ####", "5###-####-####-####", "37## ###### #####",
-             "4###.####.####.####", "5###/####/####/####", "6011  ####  ####  ####"),
-    "phone": ("+1 (N##) N##-####", "+N# ## #### ####", "+N###########", "(+N#) ### ######", "(N##) N##-####", "N##-N##-####",
-              "N##.N##.####", "1-N##-N##-####", "0N# #### ####", "0# ## ## ## ##", "0N##/#######", "00N# ### #######"),
+    "email": (
+        "W.W@W.Z", "W## @ W.Z", "Wé@W.Z", "W [at] W [dot] Z", "W.W(at)W.Z", "W at W dot Z", "W dot W at W dot Z",
+        "W[at]W.W[.]Z", "W#@W (dot) Z",
+    ),
+    "ip": (
+        "B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2HHH:HHH::HHHH", "fe80::HHH:HHHH:HHHH:HHHH",
+        "2HHH:HHH:HHHH::HHHH:HHH:H", "2HHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH",
+    ),
+    "card": (
+        "4###############", "5###############", "4### #### #### ####", "5###-####-####-####", "37## ###### #####",
+        "4###.####.####.####", "5###/####/####/####", "6011  ####  ####  ####",
+    ),
+    "phone": (
+        "+1 (N##) N##-####", "+N# ## #### ####", "+N###########", "(+N#) ### ######", "(N##) N##-####", "N##-N##-####",
+        "N##.N##.####", "1-N##-N##-####", "0N# #### ####", "0# ## ## ## ##", "0N##/#######", "00N# ### #######",
+    ),
 }
 _LOOKALIKES = (
     "Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "Y Y Y Y", "B B B B B", "D D D D D D", "N ### ### ###",
-    "N#.###.###", "N.###.###.N##", "N####.##", "N.########", "B.B.B.B.B", "N##.9##.B.B", "978-#-###-#####-#", "N####-####",
-    "N######", "N###########", "+N# ###", "+N ### ###", "N#######################", "HHHHHHHHHHHHHHHHHHHHHHHH", "a#########fH",
-    "W##########", "HH:HH:HH:HH:HH:HH", "W at W dot W", "B @ N.##", "add::H", "10.####/W.Y.#####",
+    "N#.###.###", "N.###.###.N##", "N####.##", "N.########", "B.B.B.B.B", "N##.9##.B.B", "978-#-###-#####-#",
+    "N####-####", "N######", "N###########", "+N# ###", "+N ### ###", "N#######################",
+    "HHHHHHHHHHHHHHHHHHHHHHHH", "a#########fH", "W##########", "HH:HH:HH:HH:HH:HH", "W at W dot W", "B @ N.##",
+    "add::H", "10.####/W.Y.#####",
 )
 # Phone numbers after a word such as "tel", and harmless otherwise.
 _UNMARKED_PHONES = ("N#########", "N## ### ####", "N##-####")

@@ -35,8 +35,10 @@ def strict_spans(text: str) -> list[Span]:
         ("card", _CARD, lambda found: 13 <= len(digits_of(found)) <= 19 and passes_luhn(digits_of(found))),
         ("phone", _PHONE, lambda found: 9 <= len(digits_of(found)) <= 15),
     )
-    numbers = [Span(kind, *found.span()) for kind, form, check in checks for found in form.finditer(text) if check(found[0])]
-    return [*_emails(text), *numbers]
+    spans = list(_emails(text))
+    for kind, form, check in checks:
+        spans += [Span(kind, *found.span()) for found in form.finditer(text) if check(found[0])]
+    return spans
 
 
 def digits_of(text: str) -> str:

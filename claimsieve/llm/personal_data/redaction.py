@@ -50,7 +50,8 @@ def fit_redactor(examples: Iterable[tuple[str, list[Span]]], precision: float =
     trees = grow_trees(features[~aside], truth[~aside]).calibrated(features[aside], truth[aside])
     probabilities = trees.probabilities(features)
     of_kind = {kind: aside & (kinds == kind) for kind in KINDS}
-    return Redactor(trees, {kind: threshold_for(probabilities[own], truth[own], precision) for kind, own in of_kind.items()})
+    thresholds = {kind: threshold_for(probabilities[own], truth[own], precision) for kind, own in of_kind.items()}
+    return Redactor(trees, thresholds)
 
 
 def train_redactor(documents: DataFrame, bound: SampleBound = PROSE_SAMPLE) -> Redactor:

@@ -6,7 +6,16 @@ Where an operator returns whole texts or long lists, the query reports a digest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import decontamination, language, mixing, near_duplicates, neighbours, repeats, token_files, toxicity
+from claimsieve.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    repeats,
+    token_files,
+    toxicity,
+)
 from claimsieve.llm.personal_data import patterns, redaction
 from claimsieve.llm.sampling import held_out
 from claimsieve.sources.staging import scratch_path

@@ -102,9 +102,10 @@ def write_token_files(
     are left out. Other columns are ignored. An empty table gives a folder that reads as empty.
     """
     keys = [f"key_{number}" for number in range(len(order))]
-    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.ifnull("text", F.lit("")), *order)
     rows = (
-        rows.toDF("doc_id", "text", *keys)
+        documents.where("doc_id IS NOT NULL")
+        .select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")), *order)
+        .toDF("doc_id", "text", *keys)
         .repartitionByRange(*keys, "doc_id")
         .sortWithinPartitions(*keys, "doc_id", "text")
         .select("doc_id", "text", F.spark_partition_id().alias("part"))

@@ -56,7 +56,8 @@ def test_control_strings_and_odd_rows_come_back_exactly(spark):
 
 
 def test_a_very_long_conversation_is_split_into_bounded_parts(spark):
-    rows = [(1, turn // 300, ("user", "assistant")[turn % 2], str(turn)) for turn in range(1000)] + [(2, 0, "user", "a")]
+    rows = [(1, turn // 300, ("user", "assistant")[turn % 2], str(turn)) for turn in range(1000)]
+    rows += [(2, 0, "user", "a")]
     turns = turns_of(spark, rows)
     parts = read_conversations(format_conversations(turns, max_turns=64)).orderBy("conv_id", "part").collect()
     assert [len(part.turns) for part in parts] == [64] * 15 + [40, 1]

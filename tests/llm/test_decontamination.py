@@ -62,7 +62,8 @@ def test_dropping_keeps_clean_rows_with_their_own_columns(spark):
 
 def test_empty_tables(spark):
     assert benchmark_overlap(documents_of(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
-    assert benchmark_overlap(documents_of(spark, ["a"]), benchmark_of(spark, [])).collect() == [(0, 1, [], [], 0, False)]
+    without_items = benchmark_overlap(documents_of(spark, ["a"]), benchmark_of(spark, []))
+    assert without_items.collect() == [(0, 1, [], [], 0, False)]
 
 
 def test_query_on_the_sample(spark, sample_dir):

@@ -48,7 +48,9 @@ def test_texts_without_letters_and_in_unknown_scripts_are_flagged(spark, model):
     assert [(row.lang_pred, row.score) for row in found[:4]] == [("und", 0)] * 4 and found[4].lang_pred in ALPHABETS
 
 
-@pytest.mark.parametrize("rows, expected", [([], "und"), ([(1, "abc", None), (2, None, "en")], "und"), ([(1, "a", "en")], "en")])
+@pytest.mark.parametrize(
+    "rows, expected", [([], "und"), ([(1, "abc", None), (2, None, "en")], "und"), ([(1, "a", "en")], "en")]
+)
 def test_little_or_nothing_to_learn_from(spark, rows, expected):
     learnt = train_languages(with_clashes(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert identify_languages(documents_of(spark, ["abc"]), learnt).first().lang_pred == expected
@@ -59,5 +61,6 @@ def test_empty_table(spark, model):
 
 
 def test_query_on_held_out_documents(spark, sample_dir):
-    rows = queries.document_languages(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
+    documents = queries.read_table(spark, sample_dir, "documents")
+    rows = queries.document_languages(spark, sample_dir).join(documents, "doc_id")
     assert np.mean([row.lang_pred == row.lang for row in rows.where("held_out").collect()]) > 0.97

@@ -4,7 +4,6 @@ from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimsieve.llm import mixing, queries
 from claimsieve.llm.mixing import mix_sources, schedule_sources, tempered_weights
@@ -44,12 +43,14 @@ def test_documents_tile_their_source_whatever_the_partitioning(spark):
     for row in schedule:
         assert row.block * 50 + row.offset == filled[row.source]
         filled[row.source] += len(row.text)
-    assert schedule_sources(documents.repartition(3), weights, block_size=50).orderBy("slot", "offset").collect() == schedule
+    dealt_otherwise = schedule_sources(documents.repartition(3), weights, block_size=50)
+    assert dealt_otherwise.orderBy("slot", "offset").collect() == schedule
 
 
 def test_odd_rows_and_odd_weights(spark):
     rows = [(1, None, None), (1, None, None), (None, "a", ""), (2, "a", "x"), (3, "zero", "x"), (4, "unlisted", "x")]
-    weights = [(None, 2.0), ("a", 1.0), ("a", 1.0), ("zero", 0.0), ("zero", None), ("zero", float("nan")), ("gone", 5.0)]
+    weights = [(None, 2.0), ("a", 1.0), ("a", 1.0), ("gone", 5.0)]
+    weights += [("zero", 0.0), ("zero", None), ("zero", float("nan"))]
     documents = corpus_of(spark, rows)
     schedule = schedule_sources(documents, weights_of(spark, weights), block_size=1).collect()
     assert sorted(row.slot for row in schedule if row.selected) == [0, 1, 2, 3]
@@ -63,7 +64,8 @@ def test_tempering_cuts_the_dominant_source_and_keeps_the_tiny_one(spark):
     sources = ["hot"] * 900 + ["a"] * 100 + ["b"] * 100 + ["tiny"]
     documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
     mixed = mix_sources(documents, tempered_weights(documents), block_size=1)
-    assert Counter(row.source for row in mixed.collect()) == {"hot": round(1101 * 30 / 51), "a": 100, "b": 100, "tiny": 1}
+    by_square_roots = round(1101 * 30 / (30 + 10 + 10 + 1))
+    assert Counter(row.source for row in mixed.collect()) == {"hot": by_square_roots, "a": 100, "b": 100, "tiny": 1}
 
 
 def test_empty_table(spark):
@@ -72,7 +74,7 @@ def test_empty_table(spark):
 
 
 def test_too_many_sources_are_refused(spark):
-    weights = spark.range(mixing.MAX_SOURCES + 1).select(F.col("id").cast("string").alias("source"), F.lit(1).alias("weight"))
+    weights = spark.range(mixing.MAX_SOURCES + 1).selectExpr("string(id) AS source", "1 AS weight")
     with pytest.raises(ValueError, match="sources have a weight"):
         schedule_sources(corpus_of(spark, []), weights)
 

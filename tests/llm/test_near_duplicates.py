@@ -34,7 +34,8 @@ def test_families_chains_shared_passages_and_odd_texts(spark):
     texts += drifting + [words(random, random.randint(1, 9), vocabulary=2) for _ in range(80)]
     texts = [" ".join(each) for each in texts] + ODD_TEXTS * 2 + ["One  TWO\nthree", "one two three", "É", "é"]
     random.shuffle(texts)
-    assert sorted(near_duplicate_groups(documents_of(spark, texts)).collect()) == all_pairs_groups(dict(enumerate(texts)))
+    groups = near_duplicate_groups(documents_of(spark, texts))
+    assert sorted(groups.collect()) == all_pairs_groups(dict(enumerate(texts)))
 
 
 def test_pairs_at_the_threshold_link_and_those_just_below_do_not(spark):

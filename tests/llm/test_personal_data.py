@@ -30,7 +30,8 @@ def plain_spans(text: str) -> list[tuple]:
     def is_valid(kind: str, value: str) -> bool:
         digits = [int(character) for character in value if character.isdigit()][::-1]
         if kind == "card":
-            return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+            checksum = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
+            return 13 <= len(digits) <= 19 and checksum % 10 == 0
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
         return kind == "email" or 9 <= len(digits) <= 15
@@ -41,7 +42,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def redactor(spark):
-    return train_redactor(documents_of(spark, ["We met on a fine day, and then went home. It was late.", *ODD_TEXTS[:5]]))
+    return train_redactor(documents_of(spark, ["We met on a fine day, and then went home.", *ODD_TEXTS[:5]]))
 
 
 @given(st.lists(PIECES, max_size=14).map("".join))
@@ -98,6 +99,6 @@ def test_query_on_the_sample(spark, sample_dir):
     for row in rows:
         spans = plain_spans(row.text)
         listed = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [sum(s[0] == kind for s in spans) for kind in PLAIN_PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
