@@ -47,7 +47,7 @@ class step(Generic[Value]):
         name = self.build.__name__
         with plan.lock(name):
             if name not in vars(plan):
-                setattr(plan, name, self.build(plan))
+                plan.provide(name, self.build)
         return vars(plan)[name]
 
 
@@ -64,6 +64,17 @@ class AuditPlan:
         self.rules = rules
         self._locks: dict[str, threading.RLock] = {}
         self._written: set[str] = set()
+        self._shared: set[str] = set()
+        self._borrowed: dict[str, Callable[[], DataFrame]] = {}
+
+    def provide(self, name: str, build: Callable[[AuditPlan], object]) -> None:
+        """Make the result `name` available: taken from the other cycle, written for it, or just built."""
+        if name in self._borrowed:
+            self.use(name, self._borrowed[name]())
+        elif name in self._shared:
+            self.use(name, materialize(build(self), name))
+        else:
+            setattr(self, name, build(self))
 
     def use(self, name: str, stored: DataFrame) -> None:
         """Let later steps read the result `name` from a stored table instead of computing it."""
@@ -76,8 +87,9 @@ class AuditPlan:
     def written(self, name: str) -> DataFrame:
         """The result `name` as a table that is cheap to read several times."""
         with self.lock(name):
+            rows = getattr(self, name)
             if name not in self._written:
-                self.use(name, materialize(getattr(self, name), name))
+                self.use(name, materialize(rows, name))
             return getattr(self, name)
 
     def all_written(self, *names: str) -> list[DataFrame]:
@@ -197,8 +209,8 @@ class AuditPlan:
     @step
     def eligible_baskets(self) -> DataFrame:
         """The promoted goods of each claim's invoice."""
-        claims, _ = self.all_written("claims", "master")
-        goods = never_broadcast(self.sold_goods.drop("early_sub_brandform"))
+        claims, sold_goods = self._claims_and("sold_goods")
+        goods = never_broadcast(sold_goods.drop("early_sub_brandform"))
         return rates.eligible_baskets(claims, goods, self.inputs.products, self.rate_terms, self.window)
 
     @step
@@ -228,8 +240,8 @@ class AuditPlan:
     @step
     def returned_goods(self) -> DataFrame:
         """The promoted goods that came back with each reversal."""
-        claims, _ = self.all_written("claims", "master")
-        return returns.returned_goods(claims, self.return_lines, self.inputs.products, self.return_terms)
+        claims, return_lines = self._claims_and("return_lines")
+        return returns.returned_goods(claims, return_lines, self.inputs.products, self.return_terms)
 
     @step
     def history(self) -> DataFrame:
@@ -280,7 +292,7 @@ class AuditPlan:
     @step
     def invoice_channels(self) -> DataFrame:
         """The channel and sub-channel that each invoice's lines state."""
-        return channels.invoice_channels(self.invoice_heads, self.document_heads)
+        return channels.invoice_channels(*self.all_built("invoice_heads", "document_heads"))
 
     @step
     def channel_audit(self) -> DataFrame:
@@ -380,21 +392,22 @@ class AuditPlan:
     def first_half(self) -> AuditPlan:
         """The mid-month audit of the same days. It reads the claims and sales lines as this one reduced them."""
         plan = AuditPlan(self.inputs, self.window.first_half(), self.rules)
-        dated_by = {
-            "claims": "ship_date",
-            "invoice_heads": "invoice_date",
-            "document_heads": "document_date",
-            "return_lines": "document_date",
+
+        def early(name: str, day: str) -> DataFrame:
+            return self.written(name).where(plan.window.covers(day))
+
+        plan._borrowed = {
+            "claims": lambda: early("claims", "ship_date"),
+            "invoice_heads": lambda: early("invoice_heads", "invoice_date"),
+            "document_heads": lambda: early("document_heads", "document_date"),
+            "return_lines": lambda: early("return_lines", "document_date"),
+            "sold_goods": lambda: lines.first_half_goods(self.written("sold_goods"), plan.window),
+            "master": lambda: self.written("master"),
         }
-        self.all_written("sold_goods", "master", *dated_by)
-        for name, day in dated_by.items():
-            plan.use(name, getattr(self, name).where(plan.window.covers(day)))
-        plan.use("sold_goods", lines.first_half_goods(self.sold_goods, plan.window))
-        plan.use("master", self.master)
+        self._shared.update(plan._borrowed)
         if self.window.covers_all_dates:
-            plan.use("history", self.claims)
-            for each in (self, plan):
-                each.use("header_lines", self.invoice_heads)
+            plan._borrowed["history"] = lambda: self.written("claims")
+            plan._borrowed["header_lines"] = self._borrowed["header_lines"] = lambda: self.written("invoice_heads")
         return plan
 
     def in_both_cycles(self, name: str) -> list[DataFrame]:
@@ -434,6 +447,11 @@ class AuditPlan:
         """What the two payouts withhold from each claim."""
         return DataFrame.unionByName(*self.in_both_cycles("deductions"))
 
+    def _claims_and(self, name: str) -> list[DataFrame]:
+        """The written claims and the result `name`. They and the master are computed side by side."""
+        steps = (lambda: self.written("claims"), lambda: getattr(self, name), lambda: self.written("master"))
+        return side_by_side(self.inputs.spark, call, steps)[:2]
+
     def _lines(self) -> tuple[DataFrame, DataFrame]:
         """The invoice lines and the document lines that are dated in the window."""
         return (
