@@ -36,14 +36,16 @@ class GraphSettings:
     """The shape of an index.
 
     Passes end when less than `settled_share` of the edges are new. A task holds the vectors of one
-    shard and works on one block of nodes or queries. No search can ask for more than `max_results`.
+    shard, and works on one of its `blocks_per_shard` or on `queries_per_block`. No search can ask for
+    more than `max_results`.
     """
 
     degree: int = 24
     max_passes: int = 6
     settled_share: float = 0.1
     shard_size: int = 32_768
-    block_size: int = 4_096
+    blocks_per_shard: int = 4
+    queries_per_block: int = 4_096
     max_results: int = 100
 
 
@@ -74,9 +76,7 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         .agg(F.min("vec_id").alias("vec_id"), F.collect_set("vec_id").alias("copies")),
         "vectors",
     )
-    n_nodes = nodes.count()
-    n_shards = _n_parts(n_nodes, settings.shard_size)
-    n_blocks = _n_parts(n_nodes, n_shards * settings.block_size)
+    n_shards, n_blocks = _n_parts(nodes.count(), settings.shard_size), settings.blocks_per_shard
     shard, block = _deal("shard", n_shards), _deal("block", n_blocks)
     members = nodes.select("dims", shard, _each("block", n_blocks), "vec_id", "embedding", block.alias("home"))
 
@@ -110,7 +110,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     if not 0 < k <= graph.settings.max_results:
         raise ValueError(f"This index answers for 1 to {graph.settings.max_results} neighbours")
     queries = _usable(queries)
-    n_blocks = _n_parts(queries.count(), graph.settings.block_size)
+    n_blocks = _n_parts(queries.count(), graph.settings.queries_per_block)
     visits = queries.select("*", _each("shard", graph.n_shards), _deal("block", n_blocks))
     shards = graph.nodes.select("*", _each("block", n_blocks))
 

@@ -38,7 +38,7 @@ def test_recall_over_several_shards_with_uneven_norms_and_a_dense_cluster(spark)
     matrix[::3] = matrix[0] + random.normal(0, 0.01, matrix[::3].shape)
     rows = list(enumerate(matrix.tolist()))
     vectors = vectors_of(spark, rows)
-    graph = build_graph(vectors, GraphSettings(shard_size=2000, block_size=150))
+    graph = build_graph(vectors, GraphSettings(shard_size=2000, queries_per_block=150))
     assert graph.n_shards == 2 and graph.nodes.count() == len(rows)
     assert recall_of(search_graph(graph, vectors.where("vec_id % 20 = 0")).collect(), dict(rows)) > 0.9
 
@@ -58,7 +58,8 @@ def test_descent_turns_random_neighbours_into_near_ones(spark):
 def test_copies_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(number, [1.0, 0.0]) for number in range(100, 400)] + list(enumerate(unusable))
-    rows += [(50, [1.0, 5.0]), (50, [1.0, 5.0]), (500, [2.0, 0.0]), (None, [9.0, 9.0]), (60, [1.0]), (61, [-3.0]), (70, [1.0] * 3)]
+    rows += [(50, [1.0, 5.0]), (50, [1.0, 5.0]), (500, [2.0, 0.0]), (None, [9.0, 9.0])]
+    rows += [(60, [1.0]), (61, [-3.0]), (70, [1.0] * 3)]
     vectors = vectors_of(spark, rows)
     found = search_graph(build_graph(vectors), vectors.where("vec_id <= 100"), k=3)
     assert sorted(found.collect()) == [
