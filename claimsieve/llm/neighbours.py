@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimsieve.llm.batches import prepare_executors
-from claimsieve.sources.staging import materialize
+from claimsieve.sources.staging import materialize, materialize_result
 
 _EDGES = pa.schema(
     {"dims": pa.int32(), "vec_id": pa.int64(), "neighbour": pa.int64(), "score": pa.float32(), "is_new": pa.bool_()}
@@ -76,30 +76,12 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         .agg(F.min("vec_id").alias("vec_id"), F.collect_set("vec_id").alias("copies")),
         "vectors",
     )
-    n_shards, n_blocks = _n_parts(nodes.count(), settings.shard_size), settings.blocks_per_shard
-    shard, block = _deal("shard", n_shards), _deal("block", n_blocks)
-    members = nodes.select("dims", shard, _each("block", n_blocks), "vec_id", "embedding", block.alias("home"))
-
-    def start(shard_members):
-        return _improve(shard_members, None, settings.degree)
-
-    def descend(shard_members, lists):
-        return _improve(shard_members, lists, settings.degree)
-
-    edges = materialize(members.groupBy(*_TASK).applyInArrow(start, from_arrow_schema(_EDGES)), "edges")
-    for _ in range(settings.max_passes):
-        around = _both_directions(edges, settings.degree)
-        first_hop = around.select("dims", shard, block, F.explode(F.array_append("around", F.col("vec_id"))).alias("via"))
-        second_hop = first_hop.distinct().join(around.select(F.col("vec_id").alias("via"), "around"), "via")
-        tasks = members.groupBy(*_TASK).cogroup(second_hop.groupBy(*_TASK))
-        edges = materialize(tasks.applyInArrow(descend, from_arrow_schema(_EDGES)), "edges")
-        if (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) < settings.settled_share:
-            break
-    linked = nodes.join(_both_directions(edges, settings.degree), ["dims", "vec_id"], "left").select("*", shard)
-    return NeighbourGraph(materialize(linked, "graph"), n_shards, settings)
+    n_shards = _n_parts(nodes.count(), settings.shard_size)
+    linked = materialize_result(vectors.sparkSession, lambda: _descend(nodes, n_shards, settings), "graph")
+    return NeighbourGraph(linked, n_shards, settings)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 320) -> DataFrame:
     """The `k` best rows found for each query (vec_id, embedding): `query_id`, `rank`, `vec_id`, `score`.
 
     A walk keeps the `beam` best nodes that it has seen, and ends when it has visited the neighbours of
@@ -128,6 +110,30 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     )
 
 
+def _descend(nodes: DataFrame, n_shards: int, settings: GraphSettings) -> DataFrame:
+    """`nodes` with their `shard`, and with the nodes `around` them once the passes have settled."""
+    n_blocks = settings.blocks_per_shard
+    shard, block = _deal("shard", n_shards), _deal("block", n_blocks)
+    members = nodes.select("dims", shard, _each("block", n_blocks), "vec_id", "embedding", block.alias("home"))
+
+    def start(shard_members):
+        return _improve(shard_members, None, settings.degree)
+
+    def step(shard_members, lists):
+        return _improve(shard_members, lists, settings.degree)
+
+    edges = materialize(members.groupBy(*_TASK).applyInArrow(start, from_arrow_schema(_EDGES)), "edges")
+    for _ in range(settings.max_passes):
+        around = _both_directions(edges, settings.degree)
+        first_hop = around.select("dims", shard, block, F.expr("explode(array_append(around, vec_id)) AS via"))
+        second_hop = first_hop.distinct().join(around.select(F.col("vec_id").alias("via"), "around"), "via")
+        tasks = members.groupBy(*_TASK).cogroup(second_hop.groupBy(*_TASK))
+        edges = materialize(tasks.applyInArrow(step, from_arrow_schema(_EDGES)), "edges")
+        if (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) < settings.settled_share:
+            break
+    return nodes.join(_both_directions(edges, settings.degree), ["dims", "vec_id"], "left").select("*", shard)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
@@ -180,7 +186,8 @@ class _Shard:
         """The inner product of each probe with each node in its row of `candidates`."""
         step = max(_GATHERED // max(candidates.shape[1] * probes.shape[1], 1), 1)
         chunks = [slice(start, start + step) for start in range(0, len(probes), step)]
-        return np.vstack([(self.vectors.take(candidates[rows], axis=0) @ probes[rows, :, None])[..., 0] for rows in chunks])
+        products = [self.vectors.take(candidates[rows], axis=0) @ probes[rows, :, None] for rows in chunks]
+        return np.vstack(products)[..., 0]
 
 
 def _repeats(rows: np.ndarray) -> np.ndarray:
