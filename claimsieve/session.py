@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -61,6 +64,24 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     }
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Give back what finished jobs left behind, so that a long chain of them fits a small container.
+
+    Spark removes shuffle files and broadcasts only after a garbage collection. And compiling many plans
+    leaves hundreds of MB with the C allocator, which this trims as `-XX:TrimNativeHeapInterval` would.
+    """
+    java = spark._jvm
+    gc.collect()
+    java.System.gc()
+    commands = java.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    server = java.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # The server's class is not public, so the call goes through its interface.
+    methods = java.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):  # Older JVMs lack the command.
+        invoke.invoke(server, java.java.util.ArrayList([commands, "systemTrimNativeHeap", None, None]).toArray())
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `work` on all items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -9,6 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.session import release_unused
 from claimsieve.sources.files import StoragePath
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -40,10 +41,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """`materialize` what `build` returns, and remove the tables that it staged on the way."""
+    """`materialize` what `build` returns, and free the tables and the memory that it took on the way."""
     path = _staging_path(spark, label)
     with temporary_staging(spark):
-        return _write_and_scan(build(), path)
+        result = _write_and_scan(build(), path)
+    release_unused(spark)
+    return result
 
 
 @contextmanager
