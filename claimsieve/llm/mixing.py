@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsieve.operators.relational import lookup
 from claimsieve.sources.staging import materialize
 
-MAX_SOURCES = 4096
 SCHEDULE_COLUMNS = ("share", "block", "offset", "release", "deadline", "slot", "selected")
 _ROWS_PER_RANGE = 100_000
 _LEAST_RANGE_BITS = 8
@@ -42,11 +42,6 @@ _EARLIEST_DEADLINE_FIRST = """
 """
 
 
-def text_size() -> Column:
-    """The default size of a document: its characters."""
-    return F.length("text")
-
-
 def tempered_weights(documents: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
     """`source` and `weight` for a mixture in which large sources count for less, and nothing is repeated.
 
@@ -75,8 +70,8 @@ def schedule_sources(
     that all sources can supply without repeats. Sizes are in characters, unless `size` says otherwise.
 
     Weights need not add up to 1, and are rounded to about one in `cycle_slots`. A source too small
-    even for that gets one slot per cycle, which stays empty once the source has run out. More than
-    `MAX_SOURCES` weighted sources are refused.
+    even for that gets one slot per cycle, which stays empty once the source has run out. If there are
+    more sources than `cycle_slots`, the lightest ones are scheduled as one, with their joint weight.
 
     A null source is a source like any other. Repeated weights add up. A source without a positive,
     finite weight has a null schedule and is not selected. A null or empty text has size 1. A text longer
@@ -88,10 +83,14 @@ def schedule_sources(
     carried = {f"_{n}": name for n, name in enumerate(documents.columns) if name.lower() not in SCHEDULE_COLUMNS}
     rows = documents.select(
         *[F.col(f"`{name}`").alias(alias) for alias, name in carried.items()],
-        F.struct("source").alias("key"),
+        F.struct("source").alias("origin"),
         _positive(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
+    weights = materialize(_keyed_weights(weights, cycle_slots), "weights")
+    rows = lookup(rows, weights.select("origin", "key"), "origin")
+    rows = rows.withColumn("key", F.coalesce("key", F.array("origin")))
+    # There is at most one key more than `cycle_slots`, which bounds this table and the cycle.
     sources = materialize(_apportion(rows, weights, block_size, cycle_slots), "shares")
     largest = sources.agg(F.max("n_rows")).first()[0] or 0
     range_bits = max(_LEAST_RANGE_BITS, (largest // _ROWS_PER_RANGE).bit_length())
@@ -123,18 +122,26 @@ def mix_sources(documents: DataFrame, weights: DataFrame, block_size: int = 4096
 
 
 def _positive(size: Column | None) -> Column:
-    return F.greatest((text_size() if size is None else size).cast("long"), F.lit(1))
+    return F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
 
 
-def _apportion(rows: DataFrame, weights: DataFrame, block_size: int, cycle_slots: int) -> DataFrame:
-    """Per weighted source, its `number` and its `slots` in each of `n_cycles` cycles of `cycle` slots."""
+def _keyed_weights(weights: DataFrame, n_apart: int) -> DataFrame:
+    """The valid `weight` of each source (`origin`), and the `key` under which it is scheduled.
+
+    The `n_apart` heaviest have a list of just themselves as their key. All others share the empty list.
+    """
     weights = (
         weights.where("weight > 0 AND weight < double('inf')")
-        .groupBy(F.struct("source").alias("key"))
+        .groupBy(F.struct("source").alias("origin"))
         .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     )
-    if (n_sources := weights.count()) > MAX_SOURCES:
-        raise ValueError(f"{n_sources} sources have a weight; group them into at most {MAX_SOURCES}")
+    heaviest = weights.orderBy(F.desc("weight"), "origin").limit(n_apart).selectExpr("origin", "array(origin) AS key")
+    return weights.join(F.broadcast(heaviest), "origin", "left").withColumn("key", F.coalesce("key", F.array()))
+
+
+def _apportion(rows: DataFrame, weights: DataFrame, block_size: int, cycle_slots: int) -> DataFrame:
+    """Per weighted key, its `number` and its `slots` in each of `n_cycles` cycles of `cycle` slots."""
+    weights = weights.groupBy("key").agg(F.sum("weight").alias("weight"))
     supplies = rows.groupBy("key").agg(F.sum("size").alias("supply"), F.count("*").alias("n_rows"))
     return (
         supplies.join(F.broadcast(weights), "key")

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from claimsieve.llm import mixing, queries
+from claimsieve.llm import queries
 from claimsieve.llm.mixing import mix_sources, schedule_sources, tempered_weights
 from tests.llm.corpus import with_clashes
 
@@ -73,10 +73,12 @@ def test_empty_table(spark):
     assert mix_sources(documents, tempered_weights(documents)).collect() == []
 
 
-def test_too_many_sources_are_refused(spark):
-    weights = spark.range(mixing.MAX_SOURCES + 1).selectExpr("string(id) AS source", "1 AS weight")
-    with pytest.raises(ValueError, match="sources have a weight"):
-        schedule_sources(corpus_of(spark, []), weights)
+def test_more_sources_than_slots_share_their_joint_weight(spark):
+    sources = ["heavy"] * 300 + [f"light{number}" for number in range(100)]
+    documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
+    weights = weights_of(spark, [(source, 100.0 if source == "heavy" else 1.0) for source in set(sources)])
+    mixture = schedule_sources(documents, weights, 1, cycle_slots=1).where("selected AND slot < 200").orderBy("slot")
+    assert [row.source[:5] for row in mixture.collect()] == ["light", "heavy"] * 100
 
 
 def test_query_places_every_document_without_python(spark, sample_dir):
