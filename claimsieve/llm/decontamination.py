@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimsieve.llm.batches import Columns, identified_texts, lists_of, map_slices, ranges, structs_of
 from claimsieve.llm.words import LETTERS_AND_DIGITS, Words
 from claimsieve.operators.relational import lookup
-from claimsieve.sources.staging import materialize
+from claimsieve.sources.staging import materialize, materialize_result
 
 _WINDOW_COLUMNS = "item_id string, words array<string>, width int, shingles array<long>"
 _PROBE_COLUMNS = "doc_id long, n_words long, probes array<struct<shingle:long,at:long,lead:long,context:array<string>>>"
@@ -75,7 +75,17 @@ def benchmark_overlap(
     if not 0 < shingle_words <= window_words:
         raise ValueError("A shingle must have at least one word and fit into a window")
     sizes = {"window_words": window_words, "shingle_words": shingle_words}
-    texts = identified_texts(documents)
+    build = partial(_overlap, identified_texts(documents), benchmark, sizes)
+    return materialize_result(documents.sparkSession, build, "benchmark-overlap")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """The rows of `documents` that `benchmark_overlap` finds clean."""
+    clean = benchmark_overlap(documents, benchmark, window_words).where("NOT contaminated").select("doc_id")
+    return documents.join(clean, documents.doc_id == clean.doc_id, "left_semi")
+
+
+def _overlap(texts: DataFrame, benchmark: DataFrame, sizes: dict[str, int]) -> DataFrame:
     items = benchmark.selectExpr("string(item_id) AS item_id", "coalesce(text, '') AS text")
     windows = map_slices(items, partial(_windows, **sizes), _WINDOW_COLUMNS)
     windows = materialize(windows.withColumn("window_id", F.unhex(F.sha2(F.array_join("words", " "), 256))), "windows")
@@ -113,12 +123,6 @@ def benchmark_overlap(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of `documents` that `benchmark_overlap` finds clean."""
-    clean = benchmark_overlap(documents, benchmark, window_words).where("NOT contaminated").select("doc_id")
-    return documents.join(clean, "doc_id", "left_semi").select(*documents.columns)
-
-
 def _windows(items: pa.RecordBatch, window_words: int, shingle_words: int) -> Columns:
     """Every window of every item, with the hashes of its shingles in order."""
     words = Words(pc.ascii_lower(items["text"]), LETTERS_AND_DIGITS)

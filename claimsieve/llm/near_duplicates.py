@@ -31,7 +31,7 @@ from claimsieve.llm.batches import Columns, identified_texts, map_slices
 from claimsieve.llm.components import connected_components
 from claimsieve.llm.words import NOT_WHITESPACE, Words
 from claimsieve.operators.relational import lookup
-from claimsieve.sources.staging import materialize
+from claimsieve.sources.staging import materialize, materialize_result
 
 _SKETCH_COLUMNS = "doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
 
@@ -69,7 +69,17 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     without an id are left out. Rows that repeat an id are one document, which is linked through any
     of its texts. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = identified_texts(documents)
+    build = partial(_groups, identified_texts(documents), similarity)
+    return materialize_result(documents.sparkSession, build, "near-duplicates")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of `documents` for each group of `near_duplicate_groups`: one with the smallest id."""
+    kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id")
+    return documents.join(kept, documents.doc_id == kept.doc_id, "left_semi").dropDuplicates(["doc_id"])
+
+
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = partial(_sketch, width=similarity.shingle_words, size=similarity.sketch_size)
     sketched = materialize(map_slices(texts, sketch, _SKETCH_COLUMNS), "sketches")
     distinct_sets = materialize(
@@ -99,12 +109,6 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of `documents` for each group of `near_duplicate_groups`: one with the smallest id."""
-    kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
-
-
 def _sketch(batch: pa.RecordBatch, width: int, size: int | None) -> Columns:
     """Per text, the number of distinct shingles, a digest of them all, and the `size` smallest hashes."""
     words = Words(pc.ascii_lower(batch["text"]), NOT_WHITESPACE)
