@@ -16,11 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import Columns, annotate
 from claimsieve.llm.logistic import logistic
-from claimsieve.llm.sampling import SampleBound, labelled_sample
+from claimsieve.llm.sampling import SampleBound, fit_on_sample
 from claimsieve.llm.words import flatten
 
 UNDETERMINED = "und"
@@ -80,7 +79,7 @@ class LanguageModel:
 
 def train_languages(documents: DataFrame, bound: SampleBound = TRAINING_SAMPLE) -> LanguageModel:
     """Fit the bit classifiers on at most `bound` of the documents with a `lang`, equally of each language."""
-    return fit_code(labelled_sample(documents, documents.select("doc_id", F.col("lang").alias("label")), bound))
+    return fit_on_sample(fit_code, documents, documents.selectExpr("doc_id", "lang AS label"), bound)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, least_lead: float = 0.5) -> DataFrame:

@@ -18,7 +18,7 @@ from claimsieve.llm.boosting import BoostedTrees, grow_trees, threshold_for
 from claimsieve.llm.personal_data.candidates import TRIGGER, features_of, propose
 from claimsieve.llm.personal_data.examples import made_up_examples
 from claimsieve.llm.personal_data.patterns import KINDS, Span, strict_spans
-from claimsieve.llm.sampling import SampleBound, labelled_sample
+from claimsieve.llm.sampling import SampleBound, fit_on_sample
 
 PROSE_SAMPLE = SampleBound(documents=2_000, text_bytes=1 << 20)
 _CANDIDATES_AT_ONCE = 20_000
@@ -56,8 +56,11 @@ def fit_redactor(examples: Iterable[tuple[str, list[Span]]], precision: float =
 
 def train_redactor(documents: DataFrame, bound: SampleBound = PROSE_SAMPLE) -> Redactor:
     """Fit a redactor on made-up values set into the prose of at most `bound` of the documents."""
-    prose = labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("label")), bound)
-    return fit_redactor(made_up_examples(prose["text"].to_pylist()))
+
+    def fit(prose: pa.Table) -> Redactor:
+        return fit_redactor(made_up_examples(prose["text"].to_pylist()))
+
+    return fit_on_sample(fit, documents, documents.selectExpr("doc_id", "0 AS label"), bound)
 
 
 def redact(documents: DataFrame, redactor: Redactor) -> DataFrame:

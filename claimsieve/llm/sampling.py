@@ -1,16 +1,22 @@
-"""Bounded samples of labelled texts, the only documents that ever leave the cluster to fit a model."""
+"""Fitting models on bounded samples of labelled texts."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimsieve.llm.batches import identified_texts
+from claimsieve.llm.batches import Columns, identified_texts, map_partitions
 from claimsieve.operators.relational import lookup
-from claimsieve.sources.staging import materialize
+from claimsieve.sources.staging import materialize, temporary_staging
+
+Model = TypeVar("Model")
 
 
 @dataclass(frozen=True)
@@ -26,8 +32,22 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """Whole `text`s with their `label`, drawn so that each label has about the same amount of text.
+def fit_on_sample(
+    fit: Callable[[pa.Table], Model], documents: DataFrame, labels: DataFrame, bound: SampleBound
+) -> Model:
+    """The model that `fit` makes of a `labelled_sample`. It runs in a task, so no text leaves the executors."""
+
+    def fit_in_task(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if batches := list(pieces):
+            yield {"model": [pickle.dumps(fit(pa.Table.from_batches(batches)))]}
+
+    with temporary_staging(documents.sparkSession):
+        fitted = map_partitions(labelled_sample(documents, labels, bound), fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(pa.table({"text": [], "label": []}))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """Whole `text`s with their `label` in one partition, with about the same amount of text for each label.
 
     `labels` has `doc_id` and `label`. Null labels and empty texts are passed over. Copies of a text
     count once, with their largest label. The draw and its order depend only on the content.
@@ -54,9 +74,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
         if row.size <= room:
             chosen.append(row.asDict())
             room -= row.size
-    if not chosen:
-        return pa.table({"text": pa.array([], pa.string()), "label": []})
-    chosen = pa.Table.from_pylist(chosen)
-    wanted = documents.sparkSession.createDataFrame(chosen.select(["draw"]))
-    fetched = texts.join(F.broadcast(wanted), "draw", "left_semi").select("draw", "text").distinct().toArrow()
-    return fetched.join(chosen, "draw").sort_by([("depth", "ascending"), ("draw", "ascending")]).select(["text", "label"])
+    wanted = documents.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, to_arrow_schema(ranked.schema)))
+    sample = texts.join(F.broadcast(wanted), "draw").select("depth", "text", "label").distinct()
+    return sample.repartition(1).sortWithinPartitions("depth", "text").drop("depth")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimsieve.llm.batches import Columns, annotate, lists_of, slices, structs_of
 from claimsieve.llm.chain_crf import ChainCrf, Chains
 from claimsieve.llm.logistic import fit_logistic, logistic
-from claimsieve.llm.sampling import SampleBound, labelled_sample
+from claimsieve.llm.sampling import SampleBound, fit_on_sample
 from claimsieve.llm.words import LETTERS_AND_DIGITS, Words, scramble
 
 TRAINING_SAMPLE = SampleBound(documents=20_000, text_bytes=8 << 20)
@@ -53,8 +53,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, bound: SampleBound =
 
     Null labels are passed over. Without toxic or without clean examples, the tagger finds nothing.
     """
-    sample = labelled_sample(documents, labels.select("doc_id", (F.col("toxic") > 0).alias("label")), bound)
-    return fit_tagger(sample)
+    return fit_on_sample(fit_tagger, documents, labels.selectExpr("doc_id", "toxic > 0 AS label"), bound)
 
 
 def score_toxicity(documents: DataFrame, tagger: ToxicityTagger, threshold: float = 0.3) -> DataFrame:

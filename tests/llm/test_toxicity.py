@@ -77,7 +77,7 @@ def test_empty_table(spark, tagger):
 def test_the_training_sample_is_bounded_balanced_and_free_of_copies(spark):
     documents = documents_of(spark, [f"{number:09}" for number in range(2000)] + ["copy"] * 1000)
     labels = documents.selectExpr("doc_id", "doc_id < 200 AS label")
-    sample = labelled_sample(documents, labels, SampleBound(documents=1000, text_bytes=1800)).to_pydict()
+    sample = labelled_sample(documents, labels, SampleBound(documents=1000, text_bytes=1800)).toArrow().to_pydict()
     assert 1790 < sum(map(len, sample["text"])) <= 1800 and len(set(sample["text"])) == len(sample["text"])
     assert 0.4 < np.mean(sample["label"]) < 0.6
 
