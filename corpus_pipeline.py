@@ -4,11 +4,15 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. Its result
 is written as Parquet in the shared folder and read again as the next stage's `docs`.
+
+All stages read whole texts, however long, and give an empty result for an empty table. All but the
+last return the columns that they were given, unchanged, whatever their names and nulls.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +21,48 @@ from claimsieve.llm import decontamination, mixing, near_duplicates, token_files
 from claimsieve.llm.queries import END_OF_DOCUMENT_ID, read_table
 from claimsieve.llm.sampling import held_out
 from claimsieve.session import build_session
-from claimsieve.sources.staging import materialize, scratch_path
+from claimsieve.sources.staging import materialize_result, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below 0.3 with a tagger learnt from the labels that are not held out."""
+    """Keep the documents that score below 0.3 with a tagger learnt from the labels that are not held out.
+
+    Null and empty texts are kept. Only the text is judged, so repeated rows and rows without an id stay too.
+    """
     tagger = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return toxicity.drop_toxic(docs, tagger, threshold=0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A null or empty text is a copy of nothing and stays. Of repeated rows one stays. Rows without an id go.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that share no ten-word passage with the benchmark."""
+    """Keep the documents that share no ten-word passage with the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together, and rows without an id go.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut dominant sources back to the square root of their size, and interleave all of them evenly."""
+    """Cut dominant sources back to the square root of their size, and interleave all of them evenly.
+
+    A null source is one of its own, and a null or empty text counts as one character. Each repeated row is
+    placed on its own. Of two blocks with one deadline, that of the first source by name goes first.
+    """
     return mixing.mix_sources(docs, mixing.tempered_weights(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write token files in the order in which `docs` is stored, which is the mixture's, and list their content."""
+    """Write token files in the order in which `docs` is stored, which is the mixture's, and list their content.
+
+    A null or empty text is the end id alone. Repeated rows are all written, and rows without an id are not.
+    """
     folder = folder or scratch_path(spark, "tokens")
     token_files.write_token_files(docs, folder, END_OF_DOCUMENT_ID, order=token_files.stored_order(docs))
     return token_files.read_token_files(spark, folder, with_ids=False).drop("file")
@@ -62,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     *filters, (_, write) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return write(spark, docs, sf_dir, folder)
 
 
