@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -19,6 +20,7 @@ _REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED = 48
 # The bytes with which a whitespace character beyond ASCII can start in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -38,8 +40,9 @@ def encoder_for(vocabulary: str) -> Encoder:
 class Encoder:
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives, several times faster.
 
-    A byte-level tokenizer never merges across the blank or line break in front of a word. Texts are
-    cut there, and only pieces not seen before go to the tokenizer. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges across the blank or line break in front of a word, nor a letter
+    with the full stop or comma after it. Texts are cut there, and only pieces not seen before go to the
+    tokenizer. Other tokenizers get whole texts.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -63,10 +66,14 @@ class Encoder:
     def _piece_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, np.bool_)
         cuts[text_offsets] = True
+        if not self._starts_word.any():
+            return np.flatnonzero(cuts)
         gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~cuts[1:])
         gaps = gaps[self._starts_word[data[gaps + 1]]]
         cuts[gaps] = True
         cuts[gaps[data[gaps] == ord("\n")] + 1] = True
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        cuts[stops[_IS_ASCII_LETTER[data[stops - 1]]]] = True
         return np.flatnonzero(cuts)
 
     def _encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
@@ -78,7 +85,7 @@ class Encoder:
         new = [number for number, ids in enumerate(encoded) if ids is None]
         encodings = self.tokenizer.encode_batch_fast([pieces[n].decode() for n in new], add_special_tokens=False)
         for number, encoding in zip(new, encodings):
-            encoded[number] = np.array(encoding.ids, np.uint32).tobytes()
+            encoded[number] = array("I", encoding.ids).tobytes()
             if len(pieces[number]) <= _LONGEST_REMEMBERED:
                 self._known[pieces[number]] = encoded[number]
         return encoded
@@ -90,7 +97,7 @@ def append_to_each(ids: np.ndarray, counts: np.ndarray, last_id: int) -> np.ndar
 
 
 def _word_starters(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut at a blank that it follows."""
+    """For each byte, whether a text may be cut at a blank that it follows. None may, for other tokenizers."""
     starters = np.zeros(256, np.bool_)
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
@@ -98,7 +105,7 @@ def _word_starters(definition: dict) -> np.ndarray:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
-        and not any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or set(" \n.,") & set(token["content"]) for token in added)
     ):
         starters[ord("!") :] = True
         starters[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False

@@ -17,7 +17,7 @@ from claimsieve.llm.tokenizing import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents_of
 
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(0, 1500)), max_size=5)
-PIECES = st.sampled_from([*"ab é1.'s\n\t\r 　\u0085\x1c😀<", "  ", "'ll", "<|endoftext|>"])
+PIECES = st.sampled_from([*"ab é1.,'s\n\t\r 　\u0085\x1c😀<", "  ", "'ll", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
