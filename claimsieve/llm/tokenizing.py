@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import islice
@@ -21,6 +22,11 @@ _LONGEST_REMEMBERED = 48
 # The bytes with which a whitespace character beyond ASCII can start in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# A word of Latin or Cyrillic letters, which a byte-level tokenizer does not split before merging.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-žА-я]+")
+# A byte-level vocabulary spells the blank and the unprintable bytes with the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -52,6 +58,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._starts_word = _word_starters(json.loads(vocabulary))
+        self._is_byte_level = bool(self._starts_word.any())
+        self._merge = self.tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +74,7 @@ class Encoder:
     def _piece_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, np.bool_)
         cuts[text_offsets] = True
-        if not self._starts_word.any():
+        if not self._is_byte_level:
             return np.flatnonzero(cuts)
         gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~cuts[1:])
         gaps = gaps[self._starts_word[data[gaps + 1]]]
@@ -82,14 +90,20 @@ class Encoder:
             # Frequent pieces are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
         encoded = list(map(self._known.get, pieces))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        encodings = self.tokenizer.encode_batch_fast([pieces[n].decode() for n in new], add_special_tokens=False)
-        for number, encoding in zip(new, encodings):
-            encoded[number] = array("I", encoding.ids).tobytes()
-            if len(pieces[number]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[number]] = encoded[number]
+        for number in [number for number, ids in enumerate(encoded) if ids is None]:
+            piece = pieces[number]
+            encoded[number] = array("I", self._encode_new(piece)).tobytes()
+            if len(piece) <= _LONGEST_REMEMBERED:
+                self._known[piece] = encoded[number]
         return encoded
 
+    def _encode_new(self, piece: bytes) -> list[int]:
+        """A plain word goes straight to the tokenizer's merges, which halves its cost."""
+        text = piece.decode()
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def append_to_each(ids: np.ndarray, counts: np.ndarray, last_id: int) -> np.ndarray:
     """`ids` with `last_id` after each of the runs that have these `counts`."""

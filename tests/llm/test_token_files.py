@@ -64,6 +64,12 @@ def test_cutting_texts_into_pieces_changes_no_id(encoder, texts):
     assert counts.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
 
 
+def test_every_early_character_is_encoded_alike_inside_a_word(encoder):
+    texts = [f"a{chr(code)}b {chr(code)}s" for code in range(0x600)]
+    expected = [token for text in texts for token in encoder.tokenizer.encode(text, add_special_tokens=False).ids]
+    assert encoder.encode(pa.array(texts))[0].tolist() == expected
+
+
 def test_odd_rows_through_several_shards(spark, tokenizer, tmp_path):
     rows = [(-5, "b"), (-5, "b"), (-5, "c"), *enumerate(ODD_TEXTS), *[(n, f"text {n} " * 9000) for n in range(10, 90)]]
     write_token_files(documents_of(spark, [*rows[::-1], (None, "lost")]), str(tmp_path), end_id=2, shard_ids=1000)
