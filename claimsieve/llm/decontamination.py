@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import Columns, identified_texts, lists_of, map_slices, ranges, structs_of
@@ -104,7 +104,6 @@ def _overlap(texts: DataFrame, benchmark: DataFrame, sizes: dict[str, int]) -> D
         "hits",
     )
 
-    spans = hits.groupBy("doc_id").agg(_merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"))
     item_ids = (
         hits.select("doc_id", "window_id")
         .distinct()
@@ -115,7 +114,7 @@ def _overlap(texts: DataFrame, benchmark: DataFrame, sizes: dict[str, int]) -> D
     return (
         scanned.groupBy("doc_id")
         .agg(F.max("n_words").alias("n_words"))
-        .join(spans, "doc_id", "left")
+        .join(_merged_spans(hits), "doc_id", "left")
         .join(item_ids, "doc_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"))
@@ -177,13 +176,15 @@ def _probes(batch: pa.RecordBatch, screen: _ShingleScreen, window_words: int, sh
     return {"doc_id": batch["doc_id"], "n_words": words.counts, "probes": lists_of(per_document, probes)}
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.slice(spans, 1, 1).cast("array<struct<start:long,end:long>>"), add)
+def _merged_spans(hits: DataFrame) -> DataFrame:
+    """The sorted `spans` of each document, with hits that overlap or touch made one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        hits.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+        .withColumn("start", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
+        .groupBy("doc_id", "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )

@@ -54,6 +54,12 @@ def test_whole_items_parts_short_items_and_odd_texts(spark, vocabulary):
         assert {number for span in row.spans for number in range(*span)} == hit
 
 
+def test_a_long_text_with_very_many_separate_hits(spark):
+    documents = documents_of(spark, ["a b c gap " * 60_000])
+    row = benchmark_overlap(documents, benchmark_of(spark, [(1, "a b"), (2, "b"), (3, "c")])).first()
+    assert row.spans == [(start, start + 3) for start in range(0, 240_000, 4)] and row.n_hit == 180_000
+
+
 def test_dropping_keeps_clean_rows_with_their_own_columns(spark):
     documents = documents_of(spark, [(1, "a b"), (1, "a b"), (2, "b a"), (2, "b a"), (3, None), (None, "c")])
     kept = drop_contaminated(documents, benchmark_of(spark, [(1, "a b")]))
