@@ -1,16 +1,19 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph and greedy search in it.
 
 NN-descent (Dong et al., 2011) starts from random neighbours. In each pass Spark joins the graph
-with itself to find the neighbours of neighbours, and every node keeps the best of them.
+with itself to find the neighbours of neighbours, and every node keeps the best of them. Edges travel
+as one bounded list per node, so a node that is everyone's neighbour weighs no more than any other.
 
 Vectors are dealt at random into shards of bounded size, each with a graph of its own. Hence a
 cluster of similar vectors is spread evenly, and a walk never leaves its task. Blocks of queries
-visit every shard, and the best results of all shards are merged.
+visit every shard, and the best results of all shards are merged. They do so in waves, each stored
+before the next starts, so the scratch space does not grow with the number of queries.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +21,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimsieve.llm.batches import prepare_executors
-from claimsieve.sources.staging import materialize, materialize_result
+from claimsieve.llm.batches import lists_of, offsets_of, prepare_executors, ranges, structs_of
+from claimsieve.session import release_unused
+from claimsieve.sources.staging import materialize, materialize_result, scratch_path
 
+# What one block knows about a node: its `nearest` if it is the block's own, and the block's nodes that chose it.
 _EDGES = pa.schema(
-    {"dims": pa.int32(), "vec_id": pa.int64(), "neighbour": pa.int64(), "score": pa.float32(), "is_new": pa.bool_()}
+    {
+        "dims": pa.int32(),
+        "vec_id": pa.int64(),
+        "nearest": pa.list_(pa.int64()),
+        "n_new": pa.int64(),
+        "chosen_by": pa.list_(pa.struct({"score": pa.float32(), "vec_id": pa.int64()})),
+    }
 )
 _HITS = pa.schema({"query_id": pa.int64(), "copies": pa.list_(pa.int64()), "score": pa.float64()})
 _TASK = ("dims", "shard", "block")
-# How many vector components a task gathers at once.
-_GATHERED = 1 << 20
+# How many vector components a task gathers at once. They should fit the processor's cache.
+_GATHERED = 1 << 17
 _QUERIES_AT_ONCE, _EXPANDED_AT_ONCE = 128, 8
 
 
@@ -36,8 +47,8 @@ class GraphSettings:
     """The shape of an index.
 
     Passes end when less than `settled_share` of the edges are new. A task holds the vectors of one
-    shard, and works on one of its `blocks_per_shard` or on `queries_per_block`. No search can ask for
-    more than `max_results`.
+    shard, and works on one of its `blocks_per_shard` or on `queries_per_block`. A search shuffles
+    `blocks_per_wave` copies of the index at a time, and cannot ask for more than `max_results`.
     """
 
     degree: int = 24
@@ -46,6 +57,7 @@ class GraphSettings:
     shard_size: int = 32_768
     blocks_per_shard: int = 4
     queries_per_block: int = 4_096
+    blocks_per_wave: int = 2
     max_results: int = 100
 
 
@@ -91,10 +103,21 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     """
     if not 0 < k <= graph.settings.max_results:
         raise ValueError(f"This index answers for 1 to {graph.settings.max_results} neighbours")
-    queries = _usable(queries)
-    n_blocks = _n_parts(queries.count(), graph.settings.queries_per_block)
-    visits = queries.select("*", _each("shard", graph.n_shards), _deal("block", n_blocks))
-    shards = graph.nodes.select("*", _each("block", n_blocks))
+    spark, per_wave = queries.sparkSession, graph.settings.blocks_per_wave
+    queries = materialize(_usable(queries), "queries")
+    blocks = range(_n_parts(queries.count(), graph.settings.queries_per_block))
+    queries = queries.select("*", _deal("block", len(blocks)))
+    folder = scratch_path(spark, "neighbours")
+    for first in blocks[::per_wave]:
+        _search_wave(graph, queries, blocks[first : first + per_wave], k, beam).write.parquet(folder, mode="append")
+        release_unused(spark)
+    return spark.read.schema("query_id long, rank int, vec_id long, score double").parquet(folder)
+
+
+def _search_wave(graph: NeighbourGraph, queries: DataFrame, blocks: range, k: int, beam: int) -> DataFrame:
+    """The results for the queries of some blocks."""
+    visits = queries.where(F.col("block").isin(*blocks)).select("*", _each("shard", range(graph.n_shards)))
+    shards = graph.nodes.select("*", _each("block", blocks))
 
     def walk(shard_nodes, block_queries):
         return _search_shard(shard_nodes, block_queries, k + 1, max(beam, k + 1))
@@ -112,9 +135,9 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
 
 def _descend(nodes: DataFrame, n_shards: int, settings: GraphSettings) -> DataFrame:
     """`nodes` with their `shard`, and with the nodes `around` them once the passes have settled."""
-    n_blocks = settings.blocks_per_shard
-    shard, block = _deal("shard", n_shards), _deal("block", n_blocks)
-    members = nodes.select("dims", shard, _each("block", n_blocks), "vec_id", "embedding", block.alias("home"))
+    spark, blocks = nodes.sparkSession, range(settings.blocks_per_shard)
+    shard, block = _deal("shard", n_shards), _deal("block", len(blocks))
+    members = nodes.select("dims", shard, _each("block", blocks), "vec_id", "embedding", block.alias("home"))
 
     def start(shard_members):
         return _improve(shard_members, None, settings.degree)
@@ -122,16 +145,18 @@ def _descend(nodes: DataFrame, n_shards: int, settings: GraphSettings) -> DataFr
     def step(shard_members, lists):
         return _improve(shard_members, lists, settings.degree)
 
-    edges = materialize(members.groupBy(*_TASK).applyInArrow(start, from_arrow_schema(_EDGES)), "edges")
+    def store(edges: DataFrame) -> DataFrame:
+        return materialize_result(spark, partial(_both_directions, edges, settings.degree), "neighbour-lists")
+
+    around = store(members.groupBy(*_TASK).applyInArrow(start, from_arrow_schema(_EDGES)))
     for _ in range(settings.max_passes):
-        around = _both_directions(edges, settings.degree)
         first_hop = around.select("dims", shard, block, F.expr("explode(array_append(around, vec_id)) AS via"))
-        second_hop = first_hop.distinct().join(around.select(F.col("vec_id").alias("via"), "around"), "via")
+        second_hop = first_hop.distinct().join(around.selectExpr("dims", "vec_id AS via", "around"), ["dims", "via"])
         tasks = members.groupBy(*_TASK).cogroup(second_hop.groupBy(*_TASK))
-        edges = materialize(tasks.applyInArrow(step, from_arrow_schema(_EDGES)), "edges")
-        if (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) < settings.settled_share:
+        around = store(tasks.applyInArrow(step, from_arrow_schema(_EDGES)))
+        if (around.selectExpr("try_divide(sum(n_new), sum(n_edges))").first()[0] or 0) < settings.settled_share:
             break
-    return nodes.join(_both_directions(edges, settings.degree), ["dims", "vec_id"], "left").select("*", shard)
+    return nodes.join(around.drop("n_new", "n_edges"), ["dims", "vec_id"], "left").select("*", shard)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -148,16 +173,19 @@ def _deal(name: str, n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", F.lit(name)), n_parts).cast("int").alias(name)
 
 
-def _each(name: str, n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias(name)
+def _each(name: str, parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))).alias(name)
 
 
 def _both_directions(edges: DataFrame, degree: int) -> DataFrame:
     """The nodes `around` each node: its neighbours, and the closest `degree` whose neighbour it is."""
-    ends = "stack(2, vec_id, neighbour, false, neighbour, vec_id, true) AS (vec_id, neighbour, is_reverse)"
-    place = F.row_number().over(Window.partitionBy("vec_id").orderBy("is_reverse", F.desc("score"), "neighbour"))
-    closest = edges.selectExpr("dims", "score", ends).withColumn("place", place).where(F.col("place") <= 2 * degree)
-    return closest.groupBy("dims", "vec_id").agg(F.sort_array(F.collect_set("neighbour")).alias("around"))
+    merged = edges.groupBy("dims", "vec_id").agg(
+        *[F.flatten(F.collect_list(name)).alias(name) for name in ("nearest", "chosen_by")],
+        F.sum("n_new").alias("n_new"),
+    )
+    closest = F.slice(F.sort_array("chosen_by", asc=False), 1, degree)["vec_id"]
+    around = F.sort_array(F.array_union("nearest", closest))
+    return merged.select("dims", "vec_id", around.alias("around"), "n_new", F.size("nearest").alias("n_edges"))
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -206,6 +234,8 @@ def _improve(members: pa.Table, lists: pa.Table | None, degree: int) -> pa.Table
     """New edges for a block's nodes: the best within two hops along `lists`, or of some random nodes."""
     shard = _Shard(members)
     own = np.flatnonzero(shard.nodes["home"].to_numpy() == shard.nodes["block"].to_numpy())
+    if not len(own):
+        return _EDGES.empty_table()
     around = None if lists is None else shard.adjacency(np.searchsorted(shard.ids, lists["via"]), lists["around"])
     edges = []
     for first in range(0, len(own), _QUERIES_AT_ONCE):
@@ -221,10 +251,26 @@ def _improve(members: pa.Table, lists: pa.Table | None, degree: int) -> pa.Table
         scores[_repeats(candidates) | (candidates == nodes[:, None])] = -np.inf
         scores, chosen = _best(scores, degree, candidates)
         rows, columns = np.nonzero(scores > -np.inf)
-        edge = {"vec_id": shard.ids[nodes[rows]], "neighbour": shard.ids[chosen[rows, columns]]}
-        edge |= {"score": scores[rows, columns], "is_new": (chosen[rows, columns, None] != known[rows]).all(axis=1)}
-        edges.append(pa.RecordBatch.from_pydict({"dims": pa.repeat(members["dims"][0], len(rows)), **edge}, _EDGES))
-    return pa.Table.from_batches(edges, _EDGES)
+        targets = chosen[rows, columns]
+        edges.append((nodes[rows], targets, scores[rows, columns], (targets[:, None] != known[rows]).all(axis=1)))
+    return _by_node(shard, *map(np.concatenate, zip(*edges)), degree)
+
+
+def _by_node(
+    shard: _Shard, sources: np.ndarray, targets: np.ndarray, scores: np.ndarray, is_new: np.ndarray, degree: int
+) -> pa.Table:
+    """Edges in the order of their sources, as a row of `_EDGES` for each node that they touch."""
+    n_out, n_in, n_new = (np.bincount(ends, minlength=len(shard.ids)) for ends in (sources, targets, sources[is_new]))
+    n_closest = np.minimum(n_in, degree)
+    closest = np.lexsort((-scores, targets))[ranges(offsets_of(n_in)[:-1], n_closest)]
+    lists = {
+        "dims": shard.nodes["dims"],
+        "vec_id": shard.ids,
+        "nearest": lists_of(n_out, shard.ids[targets]),
+        "n_new": n_new,
+        "chosen_by": lists_of(n_closest, structs_of(score=scores[closest], vec_id=shard.ids[sources[closest]])),
+    }
+    return pa.table(lists, _EDGES).filter(n_out + n_in > 0)
 
 
 def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
@@ -263,7 +309,8 @@ def _walk(shard: _Shard, around: np.ndarray, probes: np.ndarray, beam: int) -> n
         reached = np.sort(around[frontier].reshape(len(active), -1), axis=1)
         stale = _repeats(reached) | seen[here, reached]
         seen[here, reached] = True
-        reached_scores = np.where(stale, -np.inf, shard.products(probes[active], reached))
-        merged = np.hstack([scores[active], reached_scores]), np.hstack([found[active], reached])
+        fresh = np.sort(np.where(stale, -1, reached), axis=1)[:, stale.sum(axis=1).min() :]
+        fresh_scores = np.where(fresh < 0, -np.inf, shard.products(probes[active], fresh))
+        merged = np.hstack([scores[active], fresh_scores]), np.hstack([found[active], fresh])
         scores[active], found[active] = _best(merged[0], found.shape[1], merged[1])
     return found

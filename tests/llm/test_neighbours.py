@@ -1,6 +1,7 @@
 """Graph search against brute force."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -69,6 +70,22 @@ def test_copies_ties_and_unusable_vectors(spark):
     ]
 
 
+def test_waves_of_queries_give_the_same_rows_as_a_single_one(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(600, 8)).tolist()))
+    vectors = vectors_of(spark, rows)
+    graph, asked = build_graph(vectors, GraphSettings(max_passes=1)), vectors.where("vec_id % 20 = 0")
+    in_waves = replace(graph, settings=GraphSettings(queries_per_block=10, blocks_per_wave=2))
+    found = search_graph(in_waves, asked).collect()
+    assert sorted(found) == sorted(search_graph(graph, asked).collect()) and recall_of(found, dict(rows)) > 0.98
+
+
+def test_an_id_with_vectors_of_two_lengths_is_a_node_of_each_length(spark):
+    rows = [(1, [1.0]), (2, [2.0]), (1, [1.0, 0.0]), (8, [3.0, 1.0]), (9, [4.0, 1.0])]
+    vectors = vectors_of(spark, rows)
+    found = search_graph(build_graph(vectors), vectors.where("vec_id IN (2, 9)"))
+    assert sorted(found.collect()) == [(2, 1, 1, 2.0), (9, 1, 8, 13.0), (9, 2, 1, 4.0)]
+
+
 def test_empty_table_and_too_many_results(spark):
     vectors = vectors_of(spark, [])
     graph = build_graph(vectors)
