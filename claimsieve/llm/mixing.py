@@ -5,12 +5,14 @@ Each source is shuffled and cut into blocks of equal size. Block `j`, from 0, of
 the released block with the earliest deadline. Then, after any number of slots, each source is less
 than one block away from its share (Baruah et al., 1996).
 
-Shares are whole numbers of slots per cycle, so the schedule repeats. One cycle is worked out, and
-every block finds its slot from it by arithmetic, without a global sort.
+A source's share is its quota of blocks over the sum of all quotas. Spans of slots are worked out in
+parallel, with the same result as going through all slots one after the other.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,21 +22,22 @@ from claimsieve.sources.staging import materialize
 SCHEDULE_COLUMNS = ("share", "block", "offset", "release", "deadline", "slot", "selected")
 _ROWS_PER_RANGE = 100_000
 _LEAST_RANGE_BITS = 8
-
-# The sources that the slots of one cycle go to. `best` holds the earliest deadline among the released
-# blocks, with the number of its source, which also breaks ties.
-_EARLIEST_DEADLINE_FIRST = """
+_RELEASE_AND_DEADLINE = (
+    "block * n_slots DIV quota AS release",
+    "((block + 1) * n_slots + quota - 1) DIV quota AS deadline",
+)
+
+# Each block of `queue` in turn takes the first free one of `width` places, from the one it `wanted` on.
+# Gives the place of each, or -1 if there was none.
+_FIRST_FIT = """
     aggregate(
-        sequence(0, cycle - 1),
-        named_struct('served', transform(all_slots, slots -> 0L), 'picks', cast(array() AS array<int>)),
-        (state, now) -> transform(
-            array(array_min(transform(all_slots, (slots, n) -> CASE
-                WHEN state.served[n] * cycle DIV slots <= now
-                THEN named_struct('deadline', ((state.served[n] + 1) * cycle + slots - 1) DIV slots, 'source', n)
-            END))),
-            best -> named_struct(
-                'served', transform(state.served, (served, n) -> served + int(n = best.source)),
-                'picks', array_append(state.picks, best.source)
+        queue.wanted,
+        named_struct('places', repeat('.', {width}), 'picks', cast(array() AS array<int>)),
+        (state, wanted) -> transform(
+            array(locate('.', state.places, int(wanted) + 1)),
+            pick -> named_struct(
+                'places', if(pick = 0, state.places, overlay(state.places, '#', pick)),
+                'picks', array_append(state.picks, pick - 1)
             )
         )[0],
         state -> state.picks
@@ -69,9 +72,10 @@ def schedule_sources(
     whether it is `selected`. The mixture is the selected rows by slot and offset. It is the longest
     that all sources can supply without repeats. Sizes are in characters, unless `size` says otherwise.
 
-    Weights need not add up to 1, and are rounded to about one in `cycle_slots`. A source too small
-    even for that gets one slot per cycle, which stays empty once the source has run out. If there are
-    more sources than `cycle_slots`, the lightest ones are scheduled as one, with their joint weight.
+    Weights need not add up to 1. Each source's part is rounded up to a quota of whole blocks, at least
+    one, and all of these are selected. For the blocks beyond the quotas, the schedule repeats.
+    `cycle_slots` is the least number of slots that are worked out together. If there are more sources
+    than that, the lightest ones are scheduled as one, with their joint weight.
 
     A null source is a source like any other. Repeated weights add up. A source without a positive,
     finite weight has a null schedule and is not selected. A null or empty text has size 1. A text longer
@@ -90,27 +94,26 @@ def schedule_sources(
     weights = materialize(_keyed_weights(weights, cycle_slots), "weights")
     rows = lookup(rows, weights.select("origin", "key"), "origin")
     rows = rows.withColumn("key", F.coalesce("key", F.array("origin")))
-    # There is at most one key more than `cycle_slots`, which bounds this table and the cycle.
-    sources = materialize(_apportion(rows, weights, block_size, cycle_slots), "shares")
-    largest = sources.agg(F.max("n_rows")).first()[0] or 0
+    sources = materialize(_apportion(rows, weights, block_size), "shares")
+    largest, n_slots = (value or 0 for value in sources.agg(F.max("n_rows"), F.sum("quota")).first())
     range_bits = max(_LEAST_RANGE_BITS, (largest // _ROWS_PER_RANGE).bit_length())
+    # A decimal, because a block's number times the number of slots can exceed 64 bits.
+    sources = sources.select("key", "quota", F.lit(n_slots).cast("decimal(19, 0)").alias("n_slots"))
+    slots = materialize(_earliest_deadline_first(sources, n_slots, cycle_slots), "slots")
 
     scheduled = (
-        _with_size_before(rows, range_bits)
-        .join(F.broadcast(sources), "key", "left")
-        .withColumn("block", F.expr(f"if(slots > 0, size_before DIV {block_size}, NULL)"))
-        .withColumn("turn", F.expr("block % slots"))
-        .join(F.broadcast(_one_cycle(sources)), ["number", "turn"], "left")
+        lookup(_with_size_before(rows, range_bits), sources, "key")
+        .withColumn("block", F.expr(f"if(quota > 0, size_before DIV {block_size}, NULL)"))
+        .withColumn("turn", F.expr("block % quota"))
     )
-    return scheduled.selectExpr(
+    return lookup(scheduled, slots, ["key", "turn"]).selectExpr(
         *[f"{alias} AS `{name}`" for alias, name in carried.items()],
-        "slots / cycle AS share",
+        "quota / double(n_slots) AS share",
         "block",
         f"size_before - block * {block_size} AS offset",
-        "block * cycle DIV slots AS release",
-        "((block + 1) * cycle + slots - 1) DIV slots AS deadline",
-        "block DIV slots * cycle + slot_in_cycle AS slot",
-        "coalesce(block DIV slots < n_cycles, false) AS selected",
+        *_RELEASE_AND_DEADLINE,
+        "block DIV quota * bigint(n_slots) + slot AS slot",
+        "coalesce(block < quota, false) AS selected",
     )
 
 
@@ -139,27 +142,90 @@ def _keyed_weights(weights: DataFrame, n_apart: int) -> DataFrame:
     return weights.join(F.broadcast(heaviest), "origin", "left").withColumn("key", F.coalesce("key", F.array()))
 
 
-def _apportion(rows: DataFrame, weights: DataFrame, block_size: int, cycle_slots: int) -> DataFrame:
-    """Per weighted key, its `number` and its `slots` in each of `n_cycles` cycles of `cycle` slots."""
+def _apportion(rows: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """Per weighted key, its `quota` of blocks in the mixture and its `n_rows`."""
     weights = weights.groupBy("key").agg(F.sum("weight").alias("weight"))
     supplies = rows.groupBy("key").agg(F.sum("size").alias("supply"), F.count("*").alias("n_rows"))
-    return (
-        supplies.join(F.broadcast(weights), "key")
-        .withColumn("quota", F.expr(f"ceil(round(min(supply / weight) OVER () * weight) / {block_size})"))
-        .withColumn("n_cycles", F.expr(f"ceil(sum(quota) OVER () / {cycle_slots})"))
-        .withColumn("slots", F.expr("greatest(quota DIV n_cycles, 1)"))
-        .withColumn("cycle", F.expr("sum(slots) OVER ()"))
-        .withColumn("number", F.expr("row_number() OVER (ORDER BY key) - 1"))
-        .select("key", "number", "slots", "cycle", "n_cycles", "n_rows")
+    quota = f"greatest(ceil(round(min(supply / weight) OVER () * weight) / {block_size}), 1) AS quota"
+    return supplies.join(F.broadcast(weights), "key").selectExpr("key", quota, "n_rows")
+
+
+def _earliest_deadline_first(sources: DataFrame, n_slots: int, least_width: int) -> DataFrame:
+    """The `slot` of the `turn`-th block of each source's quota.
+
+    Giving each slot to the most urgent released block is the same as letting the blocks, most urgent
+    first, each take the first free slot from their release on. That is done in three passes over
+    groups of blocks: spans of `width` slots, and bands of `width` blocks of adjacent priority.
+
+    1. The blocks released in a span compete for it alone. The losers would also lose with blocks left
+       over from earlier spans, so they wait for the next. The winners fit together with any that are
+       left over, up to the span's width (Dekel and Sahni, 1983).
+    2. So only the number of free slots per span matters, and each band deals out its part of them.
+    3. Each span now knows its blocks, and places them.
+    """
+    # At this width there are about as many pairs of a band and a span as blocks, at most.
+    width = max(least_width, isqrt(n_slots))
+    n_spans = n_slots // width + 1
+    n_tasks = min(n_spans, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def first_fit(blocks: DataFrame, group: str, wanted: str) -> DataFrame:
+        columns = ["priority", "key", "turn", "release"]
+        queue = F.sort_array(F.collect_list(F.struct(*columns, F.expr(wanted).alias("wanted")))).alias("queue")
+        placed = F.inline(F.arrays_zip("queue", F.expr(_FIRST_FIT.format(width=width)))).alias("block", "place")
+        queues = blocks.repartition(n_tasks, group).groupBy(group).agg(queue)
+        return queues.select(group, placed).select(group, "place", *[f"block.{name}" for name in columns])
+
+    # Every source releases a block at slot 0. Of the blocks released together, no more can win than
+    # the span has slots left, so the others go straight on to the next span.
+    blocks = _ranked_blocks(sources, width, n_tasks).withColumn("span", F.expr(f"release DIV {width}"))
+    place_in_line = F.row_number().over(Window.partitionBy("release").orderBy("priority"))
+    hopeful = blocks.withColumn("nth", place_in_line).where(f"nth <= {width} AND nth + release % {width} <= {width}")
+    winners = first_fit(hopeful, "span", f"release % {width}").where("place >= 0").select("priority", "place")
+    blocks = blocks.join(winners, "priority", "left").withColumn("span", F.expr("span + int(place IS NULL)"))
+    blocks = materialize(blocks.drop("place").withColumn("band", F.expr(f"priority DIV {width}")), "waiting")
+
+    room = materialize(_room_per_band(blocks, width, n_spans), "room")
+    places = room.where("until > since").selectExpr("band", "span", "explode(sequence(since, until - 1)) AS place")
+    dealt = first_fit(blocks.join(room, ["band", "span"]), "band", "since").join(places, ["band", "place"])
+
+    placed = first_fit(dealt, "span", f"greatest(release - span * {width}, 0)")
+    return placed.selectExpr("key", "turn", f"span * {width} + place AS slot")
+
+
+def _ranked_blocks(sources: DataFrame, width: int, n_tasks: int) -> DataFrame:
+    """Every block of the quotas, with its `release` and a unique `priority` that rises with deadline and source."""
+    blocks = (
+        sources.withColumn("start", F.expr(f"explode(sequence(0L, quota - 1, {width}L))"))
+        .repartition(n_tasks, "key", "start")
+        .withColumn("block", F.expr(f"explode(sequence(start, least(start + {width}, quota) - 1))"))
+        .selectExpr("key", "block AS turn", *_RELEASE_AND_DEADLINE)
+        .orderBy("deadline", "key")
+        .select("key", "turn", "release", F.monotonically_increasing_id().alias("priority"))
     )
+    return materialize(blocks, "blocks")
+
 
+def _room_per_band(blocks: DataFrame, width: int, n_spans: int) -> DataFrame:
+    """Of the slots that a `band` gets, counted in order of time, those from `since` to before `until` lie in `span`.
+
+    How many slots some blocks have filled by the end of a span follows from how many arrive in each
+    span. A band gets those that it fills together with the more urgent bands, less what these fill alone.
+    """
+    so_far = Window.partitionBy("band").orderBy("span")
+    elapsed = (F.col("span") + 1) * width
 
-def _one_cycle(sources: DataFrame) -> DataFrame:
-    """The `slot_in_cycle` at which the source with each `number` has its `turn`-th block of a cycle."""
-    all_slots = F.sort_array(F.collect_list(F.struct("number", "slots"))).slots.alias("all_slots")
-    picks = F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("slot_in_cycle", "number")
-    turn = F.row_number().over(Window.partitionBy("number").orderBy("slot_in_cycle")) - 1
-    return sources.groupBy("cycle").agg(all_slots).select(picks).withColumn("turn", turn)
+    def unfilled(arrivals: Column) -> Column:
+        return F.greatest(F.max(elapsed - F.sum(arrivals).over(so_far)).over(so_far), F.lit(0))
+
+    counts = blocks.groupBy("band", "span").agg(F.count("*").alias("own"))
+    pairs = counts.select("band").distinct().withColumn("span", F.expr(f"explode(sequence(0L, {n_spans - 1}L))"))
+    return (
+        pairs.join(counts, ["band", "span"], "left")
+        .fillna(0, "own")
+        .withColumn("joint", F.sum("own").over(Window.partitionBy("span").orderBy("band")))
+        .withColumn("until", unfilled(F.col("joint") - F.col("own")) - unfilled(F.col("joint")))
+        .select("band", "span", F.lag("until", 1, 0).over(so_far).alias("since"), "until")
+    )
 
 
 def _with_size_before(rows: DataFrame, range_bits: int) -> DataFrame:

@@ -18,6 +18,36 @@ def weights_of(spark, weights: list[tuple]):
     return spark.createDataFrame(weights, "source string, weight double")
 
 
+def plain_schedule(quotas: dict[str, int]) -> list[tuple]:
+    """(source, share, block, release, deadline, slot) by earliest deadline first, one slot after the other."""
+    total, served, schedule = sum(quotas.values()), Counter(), []
+    for slot in range(total):
+        deadline, source, release = min(
+            (-(-(served[source] + 1) * total // quota), source, served[source] * total // quota)
+            for source, quota in quotas.items()
+            if served[source] * total // quota <= slot
+        )
+        schedule.append((source, quotas[source] / total, served[source], release, deadline, slot))
+        served[source] += 1
+    return schedule
+
+
+def mixture_of(spark, quotas: dict[str, int], spare: dict[str, int], **settings) -> list[tuple]:
+    """The same columns from Spark, for sources that are weighted by `quotas` and have `spare` blocks besides."""
+    sources = (Counter(quotas) + Counter(spare)).elements()
+    documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
+    weights = weights_of(spark, [(source, float(quota)) for source, quota in quotas.items()])
+    mixture = schedule_sources(documents, weights, 1, **settings).where("selected").orderBy("slot")
+    return [tuple(row) for row in mixture.select("source", "share", "block", "release", "deadline", "slot").collect()]
+
+
+@pytest.mark.parametrize("cycle_slots", [64, 301, 4096])
+def test_small_sources_get_their_whole_quota_in_a_long_mixture(spark, cycle_slots):
+    random = Random(cycle_slots)
+    quotas = {"hot": 3001, "warm": 997, **{f"small{number}": random.randint(1, 40) for number in range(60)}}
+    assert mixture_of(spark, quotas, {"hot": 500}, cycle_slots=cycle_slots) == plain_schedule(quotas)
+
+
 @pytest.mark.parametrize("cycle_slots", [100, 4096])
 def test_every_source_stays_within_one_block_of_its_share(spark, cycle_slots):
     weights = {"hot": 0.5, "a": 0.3, **{f"small{number}": 0.02 for number in range(10)}}
