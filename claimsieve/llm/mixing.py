@@ -74,8 +74,8 @@ def schedule_sources(
 
     Weights need not add up to 1. Each source's part is rounded up to a quota of whole blocks, at least
     one, and all of these are selected. For the blocks beyond the quotas, the schedule repeats.
-    `cycle_slots` is the least number of slots that are worked out together. If there are more sources
-    than that, the lightest ones are scheduled as one, with their joint weight.
+    However many sources there are, each is scheduled on its own. `cycle_slots` is the least number of
+    slots that are worked out together, and has no effect on the result.
 
     A null source is a source like any other. Repeated weights add up. A source without a positive,
     finite weight has a null schedule and is not selected. A null or empty text has size 1. A text longer
@@ -87,13 +87,10 @@ def schedule_sources(
     carried = {f"_{n}": name for n, name in enumerate(documents.columns) if name.lower() not in SCHEDULE_COLUMNS}
     rows = documents.select(
         *[F.col(f"`{name}`").alias(alias) for alias, name in carried.items()],
-        F.struct("source").alias("origin"),
+        F.struct("source").alias("key"),
         _positive(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    weights = materialize(_keyed_weights(weights, cycle_slots), "weights")
-    rows = lookup(rows, weights.select("origin", "key"), "origin")
-    rows = rows.withColumn("key", F.coalesce("key", F.array("origin")))
     sources = materialize(_apportion(rows, weights, block_size), "shares")
     largest, n_slots = (value or 0 for value in sources.agg(F.max("n_rows"), F.sum("quota")).first())
     range_bits = max(_LEAST_RANGE_BITS, (largest // _ROWS_PER_RANGE).bit_length())
@@ -128,26 +125,17 @@ def _positive(size: Column | None) -> Column:
     return F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
 
 
-def _keyed_weights(weights: DataFrame, n_apart: int) -> DataFrame:
-    """The valid `weight` of each source (`origin`), and the `key` under which it is scheduled.
-
-    The `n_apart` heaviest have a list of just themselves as their key. All others share the empty list.
-    """
+def _apportion(rows: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """Per source (`key`) with a valid weight, its `quota` of blocks in the mixture and its `n_rows`."""
     weights = (
         weights.where("weight > 0 AND weight < double('inf')")
-        .groupBy(F.struct("source").alias("origin"))
+        .groupBy(F.struct("source").alias("key"))
         .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     )
-    heaviest = weights.orderBy(F.desc("weight"), "origin").limit(n_apart).selectExpr("origin", "array(origin) AS key")
-    return weights.join(F.broadcast(heaviest), "origin", "left").withColumn("key", F.coalesce("key", F.array()))
-
-
-def _apportion(rows: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
-    """Per weighted key, its `quota` of blocks in the mixture and its `n_rows`."""
-    weights = weights.groupBy("key").agg(F.sum("weight").alias("weight"))
     supplies = rows.groupBy("key").agg(F.sum("size").alias("supply"), F.count("*").alias("n_rows"))
-    quota = f"greatest(ceil(round(min(supply / weight) OVER () * weight) / {block_size}), 1) AS quota"
-    return supplies.join(F.broadcast(weights), "key").selectExpr("key", quota, "n_rows")
+    sources = materialize(supplies.join(weights, "key"), "supplies")
+    sources = sources.withColumn("scale", sources.agg(F.min(F.col("supply") / F.col("weight"))).scalar())
+    return sources.selectExpr("key", f"greatest(ceil(round(scale * weight) / {block_size}), 1) AS quota", "n_rows")
 
 
 def _earliest_deadline_first(sources: DataFrame, n_slots: int, least_width: int) -> DataFrame:
@@ -175,11 +163,12 @@ def _earliest_deadline_first(sources: DataFrame, n_slots: int, least_width: int)
         queues = blocks.repartition(n_tasks, group).groupBy(group).agg(queue)
         return queues.select(group, placed).select(group, "place", *[f"block.{name}" for name in columns])
 
-    # Every source releases a block at slot 0. Of the blocks released together, no more can win than
-    # the span has slots left, so the others go straight on to the next span.
-    blocks = _ranked_blocks(sources, width, n_tasks).withColumn("span", F.expr(f"release DIV {width}"))
-    place_in_line = F.row_number().over(Window.partitionBy("release").orderBy("priority"))
-    hopeful = blocks.withColumn("nth", place_in_line).where(f"nth <= {width} AND nth + release % {width} <= {width}")
+    # Of the blocks released together, no more can win than the span has slots left, so the others go
+    # straight on to the next span. Every source releases a block at slot 0, so they first line up in lanes.
+    hopeful = blocks = _ranked_blocks(sources, width, n_tasks).withColumn("span", F.expr(f"release DIV {width}"))
+    for line in (["release", F.col("priority") % n_tasks], ["release"]):
+        ahead = F.row_number().over(Window.partitionBy(*line).orderBy("priority")) - 1
+        hopeful = hopeful.withColumn("ahead", ahead).where(f"release % {width} + ahead < {width}")
     winners = first_fit(hopeful, "span", f"release % {width}").where("place >= 0").select("priority", "place")
     blocks = blocks.join(winners, "priority", "left").withColumn("span", F.expr("span + int(place IS NULL)"))
     blocks = materialize(blocks.drop("place").withColumn("band", F.expr(f"priority DIV {width}")), "waiting")

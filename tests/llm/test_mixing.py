@@ -1,6 +1,7 @@
 """The fairness of the source schedule."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from heapq import heappop, heappush
 from random import Random
 
 import pytest
@@ -20,15 +21,15 @@ def weights_of(spark, weights: list[tuple]):
 
 def plain_schedule(quotas: dict[str, int]) -> list[tuple]:
     """(source, share, block, release, deadline, slot) by earliest deadline first, one slot after the other."""
-    total, served, schedule = sum(quotas.values()), Counter(), []
+    total, released, waiting, schedule = sum(quotas.values()), defaultdict(list), [], []
+    for source, quota in quotas.items():
+        for block in range(quota):
+            released[block * total // quota].append((-(-(block + 1) * total // quota), source, block))
     for slot in range(total):
-        deadline, source, release = min(
-            (-(-(served[source] + 1) * total // quota), source, served[source] * total // quota)
-            for source, quota in quotas.items()
-            if served[source] * total // quota <= slot
-        )
-        schedule.append((source, quotas[source] / total, served[source], release, deadline, slot))
-        served[source] += 1
+        for arrival in released[slot]:
+            heappush(waiting, (*arrival, slot))
+        deadline, source, block, release = heappop(waiting)
+        schedule.append((source, quotas[source] / total, block, release, deadline, slot))
     return schedule
 
 
@@ -103,12 +104,19 @@ def test_empty_table(spark):
     assert mix_sources(documents, tempered_weights(documents)).collect() == []
 
 
-def test_more_sources_than_slots_share_their_joint_weight(spark):
+def test_more_sources_than_slots_each_keep_their_own_share(spark):
     sources = ["heavy"] * 300 + [f"light{number}" for number in range(100)]
     documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
     weights = weights_of(spark, [(source, 100.0 if source == "heavy" else 1.0) for source in set(sources)])
     mixture = schedule_sources(documents, weights, 1, cycle_slots=1).where("selected AND slot < 200").orderBy("slot")
-    assert [row.source[:5] for row in mixture.collect()] == ["light", "heavy"] * 100
+    in_turns = [turn for light in sorted(sources[300:]) for turn in (("heavy", 0.5), (light, 0.005))]
+    assert [(row.source, row.share) for row in mixture.collect()] == in_turns
+
+
+def test_thousands_of_sources_are_mixed_by_their_own_weights_not_their_sizes(spark):
+    quotas = {"hot": 500, **{f"site{number}": 1 + (number % 50 == 0) for number in range(4300)}}
+    spare = {f"site{number}": 30 for number in range(1, 4300, 20)}
+    assert mixture_of(spark, quotas, spare) == plain_schedule(quotas)
 
 
 def test_query_places_every_document_without_python(spark, sample_dir):
