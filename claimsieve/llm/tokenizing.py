@@ -105,6 +105,13 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    spelled = {character: byte for byte, character in enumerate(_BYTE_SPELLING)}
+    entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return [(entry or "").translate(spelled).encode("latin-1", "replace") for entry in entries]
+
+
 def append_to_each(ids: np.ndarray, counts: np.ndarray, last_id: int) -> np.ndarray:
     """`ids` with `last_id` after each of the runs that have these `counts`."""
     return np.insert(ids, offsets_of(counts)[1:], last_id)
