@@ -7,17 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm import (
+    alignment,
     decontamination,
+    impact_index,
     language,
     mixing,
     near_duplicates,
     neighbours,
+    ranked_search,
     repeats,
     token_files,
     toxicity,
+    warc_records,
 )
 from claimsieve.llm.personal_data import patterns, redaction
 from claimsieve.llm.sampling import held_out
+from claimsieve.llm.tokenizer_pair import TokenizerPair
+from claimsieve.llm.warc_archive import Archive
 from claimsieve.sources.staging import scratch_path
 
 END_OF_DOCUMENT_ID = 2
@@ -100,6 +106,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages as WARC records, with copies as revisits, and report what the rebuilt records hold."""
+    archive = Archive(spark, folder or scratch_path(spark, "web-archive"))
+    archive.add_pages(read_table(spark, data_dir, "pages"))
+    facts = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": warc_records.base32_sha1("payload")}
+    parsed = warc_records.parse_records(archive.records()).withColumns(facts).drop("payload", "url")
+    return warc_records.resolve_revisits(parsed, list(facts)).select("page_id", *facts, "record_type", "refers_to")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, and how usual its links are in the corpus."""
+    documents, tokenizers = read_table(spark, data_dir, "documents"), TokenizerPair.from_files()
+    return alignment.score_alignments(documents, alignment.count_links(documents, tokenizers), tokenizers)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents with the highest BM25 score for each benchmark item."""
+    index = impact_index.build_index(read_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), k=50)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as text: their fields joined by colons, and the spans by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")
