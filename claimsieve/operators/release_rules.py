@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.codes import is_site_code
 from claimsieve.functions.text import folded
 from claimsieve.operators.claims import SCHEME_KEY, keyed_rows
+from claimsieve.operators.patterns import pattern_join
 from claimsieve.operators.relational import keep_best
 
 CONSIDER = "Consider"
@@ -25,28 +26,15 @@ RULE_COLUMNS = (
 
 
 def match_rules(claim_rows: DataFrame, release_rules: DataFrame) -> DataFrame:
-    """Each period's claimed codes with every rule they match. A code may also have a row without a rule.
+    """Each period's claimed codes with every rule they match, and once more without a rule.
 
     A rule matches when the code starts with its pattern and, if it uses a keyword, one of the
-    code's names contains that. Rules are not tried against all codes: all the literal characters that
-    a pattern starts with, its anchor, are a join key. Each code offers its beginnings of the lengths
-    that anchors have, of which there are no more than the longest pattern has characters.
+    code's names contains that. A backslash in a pattern is a character like any other.
     """
-    rules = release_rules.select(*RULE_COLUMNS, F.regexp_extract("pattern", "^[^_%]*", 0).alias("anchor"))
-    lengths = {length for (length,) in rules.dropna(subset="anchor").select(F.length("anchor")).distinct().collect()}
-    codes = (
-        keyed_rows(claim_rows)
-        .select(*SCHEME_KEY, "scheme_name")
-        .distinct()
-        .withColumn("length", F.explode(F.lit(sorted({0, *lengths}))))
-        .where("length <= length(scheme_code)")
-    )
-    matches = F.expr(
-        r"""anchor = left(scheme_code, length)
-        AND scheme_code LIKE replace(pattern, '\\', '\\\\') || '%'
-        AND (use_keyword = 'No' OR use_keyword = 'Yes' AND contains(lower(scheme_name), lower(keyword)))"""
-    )
-    matched = codes.join(rules, matches, "left").where("pattern IS NOT NULL OR length = 0")
+    rules = release_rules.selectExpr(*RULE_COLUMNS, r"replace(pattern, '\\', '\\\\') || '%' AS whole_code")
+    codes = keyed_rows(claim_rows).select(*SCHEME_KEY, "scheme_name").distinct()
+    named = "use_keyword = 'No' OR use_keyword = 'Yes' AND contains(lower(scheme_name), lower(keyword))"
+    matched = pattern_join(codes, rules, "scheme_code", "whole_code").where(f"pattern IS NULL OR {named}")
     return matched.select(*SCHEME_KEY, *RULE_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.session import apply_defaults, side_by_side
-from claimsieve.sources.schemas import SCHEMAS, require_schema
+from claimsieve.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, require_schema
 
 
 class Inputs:
@@ -13,6 +13,7 @@ class Inputs:
 
     Each is read from `<folder>/<name>.parquet` against its declared schema when first used. A table
     that lives elsewhere can be handed in by name: `Inputs(spark, folder, claims=spark.table(...))`.
+    The tables of `OPTIONAL_SCHEMAS` are None unless they are handed in.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame) -> None:
@@ -23,7 +24,9 @@ class Inputs:
             require_schema(name, rows.schema)
             setattr(self, name, rows)
 
-    def __getattr__(self, name: str) -> DataFrame:
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name in OPTIONAL_SCHEMAS:
+            return None
         if name not in SCHEMAS:
             raise AttributeError(f"There is no input table {name}")
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))

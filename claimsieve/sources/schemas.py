@@ -1,8 +1,13 @@
 """Declared schemas of the input tables."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimsieve.functions.money import MONEY
+from claimsieve.functions.money import MONEY, TOTAL
 
 SCHEMAS = {
     "claims": f"""
@@ -42,6 +47,17 @@ SCHEMAS = {
     "branches": "branch_id string, site string, distributor_id string, distributor_name string",
 }
 
+_HEADER = "key_hash bigint, invoice_id string, retailer_id string, invoice_date date, channel string, sub_channel string"
+_LINE_SUMS = f"line_count bigint, gross {TOTAL}, tax {TOTAL}, net {TOTAL}"
+
+# Tables that a warehouse may hold, and that the audit can do without.
+OPTIONAL_SCHEMAS = {
+    "overrides": "period string, action string, kind string, value string",
+    "invoice_days": f"{_HEADER}, period string, {_LINE_SUMS}",
+    "invoice_headers": f"{_HEADER}, first_period string, last_period string, {_LINE_SUMS}",
+    "lines_without_header": SCHEMAS["invoice_lines"],
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with another type."""
@@ -51,7 +67,7 @@ def require_schema(table: str, found: StructType) -> None:
     """Raise `SchemaError` unless `found` has every declared column of `table`. Further columns are fine."""
     found_types = {field.name.lower(): field.dataType.simpleString() for field in found}
     problems = []
-    for field in StructType.fromDDL(SCHEMAS[table]):
+    for field in StructType.fromDDL((SCHEMAS | OPTIONAL_SCHEMAS)[table]):
         wanted = field.dataType.simpleString()
         if field.name not in found_types:
             problems.append(f"column {field.name} is missing")
@@ -59,3 +75,10 @@ def require_schema(table: str, found: StructType) -> None:
             problems.append(f"column {field.name} is {found_types[field.name]} instead of {wanted}")
     if problems:
         raise SchemaError(f"Table {table}: {'; '.join(problems)}")
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows that the caller spells out, as a table that needs no Python on the executors."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
