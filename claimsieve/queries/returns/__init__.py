@@ -87,7 +87,7 @@ def untagged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_self_returns(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the document lines, delete those that name their own document, and profile what is left."""
-    table = Warehouse(spark, warehouse).table("document_lines")
+    table = Warehouse(spark, warehouse).table("document_lines").by_file()
     table.replace(Inputs(spark, data_dir).document_lines)
     table.delete_where(F.expr("original_invoice_id = document_id"))
     return (

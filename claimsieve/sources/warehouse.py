@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from claimsieve.session import side_by_side
 from claimsieve.sources.files import StoragePath
 from claimsieve.sources.staging import scratch_path
 
@@ -47,14 +48,36 @@ class PeriodTable:
         names = StoragePath(self.spark, self.path).names()
         return sorted(name.removeprefix("period=") for name in names if name.startswith("period="))
 
+    def months(self) -> list[str]:
+        """The `periods`, less the one that only keeps the columns of a table without rows."""
+        return [period for period in self.periods() if period != _NO_PERIOD]
+
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some periods. Columns that a period was stored without are null there."""
-        found = self._scan(self.spark.read.option("mergeSchema", True), periods).drop("period", PART).schema
-        return self._read_as(StructType([StructField("period", StringType()), *found]), periods)
+        return self._read_with_parts(periods).drop(PART)
+
+    def by_file(self) -> PeriodTable:
+        """This table. If it is new, it will keep each of its files as a part of its own.
+
+        Spark swaps whole folders only, so that is what lets a correction rewrite single files.
+        """
+        if not self.exists():
+            self._by_file.write_text("")
+        return self
+
+    def mark(self, period: str) -> str:
+        """What `set_mark` noted on the period, or '' if the period has been replaced since."""
+        note = self._mark(period)
+        return note.read_text() if note.exists() else ""
+
+    def set_mark(self, period: str, text: str) -> None:
+        """Leave a note on the period's present rows."""
+        self._mark(period).write_text(text)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns, without rewriting anything."""
-        if not write_partitions(rows, self.path, "append"):
+        rows = self._in_parts(rows)
+        if not self._write(rows, "append"):
             self._write_empty(rows, _NO_PERIOD)
 
     def replace(self, rows: DataFrame, periods: Iterable[str] = ()) -> DataFrame:
@@ -64,34 +87,85 @@ class PeriodTable:
         may be read from this very table. Returns the replaced periods as they are now stored. If
         `rows` has the column `PART`, only the parts that it holds are replaced.
         """
-        written = write_partitions(rows, self.path, "overwrite", *{PART}.intersection(rows.columns))
-        replaced = written.union(periods) or {_NO_PERIOD}
-        for period in replaced - written:
-            self._write_empty(rows, period)
+        dealt = self._in_parts(rows)
+        written = self._write(dealt, "overwrite")
+        filled = {place.partition("/")[0] for place in written}
+        replaced = filled.union(periods) or {_NO_PERIOD}
+        for period in replaced - filled:
+            self._write_empty(dealt, period)
+        if dealt is not rows:
+            for period in filled:
+                self.set_mark(period, "")
+                self._clear(rows, self._parts(period) - written)
         return self._read_as(rows.drop(PART).schema, sorted(replaced))
 
     def delete_where(self, condition: Column) -> int:
-        """Delete the rows where the condition is true, not null. Returns how many there were."""
-        stored = self.read()
-        hits = _rows_per_period(stored.where(condition))
-        if hits:
-            self.replace(stored.where(F.col("period").isin(*hits) & ~condition.eqNullSafe(True)), hits)
-        log.info("Deleted %d rows from %s", sum(hits.values()), self.path)
-        return sum(hits.values())
+        """Delete the rows where the condition is true, not null. Returns how many there were.
+
+        Only the files with such a row are rewritten if the table is stored `by_file`, and else their periods.
+        """
+        hits = self._rewrite(condition, lambda rows: rows.where(~condition.eqNullSafe(True)))
+        log.info("Deleted %d rows from %s", hits, self.path)
+        return hits
 
     def update_where(self, condition: Column, values: Mapping[str, Column]) -> int:
-        """Set columns on the rows where the condition is true. Returns how many there were."""
-        stored = self.read()
-        hits = _rows_per_period(stored.where(condition))
-        changes = {
-            name: F.when(condition, value.cast(stored.schema[name].dataType)).otherwise(F.col(name))
-            for name, value in values.items()
-        }
+        """Set columns on the rows where the condition is true. Returns how many there were.
+
+        It rewrites as little as `delete_where`. A row cannot move to another period.
+        """
+        if "period" in values:
+            raise ValueError("An update cannot change the period")
+
+        def update(rows: DataFrame) -> DataFrame:
+            typed = {name: value.cast(rows.schema[name].dataType) for name, value in values.items()}
+            return rows.withColumns({name: F.when(condition, typed[name]).otherwise(rows[name]) for name in values})
+
+        hits = self._rewrite(condition, update)
+        log.info("Updated %d rows of %s", hits, self.path)
+        return hits
+
+    # A place is the smallest folder that is swapped: a period such as '202401', or a part such as '202401/7'.
+
+    def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply `change` to the places that hold a hit. They are swapped once all of them are written."""
+        stored = self._read_with_parts(None)
+        place = F.concat_ws("/", "period", *{PART}.intersection(stored.columns))
+        hits = dict(stored.where(condition).groupBy(place).count().collect())
         if hits:
-            self.replace(stored.where(F.col("period").isin(*hits)).withColumns(changes))
-        log.info("Updated %d rows of %s", sum(hits.values()), self.path)
+            written = self._write(change(stored.where(place.isin(*hits))), "overwrite")
+            self._clear(stored, hits.keys() - written)
         return sum(hits.values())
 
+    def _write(self, rows: DataFrame, mode: str) -> set[str]:
+        return write_partitions(rows, self.path, mode, *{PART}.intersection(rows.columns))
+
+    def _clear(self, like: DataFrame, places: Iterable[str]) -> None:
+        def clear(place: str) -> None:
+            period, _, part = place.partition("/")
+            folder = f"{self.folder(period)}/{PART}={part}" if part else self.folder(period)
+            like.drop("period", PART).limit(0).write.parquet(folder, mode="overwrite")
+
+        side_by_side(self.spark, clear, places)
+
+    def _parts(self, period: str) -> set[str]:
+        names = StoragePath(self.spark, self.folder(period)).names()
+        return {f"{period}/{name.removeprefix(f'{PART}=')}" for name in names if name.startswith(f"{PART}=")}
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        needs_parts = PART not in rows.columns and self._by_file.exists()
+        return rows.withColumn(PART, F.spark_partition_id()) if needs_parts else rows
+
+    @property
+    def _by_file(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self.path}/_BY_FILE")
+
+    def _mark(self, period: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.folder(period)}/_MARK")
+
+    def _read_with_parts(self, periods: Sequence[str] | None) -> DataFrame:
+        found = self._scan(self.spark.read.option("mergeSchema", True), periods).drop("period").schema
+        return self._read_as(StructType([StructField("period", StringType()), *found]), periods)
+
     def _write_empty(self, like: DataFrame, period: str) -> None:
         empty, folder = like.drop("period").limit(0), self.folder(period)
         if PART in empty.columns:
@@ -145,6 +219,14 @@ class SnapshotTable:
         untouched = stored.join(incoming.select(*key), list(key), "left_anti").select(*stored.columns)
         return self.replace(untouched.unionByName(incoming))
 
+    def append_missing(self, rows: DataFrame, among: Column) -> None:
+        """Add, once, each of `rows` that a table which only grows does not hold yet. Doing it again adds nothing.
+
+        `among` must hold for all of `rows`, and only the stored rows that meet it are compared.
+        """
+        missing = rows.subtract(self.read().where(among)) if self.exists() else rows.distinct()
+        missing.write.parquet(self.path, mode="append")
+
     @property
     def _current(self) -> str:
         return f"{self.path}/{'='.join(_SNAPSHOT)}"
@@ -161,6 +243,10 @@ class Warehouse:
         """Where the table or report `name` lies."""
         return f"{self.root}/{name}"
 
+    def file(self, name: str) -> StoragePath:
+        """The small file or the folder `name`."""
+        return StoragePath(self.spark, self.path(name))
+
     def table(self, name: str) -> PeriodTable:
         """The table `name`, stored by period."""
         return PeriodTable(self.spark, self.path(name))
@@ -171,15 +257,12 @@ class Warehouse:
 
 
 def write_partitions(rows: DataFrame, path: str, mode: str, *within_period: str) -> set[str]:
-    """Append to or overwrite just the partitions that `rows` holds, and return their periods.
+    """Append to or overwrite just the partitions that `rows` holds, and return their values, joined by slashes.
 
     The partitions are by period, and then by the columns `within_period`.
     """
     seen = Observation()
-    writer = rows.observe(seen, F.collect_set("period").alias("periods")).write.partitionBy("period", *within_period)
+    places = F.collect_set(F.concat_ws("/", "period", *within_period)).alias("places")
+    writer = rows.observe(seen, places).write.partitionBy("period", *within_period)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode)
-    return set(seen.get["periods"])
-
-
-def _rows_per_period(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy("period").count().collect())
+    return set(seen.get["places"])

@@ -25,15 +25,15 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "period string, value int")
 
 
-@pytest.fixture
-def table(warehouse, rows):
-    stored = warehouse.table("numbers")
+@pytest.fixture(params=["by period", "by file"])
+def table(request, warehouse, rows):
+    stored = warehouse.table("numbers").by_file() if request.param == "by file" else warehouse.table("numbers")
     stored.replace(rows(("202401", 1), ("202402", 2), ("202402", None), ("202403", 3)))
     return stored
 
 
 def files_of(table, period):
-    return sorted(Path(table.folder(period)).glob("*.parquet"))
+    return sorted(Path(table.folder(period)).rglob("*.parquet"))
 
 
 def test_replacing_a_period_twice_neither_doubles_it_nor_touches_others(table, rows):
@@ -79,6 +79,24 @@ def test_updating_changes_only_the_matching_rows(table):
     assert rows_of(table.read()) == [("202401", 1), ("202402", None), ("202402", 0), ("202403", 3)]
 
 
+def test_a_correction_rewrites_only_the_files_with_a_hit_and_a_failed_one_none(spark, warehouse):
+    table = warehouse.table("numbers").by_file()
+    table.replace(spark.range(8, numPartitions=4).selectExpr("'202401' AS period", "id AS value"))
+    files = files_of(table, "202401")
+    with pytest.raises(JOB_FAILURE):
+        table.update_where(F.col("value") < 5, {"value": F.expr("1 / (value - 4)")})
+    assert len(files) == 4 and files_of(table, "202401") == files
+
+    assert table.update_where(F.col("value") == 0, {"value": F.lit(9)}) == 1
+    assert table.delete_where(F.col("value").isin(2, 3)) == 2
+    assert [path.exists() for path in files] == [False, False, True, True]
+    assert [value for _, value in rows_of(table.read())] == [1, 4, 5, 6, 7, 9]
+    assert spark.read.parquet(table.path).count() == 6
+
+    table.replace(spark.sql("SELECT '202401' AS period, 3L AS value"))
+    assert rows_of(table.read()) == [("202401", 3)]
+
+
 def test_a_period_cannot_point_outside_the_table(table, rows):
     with pytest.raises(ValueError):
         table.replace(rows(), ["../elsewhere"])
