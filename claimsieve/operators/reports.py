@@ -1,12 +1,13 @@
 """Control totals and the presentation of results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from claimsieve.functions.money import total
+from claimsieve.operators.relational import union_ragged
 
 
 def period_profile(rows: DataFrame, control: str = "0") -> DataFrame:
@@ -26,6 +27,31 @@ def period_profile(rows: DataFrame, control: str = "0") -> DataFrame:
     )
 
 
+def row_changes(tables: Mapping[int, DataFrame], versions: Sequence[int], control: str) -> DataFrame:
+    """Per period and `version` of one table: its `row_count`, `control_total`, `rows_added` and `rows_removed`.
+
+    Each of `versions` is compared with the one before it, row by row and with nulls equal, in a single
+    shuffle. A version that `tables` lacks is empty.
+    """
+    rows = union_ragged(*[table.withColumn("_version", F.lit(version)) for version, table in tables.items()])
+    counts = [F.expr(f"count_if(_version = {version:d})") for version in versions]
+    steps = [
+        F.struct(F.lit(version).alias("version"), now.alias("now"), before.alias("before"))
+        for version, now, before in zip(versions, counts, [F.expr("0L"), *counts])
+    ]
+    distinct = rows.groupBy(rows.drop("_version").columns).agg(F.array(*steps).alias("_steps"))
+    return (
+        distinct.select("period", F.expr(f"{control} AS value"), F.inline("_steps"))
+        .groupBy("version", "period")
+        .agg(
+            F.expr("sum(now) AS row_count"),
+            total("control_total", of="now * value"),
+            F.expr("sum(greatest(now - before, 0)) AS rows_added"),
+            F.expr("sum(greatest(before - now, 0)) AS rows_removed"),
+        )
+    )
+
+
 def require_same_totals(before: DataFrame, after: DataFrame, control: str) -> None:
     """Raise `ValueError` if a step that should only add columns changed the row count or a control total."""
     both = before.selectExpr("-1 AS sign", control).unionByName(after.selectExpr("1 AS sign", control))
