@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.session import release_unused
+from claimsieve.sources.buckets import Buckets, bucket_count
 from claimsieve.sources.files import StoragePath
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -31,13 +32,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and return them as a scan of the written table.
 
     Parquet is used instead of `checkpoint()` because later steps then read only the columns they
-    need, and the planner sees the true size when it chooses a join.
+    need, and the planner sees the true size when it chooses a join. With `bucket_by`, the table is
+    shuffled once now, and no later join on exactly these columns has to shuffle it.
     """
-    return _write_and_scan(rows, _staging_path(rows.sparkSession, label))
+    spark, path = rows.sparkSession, _staging_path(rows.sparkSession, label)
+    if not bucket_by:
+        return _write_and_scan(rows, path)
+    buckets = Buckets(bucket_by, bucket_count(spark))
+    buckets.write(rows, path)
+    return buckets.read(spark, path, rows.schema.toNullable().toDDL())
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
