@@ -4,13 +4,14 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimsieve import cli
 from claimsieve.plans import loads
 from claimsieve.sources.warehouse import PeriodTable
-from claimsieve.streaming import approvals, claims, returns
+from claimsieve.streaming import approvals, claims, lookups, returns
 from claimsieve.streaming.arrivals import catch_up, read_arrivals
 from tests.builders import (
     SCHEME,
@@ -120,6 +121,23 @@ def test_a_wrong_channel_raises_one_alert(spark, landing, warehouse, tmp_path):
     assert rows_of(table.read(), "invoice_id", "channel") == [("I1", "ONLINE"), ("I2", None)]
 
 
+def test_a_batch_reads_only_the_buckets_of_channels_that_it_names(spark, landing, warehouse, tmp_path):
+    lines = [line(f"I{number}", day=f"2024-0{month}-05", customer_type="Kiosk") for number in range(99) for month in (3, 4)]
+    at_rest = inputs_of(spark, tmp_path / "at rest", lines=lines, scheme_sheets=[sheet_row()])
+    table = warehouse.snapshot("alerts")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lookups, "scratch_path", lambda *_: str(tmp_path / "lookup"))
+        writer = claims.alert_wrong_channels(landing.stream("claims"), at_rest, table, buckets=8)
+    files = list(tmp_path.glob("lookup/*/*/*.parquet"))
+    others = [path for path in files if "=202403" in str(path) or "I7" not in pq.read_table(path)["invoice_id"].to_pylist()]
+    assert (len(files), len(others)) == (16, 15)
+    # Deliberately corrupted, so that reading any other bucket would fail.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    landing.upload(writer, claims=[claim("I7", channel="Online")])
+    assert rows_of(table.read(), "invoice_id", "sub_channel") == [("I7", "KIOSK")]
+
+
 def test_a_late_day_renumbers_the_breaches(spark, landing, warehouse, tmp_path):
     at_rest = inputs_of(spark, tmp_path / "at rest", scheme_master=[slab(usage_limit=1)])
     table = warehouse.table("breaches")
