@@ -47,10 +47,14 @@ def claimed_master(scheme_master: DataFrame, claim_rows: DataFrame) -> DataFrame
     return lookup(master_in_force(scheme_master), claimed, "scheme_code", "left_semi")
 
 
+def member_list() -> Column:
+    """The members that a master row names. Only the main feed lists several in one row."""
+    return F.expr("IF(feed = 'main', split(members, '[|]'), array(members))")
+
+
 def explode_members(master: DataFrame) -> DataFrame:
-    """One row per `member`. Only the main feed lists several in one row."""
-    members = F.expr("IF(feed = 'main', split(members, '[|]'), array(members))")
-    return master.withColumn("member", F.explode(members)).drop("members")
+    """One row per `member`."""
+    return master.withColumn("member", F.explode(member_list())).drop("members")
 
 
 def effective_master(master: DataFrame) -> DataFrame:

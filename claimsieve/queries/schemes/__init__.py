@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.config import AuditRules
-from claimsieve.operators import classification, mapping, master, release_rules, sheets
+from claimsieve.operators import approved_terms, classification, mapping, master, release_rules, sheets
 from claimsieve.operators.claims import SCHEME_KEY, keyed_rows
 from claimsieve.plans import jobs
 from claimsieve.plans.audit import AuditPlan
@@ -106,6 +106,12 @@ def approval_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.approval_status(claimed, inputs.scheme_sheets, inputs.scheme_master)
 
 
+def approved_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates, products, levels and dates of claimed schemes on which the approval sheets and the master differ."""
+    plan = AuditPlan(Inputs(spark, data_dir))
+    return approved_terms.approved_terms_audit(plan.claims, plan.written("master"), plan.sheets)
+
+
 def approval_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schemes that stand on both approval sheets of a month."""
     return sheets.approval_overlap(Inputs(spark, data_dir).scheme_sheets)

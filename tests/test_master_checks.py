@@ -71,3 +71,24 @@ def test_the_feeds_differ_in_type_in_variety_and_in_a_row_without_members(spark,
         ("TYPE", "slabs", 1, 1),
         ("VARIETY", "limits", 1, 1),
     ]
+
+
+def test_approved_and_priced_terms_are_compared_as_sets(spark, tmp_path):
+    terms = {"base_condition_product_level": " sku", "base_condition_product_list": "b, a,,C"}
+    folder = write_tables(
+        tmp_path,
+        claims=[claim(), claim("back", -50), claim(ship_date="2024-03-05"), claim(scheme_code="no master")],
+        scheme_master=[slab(rate=10, members="A| b|"), slab(rate=-2.5, valid_to="2024-07-31")],
+        scheme_sheets=[
+            sheet_row(applicable_perc="10.00, 7,junk", **terms),
+            sheet_row("secondary", applicable_perc="010", start_date="junk"),
+            sheet_row("settlement", end_date="1/1/25"),
+            sheet_row(scheme_code="no master"),
+        ],
+    )
+    assert rows_of(schemes.approved_terms_audit(spark, folder), "period", "term", "value", "only_in", "claimed") == [
+        ("202404", "end", "2024-07-31", "master", 150),
+        ("202404", "product", "C", "approval", 150),
+        ("202404", "rate", "-2.5", "master", 150),
+        ("202404", "rate", "7.0", "approval", 150),
+    ]
