@@ -105,6 +105,11 @@ class AuditRules:
     held_first_payouts: SchemeSelection = SchemeSelection()
     programme_remarks: ProgrammeRemarks = ProgrammeRemarks()
 
+    def without_overrides(self) -> AuditRules:
+        """These rules with no scheme held, waived or listed."""
+        nothing = SchemeSelection()
+        return replace(self, second_half_disallowed=nothing, waived_returns=nothing, held_first_payouts=nothing)
+
     @classmethod
     def from_dict(cls, settings: dict[str, Any]) -> AuditRules:
         """Build rules from parsed JSON. Settings that are left out keep their defaults."""
