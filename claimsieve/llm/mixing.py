@@ -1,12 +1,11 @@
 """Interleaving sources at target weights by proportionate-fair (Pfair) scheduling, in Spark SQL alone.
 
-Each source is shuffled and cut into blocks of equal size. Block `j`, from 0, of a source with share
-`w` is released at slot `floor(j / w)` and due before slot `ceil((j + 1) / w)`. Every slot goes to
-the released block with the earliest deadline. Then, after any number of slots, each source is less
-than one block away from its share (Baruah et al., 1996).
+Each source's documents are shuffled, and each is one block: the unit that is scheduled, and that no row
+can exceed. Block `j`, from 0, of a source with share `w` is released at slot `floor(j / w)` and due before
+slot `ceil((j + 1) / w)`. Every slot goes to the released block with the earliest deadline. Then, after any
+number of rows of the mixture, each source is less than one block away from its share (Baruah et al., 1996).
 
-A source's share is its quota of blocks over the sum of all quotas. Spans of slots are worked out in
-parallel, with the same result as going through all slots one after the other.
+Spans of slots are worked out in parallel, with the same result as going through all slots in turn.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.operators.relational import lookup
+from claimsieve.operators.relational import lookup, never_broadcast, running_total
 from claimsieve.sources.staging import materialize
 
-SCHEDULE_COLUMNS = ("share", "block", "offset", "release", "deadline", "slot", "selected")
+SCHEDULE_COLUMNS = ("target", "share", "block", "release", "deadline", "slot", "selected")
 _ROWS_PER_RANGE = 100_000
 _LEAST_RANGE_BITS = 8
+_PARTS_OF_A_BLOCK = 1_000_000
 _RELEASE_AND_DEADLINE = (
     "block * n_slots DIV quota AS release",
     "((block + 1) * n_slots + quota - 1) DIV quota AS deadline",
@@ -48,94 +48,92 @@ _FIRST_FIT = """
 def tempered_weights(documents: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
     """`source` and `weight` for a mixture in which large sources count for less, and nothing is repeated.
 
-    The corpus is divided among the sources in proportion to their size to the power `exponent`. A
-    source that has less than its part is weighted by what it has.
+    The corpus is divided among the sources in proportion to their size to the power `exponent`, in
+    characters unless `size` says otherwise. A source's weight is the number of its documents that make up
+    its part on average: at least one, and at most all. A null or empty text has size 1.
     """
-    sources = documents.groupBy("source").agg(F.sum(_positive(size)).alias("supply"))
+    size = F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
+    sources = documents.groupBy("source").agg(F.sum(size).alias("supply"), F.count("*").alias("n_rows"))
     sources = materialize(sources, "source-sizes")
     scale = sources.agg(F.sum("supply") / F.sum(F.pow("supply", exponent))).scalar()
-    return sources.select("source", F.least("supply", F.pow("supply", exponent) * scale).alias("weight"))
+    used = F.least(F.pow("supply", exponent) * scale / F.col("supply"), F.lit(1.0))
+    return sources.select("source", F.greatest(F.round(F.col("n_rows") * used), F.lit(1.0)).alias("weight"))
 
 
-def schedule_sources(
-    documents: DataFrame,
-    weights: DataFrame,
-    block_size: int = 4096,
-    size: Column | None = None,
-    cycle_slots: int = 4096,
-    seed: int = 0,
-) -> DataFrame:
+def schedule_sources(documents: DataFrame, weights: DataFrame, cycle_slots: int = 1024, seed: int = 0) -> DataFrame:
     """Every row of `documents` with its place in the mixture of `weights` (source, weight).
 
-    Adds `SCHEDULE_COLUMNS`, in place of any of the same name: the source's `share`, the `block` in
-    which the document starts and its `offset` there, the block's `release`, `deadline` and `slot`, and
-    whether it is `selected`. The mixture is the selected rows by slot and offset. It is the longest
-    that all sources can supply without repeats. Sizes are in characters, unless `size` says otherwise.
+    Adds `SCHEDULE_COLUMNS`, in place of any of the same name: the source's `target` and achieved `share`
+    of the rows, the row's number as a `block` of its source, its `release`, `deadline` and `slot`, and
+    whether it is `selected`. The mixture is the selected rows by slot. It is the longest that all sources
+    can supply without repeats. Of two blocks with one deadline, that of the first source by name goes first.
 
-    Weights need not add up to 1. Each source's part is rounded up to a quota of whole blocks, at least
-    one, and all of these are selected. For the blocks beyond the quotas, the schedule repeats.
-    However many sources there are, each is scheduled on its own. `cycle_slots` is the least number of
-    slots that are worked out together, and has no effect on the result.
+    Weights need not add up to 1. Each source gets what it is due to within one document, and at least one.
+    For the rows beyond that, the schedule repeats. However many sources there are, each is scheduled on its
+    own. `cycle_slots` is the least number of slots that are worked out together, and has no effect on the result.
 
     A null source is a source like any other. Repeated weights add up. A source without a positive,
-    finite weight has a null schedule and is not selected. A null or empty text has size 1. A text longer
-    than a block is not cut; it uses up the following blocks. Repeated rows and rows without an id each
-    get a place of their own. An empty table gives an empty result.
+    finite weight has a null schedule and is not selected. Null, empty and very long texts, repeated rows
+    and rows without an id each get one place. An empty table gives an empty result.
     """
-    if min(block_size, cycle_slots) < 1:
-        raise ValueError("block_size and cycle_slots must be positive")
+    if cycle_slots < 1:
+        raise ValueError("cycle_slots must be positive")
     carried = {f"_{n}": name for n, name in enumerate(documents.columns) if name.lower() not in SCHEDULE_COLUMNS}
     rows = documents.select(
         *[F.col(f"`{name}`").alias(alias) for alias, name in carried.items()],
         F.struct("source").alias("key"),
-        _positive(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    sources = materialize(_apportion(rows, weights, block_size), "shares")
+    sources = materialize(_apportion(rows, weights), "shares")
     largest, n_slots = (value or 0 for value in sources.agg(F.max("n_rows"), F.sum("quota")).first())
     range_bits = max(_LEAST_RANGE_BITS, (largest // _ROWS_PER_RANGE).bit_length())
     # A decimal, because a block's number times the number of slots can exceed 64 bits.
-    sources = sources.select("key", "quota", F.lit(n_slots).cast("decimal(19, 0)").alias("n_slots"))
+    sources = sources.select("key", "target", "quota", F.lit(n_slots).cast("decimal(19, 0)").alias("n_slots"))
     slots = materialize(_earliest_deadline_first(sources, n_slots, cycle_slots), "slots")
 
     scheduled = (
-        lookup(_with_size_before(rows, range_bits), sources, "key")
-        .withColumn("block", F.expr(f"if(quota > 0, size_before DIV {block_size}, NULL)"))
-        .withColumn("turn", F.expr("block % quota"))
+        lookup(_with_rows_before(rows, range_bits), sources, "key")
+        .withColumn("block", F.expr("if(quota > 0, rows_before, NULL)"))
+        .withColumn("turn", F.expr("coalesce(block % quota, rows_before)"))
     )
-    return lookup(scheduled, slots, ["key", "turn"]).selectExpr(
+    return lookup(scheduled, never_broadcast(slots), ["key", "turn"]).selectExpr(
         *[f"{alias} AS `{name}`" for alias, name in carried.items()],
+        "target",
         "quota / double(n_slots) AS share",
         "block",
-        f"size_before - block * {block_size} AS offset",
         *_RELEASE_AND_DEADLINE,
         "block DIV quota * bigint(n_slots) + slot AS slot",
         "coalesce(block < quota, false) AS selected",
     )
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, block_size: int = 4096, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
     """The rows that `schedule_sources` selects, in the order of the mixture, with their own columns."""
     packed = documents.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
-    mixture = schedule_sources(packed, weights, block_size, seed=seed).where("selected").orderBy("slot", "offset")
+    mixture = schedule_sources(packed, weights, seed=seed).where("selected").orderBy("slot")
     return mixture.select([name if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
 
 
-def _positive(size: Column | None) -> Column:
-    return F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
+def _apportion(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per source (`key`) with a valid weight, its `target` share, its `quota` of blocks and its `n_rows`.
 
-
-def _apportion(rows: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
-    """Per source (`key`) with a valid weight, its `quota` of blocks in the mixture and its `n_rows`."""
+    The fractions of a block that sources are due are carried from one to the next, so that rounding
+    does not add up in favour of many small sources.
+    """
     weights = (
         weights.where("weight > 0 AND weight < double('inf')")
         .groupBy(F.struct("source").alias("key"))
         .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     )
-    supplies = rows.groupBy("key").agg(F.sum("size").alias("supply"), F.count("*").alias("n_rows"))
-    sources = materialize(supplies.join(weights, "key"), "supplies")
-    sources = sources.withColumn("scale", sources.agg(F.min(F.col("supply") / F.col("weight"))).scalar())
-    return sources.selectExpr("key", f"greatest(ceil(round(scale * weight) / {block_size}), 1) AS quota", "n_rows")
+    sources = materialize(rows.groupBy("key").agg(F.count("*").alias("n_rows")).join(weights, "key"), "supplies")
+    weight, whole = F.col("weight"), _PARTS_OF_A_BLOCK
+    overall = sources.agg(F.struct(F.min(F.col("n_rows") / weight).alias("scale"), F.sum(weight).alias("sum"))).scalar()
+    due = F.round(overall["scale"] * weight * whole).cast("long")
+    dues = sources.withColumns({"target": weight / overall["sum"], "due": F.least(due, F.col("n_rows") * whole)})
+    rounded_up = f"(carried + {whole // 2}) % {whole} < due % {whole}"
+    return running_total(dues, [], ["key"], F.col("due") % whole, "carried").selectExpr(
+        "key", "target", f"greatest(due DIV {whole} + int({rounded_up}), 1) AS quota", "n_rows"
+    )
 
 
 def _earliest_deadline_first(sources: DataFrame, n_slots: int, least_width: int) -> DataFrame:
@@ -170,12 +168,14 @@ def _earliest_deadline_first(sources: DataFrame, n_slots: int, least_width: int)
         ahead = F.row_number().over(Window.partitionBy(*line).orderBy("priority")) - 1
         hopeful = hopeful.withColumn("ahead", ahead).where(f"release % {width} + ahead < {width}")
     winners = first_fit(hopeful, "span", f"release % {width}").where("place >= 0").select("priority", "place")
-    blocks = blocks.join(winners, "priority", "left").withColumn("span", F.expr("span + int(place IS NULL)"))
+    blocks = blocks.join(never_broadcast(winners), "priority", "left")
+    blocks = blocks.withColumn("span", F.expr("span + int(place IS NULL)"))
     blocks = materialize(blocks.drop("place").withColumn("band", F.expr(f"priority DIV {width}")), "waiting")
 
     room = materialize(_room_per_band(blocks, width, n_spans), "room")
     places = room.where("until > since").selectExpr("band", "span", "explode(sequence(since, until - 1)) AS place")
-    dealt = first_fit(blocks.join(room, ["band", "span"]), "band", "since").join(places, ["band", "place"])
+    dealt = first_fit(blocks.join(never_broadcast(room), ["band", "span"]), "band", "since")
+    dealt = dealt.join(never_broadcast(places), ["band", "place"])
 
     placed = first_fit(dealt, "span", f"greatest(release - span * {width}, 0)")
     return placed.selectExpr("key", "turn", f"span * {width} + place AS slot")
@@ -217,19 +217,15 @@ def _room_per_band(blocks: DataFrame, width: int, n_spans: int) -> DataFrame:
     )
 
 
-def _with_size_before(rows: DataFrame, range_bits: int) -> DataFrame:
-    """Add the total size of the source's rows with an earlier draw.
+def _with_rows_before(rows: DataFrame, range_bits: int) -> DataFrame:
+    """Add the number of the source's rows with an earlier draw.
 
-    The leading bits of the draw cut each source into even ranges. A task sums one range, and the
-    totals of the earlier ranges are added, so a dominant source is spread like any other.
+    The leading bits of the draw cut each source into even ranges. A task numbers one range, and the
+    sizes of the earlier ranges are added, so a dominant source is spread like any other.
     """
-
-    def before(window: Window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-
     piece = ["key", "range"]
     rows = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    totals = rows.groupBy(piece).agg(F.sum("size").alias("size"))
-    starts = totals.select(*piece, before(Window.partitionBy("key").orderBy("range")).alias("range_start"))
-    in_range = before(Window.partitionBy(piece).orderBy("draw"))
-    return rows.join(starts, piece).withColumn("size_before", F.col("range_start") + in_range)
+    earlier = F.sum("count").over(Window.partitionBy("key").orderBy("range")) - F.col("count")
+    starts = rows.groupBy(piece).count().select(*piece, earlier.alias("range_start"))
+    in_range = F.row_number().over(Window.partitionBy(piece).orderBy("draw")) - 1
+    return rows.join(never_broadcast(starts), piece).withColumn("rows_before", F.col("range_start") + in_range)

@@ -33,12 +33,21 @@ def plain_schedule(quotas: dict[str, int]) -> list[tuple]:
     return schedule
 
 
+def largest_lag(mixture: list[str], shares: dict[str, float]) -> float:
+    """How many rows a source is away from its share, at most, after any number of rows."""
+    served, lags = Counter(), []
+    for count, source in enumerate(mixture, start=1):
+        served[source] += 1
+        lags.append(max(abs(served[each] - share * count) for each, share in shares.items()))
+    return max(lags)
+
+
 def mixture_of(spark, quotas: dict[str, int], spare: dict[str, int], **settings) -> list[tuple]:
     """The same columns from Spark, for sources that are weighted by `quotas` and have `spare` blocks besides."""
     sources = (Counter(quotas) + Counter(spare)).elements()
     documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
     weights = weights_of(spark, [(source, float(quota)) for source, quota in quotas.items()])
-    mixture = schedule_sources(documents, weights, 1, **settings).where("selected").orderBy("slot")
+    mixture = schedule_sources(documents, weights, **settings).where("selected").orderBy("slot")
     return [tuple(row) for row in mixture.select("source", "share", "block", "release", "deadline", "slot").collect()]
 
 
@@ -54,7 +63,7 @@ def test_every_source_stays_within_one_block_of_its_share(spark, cycle_slots):
     weights = {"hot": 0.5, "a": 0.3, **{f"small{number}": 0.02 for number in range(10)}}
     sources = ["hot"] * 3000 + ["a"] * 300 + list(weights)[2:] * 40
     documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
-    schedule = schedule_sources(documents, weights_of(spark, list(weights.items())), 1, cycle_slots=cycle_slots)
+    schedule = schedule_sources(documents, weights_of(spark, list(weights.items())), cycle_slots=cycle_slots)
     rows = schedule.orderBy("slot").collect()
     mixture, served = [row for row in rows if row.selected], Counter()
     assert len(rows) == len(sources) and [row.slot for row in mixture] == list(range(1000))
@@ -65,17 +74,23 @@ def test_every_source_stays_within_one_block_of_its_share(spark, cycle_slots):
         assert all(abs(served[source] - share * (row.slot + 1)) < 1 for source, share in weights.items())
 
 
-def test_documents_tile_their_source_whatever_the_partitioning(spark):
+def test_the_emitted_rows_keep_the_bound_whatever_their_lengths_and_partitioning(spark):
     random = Random(1)
-    rows = [(number, random.choice("aab"), "x" * random.choice((1, 7, 30, 400))) for number in range(600)]
-    documents, weights = corpus_of(spark, rows), weights_of(spark, [("a", 1.0), ("b", 1.0)])
-    schedule = schedule_sources(documents, weights, block_size=50).orderBy("slot", "offset").collect()
-    filled = Counter()
-    for row in schedule:
-        assert row.block * 50 + row.offset == filled[row.source]
-        filled[row.source] += len(row.text)
-    dealt_otherwise = schedule_sources(documents.repartition(3), weights, block_size=50)
-    assert dealt_otherwise.orderBy("slot", "offset").collect() == schedule
+    rows = [(number, random.choice("aabc"), "x" * random.choice((1, 7, 400, 20_000))) for number in range(600)]
+    documents, weights = corpus_of(spark, rows), weights_of(spark, [("a", 1.0), ("b", 1.0), ("c", 1.0)])
+    mixture = mix_sources(documents, weights).collect()
+    assert largest_lag([row.source for row in mixture], dict.fromkeys("abc", 1 / 3)) < 1
+    assert mix_sources(documents.repartition(3), weights).collect() == mixture
+
+
+def test_hundreds_of_small_sources_do_not_crowd_out_a_large_one(spark):
+    targets = {"large": 0.9, **{f"small{number}": 0.1 / 500 for number in range(500)}}
+    sources = ["large"] * 6750 + list(targets)[1:] * 3
+    documents = corpus_of(spark, [(number, source, "x" * (number % 90)) for number, source in enumerate(sources)])
+    mixture = schedule_sources(documents, weights_of(spark, list(targets.items()))).where("selected").collect()
+    served = Counter(row.source for row in mixture)
+    assert len(mixture) == 7500 and all(abs(served[source] - 7500 * target) < 1 for source, target in targets.items())
+    assert all((row.target, row.share) == pytest.approx((targets[row.source], served[row.source] / 7500)) for row in mixture)
 
 
 def test_odd_rows_and_odd_weights(spark):
@@ -83,10 +98,10 @@ def test_odd_rows_and_odd_weights(spark):
     weights = [(None, 2.0), ("a", 1.0), ("a", 1.0), ("gone", 5.0)]
     weights += [("zero", 0.0), ("zero", None), ("zero", float("nan"))]
     documents = corpus_of(spark, rows)
-    schedule = schedule_sources(documents, weights_of(spark, weights), block_size=1).collect()
+    schedule = schedule_sources(documents, weights_of(spark, weights)).collect()
     assert sorted(row.slot for row in schedule if row.selected) == [0, 1, 2, 3]
     assert {(row.source, row.slot) for row in schedule if not row.selected} == {("zero", None), ("unlisted", None)}
-    mixed = mix_sources(documents, weights_of(spark, weights), block_size=1)
+    mixed = mix_sources(documents, weights_of(spark, weights))
     assert mixed.columns == documents.columns
     assert [(row.source, row.slot) for row in mixed.collect()] == [(None, "mine"), ("a", "mine")] * 2
 
@@ -94,7 +109,7 @@ def test_odd_rows_and_odd_weights(spark):
 def test_tempering_cuts_the_dominant_source_and_keeps_the_tiny_one(spark):
     sources = ["hot"] * 900 + ["a"] * 100 + ["b"] * 100 + ["tiny"]
     documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
-    mixed = mix_sources(documents, tempered_weights(documents), block_size=1)
+    mixed = mix_sources(documents, tempered_weights(documents))
     by_square_roots = round(1101 * 30 / (30 + 10 + 10 + 1))
     assert Counter(row.source for row in mixed.collect()) == {"hot": by_square_roots, "a": 100, "b": 100, "tiny": 1}
 
@@ -108,7 +123,7 @@ def test_more_sources_than_slots_each_keep_their_own_share(spark):
     sources = ["heavy"] * 300 + [f"light{number}" for number in range(100)]
     documents = corpus_of(spark, [(number, source, "x") for number, source in enumerate(sources)])
     weights = weights_of(spark, [(source, 100.0 if source == "heavy" else 1.0) for source in set(sources)])
-    mixture = schedule_sources(documents, weights, 1, cycle_slots=1).where("selected AND slot < 200").orderBy("slot")
+    mixture = schedule_sources(documents, weights, cycle_slots=1).where("selected AND slot < 200").orderBy("slot")
     in_turns = [turn for light in sorted(sources[300:]) for turn in (("heavy", 0.5), (light, 0.005))]
     assert [(row.source, row.share) for row in mixture.collect()] == in_turns
 
@@ -119,9 +134,10 @@ def test_thousands_of_sources_are_mixed_by_their_own_weights_not_their_sizes(spa
     assert mixture_of(spark, quotas, spare) == plain_schedule(quotas)
 
 
-def test_query_places_every_document_without_python(spark, sample_dir):
+def test_query_places_every_document_fairly_and_without_python(spark, sample_dir):
     schedule = queries.source_schedule(spark, sample_dir)
-    places = {(row.slot, row.offset) for row in schedule.collect()}
-    assert len(places) == queries.read_table(spark, sample_dir, "documents").count()
+    rows = sorted(schedule.collect(), key=lambda row: row.slot)
+    assert len({row.slot for row in rows}) == queries.read_table(spark, sample_dir, "documents").count()
+    assert largest_lag([row.source for row in rows if row.selected], {row.source: row.target for row in rows}) < 1
     plan = schedule._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
