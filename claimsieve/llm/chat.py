@@ -34,7 +34,7 @@ _FRAMES = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 _NAMED_FRAME = ("[ROLE]", "[/ROLE]")
 _LEARNED_ROLE = "assistant"
 
-# The stretches of a turn. The first is there only at the start of a sequence, and the name with its end
+# The stretches of a turn. The first is there only at the start of a conversation, and the name with its end
 # only for a role without a frame of its own.
 _STRETCHES = _BEGINNING, _OPENING, _NAME, _AFTER_NAME, _TEXT, _CLOSING = range(6)
 
@@ -75,6 +75,7 @@ def format_conversations(
     Returns `conv_id`, `part`, `is_whole`, `input_ids`, `loss_mask` and the printed form `formatted`. The
     mask covers the assistant's texts, and with `learn_closing` the marker after each. A conversation of
     more than `max_turns` turns comes in several parts, from 0, so that no row or task is unbounded.
+    That is a matter of storage only: end to end, the parts are the ids, mask and text of the one sequence.
 
     Turns are ordered by `turn`, nulls last, then by role and text. Repeated rows all stay. A null text or
     role is empty, and any role is allowed. Texts are never cut. Rows without a `conv_id` are left out.
@@ -140,7 +141,9 @@ def _assemble(batch: pa.RecordBatch, vocabulary: str, learn_closing: bool) -> Co
     texts = [template.escape(text) for text in turns.field("text").to_pylist()]
 
     sizes = np.zeros((len(turns), len(_STRETCHES)), np.int64)
-    sizes[first_turns[:-1], _BEGINNING] = sizes[:, _OPENING] = sizes[:, _CLOSING] = 1
+    begins = batch["part"].to_numpy() == 0
+    sizes[first_turns[:-1], _BEGINNING] = begins
+    sizes[:, _OPENING] = sizes[:, _CLOSING] = 1
     sizes[:, _AFTER_NAME] = [role not in _FRAMES for role in roles]
     contents = {_BEGINNING: template.marker_id(_BEGIN), _AFTER_NAME: template.marker_id(_NAME_END)}
     contents[_OPENING], contents[_CLOSING] = zip(*(map(template.marker_id, frame) for frame in frames))
@@ -166,7 +169,10 @@ def _assemble(batch: pa.RecordBatch, vocabulary: str, learn_closing: bool) -> Co
     return dict(zip(batch.column_names, batch.columns)) | {
         "input_ids": lists_of(lengths, ids),
         "loss_mask": lists_of(lengths, np.cumsum(steps[:-1]) > 0),
-        "formatted": [_BEGIN + "".join(printed[first:end]) for first, end in zip(first_turns, first_turns[1:])],
+        "formatted": [
+            _BEGIN * is_first + "".join(printed[first:end])
+            for is_first, first, end in zip(begins.tolist(), first_turns, first_turns[1:])
+        ],
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm import (
     alignment,
+    chat,
     decontamination,
     impact_index,
     language,
@@ -106,6 +107,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str, further_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations and any `further_turns`, and digest what the token ids and masks read back as."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    sequences = chat.format_conversations(turns if further_turns is None else turns.unionByName(further_turns))
+    return chat.conversation_digests(chat.read_conversations(sequences))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages as WARC records, with copies as revisits, and report what the rebuilt records hold."""
     archive = Archive(spark, folder or scratch_path(spark, "web-archive"))
