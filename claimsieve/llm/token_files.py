@@ -23,10 +23,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,14 +116,16 @@ def write_token_files(
     _manifest(documents.sparkSession, folder).write.parquet(f"{folder}/manifest")
 
 
-def stored_order(documents: DataFrame) -> list[Column]:
-    """An `order` that follows the rows through their Parquet files. It is empty for any other DataFrame."""
-    try:
-        origin = documents.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
+def in_own_order(documents: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents as a scan of Parquet files, and an `order` that follows the rows through those files.
+
+    Anything but a plain scan, such as a sorted DataFrame, is first staged in the order in which its rows come.
+    """
+    if not _is_plain_scan(documents):
+        documents = materialize(documents.select("doc_id", "text"), "ordered")
+    origin = documents.metadataColumn("_metadata")
     # Spark numbers its files with five digits at least, so longer names come later.
-    return [F.length(origin["file_name"]), origin["file_name"], origin["row_index"]]
+    return documents, [F.length(origin["file_name"]), origin["file_name"], origin["row_index"]]
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -138,6 +140,15 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return decoded.join(starts, "file").selectExpr("doc_id", "start + offset AS start", *decoded.columns[2:])
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` is nothing but the content of one folder of Parquet files."""
+    files = rows.inputFiles()
+    folders = {unquote(file.rpartition("/")[0]) for file in files}
+    if len(folders) != 1 or not all(file.endswith(".parquet") for file in files):
+        return False
+    return rows.sameSemantics(rows.sparkSession.read.schema(rows.schema).parquet(*folders))
+
+
 def _encode(pieces: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, shard_ids: int) -> Iterator[Columns]:
     def shard() -> Columns:
         doc_ids, counts, ids = (np.concatenate(column) for column in zip(*waiting))

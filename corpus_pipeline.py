@@ -52,19 +52,21 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut dominant sources back to the square root of their size, and interleave all of them evenly.
 
-    A null source is one of its own, and a null or empty text counts as one character. Each repeated row is
-    placed on its own. Of two blocks with one deadline, that of the first source by name goes first.
+    After any number of rows, every source is less than one document away from its share of them. A null
+    source is one of its own, and a null or empty text counts as one character. Each repeated row is placed
+    on its own. Of two documents with one deadline, that of the first source by name goes first.
     """
     return mixing.mix_sources(docs, mixing.tempered_weights(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write token files in the order in which `docs` is stored, which is the mixture's, and list their content.
+    """Write token files in the order of `docs`, which is the mixture's, and list their content.
 
     A null or empty text is the end id alone. Repeated rows are all written, and rows without an id are not.
     """
     folder = folder or scratch_path(spark, "tokens")
-    token_files.write_token_files(docs, folder, END_OF_DOCUMENT_ID, order=token_files.stored_order(docs))
+    docs, order = token_files.in_own_order(docs)
+    token_files.write_token_files(docs, folder, END_OF_DOCUMENT_ID, order=order)
     return token_files.read_token_files(spark, folder, with_ids=False).drop("file")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from claimsieve.llm.queries import read_table
+from claimsieve.llm.token_files import in_own_order
 from claimsieve.sources.staging import materialize
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.llm.test_decontamination import plain_search
@@ -37,6 +38,14 @@ def test_every_stage_takes_effect(spark, sample_dir):
     assert tokens.orderBy("start").select("doc_id").collect() == in_mixture.collect()
 
 
+def test_tokens_follow_the_order_of_documents_that_are_no_plain_scan(spark, sample_dir):
+    documents = materialize(read_table(spark, sample_dir, "documents").where("n_chars < 500"), "short")
+    for ordered in (corpus_pipeline.mix_sources(spark, documents, sample_dir), documents.orderBy("n_chars", "doc_id")):
+        tokens = corpus_pipeline.write_tokens(spark, ordered, sample_dir)
+        assert tokens.orderBy("start").select("doc_id").collect() == ordered.select("doc_id").collect()
+    assert in_own_order(documents)[0] is documents
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows_pass_through_all_stages(spark, sample_dir, tmp_path, texts):
     rows = [(-number - 1, text, None, None, None) for number, text in enumerate(texts)]

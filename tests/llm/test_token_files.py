@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from claimsieve.llm import queries, simple8b
-from claimsieve.llm.token_files import Shard, read_token_files, stored_order, write_token_files
+from claimsieve.llm.token_files import Shard, in_own_order, read_token_files, write_token_files
 from claimsieve.llm.tokenizing import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents_of
 
@@ -88,9 +88,10 @@ def test_the_stored_order_can_replace_the_order_of_ids(spark, tmp_path):
     documents = documents_of(spark, ["a"] * 50)
     documents.orderBy("doc_id", ascending=False).write.parquet(str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored"))
-    write_token_files(stored, str(tmp_path / "tokens"), end_id=2, order=stored_order(stored))
+    scan, order = in_own_order(stored)
+    write_token_files(scan, str(tmp_path / "tokens"), end_id=2, order=order)
     found = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
-    assert [row.doc_id for row in found] == list(range(49, -1, -1)) and stored_order(documents) == []
+    assert [row.doc_id for row in found] == list(range(49, -1, -1)) and scan is stored
 
 
 def test_empty_table(spark, tmp_path):
