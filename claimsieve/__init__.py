@@ -6,9 +6,25 @@ what each claim should have been, disallows the rest and reports what is payable
 
 from claimsieve.config import AuditRules, SchemeSelection
 from claimsieve.plans.audit import AuditPlan
-from claimsieve.plans.close import run_close
+from claimsieve.plans.close import close_months, run_close
+from claimsieve.plans.invoice_feed import InvoiceFeed
+from claimsieve.plans.register import OverrideRegister
+from claimsieve.plans.versions import compare_versions, roll_back
 from claimsieve.run_window import RunWindow
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.warehouse import Warehouse
 
-__all__ = ["AuditPlan", "AuditRules", "Inputs", "RunWindow", "SchemeSelection", "Warehouse", "run_close"]
+__all__ = [
+    "AuditPlan",
+    "AuditRules",
+    "Inputs",
+    "InvoiceFeed",
+    "OverrideRegister",
+    "RunWindow",
+    "SchemeSelection",
+    "Warehouse",
+    "close_months",
+    "compare_versions",
+    "roll_back",
+    "run_close",
+]

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.config import AuditRules
-from claimsieve.plans import loads, months
+from claimsieve.operators.overrides import FLAGS, KINDS
+from claimsieve.plans import loads, months, versions
 from claimsieve.plans.audit import AuditPlan
-from claimsieve.plans.close import FORTNIGHT_STAGES, MONTHLY_STAGES, rerun_job, run_close
+from claimsieve.plans.close import CLOSE_JOBS, close_history, rerun_job, run_close
+from claimsieve.plans.invoice_feed import InvoiceFeed
 from claimsieve.plans.jobs import MissingResultError
+from claimsieve.plans.register import OverrideRegister
 from claimsieve.queries.catalog import QUERIES
 from claimsieve.run_window import RunWindow
 from claimsieve.session import build_session
@@ -29,6 +32,7 @@ from claimsieve.streaming import approvals, arrivals, claims, returns
 log = logging.getLogger(__name__)
 
 STREAMS = ("claim_totals", "current_claims", "channel_alerts", "usage_breaches", "return_pairs", "current_approvals")
+_ROWS_SHOWN = 200
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -63,6 +67,15 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(any(outcome.refused for outcome in outcomes.values()))
 
 
+def load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the workbooks of one month. Exits with status 1 at the first kind that is missing or refused."""
+    inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
+    outcomes = loads.load_month(options.deliveries, options.start, inputs.scheme_sheets, warehouse)
+    for outcome in outcomes:
+        log.info("%s %s: %s, %d files, %d stored rows", *outcome[:-1])
+    return int(outcomes[-1].status != loads.LOADED)
+
+
 def month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the delivered files of a month and run both of its payouts on them."""
     inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
@@ -83,10 +96,51 @@ def restate(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     adjustments = months.restate(Inputs(spark, options.data), warehouse, options.cutoff, _rules(options))
     changed = adjustments.where("adjustment != 0").withColumn("cutoff", F.lit(options.cutoff.isoformat()))
-    warehouse.table("adjustments").append(changed)
+    table = warehouse.table("adjustments")
+    if table.exists():
+        table.delete_where(F.col("cutoff") == options.cutoff.isoformat())
+    table.append(changed)
     changed.show(truncate=False)
 
 
+def override(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Enter overrides of a month in the register, or withdraw them, and show the month's entries."""
+    register = OverrideRegister(Warehouse(spark, options.warehouse))
+    entries = [(options.period, options.action, kind, value) for kind in KINDS for value in getattr(options, kind)]
+    (register.withdraw if options.withdraw else register.add)(entries)
+    register.entries().where(F.col("period") == options.period).show(_ROWS_SHOWN, truncate=False)
+
+
+def reclose(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Close again the months whose overrides have changed, and show the schemes whose amounts did."""
+    effects = months.apply_overrides(Inputs(spark, options.data), Warehouse(spark, options.warehouse), _rules(options))
+    effects.where("payout != old_payout OR disallowed != old_disallowed").show(_ROWS_SHOWN, truncate=False)
+
+
+def history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the closes and rollbacks of the warehouse by version."""
+    for run in close_history(Warehouse(spark, options.warehouse)).runs():
+        state = "finished" if run.is_finished() else f"stopped after {len(run.finished_jobs())} jobs"
+        print(run.version, ",".join(run.periods), state, run.reason, sep="\t")
+
+
+def compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how each table of a month differs from one version to the next."""
+    changes = versions.compare_versions(Warehouse(spark, options.warehouse), options.versions, [options.period])
+    changes.orderBy("table_name", "version").show(_ROWS_SHOWN, truncate=False)
+
+
+def rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put all tables and reports of a month back to an earlier version, without auditing again."""
+    versions.roll_back(Warehouse(spark, options.warehouse), options.period, options.version)
+
+
+def invoices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store one period's delivery of the billing feed, in place of any earlier one, and update the headers."""
+    feed = InvoiceFeed(Warehouse(spark, options.warehouse), options.buckets)
+    feed.deliver(options.period, spark.read.parquet(options.lines))
+
+
 def products(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the stored product master with CSV files."""
     loads.load_product_master(options.csv, Warehouse(spark, options.warehouse))
@@ -141,7 +195,8 @@ def _rules(options: argparse.Namespace) -> AuditRules:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, run, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    period, data, warehouse, run, rules = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    period.add_argument("period", help="the month as yyyyMM")
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     run.add_argument("--start", required=True, type=date.fromisoformat, help="first day audited")
@@ -156,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    tables = sorted({one.table for stage in (*FORTNIGHT_STAGES, *MONTHLY_STAGES) for one in stage})
+    tables = sorted(one.table for one in CLOSE_JOBS)
     dated = (data, warehouse, run, rules)
     add(close, *dated).add_argument("--resume", action="store_true", help="continue a stopped close")
     add(job, *dated).add_argument("table", choices=tables)
@@ -167,11 +222,29 @@ def _parser() -> argparse.ArgumentParser:
     ingesting.add_argument("--deliveries", help="folder of month folders such as May-24, instead of the input table")
     ingesting.add_argument("--collapse", nargs="+", default=(), metavar="PERIOD", help="merge one-percentage rows")
 
+    loading = add(load, data, warehouse)
+    loading.add_argument("--start", required=True, type=date.fromisoformat, help="a day of the month to load")
+    loading.add_argument("--deliveries", required=True, help="folder of month folders such as May-24")
+
+    billing = add(invoices, period, warehouse)
+    billing.add_argument("lines", help="Parquet file or folder of the delivery")
+    billing.add_argument("--buckets", type=int, help="number of header buckets, which the first delivery fixes")
+
+    overriding = add(override, period, warehouse)
+    overriding.add_argument("action", choices=FLAGS)
+    overriding.add_argument("--withdraw", action="store_true", help="remove these entries instead of adding them")
+    for kind in KINDS:
+        overriding.add_argument(f"--{kind}", nargs="+", default=())
+
+    add(reclose, data, warehouse, rules)
+    add(history, warehouse)
+    add(compare, period, warehouse).add_argument("versions", nargs="+", type=int)
+    add(rollback, period, warehouse).add_argument("version", type=int)
+
     restating = add(restate, data, warehouse, rules)
     restating.add_argument("cutoff", type=datetime.fromisoformat, help="claims received from this time on are late")
 
-    running = add(month, data, warehouse, rules)
-    running.add_argument("period", help="the month as yyyyMM")
+    running = add(month, period, data, warehouse, rules)
     running.add_argument("--deliveries", required=True, help="folder of month folders such as May-24")
     running.add_argument("--products", help="CSV files of a new product master")
     running.add_argument("--release-rules", help="CSV files of reviewed release rules")

@@ -13,6 +13,7 @@ from claimsieve.functions.money import amount_if, money
 from claimsieve.operators.channels import MISMATCH
 from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY, SCHEME_KEY
 from claimsieve.operators.classification import LAUNDRY, MULTI_BRAND
+from claimsieve.operators.overrides import with_override
 from claimsieve.operators.relational import flag_exists, lookup
 from claimsieve.operators.release_rules import CONSIDER, NOT_CONSIDER
 from claimsieve.operators.sheets import sheet_dates
@@ -186,12 +187,13 @@ def is_late() -> Column:
     return F.expr(f"{month_end_only} OR {RELEASED_MID_MONTH} AND NOT first_half")
 
 
-def with_payouts(rows: DataFrame, rules: AuditRules) -> DataFrame:
+def with_payouts(rows: DataFrame, rules: AuditRules, overrides: DataFrame | None = None) -> DataFrame:
     """Add `late`, `held`, `first_payout` and `second_payout`. Needs the timing and the release terms.
 
-    A payout that is held is not moved to month end.
+    A payout that `rules` or `overrides` hold is not moved to month end.
     """
-    return rows.withColumns({"late": is_late(), "held": rules.held_first_payouts.matches()}).withColumns(
+    rows = with_override(rows.withColumn("late", is_late()), "held", rules.held_first_payouts, overrides)
+    return rows.withColumns(
         {
             "first_payout": money(f"IF(current AND first_half AND {RELEASED_MID_MONTH} AND NOT held, amount, 0)"),
             "second_payout": money("IF(current AND late, amount, 0)"),

@@ -24,15 +24,21 @@ BASKET_KEY = [*AUDIT_KEY, "group_name", "sub_brandform"]
 _SLAB_COLUMNS = ("by_quantity", "buy_min", "buy_max", "per_unit", "rate")
 
 
+def with_levels(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
+    """Each claim once for every product `level` that its scheme's members are named at."""
+    return lookup(claims, terms.levels(), "scheme_code", "inner")
+
+
 def targeted_goods(claims: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms) -> DataFrame:
     """Each claim with the rows of `goods` on its document that its scheme targets, once per `group_name`.
 
-    A product is offered only at the levels that the scheme uses, which makes the level-dependent
-    comparison an ordinary equi-join that hardly adds rows.
+    `claims` come `with_levels`. A product is offered only at those, which makes the level-dependent
+    comparison an ordinary equi-join that hardly adds rows. A side that is bucketed by `DOCUMENT_KEY`
+    meets the other without a shuffle.
     """
-    offered = lookup(claims, terms.levels(), "scheme_code", "inner").join(goods, DOCUMENT_KEY)
-    offered = with_product_levels(offered, products).withColumn("member", folded(value_at_level()))
-    columns = [*claims.columns, *goods.drop(*DOCUMENT_KEY).columns, "group_name"]
+    offered = with_product_levels(claims.join(goods, DOCUMENT_KEY), products)
+    offered = offered.withColumn("member", folded(value_at_level()))
+    columns = [*claims.drop("level").columns, *goods.drop(*DOCUMENT_KEY).columns, "group_name"]
     return (
         offered.join(terms.members(), ["scheme_code", "level", "member"])
         .selectExpr(*columns)
@@ -42,9 +48,9 @@ def targeted_goods(claims: DataFrame, goods: DataFrame, products: DataFrame, ter
 
 
 def fill_baskets(claims: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms) -> DataFrame:
-    """The basket rows of `claims`, which keep all their columns. A null sub-brandform becomes ''."""
+    """The basket rows of claims `with_levels`, which keep their other columns. A null sub-brandform becomes ''."""
     targeted = targeted_goods(claims, goods, products, terms).fillna("", "sub_brandform")
-    return targeted.groupBy(*claims.columns, "group_name", "sub_brandform").agg(*goods_totals())
+    return targeted.groupBy(*claims.drop("level").columns, "group_name", "sub_brandform").agg(*goods_totals())
 
 
 def match_slabs(baskets: DataFrame, terms: SchemeTerms, how: str = "inner") -> DataFrame:

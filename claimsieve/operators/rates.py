@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.config import AuditRules, SchemeSelection
+from claimsieve.config import AuditRules
 from claimsieve.functions.codes import is_free_goods
 from claimsieve.functions.money import money
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.master import SchemeTerms
-from claimsieve.operators.pricing import fill_baskets, price_baskets
+from claimsieve.operators.overrides import with_override
+from claimsieve.operators.pricing import price_baskets, with_levels
 from claimsieve.operators.relational import lookup, occurrence_number, union_ragged
 from claimsieve.run_window import RunWindow
 
@@ -27,12 +28,9 @@ def live_claims(claims: DataFrame, window: RunWindow) -> DataFrame:
     return claims.where(F.col("scheme_end") >= window.first_day("ship_date"))
 
 
-def eligible_baskets(
-    claims: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms, window: RunWindow
-) -> DataFrame:
-    """The invoiced goods that each live claim's scheme targets, with the claim's retailer and amount."""
-    live = live_claims(claims, window).select(*AUDIT_KEY, "retailer_id", "amount")
-    return fill_baskets(live, goods, products, terms)
+def claims_to_price(claims: DataFrame, terms: SchemeTerms, window: RunWindow) -> DataFrame:
+    """The live claims with their retailer and amount, ready to be joined to their goods."""
+    return with_levels(live_claims(claims, window).select(*AUDIT_KEY, "retailer_id", "amount"), terms)
 
 
 def retailer_usage(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
@@ -86,19 +84,20 @@ def expected_discount(numbered: DataFrame, rules: AuditRules) -> DataFrame:
     ).drop("earned", "cap", "usage_limit")
 
 
-def rate_audit(expected: DataFrame, window: RunWindow, rules: AuditRules) -> DataFrame:
+def rate_audit(
+    expected: DataFrame, window: RunWindow, rules: AuditRules, overrides: DataFrame | None = None
+) -> DataFrame:
     """The claims that differ from their expected discount by more than the tolerance, with the reason.
 
-    At month end, the schemes in `rules.second_half_disallowed` pass in the first half and are
+    At month end, the schemes that `rules` or `overrides` list pass in the first half and are
     disallowed in full in the second. Free goods are settled elsewhere, so their rows cost nothing.
     """
-    listed = SchemeSelection() if window.fortnight else rules.second_half_disallowed
-    judged = expected.withColumns(
-        {
-            "listed": listed.matches(),
-            "free_goods": is_free_goods(F.upper("scheme_code")),
-            "difference": F.expr("abs(expected - claimed)"),
-        }
+    if window.fortnight:
+        judged = expected.withColumn("listed", F.lit(False))
+    else:
+        judged = with_override(expected, "listed", rules.second_half_disallowed, overrides)
+    judged = judged.withColumns(
+        {"free_goods": is_free_goods(F.upper("scheme_code")), "difference": F.expr("abs(expected - claimed)")}
     )
     beyond_tolerance = F.col("difference") > rules.rate_tolerance
     reason = f"""CASE WHEN over_limit AND NOT listed THEN '{OVER_LIMIT}'

@@ -9,7 +9,15 @@ from claimsieve.functions.money import MONEY, amount_if, goods_totals, money, to
 from claimsieve.functions.text import comma_list, folded
 from claimsieve.operators.claims import AUDIT_KEY, keyed_rows, within_claim
 from claimsieve.operators.master import SchemeTerms
-from claimsieve.operators.pricing import BASKET_KEY, DOCUMENT_KEY, fill_baskets, price_baskets, targeted_goods
+from claimsieve.operators.overrides import with_override
+from claimsieve.operators.pricing import (
+    BASKET_KEY,
+    DOCUMENT_KEY,
+    fill_baskets,
+    price_baskets,
+    targeted_goods,
+    with_levels,
+)
 from claimsieve.operators.relational import lookup
 from claimsieve.run_window import RunWindow
 
@@ -35,7 +43,7 @@ def returned_goods(claims: DataFrame, document_lines: DataFrame, products: DataF
     )
     reversals = claims.where("amount < 0").selectExpr(*AUDIT_KEY, "retailer_id", "amount AS reversal")
     return (
-        targeted_goods(reversals, goods, products, terms)
+        targeted_goods(with_levels(reversals, terms), goods, products, terms)
         .drop("group_name")
         .distinct()
         .fillna("", "sub_brandform")
@@ -76,23 +84,27 @@ def periods_reached(claim_rows: DataFrame, document_lines: DataFrame, window: Ru
     return shipped.select("period").union(returned)
 
 
-def remaining_baskets(
-    originals: DataFrame, returned: DataFrame, document_lines: DataFrame, products: DataFrame, terms: SchemeTerms
-) -> DataFrame:
-    """The baskets of the original claims, less the period's returns. Untouched originals are left out."""
+def original_goods(document_lines: DataFrame, returned: DataFrame) -> DataFrame:
+    """What each returned invoice sold, by the document feed: one row per product, keyed like a claim."""
     returned_invoices = _by_original(returned).select("invoice_id").distinct()
-    goods = (
+    return (
         lookup(_keyed_like_claims(document_lines), returned_invoices, "invoice_id", "left_semi")
         .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform")
         .agg(*goods_totals())
     )
+
+
+def remaining_baskets(
+    originals: DataFrame, returned: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms
+) -> DataFrame:
+    """The baskets that the original claims fill from `goods`, less the period's returns. Untouched ones are left out."""
     came_back = (
         _by_original(returned)
         .groupBy(_RETURNED_KEY)
         .agg(*[F.expr(f"sum({measure}) AS returned_{measure}") for measure in ("qty", "gross", "net")])
     )
     return (
-        fill_baskets(originals, goods, products, terms)
+        fill_baskets(with_levels(originals, terms), goods, products, terms)
         .join(came_back, _RETURNED_KEY, "left")
         .withColumn("returned_rows", F.count("returned_qty").over(within_claim()))
         .where("returned_rows > 0")
@@ -169,15 +181,19 @@ def enforce_variety(repriced: DataFrame, variety: DataFrame) -> DataFrame:
     return repriced.join(verdicts, AUDIT_KEY).withColumns(entitlements).drop("claim_passes")
 
 
-def return_audit(totals: DataFrame, repriced: DataFrame, rules: AuditRules) -> DataFrame:
+def return_audit(
+    totals: DataFrame, repriced: DataFrame, rules: AuditRules, overrides: DataFrame | None = None
+) -> DataFrame:
     """The `disallowance` of each returned claim: the discount retained beyond what is still earned.
 
-    A document that names itself as its original is no return of a claim, and gives no row.
+    It is 0 for the schemes that `rules` or `overrides` waive. A document that names itself as its
+    original is no return of a claim, and gives no row.
     """
-    clawed_back = F.expr("retained != 0") & ~rules.waived_returns.matches()
+    clawed_back = F.expr("retained != 0 AND NOT waived")
     return (
         totals.where("NOT returns_itself")
         .join(repriced, AUDIT_KEY)
+        .transform(with_override, "waived", rules.waived_returns, overrides)
         .withColumn("retained", F.expr("original_amount + reversed"))
         .withColumn("excess", money("greatest(retained - capped_entitlement, 0)"))
         .withColumn("disallowance", amount_if(clawed_back, "excess"))

@@ -178,6 +178,16 @@ def both_payouts(fortnight_sites: DataFrame, monthly_sites: DataFrame) -> DataFr
     return mid_month.unionByName(month_end).select(*CYCLE_KEY, *amounts)
 
 
+def scheme_payouts(fortnight_schemes: DataFrame, monthly_schemes: DataFrame) -> DataFrame:
+    """The rows of the two scheme summaries with their `cycle`, its `payout` and what was `disallowed`."""
+
+    def amounts(summary: DataFrame, payout: _Payout) -> DataFrame:
+        paid = (f"{payout.amount} AS payout", "total_disallowance AS disallowed")
+        return summary.selectExpr(*SCHEME_KEY, f"'{payout.cycle}' AS cycle", *paid)
+
+    return amounts(fortnight_schemes, _MID_MONTH).union(amounts(monthly_schemes, _MONTH_END))
+
+
 def payout_adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
     """What each site was `paid`, what is `due` and the `adjustment`, from two versions of `both_payouts`."""
     paid, due = before.selectExpr(*CYCLE_KEY, "net_payable AS paid"), after.selectExpr(*CYCLE_KEY, "net_payable AS due")

@@ -13,8 +13,11 @@ from claimsieve.config import AuditRules
 from claimsieve.operators import (
     channels,
     classification,
+    invoice_headers,
     ledger,
     lines,
+    overrides,
+    pricing,
     rates,
     readiness,
     release_rules,
@@ -33,6 +36,10 @@ from claimsieve.sources.staging import materialize
 
 Value = TypeVar("Value")
 
+# The steps that are joined by document. Whenever one is written, it is bucketed for that join.
+_BY_DOCUMENT = ("claims_to_price", "sold_goods", "original_goods")
+_HEADER_FIELDS = ("invoice_id", "retailer_id", "invoice_date", "channel", "txn_customer_type")
+
 
 class step(Generic[Value]):
     """A property of a plan that is built on first use, and only once even if threads ask together."""
@@ -72,7 +79,7 @@ class AuditPlan:
         if name in self._borrowed:
             self.use(name, self._borrowed[name]())
         elif name in self._shared:
-            self.use(name, materialize(build(self), name))
+            self.use(name, _staged(build(self), name))
         else:
             setattr(self, name, build(self))
 
@@ -89,7 +96,7 @@ class AuditPlan:
         with self.lock(name):
             rows = getattr(self, name)
             if name not in self._written:
-                self.use(name, materialize(rows, name))
+                self.use(name, _staged(rows, name))
             return getattr(self, name)
 
     def all_written(self, *names: str) -> list[DataFrame]:
@@ -143,6 +150,15 @@ class AuditPlan:
         """The release rule in force, for every period and claimed scheme."""
         return release_rules.resolve_release_rules(self.written("rule_matches"))
 
+    @step
+    def scheme_overrides(self) -> DataFrame | None:
+        """The claimed schemes that the register holds, waives or lists, or None if there is no register."""
+        if self.inputs.overrides is None:
+            return None
+        entries = self.inputs.overrides.where(self.window.covers_period())
+        covered = overrides.scheme_overrides(self.written("claims"), entries).where("held OR waived OR listed")
+        return materialize(covered, "scheme_overrides")
+
     @step
     def readiness_check(self) -> DataFrame:
         """The gaps in the master data."""
@@ -189,15 +205,25 @@ class AuditPlan:
     def header_lines(self) -> DataFrame:
         """The billing lines, of any date, that can give an invoice of the ledger its header.
 
-        A run over some months passes over the lines of all other invoices as it reads them.
+        A run over some months looks its invoices up among the stored headers, which stand in for their lines.
+        Of the periods that have none stored, it passes over other invoices' lines as it reads them.
         """
-        billed = self.inputs.invoice_lines
         if self.window.periods is None:
-            return billed
+            return self.inputs.invoice_lines
+        claims, returned = self.all_written("claims", "return_audit")
+        in_ledger = may_be_among(claims.select("invoice_id").union(returned.select("invoice_id")), "invoice_id")
+        # At mid-month only the lines up to a date count, so it takes the headers' parts by date.
+        stored = self.inputs.invoice_days if self.window.fortnight else self.inputs.invoice_headers
+        if stored is None:
+            billed = self.inputs.invoice_lines.where(in_ledger)
+        else:
+            wanted = claims.unionByName(self.history).select(invoice_headers.key_hash())
+            found = invoice_headers.of_invoices(stored, wanted).withColumnRenamed("sub_channel", "txn_customer_type")
+            others = self.inputs.lines_without_header.where(in_ledger)
+            billed = found.select(*_HEADER_FIELDS).union(others.select(*_HEADER_FIELDS))
         if self.window.fortnight and self.window.end:
-            billed = billed.where(billed.invoice_date <= self.window.end)
-        claims, returned = (rows.select("invoice_id") for rows in self.all_written("claims", "return_audit"))
-        return billed.where(may_be_among(claims.union(returned), "invoice_id"))
+            return billed.where(billed.invoice_date <= self.window.end)
+        return billed
 
     # Rate audit
 
@@ -206,12 +232,17 @@ class AuditPlan:
         """The terms that claims are priced by."""
         return SchemeTerms.for_rates(self.written("master"))
 
+    @step
+    def claims_to_price(self) -> DataFrame:
+        """The live claims, once for each product level that their scheme uses."""
+        return rates.claims_to_price(self.written("claims"), self.rate_terms, self.window)
+
     @step
     def eligible_baskets(self) -> DataFrame:
         """The promoted goods of each claim's invoice."""
-        claims, sold_goods = self._claims_and("sold_goods")
+        _, sold_goods = self._claims_and("sold_goods")
         goods = never_broadcast(sold_goods.drop("early_sub_brandform"))
-        return rates.eligible_baskets(claims, goods, self.inputs.products, self.rate_terms, self.window)
+        return pricing.fill_baskets(self.claims_to_price, goods, self.inputs.products, self.rate_terms)
 
     @step
     def priced_claims(self) -> DataFrame:
@@ -228,7 +259,7 @@ class AuditPlan:
     @step
     def rate_audit(self) -> DataFrame:
         """The claims made at a wrong rate."""
-        return rates.rate_audit(self.expected_discount, self.window, self.rules)
+        return rates.rate_audit(self.expected_discount, self.window, self.rules, self.scheme_overrides)
 
     # Return audit
 
@@ -255,13 +286,21 @@ class AuditPlan:
         in_reach = self.inputs.claims.where(self.window.reaches("ship_date"))
         return materialize(consolidate_some(in_reach, named), "history")
 
+    @step
+    def original_goods(self) -> DataFrame:
+        """What the returned invoices sold, per product, as far back as either payout of the window looks."""
+        in_reach = self.window.reaches("document_date")
+        if "original_goods" in self._shared:
+            in_reach |= self.window.first_half().reaches("document_date")
+        return returns.original_goods(self.inputs.document_lines.where(in_reach), self.written("returned_goods"))
+
     @step
     def remaining_baskets(self) -> DataFrame:
         """What the retailers kept."""
         returned = self.written("returned_goods")
-        originals = returns.original_claims(returned, self.history, self.window)
-        document_lines = self.inputs.document_lines.where(self.window.reaches("document_date"))
-        return returns.remaining_baskets(originals, returned, document_lines, self.inputs.products, self.return_terms)
+        history, goods = self.all_built("history", "original_goods")
+        originals = returns.original_claims(returned, history, self.window)
+        return returns.remaining_baskets(originals, returned, goods, self.inputs.products, self.return_terms)
 
     @step
     def reprice_remaining(self) -> DataFrame:
@@ -285,14 +324,17 @@ class AuditPlan:
         repriced = self.reprice_remaining
         if self.rules.enforce_variety:
             repriced = returns.enforce_variety(repriced, self.variety_check)
-        return returns.return_audit(returns.return_totals(self.return_links), repriced, self.rules)
+        totals = returns.return_totals(self.return_links)
+        return returns.return_audit(totals, repriced, self.rules, self.scheme_overrides)
 
     # Channel audit
 
     @step
     def invoice_channels(self) -> DataFrame:
         """The channel and sub-channel that each invoice's lines state."""
-        return channels.invoice_channels(*self.all_built("invoice_heads", "document_heads"))
+        if "invoice_heads" in self._shared or "invoice_heads" in self._borrowed:
+            return channels.invoice_channels(*self.all_built("invoice_heads", "document_heads"))
+        return channels.invoice_channels(*self._lines())
 
     @step
     def channel_audit(self) -> DataFrame:
@@ -333,7 +375,7 @@ class AuditPlan:
             self.population.transform(ledger.with_rate_findings, rate_audit)
             .transform(lookup, terms, SCHEME_KEY)
             .transform(ledger.with_settlement)
-            .transform(ledger.with_payouts, self.rules)
+            .transform(ledger.with_payouts, self.rules, self.scheme_overrides)
             .transform(ledger.with_remarks)
         )
 
@@ -400,7 +442,9 @@ class AuditPlan:
             "claims": lambda: early("claims", "ship_date"),
             "invoice_heads": lambda: early("invoice_heads", "invoice_date"),
             "document_heads": lambda: early("document_heads", "document_date"),
-            "return_lines": lambda: early("return_lines", "document_date"),
+            "claims_to_price": lambda: early("claims_to_price", "ship_date"),
+            "returned_goods": lambda: early("returned_goods", "return_date"),
+            "original_goods": lambda: self.written("original_goods"),
             "sold_goods": lambda: lines.first_half_goods(self.written("sold_goods"), plan.window),
             "master": lambda: self.written("master"),
         }
@@ -458,3 +502,7 @@ class AuditPlan:
             self.inputs.invoice_lines.where(self.window.covers("invoice_date")),
             self.inputs.document_lines.where(self.window.covers("document_date")),
         )
+
+
+def _staged(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows, name, pricing.DOCUMENT_KEY if name in _BY_DOCUMENT else ())

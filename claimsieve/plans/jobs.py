@@ -12,20 +12,25 @@ from claimsieve.config import AuditRules, SchemeSelection
 from claimsieve.functions.money import total
 from claimsieve.operators.claims import CLAIM_KEY
 from claimsieve.operators.classification import schemes_without_family
+from claimsieve.operators.overrides import entries_of
 from claimsieve.operators.readiness import GAPS, gap_report
 from claimsieve.operators.reports import format_report, readable_headers, site_report
 from claimsieve.operators.statement import PAYMENT_LINE, STATEMENT_KEY
 from claimsieve.operators.summaries import SITE_KEY
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.plans.loads import current_inputs
+from claimsieve.plans.register import OverrideRegister
 from claimsieve.run_window import RunWindow
 from claimsieve.session import side_by_side
 from claimsieve.sources.csv_files import write_csv
+from claimsieve.sources.history import Version
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+UNCLASSIFIED_TABLE = "schemes_without_family"
+
 
 class MissingResultError(LookupError):
     """A job needs the stored result of another one that has not run for the period."""
@@ -41,6 +46,7 @@ class Job:
         control: The expression whose sum is the table's control total.
         report: What else to deliver once the table is stored.
         cycle: For a table that belongs to one payout, how a window is turned into that payout's.
+        corrected: Whether single rows get corrected afterwards, so that the table is best stored by file.
     """
 
     table: str
@@ -48,6 +54,7 @@ class Job:
     control: str = "0"
     report: Callable[[AuditPlan, Warehouse], None] | None = None
     cycle: Callable[[RunWindow], RunWindow] | None = None
+    corrected: bool = False
 
     def run_alone(
         self, spark: SparkSession, data_dir: str, window: RunWindow, warehouse: str | None, rules: AuditRules
@@ -61,20 +68,24 @@ class Job:
         """Replace the plan's periods of the table. Later steps of the plan read what was stored."""
         if self.cycle and self.cycle(plan.window).fortnight != plan.window.fortnight:
             raise ValueError(f"{self.table} cannot be stored from a run of the other cycle")
-        stored = warehouse.table(self.table).replace(getattr(plan, self.step), plan.periods)
+        table = warehouse.table(self.table)
+        stored = (table.by_file() if self.corrected else table).replace(getattr(plan, self.step), plan.periods)
         plan.use(self.step, stored)
-        log.info("Stored %s for %s", self.table, ", ".join(plan.periods))
+        log.info("Stored the %s %s for %s", plan.window.cycle, self.table, ", ".join(plan.periods))
         if self.report:
             self.report(plan, warehouse)
         return stored
 
     def stored(self, plan: AuditPlan, warehouse: Warehouse) -> DataFrame:
         """The plan's periods of the table, as an earlier run left them."""
-        table = warehouse.table(self.table)
-        missing = [period for period in plan.periods if not table.exists(period)]
-        if missing:
+        self.require(plan.periods, warehouse)
+        return warehouse.table(self.table).read(plan.periods)
+
+    def require(self, periods: Sequence[str], tables: Warehouse | Version) -> None:
+        """Raise `MissingResultError` unless the table has been stored for all of `periods`."""
+        table = tables.table(self.table)
+        if missing := [period for period in periods if not table.exists(period)]:
             raise MissingResultError(f"{self.table} has not been stored for {', '.join(missing)}")
-        return table.read(plan.periods)
 
     def reuse(self, plan: AuditPlan, warehouse: Warehouse) -> None:
         """Let later steps of the plan read the stored table instead of computing it."""
@@ -110,7 +121,7 @@ def _deliver_gap_reports(plan: AuditPlan, warehouse: Warehouse) -> None:
 
 
 def _report_classes(plan: AuditPlan, warehouse: Warehouse) -> None:
-    warehouse.table("schemes_without_family").replace(schemes_without_family(plan.brand_sets), plan.periods)
+    warehouse.table(UNCLASSIFIED_TABLE).replace(schemes_without_family(plan.brand_sets), plan.periods)
     _log_counts(plan.classify_schemes, "scheme_class")
 
 
@@ -146,7 +157,7 @@ def _log_counts(rows: DataFrame, label: str) -> None:
 
 READINESS = Job("readiness_check", "readiness_check", "amount", _deliver_gap_reports)
 CLASSES = Job("classify_schemes", "classify_schemes", report=_report_classes)
-RETURN_AUDIT = Job("return_audit", "return_audit", "disallowance")
+RETURN_AUDIT = Job("return_audit", "return_audit", "disallowance", corrected=True)
 RATE_AUDIT = Job("rate_audit", "rate_audit", "difference")
 CHANNEL_AUDIT = Job("channel_audit", "channel_audit", report=_report_verdicts)
 LEDGER = Job("claim_ledger", "claim_ledger", "amount")
@@ -167,7 +178,11 @@ ADVICE = Job("deduction_advice", "deduction_advice", "deducted", _deliver_advice
 
 
 def waive_stored_returns(warehouse: Warehouse, waiver: SchemeSelection) -> DataFrame:
-    """Waive the clawback of some schemes in the stored return audit, and return it with a flag `waived`."""
+    """Waive the clawback of some schemes in the stored return audit, and return it with a flag `waived`.
+
+    The waiver also joins the register for the stored periods, so that closing them again keeps it.
+    """
     table = warehouse.table(RETURN_AUDIT.table)
-    table.update_where(waiver.matches(), {"disallowance": F.lit(0)})
+    OverrideRegister(warehouse).add(entries_of(AuditRules(waived_returns=waiver), table.months()))
+    table.update_where(waiver.matches() & (F.col("disallowance") != 0), {"disallowance": F.lit(0)})
     return table.read().withColumn("waived", waiver.matches())

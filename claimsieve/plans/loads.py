@@ -1,9 +1,11 @@
 """Loading delivered files into the warehouse."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +16,20 @@ from claimsieve.operators.claims import validate_claims
 from claimsieve.operators.relational import union_ragged
 from claimsieve.operators.release_rules import match_rules, resolve_release_rules, unmatched_codes
 from claimsieve.operators.sheets import PRIMARY, SECONDARY, SETTLEMENT, collapse_percentages, rows_of
+from claimsieve.plans.invoice_feed import InvoiceFeed
+from claimsieve.plans.register import OverrideRegister
 from claimsieve.session import side_by_side
 from claimsieve.sources.csv_files import read_csv
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.schemas import SCHEMAS
 from claimsieve.sources.staging import materialize
 from claimsieve.sources.warehouse import Warehouse
-from claimsieve.sources.workbooks import read_sheet_rows
+from claimsieve.sources.workbooks import month_folder, read_month_folder, read_sheet_rows
 
 log = logging.getLogger(__name__)
 
 SHEET_TABLES = {SETTLEMENT: "settlements", SECONDARY: "secondary_approvals", PRIMARY: "primary_approvals"}
+LOADED, MISSING, REFUSED, SKIPPED = "loaded", "missing", "refused", "skipped"
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,17 @@ class SheetLoad:
     refused: dict[str, str]
 
 
+class KindOutcome(NamedTuple):
+    """What the load of a month did with one kind of sheet, and how many rows that list holds for the month now."""
+
+    period: str
+    kind: str
+    status: str
+    file_count: int
+    stored_rows: int
+    reason: str | None
+
+
 class _Delivery:
     """The files of one kind, opened once and checked period by period before anything is stored."""
 
@@ -121,11 +137,7 @@ def load_sheets(
     workbooks: DataFrame, scheme_sheets: DataFrame, warehouse: Warehouse, collapse: Sequence[str] = ()
 ) -> dict[str, SheetLoad]:
     """Load all three kinds of workbook. A list that is not stored yet starts from `scheme_sheets`."""
-    loaders = {
-        SETTLEMENT: load_settlements,
-        SECONDARY: partial(load_secondary_approvals, collapse=collapse),
-        PRIMARY: load_primary_approvals,
-    }
+    loaders = _loaders(collapse)
 
     def load(kind: str) -> SheetLoad:
         start_sheet_table(scheme_sheets, warehouse, kind)
@@ -134,6 +146,37 @@ def load_sheets(
     return dict(zip(loaders, side_by_side(warehouse.spark, load, loaders)))
 
 
+def load_month(
+    delivery_root: str, start: date, scheme_sheets: DataFrame, warehouse: Warehouse, collapse: Sequence[str] = ()
+) -> list[KindOutcome]:
+    """Load the settlement, secondary and primary workbooks of the month of `start`, in that order.
+
+    Only that month's folder under `delivery_root` is looked at. The load stops at the first kind that is
+    missing or refused. Earlier kinds stay loaded, and that kind and the later ones keep their stored rows.
+    A list that is not stored yet starts from `scheme_sheets`. Loading again changes nothing.
+    """
+    period, loaders = f"{start:%Y%m}", _loaders(collapse)
+    files = deliveries.label_files(read_month_folder(warehouse.spark, delivery_root, period))
+    files = files.where(F.col("period") == period)
+    file_counts = dict(files.groupBy("kind").count().collect())
+    outcomes: list[KindOutcome] = []
+    for kind, load in loaders.items():
+        start_sheet_table(scheme_sheets, warehouse, kind)
+        if outcomes and outcomes[-1].status != LOADED:
+            status, reason = SKIPPED, None
+        elif kind not in file_counts:
+            status, reason = MISSING, f"{month_folder(period)} has no such file"
+        else:
+            reason = load(files, warehouse).refused.get(period)
+            status = REFUSED if reason else LOADED
+        if reason:
+            log.warning("The load of %s stopped at the %s sheet: %s", period, kind, reason)
+        table = warehouse.table(SHEET_TABLES[kind])
+        stored_rows = table.read([period]).count() if table.exists(period) else 0
+        outcomes.append(KindOutcome(period, kind, status, file_counts.get(kind, 0), stored_rows, reason))
+    return outcomes
+
+
 def current_sheets(scheme_sheets: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The input table `scheme_sheets`, with each stored month of each stored list in place of its own rows."""
     sheets = scheme_sheets
@@ -154,13 +197,18 @@ def current_sheets(scheme_sheets: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def current_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """`inputs` with whichever sheets, products and release rules the loads have stored in the warehouse."""
+    """`inputs` with whichever sheets, products, release rules, overrides and billing lines the warehouse holds."""
     masters = {name: warehouse.snapshot(name) for name in ("products", "release_rules")}
     stored = {name: table.read() for name, table in masters.items() if table.exists()}
     for name in stored:
         log.info("Taking %s from the warehouse", name)
     if any(warehouse.table(name).exists() for name in SHEET_TABLES.values()):
         stored["scheme_sheets"] = current_sheets(inputs.scheme_sheets, warehouse)
+    if (register := OverrideRegister(warehouse)).exists():
+        stored["overrides"] = register.entries()
+    if (feed := InvoiceFeed(warehouse)).exists():
+        log.info("Taking invoice_lines from the warehouse")
+        stored |= feed.input_tables(inputs.invoice_lines)
     return inputs.with_tables(**stored)
 
 
@@ -196,3 +244,11 @@ def screen_claims(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
     _, quarantined = side_by_side(inputs.spark, store, sides)
     return quarantined
+
+
+def _loaders(collapse: Sequence[str]) -> dict[str, Callable[[DataFrame, Warehouse], SheetLoad]]:
+    return {
+        SETTLEMENT: load_settlements,
+        SECONDARY: partial(load_secondary_approvals, collapse=collapse),
+        PRIMARY: load_primary_approvals,
+    }

@@ -62,6 +62,11 @@ class RunWindow:
         """The periods that are run, or None for every month."""
         return [self.period] if self.start else sorted(self.months) or None
 
+    @property
+    def cycle(self) -> str:
+        """The name of the payout: 'fortnight' or 'monthly'."""
+        return "fortnight" if self.fortnight else "monthly"
+
     @property
     def covers_all_dates(self) -> bool:
         """Whether no date is left out."""

@@ -27,6 +27,11 @@ class StoragePath:
         """The names in this folder, if there is one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
+    def empty_files(self) -> list[str]:
+        """The names of the files without content in this folder."""
+        entries = self._system.listStatus(self._path)
+        return [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -1,6 +1,7 @@
 """Delivered spreadsheet files as tables. Files are opened in parallel on the executors."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from claimsieve.sources import xlsx
 from claimsieve.sources.files import StoragePath
+from claimsieve.sources.schemas import SCHEMAS, literal_table
 
 # The reader travels with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _SHEET_ROW_SCHEMA = "path string, row_no int, cells map<int,string>, error string"
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,13 +24,25 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Each `path` is relative to `folder`, so a file in a deeper folder cannot pass for one of a month.
     """
-    depth = StoragePath(spark, folder).qualified().rstrip("/").count("/") + 1
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.split("path", "/", depth + 1)[depth].alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+    return _read_files(spark, folder, [folder])
+
+
+def month_folder(period: str) -> str:
+    """The name of the folder in which the files of a period are delivered: 'Apr-24' for 202404."""
+    month = datetime.strptime(period, "%Y%m")
+    return f"{_MONTHS[month.month - 1]}-{month:%y}"
+
+
+def read_month_folder(spark: SparkSession, folder: str, period: str) -> DataFrame:
+    """Like `read_delivery_folder`, but no file of another month is listed or opened.
+
+    The month's folder may be written in any case, or be missing. Spark's reader passes over files without
+    content, so these are added: an upload that broke off should refuse its load, not go unnoticed.
+    """
+    months = [name for name in StoragePath(spark, folder).names() if name.lower() == month_folder(period).lower()]
+    empty = [f"{month}/{name}" for month in months for name in StoragePath(spark, f"{folder}/{month}").empty_files()]
+    files = literal_table(spark, [(path, None, b"") for path in empty], SCHEMAS["workbooks"])
+    return files.union(_read_files(spark, folder, [f"{folder}/{month}" for month in months])) if months else files
 
 
 def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -62,3 +77,13 @@ def sheet_cells(sheet_rows: DataFrame) -> DataFrame:
 def unreadable_files(sheet_rows: DataFrame) -> DataFrame:
     """The files that could not be opened: `path` and `reason`."""
     return sheet_rows.where("error IS NOT NULL").selectExpr("path", "error AS reason")
+
+
+def _read_files(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    depth = StoragePath(spark, root).qualified().rstrip("/").count("/") + 1
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    return files.select(
+        F.split("path", "/", depth + 1)[depth].alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+    )

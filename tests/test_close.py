@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from claimsieve import AuditPlan, AuditRules, Inputs, RunWindow, Warehouse, cli, run_close
+from claimsieve import AuditPlan, AuditRules, Inputs, RunWindow, SchemeSelection, Warehouse, cli, run_close
 from claimsieve.plans import jobs
-from claimsieve.plans.close import Journal, rerun_job
+from claimsieve.plans.close import Journal, begin_close, rerun_job
 from claimsieve.sources.warehouse import PeriodTable
 from tests.builders import rows_of
 
@@ -19,11 +19,15 @@ MID_APRIL_OPTIONS = ("--start", "2024-04-01", "--end", "2024-04-14")
 
 
 def files_of(warehouse: Warehouse, pattern: str) -> list[Path]:
-    files = sorted(Path(warehouse.root).glob(f"{pattern}/*.parquet"))
+    files = sorted(Path(warehouse.root).glob(f"{pattern}/**/*.parquet"))
     assert files
     return files
 
 
+def journal_of(warehouse: Warehouse, window: RunWindow, rules: AuditRules, resume: bool) -> Journal:
+    return Journal(warehouse, begin_close(warehouse, [window], rules, resume), window)
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, messy_dir):
     return Inputs(spark, messy_dir)
@@ -77,15 +81,20 @@ def test_a_stopped_close_resumes_where_it_was(inputs, closed, monkeypatch):
         (APRIL, AuditRules(), False, False),
         (APRIL.first_half(), AuditRules(), True, False),
         (APRIL, AuditRules(grace_days=3), True, False),
+        (APRIL, AuditRules(waived_returns=SchemeSelection(codes=("A",))), True, False),
     ],
 )
-def test_only_a_restart_with_the_same_parameters_trusts_the_journal(warehouse, window, rules, resume, finished):
-    Journal(warehouse, APRIL, AuditRules(), resume=False).record(jobs.RATE_AUDIT)
-    assert Journal(warehouse, window, rules, resume).has_finished(jobs.RATE_AUDIT) == finished
+def test_only_a_restart_with_the_same_parameters_trusts_the_journal(spark, warehouse, window, rules, resume, finished):
+    warehouse.table("rate_audit").replace(spark.sql("SELECT '202404' AS period, 1 AS difference"))
+    journal_of(warehouse, APRIL, AuditRules(), resume=False).record(jobs.RATE_AUDIT)
+    assert journal_of(warehouse, window, rules, resume).has_finished(jobs.RATE_AUDIT) == finished
 
 
-def test_rewriting_a_period_takes_its_job_out_of_the_journal(spark, warehouse):
-    journal = Journal(warehouse, APRIL, AuditRules(), resume=False)
+@pytest.mark.parametrize("by_file", [False, True])
+def test_rewriting_a_period_takes_its_job_out_of_the_journal(spark, warehouse, by_file):
+    if by_file:
+        warehouse.table("rate_audit").by_file()
+    journal = journal_of(warehouse, APRIL, AuditRules(), resume=False)
     journal.record(jobs.RATE_AUDIT)
     warehouse.table("rate_audit").replace(spark.sql("SELECT '202404' AS period, 1 AS difference"))
     assert not journal.has_finished(jobs.RATE_AUDIT)

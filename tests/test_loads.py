@@ -10,7 +10,7 @@ from claimsieve.operators import deliveries
 from claimsieve.operators.deliveries import MANDATORY_COLUMNS
 from claimsieve.plans import loads
 from claimsieve.queries import intake
-from claimsieve.sources.workbooks import read_delivery_folder
+from claimsieve.sources.workbooks import read_delivery_folder, read_month_folder
 from claimsieve.sources.xlsx import first_sheet_rows
 from tests.builders import frame, rows_of, sheet_row, workbook, write_tables, xlsx
 from tests.workbook_samples import PRIMARY_HEADERS, approval
@@ -156,3 +156,44 @@ def test_loaded_lists_can_stand_in_for_the_input_sheets(spark, warehouse, sample
     key, before_may = ("period", "sheet", "scheme_code"), F.col("period") < "202405"
     assert rows_of(sheets.where(before_may), *key) == rows_of(inputs.scheme_sheets.where(before_may), *key)
     assert not sheets.where("period = '202406' AND end_date IS NOT NULL").isEmpty()
+
+
+def write_files(root, files: dict[str, bytes]) -> str:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def test_reading_a_month_lists_only_its_own_folder(spark, tmp_path):
+    others = {f"May-24/Settlement {number}.xlsx": b"x" for number in range(20)}
+    root = write_files(tmp_path, others | {"Apr-24/a.xlsx": b"x", "APR-24/b.xlsx": b"x", "Apr-24/broken off.xlsx": b""})
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    april = rows_of(read_month_folder(spark, root, "202404"), "path")
+    assert april == [("APR-24/b.xlsx",), ("Apr-24/a.xlsx",), ("Apr-24/broken off.xlsx",)]
+    assert listed.getCount() - before == 3
+    assert read_month_folder(spark, root, "202403").isEmpty()
+
+
+def test_a_month_load_stops_at_the_first_faulty_or_missing_kind(spark, warehouse, tmp_path):
+    settlement = xlsx([["initiativecode"], ["A"], ["B"]])
+    primary = xlsx([PRIMARY_HEADERS, *(approval(code, 1) for code in "ABC")])
+    files = {"Apr-24/Settlement.xlsx": settlement, "Apr-24/Dime.xlsx": b"", "Apr-24/Channel.xlsx": primary}
+    root = write_files(tmp_path / "inbox", files | {"Mar-24/Channel.xlsx": primary})
+    data = write_tables(tmp_path / "tables", scheme_sheets=[sheet_row(kind) for kind in loads.SHEET_TABLES])
+
+    def outcomes(month: int) -> list[tuple]:
+        found = loads.load_month(root, date(2024, month, 9), Inputs(spark, data).scheme_sheets, warehouse)
+        return [(one.status, one.file_count, one.stored_rows, one.reason and one.reason[:30]) for one in found]
+
+    assert outcomes(3) == [("missing", 0, 0, "Mar-24 has no such file"), ("skipped", 0, 0, None), ("skipped", 1, 0, None)]
+    assert outcomes(4) == [
+        ("loaded", 1, 2, None),
+        ("refused", 1, 1, "Apr-24/Dime.xlsx is unreadable"),
+        ("skipped", 1, 1, None),
+    ]
+    write_files(tmp_path / "inbox", {"Apr-24/Dime.xlsx": xlsx([["INITCode"]])})
+    options = ["--start", "2024-04-01", "--deliveries", root, "--data", data, "--warehouse", warehouse.root]
+    assert cli.main(["load", *options]) == 0
+    assert [warehouse.table(name).read().count() for name in loads.SHEET_TABLES.values()] == [2, 0, 3]

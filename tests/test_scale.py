@@ -13,10 +13,10 @@ from claimsieve.operators.relational import keep_best, lookup, may_be_among, occ
 from claimsieve.operators.release_rules import match_rules
 from claimsieve.queries.definitions import with_definitions
 from claimsieve.sources.staging import materialize
-from tests.builders import claim, frame, rows_of, rule
+from tests.builders import claim, frame, inputs_of, line, rows_of, rule
 from tests.comparison import assert_same_table, run_sql
+from tests.plans import LONG_LINES, NEVER_BROADCAST, physical_plan, settings, steps_up_to_a_join
 
-NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -25,21 +25,6 @@ TINY_PARTITIONS = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_frequent_key_is_split_even_when_the_table_was_just_grouped_by_it(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
     table = spark.range(500).groupBy(F.col("id").alias("key")).count()
@@ -74,8 +59,7 @@ def recorded_writes(spark, values: dict[str, str]):
         plans.append(physical_plan(writer._df))
         write(writer, *arguments, **options)
 
-    long_lines = {"spark.sql.maxMetadataStringLength": "1000"}
-    with pytest.MonkeyPatch.context() as patch, settings(spark, values | long_lines):
+    with pytest.MonkeyPatch.context() as patch, settings(spark, values | LONG_LINES):
         patch.setattr(DataFrameWriter, "parquet", record)
         yield plans
 
@@ -123,14 +107,33 @@ def test_the_two_cycles_of_a_statement_share_their_scans_of_the_lines(spark, mes
     assert 0 < "\n".join(plans).count("_lines.parquet") <= 7
 
 
+def test_both_cycles_join_claims_and_summed_goods_where_they_lie(spark, messy_dir):
+    with settings(spark, NEVER_BROADCAST | LONG_LINES):
+        month_end = AuditPlan(Inputs(spark, messy_dir), RunWindow(months=("202403",)))
+        for plan in (month_end.first_half, month_end):
+            rates, returns = physical_plan(plan.eligible_baskets), physical_plan(plan.remaining_baskets)
+            for joins, table in ((rates, "/claims_to_price-"), (rates, "/sold_goods-"), (returns, "/original_goods-")):
+                (steps,) = steps_up_to_a_join(joins, table)
+                assert "Exchange" not in steps
+
+
+def test_a_hot_invoice_spreads_over_the_buckets(spark, tmp_path):
+    repeated = [line("hot", product_id=f"P{number % 5}") for number in range(2000)]
+    placeholder = [line("unknown", retailer_id=f"R{number}") for number in range(2000)]
+    inputs = inputs_of(spark, tmp_path, lines=[*repeated, *placeholder, *(line(f"I{number}") for number in range(2000))])
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        goods = AuditPlan(inputs).written("sold_goods")
+    sizes = [size for _, size in goods.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 4005 and len(sizes) == 8 and max(sizes) < 600
+
+
 def test_codes_and_rules_with_one_common_prefix_meet_only_their_own(spark):
     yards = spark.range(20_000).selectExpr("format_string('Yard%05d', id) AS code")
     claims = yards.crossJoin(frame(spark, "claims", [claim()])).withColumn("scheme_code", F.col("code"))
     rules = yards.crossJoin(frame(spark, "release_rules", [rule()])).withColumn("pattern", F.col("code"))
     matches = match_rules(materialize(claims, "claims"), materialize(rules, "rules"))
     assert matches.where("pattern = scheme_code").count() == matches.dropna(subset="pattern").count() == 20_000
-    offers = re.search(r"explode\(\[([0-9,]+)\]\)", physical_plan(matches))[1]
-    assert offers == "0,9"
+    assert set(re.findall(r"substring\(scheme_code#\d+, ([^)]+)\)", physical_plan(matches))) == {"1, 9"}
 
 
 def test_salt_spreads_a_frequent_key_without_adaptive_execution(spark):
