@@ -18,15 +18,16 @@ Spark does, and the files of a lost or repeated task are never committed.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,9 +120,9 @@ def write_token_files(
 def in_own_order(documents: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The documents as a scan of Parquet files, and an `order` that follows the rows through those files.
 
-    Anything but a plain scan, such as a sorted DataFrame, is first staged in the order in which its rows come.
+    Rows that were sorted, or that come from anywhere else, are first staged in the order in which they come.
     """
-    if not _is_plain_scan(documents):
+    if not _lies_in_file_order(documents):
         documents = materialize(documents.select("doc_id", "text"), "ordered")
     origin = documents.metadataColumn("_metadata")
     # Spark numbers its files with five digits at least, so longer names come later.
@@ -140,13 +141,13 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return decoded.join(starts, "file").selectExpr("doc_id", "start + offset AS start", *decoded.columns[2:])
 
 
-def _is_plain_scan(rows: DataFrame) -> bool:
-    """Whether `rows` is nothing but the content of one folder of Parquet files."""
-    files = rows.inputFiles()
-    folders = {unquote(file.rpartition("/")[0]) for file in files}
-    if len(folders) != 1 or not all(file.endswith(".parquet") for file in files):
+def _lies_in_file_order(rows: DataFrame) -> bool:
+    """Whether each row still knows its place in a Parquet file, and nothing has sorted the rows since."""
+    try:
+        rows.select(rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
         return False
-    return rows.sameSemantics(rows.sparkSession.read.schema(rows.schema).parquet(*folders))
+    return not re.search(r"^[ :+-]*Sort \[", rows._jdf.queryExecution().analyzed().toString(), re.MULTILINE)
 
 
 def _encode(pieces: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, shard_ids: int) -> Iterator[Columns]:

@@ -43,7 +43,8 @@ def test_tokens_follow_the_order_of_documents_that_are_no_plain_scan(spark, samp
     for ordered in (corpus_pipeline.mix_sources(spark, documents, sample_dir), documents.orderBy("n_chars", "doc_id")):
         tokens = corpus_pipeline.write_tokens(spark, ordered, sample_dir)
         assert tokens.orderBy("start").select("doc_id").collect() == ordered.select("doc_id").collect()
-    assert in_own_order(documents)[0] is documents
+    for stored in (documents, documents.where("doc_id > 5").select("doc_id", "text")):
+        assert in_own_order(stored)[0] is stored
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
