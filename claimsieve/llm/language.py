@@ -42,6 +42,8 @@ class _Ngrams:
     def __init__(self, texts: pa.Array) -> None:
         data, offsets = flatten(pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), "   ", ""))
         quads = np.ndarray(len(data), "<u4", data.translate(_LETTERS_OR_BLANK) + b"   ", strides=1).copy()
+        # The n-grams of the blanks after a text must not reach into the next text.
+        quads[offsets[1:] - 1] = quads[offsets[1:] - 2] = int.from_bytes(b"    ")
         sizes = np.diff(offsets)
         key_type = np.uint32 if len(texts) < 1 << 32 - _BUCKET_BITS else np.uint64
         bases = np.arange(len(texts), dtype=key_type) << _BUCKET_BITS

@@ -1,13 +1,18 @@
 """Language identification on held-out documents, and the error correction of its codes."""
 
+import re
+from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from claimsieve.llm import queries
 from claimsieve.llm.language import LanguageModel, codewords_for, fit_code, identify_languages, train_languages
+from claimsieve.llm.sampling import held_out
 from tests.llm.corpus import by_id, documents_of, with_clashes
 
 # The letters of languages made up for the test.
@@ -41,6 +46,40 @@ def test_made_up_languages_are_told_apart_by_the_whole_text(spark, model):
     assert all(0.9 < row.score <= 1 and not row.ambiguous for row in found.values())
 
 
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, float]:
+    """Count the hashed byte n-grams one by one, and decode by the weighted loss of each codeword."""
+    data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()}   ".encode())
+    grams = [(data + b"   ")[start : start + order] for order in (2, 3, 4) for start in range(len(data))]
+    uses = Counter(int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 14 for gram in grams)
+    margins = sum(model.weights[:, bucket] * (count / len(grams)) ** 0.5 for bucket, count in uses.items())
+    losses = [trust @ np.log1p(np.exp(-code * margins)) for code, trust in zip(model.codewords, model.reliability)]
+    likelihoods = np.exp(-len(margins) * np.array(losses))
+    return model.languages[np.argmin(losses)], likelihoods.max() / likelihoods.sum()
+
+
+def test_predictions_equal_a_plain_count_and_decoder(spark, model):
+    random = Random(3)
+    texts = [", ".join(prose(random, name, 2).title() for name in random.sample(list(ALPHABETS), 2)) for _ in range(60)]
+    for row in identify_languages(documents_of(spark, texts), model).collect():
+        language, score = plain_prediction(model, row.text)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_name(spark, model):
+    undecided = LanguageModel(["aa", "bb"], codewords_for(2), np.ones((2, 1)), np.zeros_like(model.weights[:1]))
+    for tied in (undecided, replace(undecided, codewords=-undecided.codewords)):
+        found = identify_languages(documents_of(spark, ["abc"]), tied).first()
+        assert (found.lang_pred, found.score, found.ambiguous) == ("aa", 0.5, True)
+
+
+def test_held_out_languages_change_no_prediction(spark, sample_dir, tmp_path):
+    documents = queries.read_table(spark, sample_dir, "documents")
+    relabelled = documents.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang")))
+    relabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    before, after = (by_id(queries.document_languages(spark, folder)) for folder in (sample_dir, str(tmp_path)))
+    assert before == after
+
+
 def test_texts_without_letters_and_in_unknown_scripts_are_flagged(spark, model):
     rows = [(1, None), (1, None), (None, ""), (2, "12 + 3 😀 €"), (3, "שלום")]
     found = identify_languages(documents_of(spark, rows), model).collect()
