@@ -22,11 +22,12 @@ class Tree:
     leaves: np.ndarray
 
     def values(self, features: np.ndarray) -> np.ndarray:
-        """The leaf value of each row."""
-        rows, nodes = np.arange(len(features)), np.zeros(len(features), np.intp)
-        for _ in range(len(self.columns).bit_length()):
-            nodes = 2 * nodes + 1 + (features[rows, self.columns[nodes]] > self.limits[nodes])
-        return self.leaves[nodes - len(self.columns)]
+        """The leaf value of each row. All nodes are asked, on bytes, which is faster than following each row."""
+        goes_right = (features.T[self.columns] > self.limits[:, None].astype(np.uint8)).view(np.uint8)
+        reached = np.arange(len(self.leaves), dtype=np.min_scalar_type(len(self.leaves)))[:, None]
+        while n_nodes := len(reached) // 2:
+            reached = reached[::2] + goes_right[n_nodes - 1 : 2 * n_nodes - 1] * (reached[1::2] - reached[::2])
+        return self.leaves.take(reached[0])
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class BoostedTrees:
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """The sum of the trees for each row."""
-        features = np.minimum(features, LEVELS - 1)
+        features = np.minimum(features, LEVELS - 1).astype(np.uint8, order="F")
         return sum((tree.values(features) for tree in self.trees), np.zeros(len(features)))
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:

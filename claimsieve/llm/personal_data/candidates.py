@@ -1,6 +1,7 @@
 """Generators that propose every span that might be personal data, and the features by which it is judged.
 
 They are built for recall. Proposals overlap, and most are dates, amounts or parts of something longer.
+Addresses are proposed here, one by one. Runs of digits are far more frequent, and are left to `numbers`.
 """
 
 from __future__ import annotations
@@ -22,12 +23,10 @@ _LOOSE_EMAIL = re.compile(
     rf"[\w-]{{1,63}}+(?:(?:\.|{_SPELT_DOT})[\w-]{{1,63}}+){{1,6}}"
 )
 _COLON_GROUPS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}")
-_NUMBER_RUN = re.compile(r"[0-9]++(?:(?:[ ()./-]{1,2}|\[\.\])[0-9]++)*")
 _DIGITS = re.compile(r"[0-9]+")
 _DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d([-./])[01]?\d\1[0-3]?\d|[0-3]?\d([-./])[0-3]?\d\2(?:19|20)\d\d)(?!\d)")
 _WORD = re.compile(r"[^\W\d_]+")
-_MOST_GROUPS = 7
-_CONTEXT_CHARS = 32
+CONTEXT_CHARS = 32
 
 # Words that announce a value of each kind, and words that announce a harmless number.
 CUES = {
@@ -40,35 +39,22 @@ CUES = {
 _COMMON_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "info", "io", "net", "org", "uk")
 
 
-def propose(text: str) -> Iterator[Span]:
-    """All candidates in `text`, at most a few for each number or address in it."""
+def propose_addresses(text: str) -> Iterator[Span]:
+    """Whatever looks like an email address or an IPv6 address in `text`."""
     if _EMAIL_HINT.search(text):
         addresses = _LOOSE_EMAIL.finditer(text)
         yield from (Span("email", *found.span()) for found in addresses if _EMAIL_HINT.search(found[0]))
     if text.count(":") > 1:
         yield from (Span("ip", *found.span()) for found in _COLON_GROUPS.finditer(text))
-    for run in _NUMBER_RUN.finditer(text):
-        groups = [group.span() for group in _DIGITS.finditer(text, *run.span())]
-        for first, (start, _) in enumerate(groups):
-            n_digits = 0
-            before = text[max(start - 2, 0) : start]
-            for n_groups, (group_start, end) in enumerate(groups[first : first + _MOST_GROUPS], 1):
-                n_digits += end - group_start
-                if n_groups == 4 and n_digits <= 12 and text.count(".", start, end) == 3:
-                    yield Span("ip", start, end)
-                if 13 <= n_digits <= 19:
-                    yield Span("card", start, end)
-                if 7 <= n_digits <= 15:
-                    yield Span("phone", start - len(before) + len(before.rstrip("+(")), end)
 
 
 def features_of(text: str, span: Span) -> list[int]:
     """Small non-negative numbers that describe the format of a candidate and its context."""
     value = text[span.start : span.end]
-    before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + _CONTEXT_CHARS]
+    before, after = text[max(span.start - CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + CONTEXT_CHARS]
     groups = _DIGITS.findall(value) or [""]
     digits, sizes = "".join(groups), [len(group) for group in groups]
-    words, words_before = _WORD.findall(value.lower()) or [""], _WORD.findall(before.lower())[-3:]
+    words, cues = _WORD.findall(value.lower()) or [""], cues_in(before)
     return [
         KINDS.index(span.kind),
         *(len(value), len(digits), len(groups), sizes[0], sizes[len(sizes) // 2], sizes[-1], min(sizes), max(sizes)),
@@ -79,23 +65,19 @@ def features_of(text: str, span: Span) -> list[int]:
         span.kind == "ip" and _is_address(value),
         bool(_DATE.search(value)),
         *(len(words[-1]), words[-1] in _COMMON_DOMAINS),
-        *map(_character_class, (before[-2:-1], before[-1:], after[:1], after[1:2])),
+        *map(character_class, (before[-2:-1], before[-1:], after[:1], after[1:2])),
         *(_adjacent_digits(before[::-1]), _adjacent_digits(after)),
-        *(any(word in CUES[kind] for word in words_before) for kind in (span.kind, "other")),
+        *(cues[KINDS.index(span.kind)], cues[-1]),
     ]
 
 
-def _is_address(value: str) -> bool:
-    if ":" not in value:
-        return is_dotted_quad(value.replace("[.]", "."))
-    try:
-        ipaddress.IPv6Address(value)
-    except ValueError:
-        return False
-    return True
+def cues_in(before: str) -> list[bool]:
+    """For each entry of `CUES`, whether one of its words is among the last three of `before`."""
+    words = set(_WORD.findall(before.lower())[-3:])
+    return [not words.isdisjoint(cues) for cues in CUES.values()]
 
 
-def _character_class(character: str) -> int:
+def character_class(character: str) -> int:
     """From 0 for a sure end of a value to 4 for a character that seems to continue it."""
     if not character.strip():
         return 0
@@ -104,6 +86,16 @@ def _character_class(character: str) -> int:
     return 1 + (character in "+-./:()[]")
 
 
+def _is_address(value: str) -> bool:
+    if ":" not in value:
+        return is_dotted_quad(value.replace("[.]", "."))
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return True
+
+
 def _adjacent_digits(outward: str) -> int:
     """The length of the number that comes next, if only separators lie in between."""
     found = _DIGITS.match(outward.lstrip(" ()./-"))

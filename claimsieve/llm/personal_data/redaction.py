@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.batches import Columns, annotate
+from claimsieve.llm.batches import Columns, annotate, offsets_of
 from claimsieve.llm.boosting import BoostedTrees, grow_trees, threshold_for
-from claimsieve.llm.personal_data.candidates import TRIGGER, features_of, propose
+from claimsieve.llm.personal_data.candidates import CONTEXT_CHARS, TRIGGER, features_of, propose_addresses
 from claimsieve.llm.personal_data.examples import made_up_examples
+from claimsieve.llm.personal_data.numbers import number_candidates
 from claimsieve.llm.personal_data.patterns import KINDS, Span, strict_spans
 from claimsieve.llm.sampling import SampleBound, fit_on_sample
 
@@ -33,23 +35,52 @@ class Redactor:
     thresholds: dict[str, float]
 
 
+class Candidates(NamedTuple):
+    """For each of some candidates, the number of its text, its place there, and a row of features."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    features: np.ndarray
+
+    @property
+    def kinds(self) -> np.ndarray:
+        """The place of each one's kind in `KINDS`."""
+        return self.features[:, 0]
+
+    def span(self, row: int) -> Span:
+        """One of the candidates."""
+        return Span(KINDS[self.kinds[row]], int(self.starts[row]), int(self.ends[row]))
+
+
+def candidates_in(texts: Sequence[str]) -> Iterator[Candidates]:
+    """All that the generators propose in `texts`, a bounded number at a time."""
+    addresses = ((number, span) for number, text in enumerate(texts) for span in propose_addresses(text))
+    rows = ((number, span.start, span.end, features_of(texts[number], span)) for number, span in addresses)
+    while some := list(islice(rows, _CANDIDATES_AT_ONCE)):
+        yield Candidates(*map(np.array, zip(*some)))
+    origins = offsets_of([len(text) + CONTEXT_CHARS for text in texts]) + CONTEXT_CHARS
+    for starts, ends, features in number_candidates(("\n" * CONTEXT_CHARS).join(["", *texts, ""])):
+        numbers = np.searchsorted(origins, starts, side="right") - 1
+        yield Candidates(numbers, starts - origins[numbers], ends - origins[numbers], features)
+
+
 def fit_redactor(examples: Iterable[tuple[str, list[Span]]], precision: float = 0.99) -> Redactor:
     """Fit a redactor on texts with their true spans.
 
     The trees grow on three quarters of the texts. The rest calibrate their probabilities, and set each
     kind's threshold so that `precision` of its redactions are right. A kind that falls short adds no spans.
     """
-    rows = [
-        (features_of(text, span), span in true_spans, span.kind, number % 4 == 3)
-        for number, (text, true_spans) in enumerate(examples)
-        for span in propose(text)
-    ]
-    if not rows:
+    examples = list(examples)
+    batches = [batch for batch in candidates_in([text for text, _ in examples]) if len(batch.texts)]
+    if not batches:
         raise ValueError("The examples hold nothing that looks like personal data")
-    features, truth, kinds, aside = map(np.array, zip(*rows))
+    found = Candidates(*map(np.concatenate, zip(*batches)))
+    truth = np.array([found.span(row) in examples[number][1] for row, number in enumerate(found.texts)])
+    features, aside = found.features, found.texts % 4 == 3
     trees = grow_trees(features[~aside], truth[~aside]).calibrated(features[aside], truth[aside])
     probabilities = trees.probabilities(features)
-    of_kind = {kind: aside & (kinds == kind) for kind in KINDS}
+    of_kind = {kind: aside & (found.kinds == number) for number, kind in enumerate(KINDS)}
     thresholds = {kind: threshold_for(probabilities[own], truth[own], precision) for kind, own in of_kind.items()}
     return Redactor(trees, thresholds)
 
@@ -80,18 +111,18 @@ def redact(documents: DataFrame, redactor: Redactor) -> DataFrame:
 def find_spans(texts: pa.Array, redactor: Redactor) -> Columns:
     """The `pii_spans` of each text, and its `redacted` form if it has any."""
     numbers = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER).to_numpy(zero_copy_only=False))
-    suspects = dict(zip(numbers.tolist(), texts.take(numbers).to_pylist()))
-    candidates = ((number, span) for number, text in suspects.items() for span in propose(text))
-    likely = {number: [] for number in suspects}
-    while some := list(islice(candidates, _CANDIDATES_AT_ONCE)):
-        features = np.array([features_of(suspects[number], span) for number, span in some])
-        for (number, span), probability in zip(some, redactor.trees.probabilities(features).tolist()):
-            if probability >= redactor.thresholds[span.kind]:
-                likely[number].append((probability, span.end - span.start, span))
+    suspects = texts.take(numbers).to_pylist()
+    thresholds = np.array([redactor.thresholds[kind] for kind in KINDS])
+    likely = [[] for _ in suspects]
+    for found in candidates_in(suspects):
+        probabilities = redactor.trees.probabilities(found.features)
+        for row in np.flatnonzero(probabilities >= thresholds[found.kinds]):
+            span = found.span(row)
+            likely[found.texts[row]].append((float(probabilities[row]), span.end - span.start, span))
 
     result = {"pii_spans": [[]] * len(texts), "redacted": [None] * len(texts)}
-    for number, text in suspects.items():
-        if spans := _select(text, likely[number]):
+    for number, text, offers in zip(numbers, suspects, likely):
+        if spans := _select(text, offers):
             result["pii_spans"][number], result["redacted"][number] = spans, _with_tags(text, spans)
     return result
 

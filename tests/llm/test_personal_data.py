@@ -12,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimsieve.llm import queries
+from claimsieve.llm.personal_data.candidates import features_of, propose_addresses
 from claimsieve.llm.personal_data.examples import made_up_examples
-from claimsieve.llm.personal_data.patterns import strict_spans
-from claimsieve.llm.personal_data.redaction import find_spans, redact, train_redactor
+from claimsieve.llm.personal_data.patterns import Span, strict_spans
+from claimsieve.llm.personal_data.redaction import candidates_in, find_spans, redact, train_redactor
 from tests.llm.corpus import ODD_TEXTS, documents_of
 
 PLAIN_PATTERNS = {
@@ -25,6 +26,27 @@ PLAIN_PATTERNS = {
 }
 PIECES = st.sampled_from([*"a@.-+ (é0", "@b.c", "1.2.", "255.", "256", "4111 1111 1111 1111", "+1 555", "00000"])
 
+NUMBER_PIECES = st.sampled_from(
+    [*"  ..--/()+07é²٣:@\n", "[.]", "255", "256", "0012", "2024", "31", "4111", "5550134", " " * 29]
+    + ["tel ", "Order ", "visa", "1.2.3", "1999-12-", "3/4/"]
+)
+
+
+def plain_candidates(text: str) -> list[Span]:
+    found = list(propose_addresses(text))
+    for run in re.finditer(r"[0-9]+(?:(?:[ ()./-]{1,2}|\[\.\])[0-9]+)*", text):
+        groups = [group.span() for group in re.compile("[0-9]+").finditer(text, *run.span())]
+        for first, (start, _) in enumerate(groups):
+            for count, (_, end) in enumerate(groups[first : first + 7], start=1):
+                n_digits = len(re.findall("[0-9]", text[start:end]))
+                if count == 4 and n_digits <= 12 and text.count(".", start, end) == 3:
+                    found.append(Span("ip", start, end))
+                if 13 <= n_digits <= 19:
+                    found.append(Span("card", start, end))
+                if 7 <= n_digits <= 15:
+                    found.append(Span("phone", re.search(r"[+(]{0,2}\Z", text[:start]).start(), end))
+    return found
+
 
 def plain_spans(text: str) -> list[tuple]:
     def is_valid(kind: str, value: str) -> bool:
@@ -51,6 +73,18 @@ def test_strict_spans_equal_the_plain_patterns(text):
     assert strict_spans(text) == plain_spans(text)
 
 
+@given(st.lists(st.lists(NUMBER_PIECES, max_size=25).map("".join), max_size=3))
+@settings(deadline=None, database=None, max_examples=1500)
+def test_features_from_prefix_sums_equal_those_of_each_candidate_alone(texts):
+    found = [
+        (number, batch.span(row), batch.features[row].tolist())
+        for batch in candidates_in(texts)
+        for row, number in enumerate(batch.texts)
+    ]
+    expected = [(n, span, features_of(text, span)) for n, text in enumerate(texts) for span in plain_candidates(text)]
+    assert sorted(found) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
