@@ -90,7 +90,8 @@ def test_hundreds_of_small_sources_do_not_crowd_out_a_large_one(spark):
     mixture = schedule_sources(documents, weights_of(spark, list(targets.items()))).where("selected").collect()
     served = Counter(row.source for row in mixture)
     assert len(mixture) == 7500 and all(abs(served[source] - 7500 * target) < 1 for source, target in targets.items())
-    assert all((row.target, row.share) == pytest.approx((targets[row.source], served[row.source] / 7500)) for row in mixture)
+    for row in mixture:
+        assert (row.target, row.share) == pytest.approx((targets[row.source], served[row.source] / 7500))
 
 
 def test_odd_rows_and_odd_weights(spark):

@@ -78,7 +78,8 @@ def test_odd_rows_and_ties_rank_alike_however_the_work_is_divided(spark, shard_p
     items = [*((f"q{number}", text) for number, text in enumerate(asked)), ("q3", "la"), ("q3", "x"), (None, "x")]
     index = build_index(documents_of(spark, documents).coalesce(1), shard_postings=shard_postings)
     assert (index.where(index.term == ROSTER).count() > 1) == (shard_postings == 1)
-    assert sorted(search(index, items_of(spark, items), 10, block_terms).collect()) == plain_ranking(documents, items, 10)
+    found = search(index, items_of(spark, items), 10, block_terms)
+    assert sorted(found.collect()) == plain_ranking(documents, items, 10)
 
 
 def test_a_term_of_every_document_weighs_nothing(spark):

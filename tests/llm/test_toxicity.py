@@ -1,15 +1,17 @@
 """The random field against an enumeration of all taggings, and the tagger on held-out documents."""
 
 import os
-from itertools import product
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from claimsieve.llm import queries
+from claimsieve.llm import queries, toxicity
 from claimsieve.llm.chain_crf import ChainCrf, Chains
-from claimsieve.llm.sampling import SampleBound, labelled_sample
+from claimsieve.llm.sampling import SampleBound, held_out, labelled_sample
 from claimsieve.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, words
 
@@ -21,6 +23,13 @@ def labels_of(spark, labels: list):
     return spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
 
 
+def plain_marginals(field: ChainCrf, features: np.ndarray) -> np.ndarray:
+    taggings = np.array(list(product((0, 1), repeat=features.shape[1])))
+    scores = taggings @ (field.weights[features].sum(axis=0) + field.bias)
+    likelihoods = np.exp(scores + field.transition * (taggings[:, 1:] & taggings[:, :-1]).sum(axis=1))
+    return likelihoods @ taggings / likelihoods.sum()
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     random, texts, labels = Random(1), [], [int(number % 5 == 0) for number in range(500)]
@@ -36,16 +45,33 @@ def test_marginals_equal_the_sum_over_all_taggings():
     random = np.random.default_rng(0)
     field, sizes = ChainCrf(random.normal(0, 2, 50), bias=-1.0, transition=2.5), random.integers(1, 9, 60)
     chains = [random.integers(50, size=(2, size)) for size in sizes]
-    expected = []
-    for features in chains:
-        taggings = np.array(list(product((0, 1), repeat=features.shape[1])))
-        scores = taggings @ (field.weights[features].sum(axis=0) + field.bias)
-        likelihoods = np.exp(scores + field.transition * (taggings[:, 1:] & taggings[:, :-1]).sum(axis=1))
-        expected += list(likelihoods @ taggings / likelihoods.sum())
+    expected = np.concatenate([plain_marginals(field, features) for features in chains])
     opens = np.concatenate([np.arange(size) == 0 for size in sizes])
     np.testing.assert_allclose(field.marginals(Chains(np.hstack(chains), opens)), expected)
 
 
+def test_scores_and_spans_follow_from_the_sum_over_all_taggings(spark, tagger):
+    random = Random(3)
+    texts = [" ".join(random.choices([*INSULTS, *words(random, 12, 500)], k=random.randint(1, 10))) for _ in range(80)]
+    for row in score_toxicity(documents_of(spark, texts), tagger).collect():
+        marginals = plain_marginals(tagger.field, toxicity._chains(toxicity._words(pa.array([row.text]))).features)
+        total = (marginals**2).sum()
+        summary = [1, -np.log(1.001 - marginals.max()), np.log1p(total), np.log1p(100 * total / (len(marginals) + 50))]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-(summary @ tagger.aggregation))), abs=1e-4)
+        runs = groupby(zip(row.text.split(), marginals), lambda token: token[1] >= 0.3)
+        offending = [" ".join(word for word, _ in run) for is_toxic, run in runs if is_toxic]
+        assert [row.text[span.start : span.end] for span in row.toxic_spans] == offending
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    documents, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = labels.withColumn("toxic", F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    before, after = (by_id(queries.toxicity_scores(spark, folder)) for folder in (sample_dir, str(tmp_path)))
+    assert before == after
+
+
 def test_spans_are_in_code_points_and_cover_unseen_forms(spark, tagger):
     texts = ["é😀 w1 BLORG, zankleface! w2 w3 zanklenose", "w1 " * 20_000 + "blorg w2 zanklebag"]
     found = by_id(score_toxicity(documents_of(spark, texts), tagger))

@@ -27,8 +27,8 @@ def pages_of(spark, rows: list[tuple]):
 
 
 def record(kind: str, content_type: str, block: bytes) -> bytes:
-    fields = f"warc-type:{kind}\r\nX-Note: é\r\n folded\r\nContent-Type: {content_type}\r\ncontent-length:  {len(block)}"
-    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    fields = f"warc-type:{kind}\r\nX-Note: é\r\n folded\r\nContent-Type: {content_type}"
+    return f"WARC/1.0\r\n{fields}\r\ncontent-length:  {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def contents(records) -> Counter:
