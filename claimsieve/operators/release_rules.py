@@ -7,7 +7,7 @@ from claimsieve.functions.codes import is_site_code
 from claimsieve.functions.text import folded
 from claimsieve.operators.claims import SCHEME_KEY, keyed_rows
 from claimsieve.operators.patterns import pattern_join
-from claimsieve.operators.relational import keep_best
+from claimsieve.operators.relational import keep_best, union_ragged
 
 CONSIDER = "Consider"
 NOT_CONSIDER = "Not Consider"
@@ -43,9 +43,7 @@ def resolve_release_rules(rule_matches: DataFrame) -> DataFrame:
 
     A rule that keeps the scheme out of the mid-month payout wins, so that a doubt never pays early.
     """
-    holds_back = _flag("fortnight_flag").eqNullSafe(NOT_CONSIDER)
-    order = [holds_back.desc(), *[F.asc_nulls_last(column) for column in RULE_COLUMNS]]
-    return keep_best(rule_matches, SCHEME_KEY, order).select(
+    return _deciding_rules(rule_matches).select(
         *SCHEME_KEY,
         "pattern",
         "brand_type",
@@ -56,6 +54,17 @@ def resolve_release_rules(rule_matches: DataFrame) -> DataFrame:
     )
 
 
+def release_rule_usage(rule_matches: DataFrame, release_rules: DataFrame) -> DataFrame:
+    """Each distinct rule, with the number of periods' claimed schemes that it `matched` and that it `decided`.
+
+    A rule that matched none is unused. One that matched some and decided none is always overruled.
+    """
+    matches = rule_matches.where("pattern IS NOT NULL").distinct()
+    tallies = (matches.withColumn("matched", F.lit(1)), _deciding_rules(matches).withColumn("decided", F.lit(1)))
+    counts = [F.count(name).alias(name) for name in ("matched", "decided")]
+    return union_ragged(release_rules.select(*RULE_COLUMNS), *tallies).groupBy(*RULE_COLUMNS).agg(*counts)
+
+
 def unmatched_codes(resolved_rules: DataFrame) -> DataFrame:
     """The periods and claimed codes that no rule matches."""
     return resolved_rules.where("pattern IS NULL").select(SCHEME_KEY)
@@ -68,6 +77,12 @@ def propose_site_rules(resolved_rules: DataFrame) -> DataFrame:
     return codes.select("scheme_code", *map(F.lit, terms)).toDF(*RULE_COLUMNS)
 
 
+def _deciding_rules(rule_matches: DataFrame) -> DataFrame:
+    holds_back = _flag("fortnight_flag").eqNullSafe(NOT_CONSIDER)
+    order = [holds_back.desc(), *[F.asc_nulls_last(column) for column in RULE_COLUMNS]]
+    return keep_best(rule_matches, SCHEME_KEY, order)
+
+
 def _flag(column: str) -> Column:
     typed = folded(column)
     return F.when(typed == CONSIDER.upper(), CONSIDER).when(typed == NOT_CONSIDER.upper(), NOT_CONSIDER)

@@ -97,7 +97,7 @@ def original_goods(document_lines: DataFrame, returned: DataFrame) -> DataFrame:
 def remaining_baskets(
     originals: DataFrame, returned: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms
 ) -> DataFrame:
-    """The baskets that the original claims fill from `goods`, less the period's returns. Untouched ones are left out."""
+    """The original claims' baskets of `goods`, less the period's returns. Untouched originals are left out."""
     came_back = (
         _by_original(returned)
         .groupBy(_RETURNED_KEY)

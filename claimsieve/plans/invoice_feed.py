@@ -74,6 +74,12 @@ class InvoiceFeed:
         log.info("Stored the invoice lines of %s, and rewrote the headers of %s", period, ", ".join(reached))
         return reached
 
+    def deliver_missing(self, lines: DataFrame) -> None:
+        """Deliver, one after another, each period of `lines` that is not stored yet."""
+        periods = {period for (period,) in lines.select("period").distinct().collect()}
+        for period in sorted(periods - set(self._lines.periods())):
+            self.deliver(period, lines.where(F.col("period") == period))
+
     def input_tables(self, other_lines: DataFrame) -> dict[str, DataFrame]:
         """The tables for `Inputs`. Of `other_lines`, only the periods count that were never delivered."""
         unloaded = other_lines.where(~F.col("period").isin(self._lines.periods()))

@@ -8,9 +8,11 @@ from claimsieve.operators.claims import AUDIT_KEY, SCHEME_KEY
 from claimsieve.operators.relational import lookup
 from claimsieve.plans import jobs
 from claimsieve.plans.audit import AuditPlan
+from claimsieve.plans.invoice_feed import InvoiceFeed
 from claimsieve.run_window import RunWindow
 from claimsieve.session import side_by_side
 from claimsieve.sources.inputs import Inputs
+from claimsieve.sources.warehouse import Warehouse
 
 FEBRUARY_HOLD = SchemeSelection(
     "202402", patterns=("%MRI",), exceptions=("LTR2401N00000108_MRI",), codes=("LTR2401N00000102", "LTT2401N00000104")
@@ -66,6 +68,20 @@ def claim_ledger(
     return jobs.LEDGER.run_alone(spark, data_dir, window, warehouse, rules)
 
 
+def ledger_from_feed(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-04-01",
+    end: str = "2024-04-30",
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
+) -> DataFrame:
+    """Store the periods of the billing feed that the warehouse lacks, and build one ledger on the stored headers."""
+    store = Warehouse(spark, warehouse)
+    InvoiceFeed(store).deliver_missing(Inputs(spark, data_dir).invoice_lines)
+    return claim_ledger(spark, data_dir, RunWindow.between(start, end), store.root, rules)
+
+
 def fortnight_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as it stood at each mid-month payout, which the month-end run replaces."""
     return AuditPlan(Inputs(spark, data_dir), RunWindow().first_half()).claim_ledger

@@ -8,7 +8,7 @@ from claimsieve.config import AuditRules
 from claimsieve.operators import reports, statement
 from claimsieve.plans import jobs, months
 from claimsieve.plans.audit import AuditPlan
-from claimsieve.plans.close import close_months, run_close, stored_payouts
+from claimsieve.plans.close import close_history, close_months, run_close, stored_payouts
 from claimsieve.queries.ledger import FEBRUARY_HOLD
 from claimsieve.queries.rates import PRICE_RESET_SCHEMES
 from claimsieve.queries.returns import FEBRUARY_WAIVER
@@ -132,10 +132,10 @@ def month_end_close(
 ) -> DataFrame:
     """Run every job of the month-end payout, and return the control totals of what was stored.
 
-    The mid-month close runs first, unless the warehouse holds its summaries already.
+    The mid-month close runs first, unless the warehouse holds a finished one.
     """
     inputs, store, window = Inputs(spark, data_dir), Warehouse(spark, warehouse), RunWindow.between(start, end)
-    if not store.table(jobs.FORTNIGHT_SITES.table).exists(window.period):
+    if not close_history(store).as_of().table(jobs.FORTNIGHT_SITES.table).exists(window.period):
         run_close(inputs, store, window.first_half(), rules)
     return run_close(inputs, store, window, rules)
 

@@ -106,6 +106,12 @@ def approval_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.approval_status(claimed, inputs.scheme_sheets, inputs.scheme_master)
 
 
+def release_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claimed schemes each release rule matches and decides, to find the rules that can go."""
+    plan = AuditPlan(Inputs(spark, data_dir))
+    return release_rules.release_rule_usage(plan.written("rule_matches"), plan.inputs.release_rules)
+
+
 def approved_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates, products, levels and dates of claimed schemes on which the approval sheets and the master differ."""
     plan = AuditPlan(Inputs(spark, data_dir))

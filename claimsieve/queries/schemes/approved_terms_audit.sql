@@ -15,7 +15,8 @@ WITH approvals AS (
     SELECT period, scheme_code, 'rate' AS term, piece::DOUBLE::VARCHAR AS value
     FROM (SELECT *, trim(unnest(string_split(applicable_perc, ',')), ' ') AS piece FROM approvals)
     WHERE piece SIMILAR TO '\d+(\.\d+)?'
-    UNION SELECT period, scheme_code, 'product', upper(trim(unnest(string_split(base_condition_product_list, ',')), ' '))
+    UNION SELECT period, scheme_code, 'product',
+                 upper(trim(unnest(string_split(base_condition_product_list, ',')), ' '))
     FROM approvals
     UNION SELECT period, scheme_code, 'level', upper(trim(base_condition_product_level, ' ')) FROM approvals
     UNION SELECT period, scheme_code, 'start', first_day::VARCHAR FROM approvals

@@ -104,7 +104,7 @@ class Version:
     def table(self, name: str) -> PastTable:
         """The table `name`."""
         current, later = self.warehouse.table(name), self.replaced_by
-        unchanged = {period: current for period in current.periods() if period not in later}
+        unchanged = {period: current for period in current.months() if period not in later}
         kept = {period: run.folder.table(name) for period, run in later.items() if period in run.kept.get(name, ())}
         return PastTable(unchanged | kept)
 

@@ -47,7 +47,8 @@ SCHEMAS = {
     "branches": "branch_id string, site string, distributor_id string, distributor_name string",
 }
 
-_HEADER = "key_hash bigint, invoice_id string, retailer_id string, invoice_date date, channel string, sub_channel string"
+_HEADER = """key_hash bigint, invoice_id string, retailer_id string,
+    invoice_date date, channel string, sub_channel string"""
 _LINE_SUMS = f"line_count bigint, gross {TOTAL}, tax {TOTAL}, net {TOTAL}"
 
 # Tables that a warehouse may hold, and that the audit can do without.

@@ -187,7 +187,11 @@ def test_a_month_load_stops_at_the_first_faulty_or_missing_kind(spark, warehouse
         found = loads.load_month(root, date(2024, month, 9), Inputs(spark, data).scheme_sheets, warehouse)
         return [(one.status, one.file_count, one.stored_rows, one.reason and one.reason[:30]) for one in found]
 
-    assert outcomes(3) == [("missing", 0, 0, "Mar-24 has no such file"), ("skipped", 0, 0, None), ("skipped", 1, 0, None)]
+    assert outcomes(3) == [
+        ("missing", 0, 0, "Mar-24 has no such file"),
+        ("skipped", 0, 0, None),
+        ("skipped", 1, 0, None),
+    ]
     assert outcomes(4) == [
         ("loaded", 1, 2, None),
         ("refused", 1, 1, "Apr-24/Dime.xlsx is unreadable"),

@@ -1,6 +1,7 @@
 """The register of holds, waivers and listed schemes."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -31,7 +32,7 @@ def test_entries_select_codes_exactly_and_only_for_their_own_period_and_action(s
         ]
     )
     codes = ["A_MRI", "B_MRI", "C_MRI", "CXMRI", "a_mri", "A_MRI ", "A%", "I"]
-    schemes = literal_table(spark, [(p, c) for p in (FEBRUARY, MARCH) for c in codes], "period string, scheme_code string")
+    schemes = literal_table(spark, product((FEBRUARY, MARCH), codes), "period string, scheme_code string")
     found = scheme_overrides(schemes, register.entries())
     assert found.count() == 2 * len(codes)
     assert rows_of(found.where("held OR waived OR listed")) == [
@@ -78,7 +79,8 @@ def test_months_close_together_under_their_own_overrides_and_keep_them(spark, wa
         days = {f"early {month}": f"2024-{month}-05", f"returned {month}": f"2024-{month}-20"}
         sold += [line(invoice, day=day) for invoice, day in days.items()]
         came_back.append(return_line(f"back {month}", f"returned {month}", 5, f"2024-{month}-25"))
-        claims += [*(claim(name, 200, day) for name, day in days.items()), claim(f"back {month}", -50, f"2024-{month}-25")]
+        claims += [claim(invoice, 200, day) for invoice, day in days.items()]
+        claims.append(claim(f"back {month}", -50, f"2024-{month}-25"))
     inputs = inputs_of(
         spark,
         tmp_path / "tables",

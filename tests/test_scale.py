@@ -120,7 +120,8 @@ def test_both_cycles_join_claims_and_summed_goods_where_they_lie(spark, messy_di
 def test_a_hot_invoice_spreads_over_the_buckets(spark, tmp_path):
     repeated = [line("hot", product_id=f"P{number % 5}") for number in range(2000)]
     placeholder = [line("unknown", retailer_id=f"R{number}") for number in range(2000)]
-    inputs = inputs_of(spark, tmp_path, lines=[*repeated, *placeholder, *(line(f"I{number}") for number in range(2000))])
+    ordinary = [line(f"I{number}") for number in range(2000)]
+    inputs = inputs_of(spark, tmp_path, lines=repeated + placeholder + ordinary)
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         goods = AuditPlan(inputs).written("sold_goods")
     sizes = [size for _, size in goods.groupBy("_metadata.file_name").count().collect()]

@@ -122,14 +122,16 @@ def test_a_wrong_channel_raises_one_alert(spark, landing, warehouse, tmp_path):
 
 
 def test_a_batch_reads_only_the_buckets_of_channels_that_it_names(spark, landing, warehouse, tmp_path):
-    lines = [line(f"I{number}", day=f"2024-0{month}-05", customer_type="Kiosk") for number in range(99) for month in (3, 4)]
+    days = ("2024-03-05", "2024-04-05")
+    lines = [line(f"I{number}", day=day, customer_type="Kiosk") for number in range(99) for day in days]
     at_rest = inputs_of(spark, tmp_path / "at rest", lines=lines, scheme_sheets=[sheet_row()])
     table = warehouse.snapshot("alerts")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(lookups, "scratch_path", lambda *_: str(tmp_path / "lookup"))
         writer = claims.alert_wrong_channels(landing.stream("claims"), at_rest, table, buckets=8)
     files = list(tmp_path.glob("lookup/*/*/*.parquet"))
-    others = [path for path in files if "=202403" in str(path) or "I7" not in pq.read_table(path)["invoice_id"].to_pylist()]
+    invoices = {path: pq.read_table(path)["invoice_id"].to_pylist() for path in files if "=202404" in str(path)}
+    others = [path for path in files if "I7" not in invoices.get(path, ())]
     assert (len(files), len(others)) == (16, 15)
     # Deliberately corrupted, so that reading any other bucket would fail.
     for path in others:
