@@ -20,6 +20,8 @@ from claimsieve.llm.words import cut, flatten
 
 # The protocol buffer `normalizer_spec { add_dummy_prefix: false }`. Appended to a model, it overrides that field.
 _NO_LEADING_BLANK = b"\x1a\x02\x18\x00"
+# About 300 MB for each Python worker. A forgotten piece costs the work of two tokenizers.
+_REMEMBERED_PIECES = 1_600_000
 
 
 class Tokens(NamedTuple):
@@ -67,7 +69,7 @@ class _PairEncoder(Encoder):
     """Cuts texts where neither tokenizer merges, and remembers the ids of both for each distinct piece."""
 
     def __init__(self, pair: TokenizerPair) -> None:
-        super().__init__(json.dumps(json.loads(pair.vocabulary) | {"added_tokens": []}))
+        super().__init__(json.dumps(json.loads(pair.vocabulary) | {"added_tokens": []}), _REMEMBERED_PIECES)
         self._pieces = SentencePieceProcessor(model_proto=pair.piece_model + _NO_LEADING_BLANK)
         a_bytes, b_bytes = token_bytes(self.tokenizer), _piece_bytes(self._pieces)
         self._spellings = pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary())

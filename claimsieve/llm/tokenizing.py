@@ -17,7 +17,6 @@ from tokenizers import Tokenizer
 from claimsieve.llm.batches import offsets_of
 from claimsieve.llm.words import cut, flatten
 
-_REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED = 48
 # The bytes with which a whitespace character beyond ASCII can start in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -51,7 +50,7 @@ class Encoder:
     tokenizer. Other tokenizers get whole texts.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, remembered_pieces: int = 500_000) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -60,6 +59,7 @@ class Encoder:
         self._starts_word = _word_starters(json.loads(vocabulary))
         self._is_byte_level = bool(self._starts_word.any())
         self._merge = self.tokenizer.model.tokenize
+        self._capacity = remembered_pieces
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +86,9 @@ class Encoder:
 
     def _encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
         """The ids of each piece, as the bytes of unsigned 32-bit integers."""
-        if len(self._known) > _REMEMBERED_PIECES:
+        if len(self._known) > self._capacity:
             # Frequent pieces are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         encoded = list(map(self._known.get, pieces))
         for number in [number for number, ids in enumerate(encoded) if ids is None]:
             piece = pieces[number]
