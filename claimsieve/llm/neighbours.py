@@ -40,6 +40,7 @@ _TASK = ("dims", "shard", "block")
 # How many vector components a task gathers at once. They should fit the processor's cache.
 _GATHERED = 1 << 17
 _QUERIES_AT_ONCE, _EXPANDED_AT_ONCE = 128, 8
+_LEAST_BEAM, _BEAM_PER_COMPONENT = 320, 5
 
 
 @dataclass(frozen=True)
@@ -93,11 +94,12 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     return NeighbourGraph(linked, n_shards, settings)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 320) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int | None = None) -> DataFrame:
     """The `k` best rows found for each query (vec_id, embedding): `query_id`, `rank`, `vec_id`, `score`.
 
     A walk keeps the `beam` best nodes that it has seen, and ends when it has visited the neighbours of
-    them all. A wider beam finds more. The score is the inner product of the original vectors in double
+    them all. A wider beam finds more, and longer vectors need one: by default it is five times their
+    length, and 320 at least. The score is the inner product of the original vectors in double
     precision. Ties go to the smaller id, and a query never finds its own id. Queries that could not be
     indexed get no rows, and repeated ones count once.
     """
@@ -114,13 +116,13 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     return spark.read.schema("query_id long, rank int, vec_id long, score double").parquet(folder)
 
 
-def _search_wave(graph: NeighbourGraph, queries: DataFrame, blocks: range, k: int, beam: int) -> DataFrame:
+def _search_wave(graph: NeighbourGraph, queries: DataFrame, blocks: range, k: int, beam: int | None) -> DataFrame:
     """The results for the queries of some blocks."""
     visits = queries.where(F.col("block").isin(*blocks)).select("*", _each("shard", range(graph.n_shards)))
     shards = graph.nodes.select("*", _each("block", blocks))
 
     def walk(shard_nodes, block_queries):
-        return _search_shard(shard_nodes, block_queries, k + 1, max(beam, k + 1))
+        return _search_shard(shard_nodes, block_queries, k + 1, beam)
 
     hits = shards.groupBy(*_TASK).cogroup(visits.groupBy(*_TASK)).applyInArrow(walk, from_arrow_schema(_HITS))
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -273,11 +275,12 @@ def _by_node(
     return pa.table(lists, _EDGES).filter(n_out + n_in > 0)
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int | None) -> pa.Table:
     """For each query, the `count` nodes of its final beam with the highest exact scores."""
     if not len(nodes) or not len(queries):
         return _HITS.empty_table()
     shard = _Shard(nodes)
+    beam = max(beam or max(_LEAST_BEAM, _BEAM_PER_COMPONENT * shard.vectors.shape[1]), count)
     around = shard.adjacency(np.arange(len(nodes)), shard.nodes["around"])
     hits = []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):

@@ -4,10 +4,12 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimsieve.llm import queries
 from claimsieve.llm.neighbours import GraphSettings, build_graph, search_graph
+from claimsieve.sources.staging import materialize
 from tests.llm.corpus import with_clashes
 
 
@@ -44,6 +46,16 @@ def test_recall_over_several_shards_with_uneven_norms_and_a_dense_cluster(spark)
     assert recall_of(search_graph(graph, vectors.where("vec_id % 20 = 0")).collect(), dict(rows)) > 0.9
 
 
+def test_recall_in_a_full_shard_of_long_vectors_without_structure(spark):
+    matrix = np.random.default_rng(3).normal(size=(30_000, 128)).astype(np.float32)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}))
+    vectors, asked = materialize(vectors, "vectors"), np.arange(0, len(matrix), 100)
+    found = search_graph(build_graph(vectors), vectors.where("vec_id % 100 = 0")).collect()
+    best = dict(zip(asked, np.argsort(matrix[asked] @ matrix.T)[:, -21:-1]))
+    assert sum(row.vec_id in best[row.query_id] for row in found) / (20 * len(asked)) > 0.9
+
+
 def test_descent_turns_random_neighbours_into_near_ones(spark):
     matrix = np.random.default_rng(1).normal(size=(2000, 6))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
