@@ -130,7 +130,7 @@ def _report_verdicts(plan: AuditPlan, _: Warehouse) -> None:
 
 
 def _deliver_site_report(plan: AuditPlan, warehouse: Warehouse) -> None:
-    folder = warehouse.path(f"reports/sites_{'fortnight' if plan.window.fortnight else 'monthly'}")
+    folder = warehouse.path(f"reports/sites_{plan.window.cycle}")
     deliver_by_month(site_report(plan.site_summary), folder, SITE_KEY, plan.periods)
 
 

@@ -2,7 +2,7 @@
 
 Unless a query takes dates, every calendar month is audited as a run of its own. Queries that store
 a table take a `warehouse` folder; without one they write to a scratch folder of the application.
-The audits among them read the sheets, products and release rules that were loaded into that folder.
+The audits among them read the lists, masters, overrides and billing lines that this folder holds.
 
 Beside most queries lies a `.sql` file that states the same result independently, in plain SQL.
 See `claimsieve.queries.definitions`.
