@@ -17,7 +17,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ ROSTER = ""
 _INDEX_COLUMNS = "shard long, term string, n_docs int, docs array<int>, impacts array<int>, doc_ids array<long>"
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FULL_IMPACT = 1_000_000
+_POSTINGS_PER_BATCH = 1 << 15
 
 
 def terms_of(text: Column | str) -> Column:
@@ -79,14 +80,14 @@ class _Scale:
 
 
 class _Postings(NamedTuple):
-    """The documents and distinct terms of a slice, and for each pair of them that occurs, how often it does."""
+    """The documents and distinct terms of a slice, and the impact of each pair of them that occurs."""
 
     doc_ids: np.ndarray
-    lengths: np.ndarray
+    least_impacts: np.ndarray
     vocabulary: pa.Array
     docs: np.ndarray
     terms: np.ndarray
-    frequencies: np.ndarray
+    impacts: np.ndarray
 
 
 def _count_terms(piece: pa.RecordBatch) -> Columns:
@@ -94,61 +95,64 @@ def _count_terms(piece: pa.RecordBatch) -> Columns:
     return {"n_documents": [np.count_nonzero(lengths)], "n_terms": [lengths.sum()]}
 
 
-def _postings(piece: pa.RecordBatch) -> _Postings:
+def _postings(piece: pa.RecordBatch, scale: _Scale) -> _Postings:
     words = Words(pc.ascii_lower(piece["text"]), LETTERS_AND_DIGITS)
     coded = words.strings(np.arange(len(words))).dictionary_encode()
     indexed = np.flatnonzero(words.counts)
     lengths = words.counts[indexed]
     occurrences = np.repeat(np.arange(len(indexed)) << 32, lengths) | coded.indices.to_numpy()
     pairs, frequencies = np.unique(occurrences, return_counts=True)
-    narrow = (values.astype(np.int32) for values in (pairs >> 32, pairs, frequencies))
-    return _Postings(piece["doc_id"].to_numpy()[indexed], lengths, coded.dictionary, *narrow)
+    docs, terms, dampings = (pairs >> 32).astype(np.int32), pairs.astype(np.int32), scale.dampings(lengths)
+    least, impacts = _impacts(np.ones_like(dampings), dampings), _impacts(frequencies, dampings[docs])
+    return _Postings(piece["doc_id"].to_numpy()[indexed], least, coded.dictionary, docs, terms, impacts)
 
 
 def _shards(pieces: Iterator[pa.RecordBatch], scale: _Scale, shard_postings: int) -> Iterator[Columns]:
     names = count(TaskContext.get().partitionId() << 32)
     waiting, n_waiting = [], 0
-    for postings in map(_postings, pieces):
-        waiting.append(postings)
-        n_waiting += len(postings.docs)
+    for piece in pieces:
+        waiting.append(_postings(piece, scale))
+        n_waiting += len(waiting[-1].docs)
         if n_waiting >= max(shard_postings, 1):
-            yield from _shard(next(names), waiting, scale)
+            yield from _shard(next(names), waiting)
             waiting, n_waiting = [], 0
     if n_waiting:
-        yield from _shard(next(names), waiting, scale)
+        yield from _shard(next(names), waiting)
 
 
-def _shard(name: int, slices: list[_Postings], scale: _Scale) -> Iterator[Columns]:
+def _shard(name: int, slices: list[_Postings]) -> Iterator[Columns]:
     """The roster of one shard, and then its lists."""
-    doc_ids, lengths, vocabularies, docs, terms, frequencies = zip(*slices)
-    coded = pa.concat_arrays(vocabularies).dictionary_encode()
-    terms = coded.indices.to_numpy()[_numbered_through(terms, vocabularies)]
+    doc_ids, least_impacts, vocabularies, docs, terms, impacts = zip(*slices)
     by_id = np.argsort(np.concatenate(doc_ids))
-    docs = np.argsort(by_id).astype(np.int32)[_numbered_through(docs, doc_ids)]
-    dampings = scale.dampings(np.concatenate(lengths)[by_id])
     yield {
         "shard": [name],
         "term": [ROSTER],
         "n_docs": [len(by_id)],
         "docs": [[]],
-        "impacts": [_impacts(np.ones_like(dampings), dampings)],
+        "impacts": [np.concatenate(least_impacts)[by_id]],
         "doc_ids": [np.concatenate(doc_ids)[by_id]],
     }
-    impacts = _impacts(np.concatenate(frequencies, dtype=np.int64), dampings[docs])
-    order, sizes = np.argsort(terms * np.int64(_FULL_IMPACT + 1) - impacts), np.bincount(terms)
-    yield {
-        "shard": np.full(len(sizes), name),
-        "term": coded.dictionary,
-        "n_docs": sizes,
-        "docs": lists_of(sizes, docs[order]),
-        "impacts": lists_of(sizes, impacts[order]),
-        "doc_ids": pa.nulls(len(sizes), pa.list_(pa.int64())),
-    }
+    coded, impacts = pa.concat_arrays(vocabularies).dictionary_encode(), np.concatenate(impacts)
+    terms = coded.indices.to_numpy()[_numbered_through(terms, vocabularies)]
+    sizes, order = np.bincount(terms), np.argsort(terms * np.int64(_FULL_IMPACT + 1) - impacts)
+    docs = np.argsort(by_id).astype(np.int32)[_numbered_through(docs, doc_ids)]
+    offsets = offsets_of(sizes)
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // _POSTINGS_PER_BATCH, prepend=-1))
+    for first, end in pairwise([*firsts, len(sizes)]):
+        places = order[offsets[first] : offsets[end]]
+        yield {
+            "shard": np.full(end - first, name),
+            "term": coded.dictionary[first:end],
+            "n_docs": sizes[first:end],
+            "docs": lists_of(sizes[first:end], docs[places]),
+            "impacts": lists_of(sizes[first:end], impacts[places]),
+            "doc_ids": pa.nulls(end - first, pa.list_(pa.int64())),
+        }
 
 
 def _numbered_through(numbers: tuple[np.ndarray, ...], items: tuple) -> np.ndarray:
     """Numbers that count within the `items` of each slice, as numbers that count through those of all."""
-    return np.concatenate([own + first for own, first in zip(numbers, offsets_of(list(map(len, items))))])
+    return np.concatenate([own + first for own, first in zip(numbers, accumulate(map(len, items), initial=0))])
 
 
 def _impacts(frequencies: np.ndarray, dampings: np.ndarray) -> np.ndarray:
