@@ -4,10 +4,11 @@ NN-descent (Dong et al., 2011) starts from random neighbours. In each pass Spark
 with itself to find the neighbours of neighbours, and every node keeps the best of them. Edges travel
 as one bounded list per node, so a node that is everyone's neighbour weighs no more than any other.
 
-Vectors are dealt at random into shards of bounded size, each with a graph of its own. Hence a
-cluster of similar vectors is spread evenly, and a walk never leaves its task. Blocks of queries
-visit every shard, and the best results of all shards are merged. They do so in waves, each stored
-before the next starts, so the scratch space does not grow with the number of queries.
+Vectors are laid out in regions of similar direction, and a crowded region is dealt at random into
+several shards. Each shard has a bounded size and a graph of its own, so a walk never leaves its task.
+A query visits only its closest regions, as many as a sample of the queries shows to be needed, and the
+best results of their shards are merged. Visits run in waves, each stored before the next starts, so
+the scratch space does not grow with the number of queries.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimsieve.llm.batches import lists_of, offsets_of, prepare_executors, ranges, structs_of
+from claimsieve.llm.vector_layout import Layout, matrix_of
 from claimsieve.session import release_unused
 from claimsieve.sources.staging import materialize, materialize_result, scratch_path
 
@@ -29,6 +31,7 @@ from claimsieve.sources.staging import materialize, materialize_result, scratch_
 _EDGES = pa.schema(
     {
         "dims": pa.int32(),
+        "shard": pa.int32(),
         "vec_id": pa.int64(),
         "nearest": pa.list_(pa.int64()),
         "n_new": pa.int64(),
@@ -36,7 +39,8 @@ _EDGES = pa.schema(
     }
 )
 _HITS = pa.schema({"query_id": pa.int64(), "copies": pa.list_(pa.int64()), "score": pa.float64()})
-_TASK = ("dims", "shard", "block")
+_SHARD = ["dims", "shard"]
+_TASK = (*_SHARD, "block")
 # How many vector components a task gathers at once. They should fit the processor's cache.
 _GATHERED = 1 << 17
 _QUERIES_AT_ONCE, _EXPANDED_AT_ONCE = 128, 8
@@ -50,6 +54,10 @@ class GraphSettings:
     Passes end when less than `settled_share` of the edges are new. A task holds the vectors of one
     shard, and works on one of its `blocks_per_shard` or on `queries_per_block`. A search shuffles
     `blocks_per_wave` copies of the index at a time, and cannot ask for more than `max_results`.
+
+    The regions, `max_regions` at most, are fitted on `sample_per_region` vectors each. Queries visit so
+    many of them that these hold `coverage` of the exact neighbours of `measured_queries` of the queries.
+    With a `coverage` of 1 they visit all.
     """
 
     degree: int = 24
@@ -60,16 +68,26 @@ class GraphSettings:
     queries_per_block: int = 4_096
     blocks_per_wave: int = 2
     max_results: int = 100
+    max_regions: int = 512
+    sample_per_region: int = 256
+    coverage: float = 0.99
+    measured_queries: int = 256
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`nodes` has a row per distinct vector, with the ids of its `copies` and the nodes `around` it."""
+    """`nodes` has a row per distinct vector: its `region` and `shard`, its `copies` and the nodes `around` it."""
 
     nodes: DataFrame
-    n_shards: int
+    layout: Layout
+    shards_per_region: np.ndarray
     settings: GraphSettings
 
+    @property
+    def n_shards(self) -> int:
+        """The number of shards in all regions."""
+        return int(self.shards_per_region.sum())
+
 
 def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> NeighbourGraph:
     """Index every row of `vectors` (vec_id, embedding).
@@ -89,9 +107,20 @@ def build_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         .agg(F.min("vec_id").alias("vec_id"), F.collect_set("vec_id").alias("copies")),
         "vectors",
     )
-    n_shards = _n_parts(nodes.count(), settings.shard_size)
-    linked = materialize_result(vectors.sparkSession, lambda: _descend(nodes, n_shards, settings), "graph")
-    return NeighbourGraph(linked, n_shards, settings)
+    n_regions = min(_n_parts(nodes.count(), settings.shard_size), settings.max_regions)
+    layout = Layout.fit(nodes, n_regions, n_regions * settings.sample_per_region)
+    nodes = materialize(layout.place(nodes), "placed-vectors")
+    shards = np.maximum(np.rint(_rows_per_region(nodes, layout) / settings.shard_size), 1).astype(np.int64)
+    nodes = nodes.withColumn("shard", _of_region(offsets_of(shards)) + _deal("shard", _of_region(shards)))
+    linked = materialize_result(vectors.sparkSession, partial(_descend, nodes, settings), "graph")
+    return NeighbourGraph(linked, layout, shards, settings)
+
+
+def route_queries(graph: NeighbourGraph, queries: DataFrame, k: int = 20) -> DataFrame:
+    """Each query that could be indexed, once for every `region` in which its `k` best rows are sought."""
+    settings, queries = graph.settings, materialize(_usable(queries), "queries")
+    count = graph.layout.regions_needed(graph.nodes, queries, k, settings.coverage, settings.measured_queries)
+    return graph.layout.place(queries, count)
 
 
 def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int | None = None) -> DataFrame:
@@ -105,41 +134,45 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     """
     if not 0 < k <= graph.settings.max_results:
         raise ValueError(f"This index answers for 1 to {graph.settings.max_results} neighbours")
-    spark, per_wave = queries.sparkSession, graph.settings.blocks_per_wave
-    queries = materialize(_usable(queries), "queries")
-    blocks = range(_n_parts(queries.count(), graph.settings.queries_per_block))
-    queries = queries.select("*", _deal("block", len(blocks)))
+    spark, settings, visits = queries.sparkSession, graph.settings, route_queries(graph, queries, k)
+    # A region that many queries visit gets more blocks, and so more tasks.
+    blocks = -(-_rows_per_region(visits, graph.layout) // settings.queries_per_block)
+    n_waves = _n_parts(int(blocks @ graph.shards_per_region), settings.blocks_per_wave * graph.n_shards)
+    first_shard, n_shards = _of_region(offsets_of(graph.shards_per_region)), _of_region(graph.shards_per_region)
+    first_block, n_blocks = _of_region(offsets_of(blocks)), _of_region(blocks)
+    visits = visits.withColumn("block", first_block + _deal("block", n_blocks))
+    visits = visits.withColumn("shard", _each(first_shard, n_shards))
+    shards = graph.nodes.where(n_blocks > 0).withColumn("block", _each(first_block, n_blocks))
     folder = scratch_path(spark, "neighbours")
-    for first in blocks[::per_wave]:
-        _search_wave(graph, queries, blocks[first : first + per_wave], k, beam).write.parquet(folder, mode="append")
+    for wave in range(n_waves):
+        in_wave = F.col("block") % n_waves == wave
+        _search_wave(shards.where(in_wave), visits.where(in_wave), k, beam).write.parquet(folder, mode="append")
         release_unused(spark)
-    return spark.read.schema("query_id long, rank int, vec_id long, score double").parquet(folder)
+    return _ranked(spark.read.schema("query_id long, vec_id long, score double").parquet(folder), k)
 
 
-def _search_wave(graph: NeighbourGraph, queries: DataFrame, blocks: range, k: int, beam: int | None) -> DataFrame:
-    """The results for the queries of some blocks."""
-    visits = queries.where(F.col("block").isin(*blocks)).select("*", _each("shard", range(graph.n_shards)))
-    shards = graph.nodes.select("*", _each("block", blocks))
+def _search_wave(shards: DataFrame, visits: DataFrame, k: int, beam: int | None) -> DataFrame:
+    """The best that each query finds on some of its visits."""
 
     def walk(shard_nodes, block_queries):
         return _search_shard(shard_nodes, block_queries, k + 1, beam)
 
     hits = shards.groupBy(*_TASK).cogroup(visits.groupBy(*_TASK)).applyInArrow(walk, from_arrow_schema(_HITS))
+    found = hits.select("query_id", F.explode("copies").alias("vec_id"), "score")
+    return _ranked(found.where("vec_id != query_id"), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        hits.select("query_id", F.explode("copies").alias("vec_id"), "score")
-        .where("vec_id != query_id")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-        .distinct()
-    )
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _descend(nodes: DataFrame, n_shards: int, settings: GraphSettings) -> DataFrame:
-    """`nodes` with their `shard`, and with the nodes `around` them once the passes have settled."""
-    spark, blocks = nodes.sparkSession, range(settings.blocks_per_shard)
-    shard, block = _deal("shard", n_shards), _deal("block", len(blocks))
-    members = nodes.select("dims", shard, _each("block", blocks), "vec_id", "embedding", block.alias("home"))
+def _descend(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
+    """`nodes` with the nodes `around` them once the passes have settled."""
+    spark, n_blocks = nodes.sparkSession, F.lit(settings.blocks_per_shard)
+    block = _deal("block", n_blocks)
+    members = nodes.select(*_SHARD, "vec_id", "embedding", block.alias("home"))
+    members = members.withColumn("block", _each(F.lit(0), n_blocks))
 
     def start(shard_members):
         return _improve(shard_members, None, settings.degree)
@@ -152,13 +185,14 @@ def _descend(nodes: DataFrame, n_shards: int, settings: GraphSettings) -> DataFr
 
     around = store(members.groupBy(*_TASK).applyInArrow(start, from_arrow_schema(_EDGES)))
     for _ in range(settings.max_passes):
-        first_hop = around.select("dims", shard, block, F.expr("explode(array_append(around, vec_id)) AS via"))
-        second_hop = first_hop.distinct().join(around.selectExpr("dims", "vec_id AS via", "around"), ["dims", "via"])
+        via = F.expr("explode(array_append(around, vec_id)) AS via")
+        first_hop = around.select(*_SHARD, block.alias("block"), via).distinct()
+        second_hop = first_hop.join(around.selectExpr(*_SHARD, "vec_id AS via", "around"), [*_SHARD, "via"])
         tasks = members.groupBy(*_TASK).cogroup(second_hop.groupBy(*_TASK))
         around = store(tasks.applyInArrow(step, from_arrow_schema(_EDGES)))
         if (around.selectExpr("try_divide(sum(n_new), sum(n_edges))").first()[0] or 0) < settings.settled_share:
             break
-    return nodes.join(around.drop("n_new", "n_edges"), ["dims", "vec_id"], "left").select("*", shard)
+    return nodes.join(around.drop("n_new", "n_edges"), [*_SHARD, "vec_id"], "left")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -171,27 +205,32 @@ def _n_parts(n_rows: int, part_size: int) -> int:
     return max(-(-n_rows // part_size), 1)
 
 
-def _deal(name: str, n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", F.lit(name)), n_parts).cast("int").alias(name)
+def _rows_per_region(rows: DataFrame, layout: Layout) -> np.ndarray:
+    counts = dict(rows.groupBy("region").count().collect())
+    return np.array([counts.get(region, 0) for region in range(layout.n_regions)])
 
 
-def _each(name: str, parts: range) -> Column:
-    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))).alias(name)
+def _of_region(numbers: np.ndarray) -> Column:
+    return F.lit(numbers.astype(np.int32))[F.col("region")]
+
+
+def _deal(salt: str, n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id", F.lit(salt)), n_parts).cast("int")
+
+
+def _each(first: Column, count: Column) -> Column:
+    return F.explode(F.sequence(first, first + count - 1))
 
 
 def _both_directions(edges: DataFrame, degree: int) -> DataFrame:
     """The nodes `around` each node: its neighbours, and the closest `degree` whose neighbour it is."""
-    merged = edges.groupBy("dims", "vec_id").agg(
+    merged = edges.groupBy(*_SHARD, "vec_id").agg(
         *[F.flatten(F.collect_list(name)).alias(name) for name in ("nearest", "chosen_by")],
         F.sum("n_new").alias("n_new"),
     )
     closest = F.slice(F.sort_array("chosen_by", asc=False), 1, degree)["vec_id"]
     around = F.sort_array(F.array_union("nearest", closest))
-    return merged.select("dims", "vec_id", around.alias("around"), "n_new", F.size("nearest").alias("n_edges"))
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    return merged.select(*_SHARD, "vec_id", around.alias("around"), "n_new", F.size("nearest").alias("n_edges"))
 
 
 class _Shard:
@@ -200,7 +239,7 @@ class _Shard:
     def __init__(self, nodes: pa.Table) -> None:
         self.nodes = nodes.sort_by("vec_id")
         self.ids = self.nodes["vec_id"].to_numpy()
-        self.originals = _matrix(self.nodes)
+        self.originals = matrix_of(self.nodes)
         self.vectors = (self.originals / np.abs(self.originals).max()).astype(np.float32, copy=False)
 
     def adjacency(self, owners: np.ndarray, around: pa.ChunkedArray) -> np.ndarray:
@@ -267,6 +306,7 @@ def _by_node(
     closest = np.lexsort((-scores, targets))[ranges(offsets_of(n_in)[:-1], n_closest)]
     lists = {
         "dims": shard.nodes["dims"],
+        "shard": shard.nodes["shard"],
         "vec_id": shard.ids,
         "nearest": lists_of(n_out, shard.ids[targets]),
         "n_new": n_new,
@@ -285,7 +325,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int | No
     hits = []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         block = queries.slice(first, _QUERIES_AT_ONCE)
-        probes = _matrix(block).astype(np.float64)
+        probes = matrix_of(block).astype(np.float64)
         directions = (probes / np.abs(probes).max(axis=1, keepdims=True)).astype(np.float32)
         found = np.sort(_walk(shard, around, directions, beam), axis=1)
         exact = np.array([(shard.originals[row] * probe).sum(axis=1) for row, probe in zip(found, probes)])

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from claimsieve.llm import queries
-from claimsieve.llm.neighbours import GraphSettings, build_graph, search_graph
+from claimsieve.llm.neighbours import GraphSettings, build_graph, route_queries, search_graph
+from claimsieve.llm.regions import Regions
 from claimsieve.sources.staging import materialize
 from tests.llm.corpus import with_clashes
 
@@ -56,6 +57,45 @@ def test_recall_in_a_full_shard_of_long_vectors_without_structure(spark):
     assert sum(row.vec_id in best[row.query_id] for row in found) / (20 * len(asked)) > 0.9
 
 
+def clustered(n_vectors: int) -> list[tuple]:
+    """Vectors around one topic for each hundred of them."""
+    random = np.random.default_rng(5)
+    topics = random.normal(size=(n_vectors // 100, 24))
+    topics /= np.linalg.norm(topics, axis=1, keepdims=True)
+    return list(enumerate((random.choice(topics, n_vectors) + random.normal(0, 0.05, (n_vectors, 24))).tolist()))
+
+
+def test_four_times_the_vectors_cost_a_query_hardly_more_nodes(spark):
+    def nodes_in_reach(n_vectors: int) -> float:
+        rows = clustered(n_vectors)
+        vectors = materialize(vectors_of(spark, rows), "vectors")
+        graph = build_graph(vectors, GraphSettings(shard_size=1000, max_passes=2))
+        asked = vectors.where("vec_id % 20 = 0")
+        assert recall_of(search_graph(graph, asked).collect(), dict(rows)) > 0.95
+        return route_queries(graph, asked).join(graph.nodes, "region").count() / asked.count()
+
+    few, many = nodes_in_reach(4000), nodes_in_reach(16_000)
+    assert many < 1.5 * few and many < 16_000 / 6
+
+
+def test_vectors_without_structure_are_sought_in_more_regions_and_in_all_their_shards(spark):
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(3000, 32)).tolist()))
+    vectors = vectors_of(spark, [*rows, (5001, [1.0]), (5002, [2.0])])
+    graph = build_graph(vectors, GraphSettings(shard_size=250, max_regions=4, max_passes=0, queries_per_block=60))
+    assert graph.layout.n_regions == 4 and graph.n_shards >= 10
+    assert max(row["count"] for row in graph.nodes.groupBy("shard").count().collect()) < 400
+    found = search_graph(graph, vectors.where("vec_id % 20 = 0 OR vec_id = 5001")).collect()
+    assert [row for row in found if row.query_id == 5001] == [(5001, 1, 5002, 2.0)]
+    assert recall_of([row for row in found if row.query_id != 5001], dict(rows)) > 0.98
+
+
+def test_regions_of_vectors_that_all_point_one_way_or_cancel_out():
+    parallel = np.outer([1e-300, 1.0, 2.0, 1e300], [1.0, 1.0])
+    assert Regions.fit(parallel, 3).closest(parallel).tolist() == [[0]] * 4
+    opposite = np.array([[1.0, 0.0], [-1.0, 0.0]] * 40)
+    assert sorted(Regions.fit(opposite, 2).closest(opposite[:2], 1).ravel()) == [0, 1]
+
+
 def test_descent_turns_random_neighbours_into_near_ones(spark):
     matrix = np.random.default_rng(1).normal(size=(2000, 6))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
