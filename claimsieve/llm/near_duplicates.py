@@ -11,8 +11,9 @@ The pairs of a list are never all formed:
 3. Each member of a list is compared with the list's most typical member, its hub. That joins a
    family of near copies with one comparison per copy.
 4. Where members of a list are still apart, their sketches are widened to the whole set. The lists
-   then bound every overlap exactly, and only pairs within that bound and from different groups
-   are compared. So a link that does not pass through a hub is found too.
+   then bound every overlap exactly, and long ones are split further (`overlap_lists`). Only pairs
+   within that bound and from different groups are compared. So a link that does not pass
+   through a hub is found too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import Columns, identified_texts, map_slices
 from claimsieve.llm.components import connected_components
+from claimsieve.llm.overlap_lists import short_lists
 from claimsieve.llm.words import NOT_WHITESPACE, Words
 from claimsieve.operators.relational import lookup
 from claimsieve.sources.staging import materialize, materialize_result
@@ -170,14 +172,8 @@ def _pairs_across_groups(unsettled: DataFrame, suspects: DataFrame, similarity:
     """
     texts = suspects.join(unsettled, "doc_id", "left_semi").select("doc_id", "text")
     whole_sets = map_slices(texts, partial(_sketch, width=similarity.shingle_words, size=None), _SKETCH_COLUMNS)
-    percent = similarity.percent
-    entries = (
-        _inverted_lists(materialize(whole_sets, "whole-sets"))
-        .where(f"100L * remaining >= {percent} * n_shingles")
-        .withColumn("reach", F.expr(f"{100 + percent}L * remaining DIV {percent} - n_shingles"))
-        .join(unsettled, "doc_id")
-    )
-    entries = materialize(entries.drop("holders", "remaining"), "wide-entries")
+    whole_sets = materialize(whole_sets.dropDuplicates(["doc_id", "fingerprint"]), "whole-sets")
+    entries = short_lists(whole_sets, unsettled, similarity.percent)
 
     cell = ["value", "other_group_id", "other_n_shingles"]
     smaller = _as_other(entries.where("reach >= n_shingles")).withColumnRenamed("other_value", "value")

@@ -8,6 +8,7 @@ import pytest
 from claimsieve.llm import near_duplicates, queries
 from claimsieve.llm.components import connected_components
 from claimsieve.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from claimsieve.llm.overlap_lists import short_lists
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, edited, words
 
 
@@ -61,6 +62,43 @@ def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
     assert sum(compared) < 5 * len(texts)
 
 
+def templated_pages(count: int) -> list[str]:
+    """Pages of twelve paragraphs, each in one of four wordings."""
+    random = Random(5)
+    paragraphs = [[" ".join(words(random, 30)) for _ in range(4)] for _ in range(12)]
+    return [" ".join(map(random.choice, paragraphs)) for _ in range(count)]
+
+
+def test_the_pairs_of_templated_pages_grow_about_as_the_pages_do(spark, monkeypatch):
+    compared, linked = [], near_duplicates._linked
+
+    def counting(pairs, *others):
+        compared[-1] += pairs.count()
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counting)
+    for count in (2000, 500):
+        compared.append(0)
+        groups = near_duplicate_groups(documents_of(spark, templated_pages(count)))
+    assert sorted(groups.collect()) == all_pairs_groups(dict(enumerate(templated_pages(500))))
+    assert compared[0] < min(6 * compared[1], 30 * 2000)
+
+
+def test_split_lists_keep_every_similar_pair_together(spark):
+    random = Random(6)
+    slots = [[range(first, first + random.randint(0, 12)) for first in (slot, slot + 20)] for slot in range(0, 500, 50)]
+    sets = [{value for slot in slots for value in random.choice(slot)} for _ in range(400)]
+    rows = [(doc_id, len(values), b"", sorted(values)) for doc_id, values in enumerate(sets)]
+    table = spark.createDataFrame(rows, "doc_id long, n_shingles long, fingerprint binary, sketch array<long>")
+    lists = {}
+    for entry in short_lists(table, table.selectExpr("doc_id", "doc_id AS group_id"), 75).collect():
+        lists.setdefault(entry.value, []).append(entry)
+    pairs = (pair for members in lists.values() for pair in combinations(sorted(members), 2))
+    met = {(a.doc_id, b.doc_id) for a, b in pairs if a.n_shingles <= b.reach and b.n_shingles <= a.reach}
+    similar = {(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 4 * len(a & b) >= 3 * len(a | b)}
+    assert len(lists) > 2 * len(slots) and len(similar) > 500 and similar <= met
+
+
 def test_repeated_and_missing_ids_leave_one_row_with_its_own_columns(spark):
     documents = documents_of(spark, [(7, "a b c"), (7, "a b c"), (9, "A B C"), (None, "d"), (-1, None), (-1, None)])
     kept = drop_near_duplicates(documents)
