@@ -6,7 +6,7 @@ plus `transition` for each inside token that follows another. For two tags that
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -36,6 +36,25 @@ class ChainCrf:
         """For each token, the probability that it is inside a span, given its whole sequence."""
         return self._forward_backward(chains)[0]
 
+    def marginals_along(self, features: Callable[[int], np.ndarray], n_stretches: int) -> Iterator[np.ndarray]:
+        """The `marginals` of one sequence that is too long to hold, from the `features` of its stretches by number.
+
+        A first pass from the end keeps only the odds that reach each stretch from behind. No stretch may be empty.
+        """
+
+        def onward(odds: float, evidence: np.ndarray) -> np.ndarray:
+            return _filtered_odds(evidence, np.full(len(evidence), np.exp(self.transition)), odds)
+
+        from_start, from_end = 0.0, [0.0]
+        for number in range(n_stretches - 1, 0, -1):
+            from_end.append(onward(from_end[-1], self._evidence(features(number))[::-1])[-1])
+        for number in range(n_stretches):
+            evidence = self._evidence(features(number))
+            forward = onward(from_start, evidence)
+            odds = forward * onward(from_end.pop(), evidence[::-1])[::-1] / evidence
+            from_start = forward[-1]
+            yield odds / (1 + odds)
+
     def fit(self, batches: Iterable[tuple[Chains, np.ndarray]], rate: float = 1.0) -> None:
         """Take one AdaGrad step on the conditional log-likelihood of each batch's true tags."""
         squares, chain_squares = np.ones_like(self.weights), np.ones(2)
@@ -52,10 +71,14 @@ class ChainCrf:
             chain_squares += chain_gradient**2
             self.bias, self.transition = [self.bias, self.transition] + rate * chain_gradient / np.sqrt(chain_squares)
 
+    def _evidence(self, features: np.ndarray) -> np.ndarray:
+        """The odds that each token is inside, by its own features alone."""
+        scores = sum(self.weights[numbers] for numbers in features).astype(np.float64) + self.bias
+        return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE))
+
     def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """P(token is inside), and from the second token on, P(the one before is inside | it is inside)."""
-        scores = sum(self.weights[numbers] for numbers in chains.features).astype(np.float64) + self.bias
-        evidence = np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE))
+        evidence = self._evidence(chains.features)
         coupling = np.where(chains.opens, 1.0, np.exp(self.transition))
         forward = _filtered_odds(evidence, coupling)
         backward = _filtered_odds(evidence[::-1], np.roll(coupling, -1)[::-1])[::-1]
@@ -63,8 +86,8 @@ class ChainCrf:
         return odds / (1 + odds), carried / (1 + carried)
 
 
-def _filtered_odds(evidence: np.ndarray, coupling: np.ndarray) -> np.ndarray:
-    """Solve `odds[t] = evidence[t] * (1 + coupling[t] * odds[t-1]) / (1 + odds[t-1])` exactly.
+def _filtered_odds(evidence: np.ndarray, coupling: np.ndarray, before: float = 0.0) -> np.ndarray:
+    """Solve `odds[t] = evidence[t] * (1 + coupling[t] * odds[t-1]) / (1 + odds[t-1])` exactly, from `before` on.
 
     Such steps compose to a map of the same form. The tokens are folded into lanes, each lane's map is
     built, the maps carry the odds from lane to lane, and then all lanes advance side by side.
@@ -80,7 +103,7 @@ def _filtered_odds(evidence: np.ndarray, coupling: np.ndarray) -> np.ndarray:
         scale = 1 / (bottom[0] + bottom[1])
         top, bottom = top * scale, bottom * scale
     maps = np.vstack([top, bottom]).T.tolist()
-    odds = np.array(list(accumulate(maps, lambda x, m: (m[0] * x + m[1]) / (m[2] * x + m[3]), initial=0.0))[:-1])
+    odds = np.array(list(accumulate(maps, lambda x, m: (m[0] * x + m[1]) / (m[2] * x + m[3]), initial=before))[:-1])
     result = np.empty_like(evidence)
     for step in range(_LANE_TOKENS):
         odds = result[step] = evidence[step] * (1 + coupling[step] * odds) / (1 + odds)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from claimsieve.llm.batches import Columns, annotate
+from claimsieve.llm.batches import SLICE_BYTES, Columns, annotate
 from claimsieve.llm.logistic import logistic
 from claimsieve.llm.sampling import SampleBound, fit_on_sample
 from claimsieve.llm.words import flatten
@@ -27,6 +27,7 @@ TRAINING_SAMPLE = SampleBound(documents=20_000, text_bytes=8 << 20)
 
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 18
+_STRETCH_BYTES = 2 * SLICE_BYTES
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTERS_OR_BLANK = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -35,23 +36,21 @@ _STEPS, _CALIBRATION_STEPS, _SNIPPETS_PER_STEP = 120, 8, 256
 _SNIPPET_CHARS = (10, 30, 100, 300)
 _RATE = 0.5
 
+# The sorted keys of a text and a bucket, and the uses of each.
+_Tally = tuple[np.ndarray, np.ndarray]
+
 
 class _Ngrams:
     """A sparse matrix of texts by hashed n-grams. An entry is the root of a relative frequency."""
 
     def __init__(self, texts: pa.Array) -> None:
         data, offsets = flatten(pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), "   ", ""))
-        quads = np.ndarray(len(data), "<u4", data.translate(_LETTERS_OR_BLANK) + b"   ", strides=1).copy()
-        # The n-grams of the blanks after a text must not reach into the next text.
-        quads[offsets[1:] - 1] = quads[offsets[1:] - 2] = int.from_bytes(b"    ")
         sizes = np.diff(offsets)
         key_type = np.uint32 if len(texts) < 1 << 32 - _BUCKET_BITS else np.uint64
         bases = np.arange(len(texts), dtype=key_type) << _BUCKET_BITS
-        base_of_byte = np.repeat(bases, sizes)
-        grams = (quads & np.uint32((1 << 8 * order) - 1) for order in _ORDERS)
-        keys = np.sort(np.concatenate([base_of_byte | gram * _MULTIPLIER >> 32 - _BUCKET_BITS for gram in grams]))
-        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        uses, keys = np.diff(firsts, append=len(keys)).astype(np.float32), keys[firsts]
+        tallies = (_tally(data, start, offsets, bases) for start in range(0, len(data), _STRETCH_BYTES))
+        keys, uses = reduce(_add_tallies, tallies)
+        uses = uses.astype(np.float32)
         self.row_starts = np.searchsorted(keys, bases)
         self.row_sizes = np.diff(self.row_starts, append=len(keys))
         self.buckets = (keys & (1 << _BUCKET_BITS) - 1).astype(np.intp)
@@ -62,6 +61,27 @@ class _Ngrams:
         return np.stack([np.add.reduceat(row.take(self.buckets) * self.values, self.row_starts) for row in weights], 1)
 
 
+def _tally(data: bytes, start: int, offsets: np.ndarray, bases: np.ndarray) -> _Tally:
+    """The n-grams that begin in the stretch from `start` on. Text `t` begins at `offsets[t]`."""
+    size = min(_STRETCH_BYTES, len(data) - start)
+    stretch = data[start : start + size + 3].translate(_LETTERS_OR_BLANK) + b"   "
+    quads = np.ndarray(size, "<u4", stretch, strides=1).copy()
+    # The n-grams of the blanks after a text must not reach into the next text.
+    last = np.concatenate([offsets[1:] - 1, offsets[1:] - 2]) - start
+    quads[last[(last >= 0) & (last < size)]] = int.from_bytes(b"    ")
+    base_of_byte = np.repeat(bases, np.diff(np.clip(offsets - start, 0, size)))
+    grams = (quads & np.uint32((1 << 8 * order) - 1) for order in _ORDERS)
+    keys = np.sort(np.concatenate([base_of_byte | gram * _MULTIPLIER >> 32 - _BUCKET_BITS for gram in grams]))
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
+def _add_tallies(one: _Tally, other: _Tally) -> _Tally:
+    keys, uses = map(np.concatenate, zip(one, other))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, uses)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """`codewords` (of +1 and -1) and `reliability` are languages by bits; `weights` is bits by n-grams."""
@@ -91,6 +111,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, least_lead: f
     the first name. A null text or one without a letter is `und`, with score 0 and ambiguous, and so is
     every text if the model had nothing to learn from. Repeated rows get equal results. Other columns
     are kept, except those with one of the three names. An empty table gives an empty result.
+
+    A long text is counted stretch by stretch, so a task needs only a few times its size.
     """
     predict = partial(_predict, model=model, least_lead=least_lead)
     return annotate(documents, predict, "lang_pred string, score double, ambiguous boolean")

@@ -7,9 +7,11 @@ toxic documents use and clean ones hardly ever. No word list is built in.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.batches import Columns, annotate, lists_of, slices, structs_of
+from claimsieve.llm.batches import SLICE_BYTES, Columns, annotate, lists_of, slices, structs_of
 from claimsieve.llm.chain_crf import ChainCrf, Chains
 from claimsieve.llm.logistic import fit_logistic, logistic
 from claimsieve.llm.sampling import SampleBound, fit_on_sample
@@ -29,6 +31,7 @@ _FEATURE_BITS, _WEIGHT_BITS = 31, 21
 _STEM_BYTES = (3, 4, 5, 6)
 # The first rows of a feature matrix describe the token itself: the word and its stems.
 _OWN_FEATURES = 1 + len(_STEM_BYTES)
+_NO_WORD = 1
 
 # A cue is over so many times as frequent in toxic as in clean text, with these log-odds against chance.
 _CUE_LIFT = 15
@@ -39,6 +42,20 @@ _EXPLAINING_TOKENS = 2
 
 _STEPS, _CHAINS_PER_STEP, _CHAIN_TOKENS = 300, 256, 16
 
+# A longer text is tagged in stretches of about this size, which end between two words.
+_STRETCH_BYTES = 2 * SLICE_BYTES
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xff]|\Z")
+
+
+class _Part(NamedTuple):
+    """Some texts or a stretch of one, and the text, token and code point at which they begin."""
+
+    words: Words
+    marginals: np.ndarray
+    text: int = 0
+    token: int = 0
+    code_point: int = 0
+
 
 @dataclass(frozen=True)
 class ToxicityTagger:
@@ -61,7 +78,8 @@ def score_toxicity(documents: DataFrame, tagger: ToxicityTagger, threshold: floa
 
     Each whole text is one chain. Its score weighs the peak, total and density of its tokens' marginals.
     A span is a run of tokens whose marginals reach `threshold`: `start` and `end` in code points, end
-    exclusive, and the highest `probability` in it.
+    exclusive, and the highest `probability` in it. A long chain is walked in stretches with the same
+    result, so a task needs only a few times the size of its text.
 
     A null or wordless text scores 0. Only the text is read, so repeated rows get equal results. Other
     columns are kept, except those with one of the three names. An empty table gives an empty result.
@@ -93,54 +111,104 @@ def fit_tagger(sample: pa.Table) -> ToxicityTagger:
     if not inside.any():
         return untrained
     field.fit(_training_batches(features, owners, inside))
-    summaries = np.vstack([_summaries(words, field.marginals(_chains(words))) for words in pieces()])
+    summaries = _summaries(*np.hstack([_tallies(words, field.marginals(_chains(words))) for words in pieces()]))
     return ToxicityTagger(field, fit_logistic(summaries, labels))
 
 
 def tag_texts(texts: pa.Array, tagger: ToxicityTagger, threshold: float) -> Columns:
     """The `score` and `toxic_spans` of each text."""
-    words = _words(texts)
-    chains = _chains(words)
-    marginals = tagger.field.marginals(chains)
-
-    tagged = np.flatnonzero(marginals >= threshold)
-    starts_span = (np.diff(tagged, prepend=-2) > 1) | chains.opens[tagged]
-    firsts, lasts = tagged[starts_span], tagged[np.roll(starts_span, -1)]
-    start, end = words.code_point_ranges(firsts, lasts)
-    peaks = np.maximum.reduceat(marginals[tagged], np.flatnonzero(starts_span))
-    n_spans = np.bincount(words.owners[firsts], minlength=len(texts))
+    counts, peaks, totals = np.zeros((3, len(texts)))
+    tagged = []
+    for part in _parts(texts, tagger.field):
+        count, peak, total = _tallies(part.words, part.marginals)
+        own = slice(part.text, part.text + len(count))
+        counts[own], peaks[own], totals[own] = counts[own] + count, np.maximum(peaks[own], peak), totals[own] + total
+        tagged.append(_tagged_tokens(part, threshold))
+    by_text = np.argsort(np.concatenate([owners for owners, *_ in tagged]), kind="stable")
+    owners, numbers, starts, ends, marginals = (np.concatenate(column)[by_text] for column in zip(*tagged))
+
+    opens = (np.diff(numbers, prepend=-2) != 1) | (np.diff(owners, prepend=-1) != 0)
+    highest = np.maximum.reduceat(marginals, np.flatnonzero(opens))
+    spans = structs_of(start=starts[opens], end=ends[np.roll(opens, -1)], probability=highest)
     return {
-        "score": logistic(_summaries(words, marginals) @ tagger.aggregation) * (words.counts > 0),
-        "toxic_spans": lists_of(n_spans, structs_of(start=start, end=end, probability=peaks)),
+        "score": logistic(_summaries(counts, peaks, totals) @ tagger.aggregation) * (counts > 0),
+        "toxic_spans": lists_of(np.bincount(owners[opens], minlength=len(texts)), spans),
     }
 
 
-def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the peak, total and density of its marginals, each on a scale that levels off.
+def _parts(texts: pa.Array, field: ChainCrf) -> Iterator[_Part]:
+    """All short texts at once, and then each long one stretch by stretch."""
+    is_long = pc.greater(pc.binary_length(texts), _STRETCH_BYTES)
+    words = _words(pc.if_else(is_long, "", texts))
+    yield _Part(words, field.marginals(_chains(words)))
+    for number in pc.indices_nonzero(is_long).to_pylist():
+        yield from _long_parts(memoryview(texts[number].as_buffer()), number, field)
+
+
+def _long_parts(text: memoryview, text_number: int, field: ChainCrf) -> Iterator[_Part]:
+    def as_array(stretch: memoryview) -> pa.Array:
+        return pa.array([bytes(stretch)], pa.string())
+
+    stretches, places, first_words, last_words = [], [], [], []
+    start = token = code_point = 0
+    while start < len(text):
+        stretch = text[start : _BETWEEN_WORDS.search(text, start + _STRETCH_BYTES).end()]
+        if len(words := _words(as_array(stretch))):
+            stretches.append(stretch)
+            places.append((token, code_point))
+            first_words.append(words.hashes[0])
+            last_words.append(words.hashes[-1])
+        start, token = start + len(stretch), token + len(words)
+        code_point += pc.utf8_length(as_array(stretch))[0].as_py()
+    around = list(zip([_NO_WORD, *last_words], [*first_words[1:], _NO_WORD]))
+
+    def features(number: int) -> np.ndarray:
+        return _chains(_words(as_array(stretches[number])), around[number]).features
+
+    for stretch, place, marginals in zip(stretches, places, field.marginals_along(features, len(stretches))):
+        yield _Part(_words(as_array(stretch)), marginals, text_number, *place)
+
+
+def _tagged_tokens(part: _Part, threshold: float) -> tuple[np.ndarray, ...]:
+    """The text, number, start, end and marginal of each token that reaches the threshold."""
+    tokens = np.flatnonzero(part.marginals >= threshold)
+    starts, ends = np.add(part.words.code_point_ranges(tokens, tokens), part.code_point)
+    return part.words.owners[tokens] + part.text, tokens + part.token, starts, ends, part.marginals[tokens]
+
+
+def _tallies(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Three rows: each text's number of tokens, and the peak and total of their marginals.
 
     The total is of squares, so that a faint background does not add up over a long text.
     """
     peaks = np.zeros(len(words.counts))
     peaks[words.counts > 0] = np.maximum.reduceat(marginals, words.firsts[words.counts > 0])
-    totals = np.bincount(words.owners, marginals**2, len(peaks))
-    densities = 100 * totals / (words.counts + 50)
+    return np.stack([words.counts, peaks, np.bincount(words.owners, marginals**2, len(peaks))])
+
+
+def _summaries(counts: np.ndarray, peaks: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Per text: 1, and the peak, total and density of its marginals, each on a scale that levels off."""
+    densities = 100 * totals / (counts + 50)
     return np.column_stack([np.ones_like(peaks), -np.log(1.001 - peaks), np.log1p(totals), np.log1p(densities)])
 
 
-def _chains(words: Words) -> Chains:
-    return Chains(_features(words) >> _FEATURE_BITS - _WEIGHT_BITS, np.diff(words.owners, prepend=-1) != 0)
+def _chains(words: Words, around: tuple[int, int] = (_NO_WORD, _NO_WORD)) -> Chains:
+    return Chains(_features(words, around) >> _FEATURE_BITS - _WEIGHT_BITS, np.diff(words.owners, prepend=-1) != 0)
 
 
 def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
 
-def _features(words: Words) -> np.ndarray:
-    """One row of hashes each for the word, its stems, the word before and the word after."""
+def _features(words: Words, around: tuple[int, int] = (_NO_WORD, _NO_WORD)) -> np.ndarray:
+    """One row of hashes each for the word, its stems, the word before and the word after.
+
+    `around` has the hashes of the words before and after the text, if that is a stretch of a longer one.
+    """
     head = words.load(words.starts, words.lengths)
     before, after = np.roll(words.hashes, 1), np.roll(words.hashes, -1)
     filled = words.counts > 0
-    before[words.firsts[filled]] = after[(words.firsts + words.counts - 1)[filled]] = 1
+    before[words.firsts[filled]], after[(words.firsts + words.counts - 1)[filled]] = around
     values = [words.hashes, *[head & np.uint64((1 << 8 * size) - 1) for size in _STEM_BYTES], before, after]
     multipliers = scramble(np.arange(1, len(values) + 1, dtype=np.uint64)) | 1
     return np.stack([(value * odd >> 64 - _FEATURE_BITS).astype(np.int32) for value, odd in zip(values, multipliers)])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.llm import queries
-from claimsieve.llm.language import LanguageModel, codewords_for, fit_code, identify_languages, train_languages
+from claimsieve.llm.language import LanguageModel, _predict, codewords_for, fit_code, identify_languages, train_languages
 from claimsieve.llm.sampling import held_out
 from tests.llm.corpus import by_id, documents_of, with_clashes
 
@@ -65,6 +65,15 @@ def test_predictions_equal_a_plain_count_and_decoder(spark, model):
         assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 200])
+def test_stretches_of_any_size_give_the_results_of_the_whole_text(model, monkeypatch, stretch_bytes):
+    random = Random(5)
+    texts = pa.array(["", "a", *[prose(random, name, 2) + prose(random, "bb", 2) for name in ALPHABETS], "12"])
+    whole = _predict(texts, model, 0.5)
+    monkeypatch.setattr("claimsieve.llm.language._STRETCH_BYTES", stretch_bytes)
+    np.testing.assert_equal(_predict(texts, model, 0.5), whole)
+
+
 def test_a_tie_goes_to_the_first_name(spark, model):
     undecided = LanguageModel(["aa", "bb"], codewords_for(2), np.ones((2, 1)), np.zeros_like(model.weights[:1]))
     for tied in (undecided, replace(undecided, codewords=-undecided.codewords)):

@@ -63,6 +63,21 @@ def test_scores_and_spans_follow_from_the_sum_over_all_taggings(spark, tagger):
         assert [row.text[span.start : span.end] for span in row.toxic_spans] == offending
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 40, 700])
+def test_stretches_of_any_size_give_the_results_of_the_whole_text(monkeypatch, stretch_bytes):
+    field = ChainCrf(np.random.default_rng(4).normal(0, 1, 1 << 21).astype(np.float32), bias=-2.0, transition=2.5)
+    tagger, random = toxicity.ToxicityTagger(field, np.array([-2.0, 0.1, 0.2, 0.1])), Random(4)
+    pieces = [*words(random, 20), "Ärger", "İ😀", " ", " ", " ", ", ", "\n", "." * 90]
+    texts = ["".join(random.choices(pieces, k=size)) for size in (400, 0, 3, 250, 1)]
+    texts = pa.array([*texts, "!" * 900, "a" * 900])
+    whole = toxicity.tag_texts(texts, tagger, 0.3)
+    monkeypatch.setattr(toxicity, "_STRETCH_BYTES", stretch_bytes)
+    walked = toxicity.tag_texts(texts, tagger, 0.3)
+    np.testing.assert_allclose(walked["score"], whole["score"])
+    assert walked["toxic_spans"].offsets == whole["toxic_spans"].offsets and len(whole["toxic_spans"].values) > 10
+    assert walked["toxic_spans"].values.to_pylist() == list(map(pytest.approx, whole["toxic_spans"].values.to_pylist()))
+
+
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     documents, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     documents.write.parquet(str(tmp_path / "documents.parquet"))
