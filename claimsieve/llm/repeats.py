@@ -37,7 +37,12 @@ from claimsieve.sources.staging import materialize
 # window is repeated unless it is the only one with its digest, and a factor is repeated in any case.
 _BOUNDARY, _LONE, _FACTOR = range(3)
 
-_FINDING_COLUMNS = "kind int, key_high long, key_low long, doc_id long, start int, end int"
+# A hash of the text, its `version`, keeps apart the different texts that one id may have.
+_TEXT_KEY = ["doc_id", "version"]
+_BLOCK_KEY = ["reference_id", "reference_version", "block"]
+
+_BLOCK_COLUMNS = "reference_id long, reference_version int, block int, words binary"
+_FINDING_COLUMNS = "kind int, key_high long, key_low long, doc_id long, version int, start int, end int"
 _RESULT_COLUMNS = "doc_id long, n_words long, n_removed long, spans array<struct<start:int,end:int>>, kept_text string"
 
 
@@ -71,6 +76,7 @@ class _Finding(NamedTuple):
     key_high: int
     key_low: int
     doc_id: int
+    version: int
     start: int
     end: int
 
@@ -82,50 +88,51 @@ def remove_repeats(documents: DataFrame, parsing: Parsing = Parsing()) -> DataFr
     exclusive) and `kept_text`, the other words joined by one space. Every copy is removed, the first
     too. Words are split at ASCII whitespace and compared as they are, over the whole text.
 
-    A null text has no words. Rows without an id are left out. Rows that repeat an id are one
-    document, which is no copy of itself; each of them gets that document's spans. Other columns are
-    ignored, and an empty table gives an empty result.
+    A null text has no words. Rows without an id are left out. Rows with the same id and text are one
+    document, which is no copy of itself; each of them gets that document's spans. Different texts of
+    one id are different documents. Other columns are ignored, and an empty table gives an empty result.
     """
     # The three joins with `texts` stand in one plan, so that Spark shuffles the corpus once for all.
-    texts = identified_texts(documents)
+    texts = identified_texts(documents).withColumn("version", F.hash("text"))
     seeds = materialize(_seeds(texts, parsing), "seeds")
 
-    wanted = seeds.groupBy(F.col("reference_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    cut_blocks = partial(_cut_blocks, parsing=parsing)
-    blocks = map_slices(texts.join(wanted, "doc_id"), cut_blocks, "reference_id long, block int, words binary")
+    wanted = seeds.selectExpr("reference_id AS doc_id", "reference_version AS version", "block")
+    wanted = wanted.groupBy(_TEXT_KEY).agg(F.collect_set("block").alias("blocks"))
+    blocks = map_slices(texts.join(wanted, _TEXT_KEY), partial(_cut_blocks, parsing=parsing), _BLOCK_COLUMNS)
     references = (
-        seeds.join(blocks, ["reference_id", "block"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("reference_id", "block", "words", "seeds")).alias("references"))
+        seeds.join(blocks, _BLOCK_KEY)
+        .groupBy(_TEXT_KEY)
+        .agg(F.collect_list(F.struct(*_BLOCK_KEY, "words", "seeds")).alias("references"))
     )
 
     findings = (
-        map_slices(texts.join(references, "doc_id"), partial(_parse_all, parsing=parsing), _FINDING_COLUMNS)
+        map_slices(texts.join(references, _TEXT_KEY), partial(_parse_all, parsing=parsing), _FINDING_COLUMNS)
         .groupBy("kind", "key_high", "key_low")
         .agg(
-            F.expr("min(doc_id) = max(doc_id) AND min(start) = max(start)").alias("in_one_place"),
-            *[F.max(name).alias(name) for name in ("doc_id", "start", "end")],
+            F.expr(" AND ".join(f"min({name}) = max({name})" for name in (*_TEXT_KEY, "start"))).alias("in_one_place"),
+            *[F.max(name).alias(name) for name in (*_TEXT_KEY, "start", "end")],
         )
         .where("in_one_place")
-        .groupBy("doc_id")
+        .groupBy(_TEXT_KEY)
         .agg(F.flatten(F.sort_array(F.collect_list(F.array("kind", "start", "end")))).alias("findings"))
     )
     remove = partial(_remove, window=parsing.window_words)
-    return map_slices(texts.join(findings, "doc_id", "left"), remove, _RESULT_COLUMNS)
+    return map_slices(texts.join(findings, _TEXT_KEY, "left"), remove, _RESULT_COLUMNS)
 
 
 def _seeds(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """Per document and reference block, the positions in both of the anchors that first stand in the block."""
-    anchors = map_slices(texts, partial(_anchors, parsing=parsing), "anchor long, doc_id long, position int")
-    anchors = materialize(anchors, "anchors")
-    place = F.struct("doc_id", "position")
+    columns = "anchor long, doc_id long, version int, position int"
+    anchors = materialize(map_slices(texts, partial(_anchors, parsing=parsing), columns), "anchors")
+    place = F.struct(*_TEXT_KEY, "position")
     index = anchors.groupBy("anchor").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
     return (
         lookup(anchors, index.where("places > 1"), "anchor", "inner")
         .where(place != F.col("origin"))
         .groupBy(
-            "doc_id",
+            *_TEXT_KEY,
             F.col("origin.doc_id").alias("reference_id"),
+            F.col("origin.version").alias("reference_version"),
             F.expr(f"int(origin.position DIV {parsing.block_words})").alias("block"),
         )
         .agg(F.collect_list(F.array("position", "origin.position")).alias("seeds"))
@@ -145,7 +152,8 @@ def _anchors(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
     chosen = smallest[words.runs(parsing.window_words)[0]] & 0xFFFFFFFF
     chosen = chosen[np.diff(chosen, prepend=-1) != 0]
     owners = words.owners[chosen]
-    return {"anchor": hashes[chosen], "doc_id": batch["doc_id"].take(owners), "position": chosen - words.firsts[owners]}
+    keys = {name: batch[name].take(owners) for name in _TEXT_KEY}
+    return {"anchor": hashes[chosen], **keys, "position": chosen - words.firsts[owners]}
 
 
 def _split(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
@@ -154,8 +162,10 @@ def _split(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
 
 def _cut_blocks(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
     blocks = batch["blocks"]
+    counts = blocks.value_lengths().to_numpy()
     return {
-        "reference_id": np.repeat(batch["doc_id"].to_numpy(), blocks.value_lengths().to_numpy()),
+        "reference_id": np.repeat(batch["doc_id"].to_numpy(), counts),
+        "reference_version": np.repeat(batch["version"].to_numpy(), counts),
         "block": blocks.flatten(),
         "words": [
             b" ".join(words[parsing.extent(block)])
@@ -166,15 +176,19 @@ def _cut_blocks(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
 
 
 def _parse_all(batch: pa.RecordBatch, parsing: Parsing) -> Columns:
-    documents = zip(batch["doc_id"].to_pylist(), _split(batch), batch["references"].to_pylist())
+    keys = zip(*(batch[name].to_pylist() for name in _TEXT_KEY))
+    documents = zip(keys, _split(batch), batch["references"].to_pylist())
     findings = [finding for document in documents for finding in _parse(*document, parsing)]
     return dict(zip(_Finding._fields, np.array(findings, np.int64).reshape(-1, len(_Finding._fields)).T))
 
 
-def _parse(doc_id: int, words: list[bytes], references: list[dict], parsing: Parsing) -> Iterator[_Finding]:
+def _parse(text: tuple[int, int], words: list[bytes], references: list[dict], parsing: Parsing) -> Iterator[_Finding]:
     """The long factors of one document, on both sides, and the windows at their boundaries."""
     window = parsing.window_words
-    blocks = [(ref["reference_id"], parsing.extent(ref["block"]).start, ref["words"].split()) for ref in references]
+    blocks = [
+        ((ref["reference_id"], ref["reference_version"]), parsing.extent(ref["block"]).start, ref["words"].split())
+        for ref in references
+    ]
     seeds = sorted((here, there, number) for number, ref in enumerate(references) for here, there in ref["seeds"])
     seeded, covered = np.zeros((2, max(len(words) - window + 1, 0)), np.bool_)
 
@@ -183,20 +197,25 @@ def _parse(doc_id: int, words: list[bytes], references: list[dict], parsing: Par
         if covered[around].all():
             continue
         seeded[around] = True
-        reference_id, block_start, block = blocks[number]
+        reference, block_start, block = blocks[number]
         inside = there - block_start
         behind = _common_length(reversed(words[max(here - inside, 0) : here]), reversed(block[:inside]))
         ahead = _common_length(words[here : here + len(block)], block[inside:])
         if (n_windows := behind + ahead - window + 1) > 0:
             covered[here - behind : here - behind + n_windows] = True
-            for owner, start in ((doc_id, here - behind), (reference_id, there - behind)):
-                yield _Finding(_FACTOR, owner, start, owner, start, start + n_windows)
+            for owner, start in ((text, here - behind), (reference, there - behind)):
+                yield _finding_at(_FACTOR, *owner, start, start + n_windows)
 
     for start, end in _true_runs(seeded & ~covered):
-        yield _Finding(_BOUNDARY, doc_id, start, doc_id, start, end)
+        yield _finding_at(_BOUNDARY, *text, start, end)
         for first in range(start, end):
             digest = xxhash.xxh3_128_digest(b" ".join(words[first : first + window]))
-            yield _Finding(_LONE, *struct.unpack("<qq", digest), doc_id, first, first + 1)
+            yield _Finding(_LONE, *struct.unpack("<qq", digest), *text, first, first + 1)
+
+
+def _finding_at(kind: int, doc_id: int, version: int, start: int, end: int) -> _Finding:
+    """A finding whose key is the place where it starts."""
+    return _Finding(kind, doc_id, version << 32 | start, doc_id, version, start, end)
 
 
 def _common_length(one: Iterable[bytes], other: Iterable[bytes]) -> int:

@@ -51,7 +51,15 @@ def test_a_repeated_row_is_no_copy_of_itself(spark):
     alone, shared = (" ".join(words(Random(seed), 50)) for seed in (3, 4))
     rows = [(1, alone), (1, alone), (None, alone), (2, shared), (3, shared), (3, shared), (3, "short")]
     found = remove_repeats(documents_of(spark, rows)).select("doc_id", "n_removed")
-    assert sorted(found.collect()) == [(1, 0), (1, 0), (2, 50), (3, 1), (3, 50), (3, 50)]
+    assert sorted(found.collect()) == [(1, 0), (1, 0), (2, 50), (3, 0), (3, 50), (3, 50)]
+
+
+def test_different_texts_of_one_id_are_judged_like_any_others(spark):
+    random, parsing = Random(5), Parsing(9, 3, 4)
+    texts = [" ".join(words(random, size, vocabulary=3)) for size in range(20, 80)]
+    found = remove_repeats(documents_of(spark, [(number % 2, text) for number, text in enumerate(texts)]), parsing)
+    expected = [(number % 2, kept) for number, (*_, kept) in counted_windows(dict(enumerate(texts)), 9).items()]
+    assert sorted(found.select("doc_id", "kept_text").collect()) == sorted(expected)
 
 
 def test_empty_table(spark):
