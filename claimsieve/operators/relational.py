@@ -26,13 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     return rows.join(table.coalesce(_ALL_PARTITIONS), key, how)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: list[str], spread_by: str, how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: list[str], spread_by: str, how: str = "left", salts: int = _SALTS
+) -> DataFrame:
     """`lookup` for a stream, in which Spark cannot split a frequent key by itself.
 
     The table is repeated once per salt, and the column `spread_by` deals each key's rows among the copies.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 

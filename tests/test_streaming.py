@@ -27,6 +27,7 @@ from tests.builders import (
     write_table,
     write_tables,
 )
+from tests.plans import settings
 from tests.workbook_samples import PRIMARY_HEADERS, approval
 
 
@@ -165,6 +166,20 @@ def test_a_pair_is_appended_once_its_last_row_arrives(landing, warehouse):
     assert rows_of(table.read(), "return_id", "invoice_id", "days_to_return") == [("R1", "in reach", 71)]
 
 
+def test_the_returns_of_a_placeholder_invoice_are_paired_in_several_tasks(landing, warehouse):
+    table = warehouse.snapshot("pairs")
+    writer = returns.match_returns(landing.stream("claims"), landing.stream("document_lines"), table)
+    named = [(f"R{number}", "placeholder") for number in range(400)] + [("bulk", f"I{number}") for number in range(50)]
+    reversals = [claim(return_id, -50, "2024-04-10") for return_id, _ in named]
+    originals = [claim(invoice_id, ship_date="2024-04-01") for _, invoice_id in named]
+    lines = [return_line(*pair, 1, "2024-04-10") for pair in named]
+    with settings(landing.spark, {"spark.sql.shuffle.partitions": "8"}):
+        landing.upload(writer, claims=reversals + originals, document_lines=lines)
+    assert sorted(rows_of(table.read(), "return_id", "invoice_id")) == sorted(named)
+    tasks = table.read().where("invoice_id = 'placeholder'").groupBy("_metadata.file_name").count().collect()
+    assert len(tasks) > 3 and max(size for _, size in tasks) < 200
+
+
 def test_the_best_approval_wins_whenever_it_arrives(landing, warehouse):
     table, set_aside = warehouse.table("approvals"), warehouse.table("set aside")
     writer = approvals.take_in_approvals(landing.stream("workbooks"), table, set_aside)
