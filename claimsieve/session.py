@@ -37,6 +37,10 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Whether `release_unused` does anything. Unset, it does only for a driver with less than `_SMALL_HEAP` bytes of heap.
+RELEASE_UNUSED = "spark.claimsieve.releaseUnused"
+_SMALL_HEAP = 1 << 30
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set each of `SQL_DEFAULTS` that the session has not chosen for itself."""
@@ -64,13 +68,17 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     }
 
 
-def release_unused(spark: SparkSession) -> None:
+def release_unused(spark: SparkSession) -> bool:
     """Give back what finished jobs left behind, so that a long chain of them fits a small container.
 
     Spark removes shuffle files and broadcasts only after a garbage collection. And compiling many plans
     leaves hundreds of MB with the C allocator, which this trims as `-XX:TrimNativeHeapInterval` would.
+    Both pause the driver, so the setting `RELEASE_UNUSED` decides. Returns whether they were done.
     """
     java = spark._jvm
+    is_small = java.Runtime.getRuntime().maxMemory() < _SMALL_HEAP
+    if spark.conf.get(RELEASE_UNUSED, str(is_small)).lower() != "true":
+        return False
     gc.collect()
     java.System.gc()
     commands = java.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
@@ -80,6 +88,7 @@ def release_unused(spark: SparkSession) -> None:
     invoke = next(method for method in methods if method.getName() == "invoke")
     with suppress(Py4JJavaError):  # Older JVMs lack the command.
         invoke.invoke(server, java.java.util.ArrayList([commands, "systemTrimNativeHeap", None, None]).toArray())
+    return True
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -12,6 +12,7 @@ from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.operators.relational import keep_best, lookup, may_be_among, occurrence_number, salted_lookup
 from claimsieve.operators.release_rules import match_rules
 from claimsieve.queries.definitions import with_definitions
+from claimsieve.session import RELEASE_UNUSED, release_unused
 from claimsieve.sources.staging import materialize
 from tests.builders import claim, frame, inputs_of, line, rows_of, rule
 from tests.comparison import assert_same_table, run_sql
@@ -45,6 +46,12 @@ def test_numbering_across_ranges_equals_one_window(spark):
         assert rows_of(numbered) == rows_of(rows.withColumn("number", one_window))
 
 
+def test_a_driver_with_room_is_paused_for_garbage_collection_only_on_request(spark):
+    assert not release_unused(spark)
+    with settings(spark, {RELEASE_UNUSED: "true"}):
+        assert release_unused(spark)
+
+
 def test_the_best_row_is_chosen_before_the_shuffle(spark):
     best = keep_best(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], ["id"])
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(best))
