@@ -35,7 +35,9 @@ def short_lists(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     one id. `groups` has `doc_id` and `group_id`. Returns `value`, which names the list, `doc_id`,
     `group_id`, `n_shingles`, and `reach`, the size of the largest partner that the set can have there.
     """
-    passages = materialize(_passages(sets).join(groups, "doc_id"), "passages")
+    sets = sets.withColumn("set_id", F.xxhash64("doc_id", "fingerprint"))
+    members = sets.join(never_broadcast(groups), "doc_id").select(*_MEMBER)
+    passages = materialize(_passages(sets).join(never_broadcast(members), "set_id"), "passages")
     starts = passages.selectExpr(*_MEMBER, "passage AS value", "weight AS matched", "rest", "n_later")
     entries, settled = _with_work(_within_reach(starts, percent), percent), []
     while not (long := entries.where("is_long")).isEmpty():
@@ -54,13 +56,12 @@ def _passages(sets: DataFrame) -> DataFrame:
 
     Those with the fewest holders per value come first: they make short lists, and a partner can lack few.
     """
-    set_id = F.xxhash64("doc_id", "fingerprint").alias("set_id")
-    held = sets.select(set_id, "doc_id", "n_shingles", F.explode("sketch").alias("value"))
+    held = sets.select("set_id", F.explode("sketch").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders"), F.bit_xor("set_id").alias("passage"))
     backwards = Window.partitionBy("set_id").orderBy(F.expr("holders / weight").desc(), F.desc("passage"))
     return (
         lookup(held, shared.where("holders > 1"), "value", "inner")
-        .groupBy("set_id", "doc_id", "n_shingles", "passage", "holders")
+        .groupBy("set_id", "passage", "holders")
         .agg(F.count("*").alias("weight"))
         .withColumn("rest", F.sum("weight").over(backwards) - F.col("weight"))
         .withColumn("n_later", F.row_number().over(backwards) - 1)
