@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.llm import queries
-from claimsieve.llm.language import LanguageModel, _predict, codewords_for, fit_code, identify_languages, train_languages
+from claimsieve.llm.language import (
+    LanguageModel,
+    _predict,
+    codewords_for,
+    fit_code,
+    identify_languages,
+    train_languages,
+)
 from claimsieve.llm.sampling import held_out
 from tests.llm.corpus import by_id, documents_of, with_clashes
 
