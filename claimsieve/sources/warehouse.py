@@ -66,7 +66,7 @@ class PeriodTable:
         return self
 
     def mark(self, period: str) -> str:
-        """What `set_mark` noted on the period, or '' if the period has been replaced since."""
+        """What `set_mark` noted on the period, or '' if its rows have changed since."""
         note = self._mark(period)
         return note.read_text() if note.exists() else ""
 
@@ -75,9 +75,11 @@ class PeriodTable:
         self._mark(period).write_text(text)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, which may bring new columns, without rewriting anything."""
-        rows = self._in_parts(rows)
-        if not self._write(rows, "append"):
+        """Add rows, which may bring new columns, without rewriting anything. By file, they are new parts."""
+        rows = self._in_parts(rows, beside_others=True)
+        if written := self._write(rows, "append"):
+            self._unmark(written)
+        else:
             self._write_empty(rows, _NO_PERIOD)
 
     def replace(self, rows: DataFrame, periods: Iterable[str] = ()) -> DataFrame:
@@ -132,6 +134,7 @@ class PeriodTable:
         place = F.concat_ws("/", "period", *{PART}.intersection(stored.columns))
         hits = dict(stored.where(condition).groupBy(place).count().collect())
         if hits:
+            self._unmark(hits)
             written = self._write(change(stored.where(place.isin(*hits))), "overwrite")
             self._clear(stored, hits.keys() - written)
         return sum(hits.values())
@@ -151,9 +154,16 @@ class PeriodTable:
         names = StoragePath(self.spark, self.folder(period)).names()
         return {f"{period}/{name.removeprefix(f'{PART}=')}" for name in names if name.startswith(f"{PART}=")}
 
-    def _in_parts(self, rows: DataFrame) -> DataFrame:
-        needs_parts = PART not in rows.columns and self._by_file.exists()
-        return rows.withColumn(PART, F.spark_partition_id()) if needs_parts else rows
+    def _in_parts(self, rows: DataFrame, beside_others: bool = False) -> DataFrame:
+        if PART in rows.columns or not self._by_file.exists():
+            return rows
+        taken = [place for period in self.periods() for place in self._parts(period)] if beside_others else []
+        first = max((int(place.partition("/")[2]) + 1 for place in taken), default=0)
+        return rows.withColumn(PART, F.spark_partition_id() + first)
+
+    def _unmark(self, places: Iterable[str]) -> None:
+        for period in filter(self.mark, {place.partition("/")[0] for place in places}):
+            self.set_mark(period, "")
 
     @property
     def _by_file(self) -> StoragePath:

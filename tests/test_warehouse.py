@@ -97,6 +97,24 @@ def test_a_correction_rewrites_only_the_files_with_a_hit_and_a_failed_one_none(s
     assert rows_of(table.read()) == [("202401", 3)]
 
 
+def test_a_correction_leaves_the_files_of_other_appends(warehouse, rows):
+    table = warehouse.table("numbers").by_file()
+    for value in (1, 2, 3):
+        table.append(rows(("202401", value)).coalesce(1))
+    files = files_of(table, "202401")
+    assert table.update_where(F.col("value") == 2, {"value": F.lit(0)}) == 1
+    assert [path.exists() for path in files] == [True, False, True]
+    assert [value for _, value in rows_of(table.read())] == [0, 1, 3]
+
+
+def test_any_change_of_its_rows_takes_the_mark_off_a_period(table, rows):
+    for period in table.months():
+        table.set_mark(period, "checked")
+    table.append(rows(("202401", 5)))
+    table.update_where(F.col("value") == 2, {"value": F.lit(0)})
+    assert [table.mark(period) for period in table.months()] == ["", "", "checked"]
+
+
 def test_a_period_cannot_point_outside_the_table(table, rows):
     with pytest.raises(ValueError):
         table.replace(rows(), ["../elsewhere"])
