@@ -8,6 +8,7 @@ from claimsieve.config import AuditRules, SchemeSelection
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.plans.close import close_months, run_close
 from claimsieve.plans.invoice_feed import InvoiceFeed
+from claimsieve.plans.line_feeds import DocumentFeed
 from claimsieve.plans.register import OverrideRegister
 from claimsieve.plans.versions import compare_versions, roll_back
 from claimsieve.run_window import RunWindow
@@ -17,6 +18,7 @@ from claimsieve.sources.warehouse import Warehouse
 __all__ = [
     "AuditPlan",
     "AuditRules",
+    "DocumentFeed",
     "Inputs",
     "InvoiceFeed",
     "OverrideRegister",

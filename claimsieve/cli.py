@@ -18,6 +18,7 @@ from claimsieve.plans.audit import AuditPlan
 from claimsieve.plans.close import CLOSE_JOBS, close_history, rerun_job, run_close
 from claimsieve.plans.invoice_feed import InvoiceFeed
 from claimsieve.plans.jobs import MissingResultError
+from claimsieve.plans.line_feeds import DocumentFeed
 from claimsieve.plans.register import OverrideRegister
 from claimsieve.queries.catalog import QUERIES
 from claimsieve.run_window import RunWindow
@@ -141,6 +142,12 @@ def invoices(spark: SparkSession, options: argparse.Namespace) -> None:
     feed.deliver(options.period, spark.read.parquet(options.lines))
 
 
+def documents(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store one period's delivery of the document feed, in place of any earlier one, and sum it for the closes."""
+    feed = DocumentFeed(Warehouse(spark, options.warehouse), options.buckets)
+    feed.deliver(options.period, spark.read.parquet(options.lines))
+
+
 def products(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the stored product master with CSV files."""
     loads.load_product_master(options.csv, Warehouse(spark, options.warehouse))
@@ -226,9 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--start", required=True, type=date.fromisoformat, help="a day of the month to load")
     loading.add_argument("--deliveries", required=True, help="folder of month folders such as May-24")
 
-    billing = add(invoices, period, warehouse)
-    billing.add_argument("lines", help="Parquet file or folder of the delivery")
-    billing.add_argument("--buckets", type=int, help="number of header buckets, which the first delivery fixes")
+    for feed in (invoices, documents):
+        delivering = add(feed, period, warehouse)
+        delivering.add_argument("lines", help="Parquet file or folder of the delivery")
+        delivering.add_argument("--buckets", type=int, help="number of buckets, which the first delivery fixes")
 
     overriding = add(override, period, warehouse)
     overriding.add_argument("action", choices=FLAGS)

@@ -9,7 +9,8 @@ from claimsieve.functions.text import folded
 from claimsieve.operators.relational import lookup, never_broadcast, union_ragged
 from claimsieve.run_window import RunWindow
 
-_SALE_KEY = ["product", "invoice_id", "month"]
+SALE_KEY = ["product", "invoice_id", "month"]
+_GOODS_KEY = ["invoice_id", "invoice_date", "retailer_id", "product_id"]
 
 
 def with_product_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def enrich_invoice_lines(invoice_lines: DataFrame, document_lines: DataFrame, pr
     """Every invoice line, once, with its full product hierarchy."""
     hierarchy = ("product_id", "category", "brand", "brandform", "sub_brandform")
     return (
-        lookup(_with_sale_key(invoice_lines), _sub_brandforms(document_lines), _SALE_KEY)
+        lookup(_with_sale_key(invoice_lines), _sub_brandforms(document_lines), SALE_KEY)
         .transform(with_product_levels, products)
         .select("invoice_id", "invoice_date", "retailer_id", *hierarchy, "qty", "gross", "tax", "net")
     )
@@ -32,14 +33,28 @@ def invoiced_goods(invoice_lines: DataFrame, document_lines: DataFrame, window:
 
     Beside the `sub_brandform` stands the one that was known at mid-month, for `first_half_goods`.
     """
-    goods = invoice_lines.groupBy("invoice_id", "invoice_date", "retailer_id", "product_id").agg(*goods_totals())
+    goods = invoice_lines.groupBy(_GOODS_KEY).agg(*goods_totals())
     early = F.min(F.when(window.in_first_half("invoice_date"), folded("sub_brandform"))).alias("early_sub_brandform")
-    return (
-        _with_sale_key(goods)
-        .join(_sub_brandforms(document_lines, early), _SALE_KEY, "left")
-        .drop("product", "month")
-        .withColumnRenamed("invoice_date", "ship_date")
-    )
+    return _with_forms(_with_sale_key(goods), _sub_brandforms(document_lines, early))
+
+
+def billed_goods(invoice_lines: DataFrame) -> DataFrame:
+    """The billing lines of each period, summed per invoice and product."""
+    return _with_sale_key(invoice_lines.groupBy("period", *_GOODS_KEY).agg(*goods_totals()))
+
+
+def sale_forms(document_lines: DataFrame) -> DataFrame:
+    """The least folded `sub_brandform` that the document lines of each period and date give a sale."""
+    sales = _as_sales(document_lines).groupBy("period", *SALE_KEY, "invoice_date")
+    return sales.agg(F.min(folded("sub_brandform")).alias("sub_brandform"))
+
+
+def invoiced_goods_from_sums(goods: DataFrame, forms: DataFrame, window: RunWindow) -> DataFrame:
+    """`invoiced_goods` from `billed_goods` and `sale_forms`. If both are bucketed by `SALE_KEY`, neither moves."""
+    early = F.min(F.when(window.in_first_half("invoice_date"), F.col("sub_brandform"))).alias("early_sub_brandform")
+    forms = forms.groupBy(SALE_KEY).agg(F.min("sub_brandform").alias("sub_brandform"), early)
+    goods = goods.groupBy("product", "month", *_GOODS_KEY).agg(*goods_totals())
+    return _with_forms(goods, never_broadcast(forms))
 
 
 def first_half_goods(goods: DataFrame, window: RunWindow) -> DataFrame:
@@ -116,8 +131,16 @@ def _with_sale_key(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "trim(product_id) AS product", "trunc(invoice_date, 'month') AS month")
 
 
+def _as_sales(document_lines: DataFrame) -> DataFrame:
+    names = {"document_id": "invoice_id", "document_date": "invoice_date"}
+    return _with_sale_key(document_lines.withColumnsRenamed(names))
+
+
+def _with_forms(goods: DataFrame, forms: DataFrame) -> DataFrame:
+    return goods.join(forms, SALE_KEY, "left").drop("product", "month").withColumnRenamed("invoice_date", "ship_date")
+
+
 def _sub_brandforms(document_lines: DataFrame, *further: Column) -> DataFrame:
     """The folded `sub_brandform` of each product as it was at a sale, which only the document feed knows."""
-    sales = document_lines.withColumnsRenamed({"document_id": "invoice_id", "document_date": "invoice_date"})
     least = F.min(folded("sub_brandform")).alias("sub_brandform")
-    return never_broadcast(_with_sale_key(sales).groupBy(_SALE_KEY).agg(least, *further))
+    return never_broadcast(_as_sales(document_lines).groupBy(SALE_KEY).agg(least, *further))

@@ -27,6 +27,7 @@ PARTIAL_RETURN = "Partial Return"
 # The groups that are first in line for a shared product after a return.
 GROUP_PRIORITY = ("GROUP_LEVEL1", "GROUP_LEVEL2", "GROUP_LEVEL3", "GROUP_LEVEL4")
 
+_GOODS_KEY = [*DOCUMENT_KEY, "product_id", "sub_brandform"]
 _RETURNED_KEY = ["period", "invoice_id", "scheme_code", "sub_brandform"]
 
 
@@ -89,11 +90,28 @@ def original_goods(document_lines: DataFrame, returned: DataFrame) -> DataFrame:
     returned_invoices = _by_original(returned).select("invoice_id").distinct()
     return (
         lookup(_keyed_like_claims(document_lines), returned_invoices, "invoice_id", "left_semi")
-        .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform")
+        .groupBy(_GOODS_KEY)
         .agg(*goods_totals())
     )
 
 
+def document_goods(document_lines: DataFrame) -> DataFrame:
+    """The document lines of each period, summed per document and product, and keyed like a claim."""
+    return _keyed_like_claims(document_lines).groupBy("period", *_GOODS_KEY).agg(*goods_totals())
+
+
+def original_goods_from_sums(goods: DataFrame, originals: DataFrame, further: DataFrame | None = None) -> DataFrame:
+    """`original_goods` for the claims `originals`, from stored `document_goods` and any `further` ones.
+
+    A task holds the wanted keys of its bucket, and the stored goods stream past them unshuffled and unsorted.
+    """
+    wanted = originals.select(DOCUMENT_KEY).hint("shuffle_hash")
+    found = goods.join(wanted, DOCUMENT_KEY, "left_semi")
+    if further is not None:
+        found = found.unionByName(further.join(wanted, DOCUMENT_KEY, "left_semi")).repartition(*_GOODS_KEY)
+    return found.groupBy(_GOODS_KEY).agg(*goods_totals())
+
+
 def remaining_baskets(
     originals: DataFrame, returned: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms
 ) -> DataFrame:

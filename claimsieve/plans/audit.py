@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from operator import call
+from functools import reduce
+from operator import call, or_
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
@@ -183,8 +184,17 @@ class AuditPlan:
 
     @step
     def sold_goods(self) -> DataFrame:
-        """What the invoices of the window sold, per product."""
-        return lines.invoiced_goods(*self._lines(), self.window)
+        """What the invoices of the window sold, per product: from the stored sums if they cover it in both feeds."""
+        inputs, covers = self.inputs, self.window.covers
+        if (
+            inputs.billed_goods is None
+            or inputs.sale_forms is None
+            or not inputs.undelivered_invoice_lines.where(covers("invoice_date")).isEmpty()
+            or not inputs.undelivered_document_lines.where(covers("document_date")).isEmpty()
+        ):
+            return lines.invoiced_goods(*self._lines(), self.window)
+        goods, forms = (sums.where(covers("invoice_date")) for sums in (inputs.billed_goods, inputs.sale_forms))
+        return lines.invoiced_goods_from_sums(goods, forms, self.window)
 
     @step
     def invoice_heads(self) -> DataFrame:
@@ -288,11 +298,21 @@ class AuditPlan:
 
     @step
     def original_goods(self) -> DataFrame:
-        """What the returned invoices sold, per product, as far back as either payout of the window looks."""
-        in_reach = self.window.reaches("document_date")
-        if "original_goods" in self._shared:
-            in_reach |= self.window.first_half().reaches("document_date")
-        return returns.original_goods(self.inputs.document_lines.where(in_reach), self.written("returned_goods"))
+        """What the returned invoices sold, per product, as far back as either payout of the window looks.
+
+        A run over some months looks its original claims up among the stored sums, if there are any.
+        """
+        cycles = [self, self.first_half] if "original_goods" in self._shared else [self]
+
+        def in_reach(rows: DataFrame, day: str = "document_date") -> DataFrame:
+            return rows.where(reduce(or_, [plan.window.reaches(day) for plan in cycles]))
+
+        if self.inputs.document_goods is None or self.window.periods is None:
+            return returns.original_goods(in_reach(self.inputs.document_lines), self.written("returned_goods"))
+        originals = reduce(DataFrame.unionByName, [plan.history for plan in cycles])
+        undelivered = in_reach(self.inputs.undelivered_document_lines)
+        further = None if undelivered.isEmpty() else returns.document_goods(undelivered)
+        return returns.original_goods_from_sums(in_reach(self.inputs.document_goods, "ship_date"), originals, further)
 
     @step
     def remaining_baskets(self) -> DataFrame:

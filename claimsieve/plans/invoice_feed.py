@@ -8,7 +8,8 @@ month therefore has to go through the lines of all months. The feed keeps three
     invoice_headers    those sums merged over all periods, by the first period that has lines
 
 The last two are bucketed alike. So the history that a delivery is merged with, or that a close looks its
-invoices up in, is never shuffled. Other periods' lines are not even read.
+invoices up in, is never shuffled. Other periods' lines are not even read. See `line_feeds` for the
+summed goods that are stored beside them.
 """
 
 import logging
@@ -17,33 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.invoice_headers import KEY_HASH, invoice_days, merge_days, of_invoices
-from claimsieve.sources.buckets import BucketedTable, Buckets, bucket_count
-from claimsieve.sources.schemas import OPTIONAL_SCHEMAS, require_schema
+from claimsieve.operators.lines import SALE_KEY, billed_goods
+from claimsieve.plans.line_feeds import LineFeed, Sums
+from claimsieve.sources.buckets import BucketedTable
 from claimsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class InvoiceFeed:
-    """The stored billing feed of a warehouse.
+class InvoiceFeed(LineFeed):
+    """The stored billing feed of a warehouse."""
 
-    The first delivery fixes the number of `buckets`, by default that of the session's shuffle partitions.
-    Choose it so that one bucket gets no more than a few million invoices of a month.
-    """
+    name = "invoice_lines"
+    sums = (Sums("billed_goods", SALE_KEY, billed_goods),)
 
     def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
-        self._warehouse = warehouse
-        self._lines = warehouse.table("invoice_lines")
-        self._layout = warehouse.file("_invoice_feed/buckets")
+        super().__init__(warehouse, buckets)
         self._unmerged = warehouse.file("_invoice_feed/unmerged")
-        fixed = self._layout.read_text() if self._layout.exists() else None
-        self._buckets = Buckets([KEY_HASH], int(fixed or buckets or bucket_count(warehouse.spark)))
-        self._days = self._bucketed("invoice_days", "period")
-        self._headers = self._bucketed("invoice_headers", "first_period")
-
-    def exists(self) -> bool:
-        """Whether a delivery has been stored."""
-        return self._lines.exists()
 
     def headers(self) -> DataFrame:
         """The stored headers."""
@@ -55,15 +46,10 @@ class InvoiceFeed:
         The order of different periods does not matter, and a repeated delivery changes nothing. One with
         a line of another period fails and replaces nothing. One that stopped is completed by the next.
         """
-        require_schema("invoice_lines", lines.schema)
-        if not period.isalnum():
-            raise ValueError(f"{period!r} is not a period")
-        if not self.exists():
-            self._layout.write_text(str(self._buckets.count))
+        self._accept(period, lines)
         unmerged = self._note_unmerged(period)
-        stray = F.raise_error(F.lit(f"The delivery of {period} holds a line of another period"))
-        own = F.when(F.col("period") == period, F.col("period")).otherwise(stray)
-        self._lines.replace(lines.withColumn("period", own), [period])
+        self._store_lines(period, lines)
+        self._store_sums()
 
         delivered = [each for each in unmerged if self._lines.exists(each)]
         self._days.replace(invoice_days(self._lines.read(delivered)), delivered)
@@ -74,21 +60,14 @@ class InvoiceFeed:
         log.info("Stored the invoice lines of %s, and rewrote the headers of %s", period, ", ".join(reached))
         return reached
 
-    def deliver_missing(self, lines: DataFrame) -> None:
-        """Deliver, one after another, each period of `lines` that is not stored yet."""
-        periods = {period for (period,) in lines.select("period").distinct().collect()}
-        for period in sorted(periods - set(self._lines.periods())):
-            self.deliver(period, lines.where(F.col("period") == period))
-
     def input_tables(self, other_lines: DataFrame) -> dict[str, DataFrame]:
         """The tables for `Inputs`. Of `other_lines`, only the periods count that were never delivered."""
-        unloaded = other_lines.where(~F.col("period").isin(self._lines.periods()))
-        tables = {"invoice_lines": self._lines.read().select(other_lines.columns).union(unloaded)}
+        tables = super().input_tables(other_lines)
         if unmerged := self._unmerged_periods():
             log.warning("Not using the stored headers, since the delivery of %s stopped", ", ".join(unmerged))
             return tables
         stored = {"invoice_days": self._days.read(), "invoice_headers": self._headers.read()}
-        return tables | stored | {"lines_without_header": unloaded}
+        return tables | stored | {"lines_without_header": self._undelivered(other_lines)}
 
     def _periods_sharing_invoices(self, days: DataFrame, delivered: list[str]) -> list[str]:
         """The periods with lines of an invoice that `delivered` has now, or had when the headers were merged."""
@@ -106,6 +85,10 @@ class InvoiceFeed:
         self._unmerged.write_text(" ".join(unmerged))
         return unmerged
 
-    def _bucketed(self, name: str, period: str) -> BucketedTable:
-        spark, path = self._warehouse.spark, self._warehouse.path(name)
-        return BucketedTable(spark, path, OPTIONAL_SCHEMAS[name], self._buckets, period)
+    @property
+    def _days(self) -> BucketedTable:
+        return self._bucketed("invoice_days", [KEY_HASH])
+
+    @property
+    def _headers(self) -> BucketedTable:
+        return self._bucketed("invoice_headers", [KEY_HASH], "first_period")

@@ -17,6 +17,7 @@ from claimsieve.operators.relational import union_ragged
 from claimsieve.operators.release_rules import match_rules, resolve_release_rules, unmatched_codes
 from claimsieve.operators.sheets import PRIMARY, SECONDARY, SETTLEMENT, collapse_percentages, rows_of
 from claimsieve.plans.invoice_feed import InvoiceFeed
+from claimsieve.plans.line_feeds import DocumentFeed
 from claimsieve.plans.register import OverrideRegister
 from claimsieve.session import side_by_side
 from claimsieve.sources.csv_files import read_csv
@@ -197,7 +198,7 @@ def current_sheets(scheme_sheets: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def current_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
-    """`inputs` with whichever sheets, products, release rules, overrides and billing lines the warehouse holds."""
+    """`inputs` with whichever sheets, products, release rules, overrides and sales lines the warehouse holds."""
     masters = {name: warehouse.snapshot(name) for name in ("products", "release_rules")}
     stored = {name: table.read() for name, table in masters.items() if table.exists()}
     for name in stored:
@@ -206,9 +207,10 @@ def current_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
         stored["scheme_sheets"] = current_sheets(inputs.scheme_sheets, warehouse)
     if (register := OverrideRegister(warehouse)).exists():
         stored["overrides"] = register.entries()
-    if (feed := InvoiceFeed(warehouse)).exists():
-        log.info("Taking invoice_lines from the warehouse")
-        stored |= feed.input_tables(inputs.invoice_lines)
+    for feed in (InvoiceFeed(warehouse), DocumentFeed(warehouse)):
+        if feed.exists():
+            log.info("Taking %s from the warehouse", feed.name)
+            stored |= feed.input_tables(getattr(inputs, feed.name))
     return inputs.with_tables(**stored)
 
 

@@ -9,6 +9,7 @@ from claimsieve.operators import blind_spots, lines, return_chains, returns, sta
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.plans import jobs
 from claimsieve.plans.audit import AuditPlan
+from claimsieve.plans.line_feeds import DocumentFeed
 from claimsieve.run_window import RunWindow
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.warehouse import Warehouse
@@ -52,6 +53,20 @@ def return_audit(
     return jobs.RETURN_AUDIT.run_alone(spark, data_dir, window, warehouse, rules)
 
 
+def return_audit_from_feed(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-04-01",
+    end: str = "2024-04-30",
+    warehouse: str | None = None,
+    rules: AuditRules = AuditRules(),
+) -> DataFrame:
+    """Store the periods of the document feed that the warehouse lacks, and audit one month's returns on its sums."""
+    store = Warehouse(spark, warehouse)
+    DocumentFeed(store).deliver_missing(Inputs(spark, data_dir).document_lines)
+    return return_audit(spark, data_dir, RunWindow.between(start, end), store.root, rules)
+
+
 def waive_return_disallowance(
     spark: SparkSession, data_dir: str, waiver: SchemeSelection = FEBRUARY_WAIVER, warehouse: str | None = None
 ) -> DataFrame:

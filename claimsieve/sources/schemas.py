@@ -50,6 +50,8 @@ SCHEMAS = {
 _HEADER = """key_hash bigint, invoice_id string, retailer_id string,
     invoice_date date, channel string, sub_channel string"""
 _LINE_SUMS = f"line_count bigint, gross {TOTAL}, tax {TOTAL}, net {TOTAL}"
+_SALE = "period string, product string, invoice_id string, month date, invoice_date date"
+_GOODS = f"retailer_id string, product_id string, qty bigint, gross {MONEY}, net {MONEY}"
 
 # Tables that a warehouse may hold, and that the audit can do without.
 OPTIONAL_SCHEMAS = {
@@ -57,6 +59,11 @@ OPTIONAL_SCHEMAS = {
     "invoice_days": f"{_HEADER}, period string, {_LINE_SUMS}",
     "invoice_headers": f"{_HEADER}, first_period string, last_period string, {_LINE_SUMS}",
     "lines_without_header": SCHEMAS["invoice_lines"],
+    "billed_goods": f"{_SALE}, {_GOODS}",
+    "sale_forms": f"{_SALE}, sub_brandform string",
+    "document_goods": f"period string, invoice_id string, ship_date date, sub_brandform string, {_GOODS}",
+    "undelivered_invoice_lines": SCHEMAS["invoice_lines"],
+    "undelivered_document_lines": SCHEMAS["document_lines"],
 }
 
 

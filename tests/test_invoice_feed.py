@@ -47,7 +47,7 @@ def test_a_correction_replaces_what_its_period_gave_and_touches_nothing_unrelate
     write_table(tmp_path / "nothing.parquet", "invoice_lines", [])
     assert cli.main(["invoices", "202402", str(tmp_path / "nothing.parquet"), "--warehouse", warehouse.root]) == 0
     assert rows_of(InvoiceFeed(warehouse).headers(), *HEADER) == [old, ("split", "R1", "B", "202403", "202403", 1, 300)]
-    assert len(january) == 3 and all(path.exists() for path in january)
+    assert len(january) == 4 and all(path.exists() for path in january)
 
 
 def test_headers_of_a_stopped_delivery_are_not_used_until_the_next_completes_it(spark, warehouse, deliver, tmp_path):
