@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm.warc_records import PAGE_ID_FIELD, RECORD_END, RESPONSE, REVISIT, base32_sha1, header, split_records
-from claimsieve.operators.relational import lookup, never_broadcast
+from claimsieve.operators.relational import lookup, may_be_among, never_broadcast
 from claimsieve.session import apply_defaults
 from claimsieve.sources.files import StoragePath
 from claimsieve.sources.staging import materialize
@@ -39,10 +39,14 @@ class Archive:
 
     An addition stores its payloads before its heads. So one that fails adds no record, and when it
     is repeated it finds the payloads there.
+
+    A payload whose address is taken is compared with the stored bytes, and the addition fails if they differ.
+    That scans the stored payloads. Without `compare_stored`, the digest is trusted and only addresses are read.
     """
 
     spark: SparkSession
     folder: str
+    compare_stored: bool = True
 
     def add_pages(self, pages: DataFrame, captured_at: datetime = _UNKNOWN_TIME, min_revisit_bytes: int = 0) -> None:
         """Add a record for each of `pages` (page_id, url, html), with the whole html in UTF-8 as its payload.
@@ -83,13 +87,22 @@ class Archive:
     def _add(self, heads: DataFrame, payloads: DataFrame) -> None:
         new = payloads.where("length(payload) > 0").select("address", "payload")
         if StoragePath(self.spark, f"{self.folder}/payloads").exists():
-            new = lookup(new, never_broadcast(self._read("payloads").select("address")), "address", "left_anti")
+            new = self._not_stored(new)
         # Copies are told by their bytes, in each task first. Different bytes with one digest would both remain.
         self._append(new.distinct(), "payloads")
         if not self._read("payloads").groupBy("address").count().where("count > 1").isEmpty():
             raise ValueError(f"Different payloads share an address in {self.folder}")
         self._append(heads.select("address", "head"), "heads")
 
+    def _not_stored(self, payloads: DataFrame) -> DataFrame:
+        stored = self._read("payloads").withColumnRenamed("payload", "stored")
+        if not self.compare_stored:
+            return lookup(payloads, never_broadcast(stored.select("address")), "address", "left_anti")
+        paired = lookup(payloads, never_broadcast(stored.where(may_be_among(payloads, "address"))), "address")
+        differs = F.raise_error(F.concat(F.lit("Other bytes are stored at "), F.hex("address")))
+        is_new = F.when(F.col("stored") != F.col("payload"), differs).otherwise(F.isnull("stored"))
+        return paired.where(is_new).drop("stored")
+
     def _read(self, table: str) -> DataFrame:
         return apply_defaults(self.spark).read.schema(_SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 

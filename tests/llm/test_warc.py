@@ -120,6 +120,17 @@ def test_colliding_digests_add_no_record(spark, archive, monkeypatch):
     assert not Path(archive.folder, "heads").exists()
 
 
+def test_a_later_addition_is_compared_with_the_stored_bytes(spark, archive, monkeypatch):
+    monkeypatch.setattr(warc_archive, "address_of", lambda payload: F.substring(payload, 1, 1))
+    archive.add_pages(pages_of(spark, [(1, "u", "one")]))
+    with pytest.raises(JOB_FAILURE, match="Other bytes are stored"):
+        archive.add_pages(pages_of(spark, [(2, "u", "other"), (3, "u", "new")]))
+    archive.add_pages(pages_of(spark, []))
+    Archive(spark, archive.folder, compare_stored=False).add_pages(pages_of(spark, [(4, "u", "one")]))
+    read = parse_records(archive.records()).selectExpr("page_id", "string(payload)")
+    assert sorted(read.collect()) == [(1, "one"), (4, "one")] and archive.payloads().count() == 1
+
+
 def test_cut_off_files_and_other_bytes_are_refused(spark, archive, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("resource", "text/plain", b"whole")[:-6])
     with pytest.raises(JOB_FAILURE, match="stated length"):
