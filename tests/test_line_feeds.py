@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimsieve import AuditPlan, DocumentFeed, Inputs, InvoiceFeed, RunWindow, Warehouse, cli
+from claimsieve import AuditPlan, DocumentFeed, Inputs, InvoiceFeed, RunWindow, Warehouse, cli, close_months
+from claimsieve.plans.jobs import LEDGER
 from claimsieve.plans.loads import current_inputs
 from claimsieve.queries.definitions import with_definitions
 from claimsieve.sources.buckets import BucketedTable
@@ -14,6 +15,7 @@ from tests.builders import frame, line, rows_of, write_table, write_tables
 from tests.comparison import assert_same_table, run_sql
 from tests.outages import Outage
 from tests.plans import LONG_LINES, NEVER_BROADCAST, physical_plan, settings, steps_up_to_a_join
+from tests.worked_month import worked_tables
 
 MARCH = RunWindow.between("2024-03-01", "2024-03-31")
 GOODS = ("invoice_id", "qty", "sub_brandform", "early_sub_brandform")
@@ -46,6 +48,15 @@ def test_the_feeds_meet_each_other_and_the_original_claims_without_being_shuffle
     assert not {"Exchange", "Sort"} & set(steps) and "/document_lines" not in originals
 
 
+def test_a_close_needs_no_lines_but_the_delivered_ones(spark, warehouse, tmp_path):
+    tables = worked_tables()
+    expected = run_sql(with_definitions("FROM claim_ledger", "claim_ledger"), write_tables(tmp_path / "all", **tables))
+    for feed in (InvoiceFeed(warehouse), DocumentFeed(warehouse)):
+        feed.deliver("202404", frame(spark, feed.name, tables.pop(feed.name)))
+    close_months(Inputs(spark, write_tables(tmp_path / "rest", **tables)), warehouse, ["202404"])
+    assert_same_table(warehouse.table(LEDGER.table).read().select(expected.column_names), expected)
+
+
 def test_periods_that_were_never_delivered_are_taken_from_their_lines(spark, messy_dir, warehouse):
     inputs = Inputs(spark, messy_dir)
     for feed in (DocumentFeed(warehouse), InvoiceFeed(warehouse)):
