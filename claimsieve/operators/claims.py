@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.dates import period_of
 from claimsieve.functions.money import MONEY, total
 from claimsieve.functions.text import is_blank
-from claimsieve.operators.relational import flag_exists, lookup
+from claimsieve.operators.relational import flag_exists, in_parts, lookup
 
 CLAIM_KEY = ["invoice_id", "scheme_code", "ship_date"]
 # A claim is audited in the period it was shipped in, and again in each period it is returned in.
@@ -48,7 +48,7 @@ def consolidate_claims(claim_rows: DataFrame) -> DataFrame:
 
 def consolidate_some(claim_rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Only the claims that match a row of `keys`, whose columns are part or all of the claim key."""
-    return consolidate_claims(lookup(claim_rows, keys.distinct(), keys.columns, "left_semi"))
+    return consolidate_claims(lookup(claim_rows, in_parts(keys.distinct()), keys.columns, "left_semi"))
 
 
 def validate_claims(claim_rows: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from claimsieve.functions.codes import TRADE_PLAN_PREFIXES
 from claimsieve.functions.text import comma_list, folded, normalize_text
 from claimsieve.operators.claims import SCHEME_KEY
 from claimsieve.operators.master import PRODUCT_LEVELS, explode_members
-from claimsieve.operators.relational import lookup
+from claimsieve.operators.relational import in_parts, lookup
 
 LAUNDRY = "Laundry Scheme"
 MULTI_BRAND = "Multi Brand Scheme"
@@ -43,9 +43,9 @@ def scheme_brand_sets(candidates: DataFrame, master: DataFrame, families: DataFr
     ).withColumn("member", normalize_text("member"))
     by_level = [F.col(column).alias(level) for level, column in PRODUCT_LEVELS.items()]
     reachable = families.unpivot("family", by_level, "level", "member").distinct()
-    reached = lookup(members, reachable, ["level", "member"], "inner")
+    reached = lookup(members, in_parts(reachable), ["level", "member"], "inner")
     sets = reached.groupBy("scheme_code").agg(F.collect_set("family").alias("families"))
-    return candidates.join(sets, "scheme_code").select(*SCHEME_KEY, "families")
+    return candidates.join(in_parts(sets), "scheme_code").select(*SCHEME_KEY, "families")
 
 
 def listed_brand_sets(brand_sets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from claimsieve.operators.channels import MISMATCH
 from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY, SCHEME_KEY
 from claimsieve.operators.classification import LAUNDRY, MULTI_BRAND
 from claimsieve.operators.overrides import with_override
-from claimsieve.operators.relational import flag_exists, lookup
+from claimsieve.operators.relational import flag_exists, in_parts, lookup, never_broadcast
 from claimsieve.operators.release_rules import CONSIDER, NOT_CONSIDER
 from claimsieve.operators.sheets import sheet_dates
 from claimsieve.run_window import RunWindow
@@ -59,7 +59,7 @@ RELEASED = f"({RELEASED_MID_MONTH} OR monthly_flag <=> '{CONSIDER}')"
 def release_terms(resolved_rules: DataFrame, classes: DataFrame) -> DataFrame:
     """Each claimed scheme's final flags and rule remarks: a classified scheme is `deferred` to month end."""
     label = f"IF(scheme_class = '{LAUNDRY}', '{LAUNDRY_PLAN}', '{MULTI_BRAND}')"
-    return resolved_rules.join(classes, SCHEME_KEY, "left").selectExpr(
+    return resolved_rules.join(in_parts(classes), SCHEME_KEY, "left").selectExpr(
         *SCHEME_KEY,
         "scheme_class IS NOT NULL AS deferred",
         f"IF(deferred, '{NOT_CONSIDER}', fortnight_flag) AS fortnight_flag",
@@ -71,10 +71,10 @@ def release_terms(resolved_rules: DataFrame, classes: DataFrame) -> DataFrame:
 
 def approval_terms(claimed_schemes: DataFrame, scheme_sheets: DataFrame, scheme_mapping: DataFrame) -> DataFrame:
     """Add the dates of the three sheets and the `presence` to rows of distinct periods and codes."""
-    dated = claimed_schemes.join(sheet_dates(scheme_sheets), SCHEME_KEY, "left")
+    dated = claimed_schemes.join(in_parts(sheet_dates(scheme_sheets)), SCHEME_KEY, "left")
     known = "mapped OR primary_dates IS NOT NULL OR secondary_dates IS NOT NULL"
     return (
-        flag_exists(dated, scheme_mapping, ["scheme_code"], "mapped")
+        flag_exists(dated, in_parts(scheme_mapping), ["scheme_code"], "mapped")
         .withColumn("presence", F.expr(f"IF({known}, '{PRESENT}', '{NOT_PRESENT}')"))
         .drop("mapped")
     )
@@ -84,12 +84,12 @@ def ledger_population(claims: DataFrame, history: DataFrame, return_audit: DataF
     """Each run's own claims, and the earlier claims of `history` that were returned in it."""
     shipped_in_run = (F.col("period") == period_of("ship_date")) & window.covers("ship_date")
     earlier = return_audit.where(~shipped_in_run).select(AUDIT_KEY)
-    return claims.unionByName(history.drop("period").join(earlier, CLAIM_KEY))
+    return claims.unionByName(history.drop("period").join(in_parts(earlier), CLAIM_KEY))
 
 
 def with_outlet(rows: DataFrame, outlets: DataFrame) -> DataFrame:
     """Add the retailer's name and site. The branch on file for the retailer replaces the claim's own."""
-    located = lookup(rows.drop("branch_id"), outlets, ["period", "retailer_id"])
+    located = lookup(rows.drop("branch_id"), in_parts(outlets), ["period", "retailer_id"])
     return located.withColumn("scheme_month", F.expr("left(scheme_name, 6)"))
 
 
@@ -106,9 +106,9 @@ def with_invoice_header(rows: DataFrame, invoice_lines: DataFrame, window: RunWi
         parts = invoice_lines.groupBy(*key, seen_in.alias("seen_in")).agg(*least)
         headers = parts.groupBy(key).agg(F.collect_list(F.struct("seen_in", *fields)).alias("parts"))
         visible = {name: F.expr(f"array_min(filter(parts, part -> part.seen_in <= period).{name})") for name in fields}
-        rows = rows.join(headers, key, "left").withColumns(visible).drop("parts")
+        rows = rows.join(never_broadcast(headers), key, "left").withColumns(visible).drop("parts")
     else:
-        rows = rows.join(invoice_lines.groupBy(key).agg(*least), key, "left")
+        rows = rows.join(never_broadcast(invoice_lines.groupBy(key).agg(*least)), key, "left")
     return rows.withColumn("channel", F.expr("coalesce(channel, line_channel)")).drop("line_channel")
 
 
@@ -117,13 +117,14 @@ def with_return_findings(rows: DataFrame, return_audit: DataFrame) -> DataFrame:
     findings = return_audit.selectExpr(
         *AUDIT_KEY, "return_ids", "last_return_date", "reversed", "round(disallowance, 2) AS clawback"
     )
-    return rows.join(findings, AUDIT_KEY, "left")
+    return rows.join(in_parts(findings), AUDIT_KEY, "left")
 
 
 def with_rate_findings(rows: DataFrame, rate_audit: DataFrame) -> DataFrame:
     """Add the `wrong_rate`. It is signed, so that claiming too little raises the payout."""
     findings = rate_audit.selectExpr(*AUDIT_KEY, "claimed - expected AS wrong_rate")
-    return rows.join(findings, AUDIT_KEY, "left").withColumn("wrong_rate", money("coalesce(wrong_rate, 0)"))
+    rows = rows.join(in_parts(findings), AUDIT_KEY, "left")
+    return rows.withColumn("wrong_rate", money("coalesce(wrong_rate, 0)"))
 
 
 def channel_mismatches(channel_audit: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def channel_mismatches(channel_audit: DataFrame) -> DataFrame:
 
 def with_channel_findings(rows: DataFrame, mismatches: DataFrame) -> DataFrame:
     """Add the `channel_verdict`, which is null unless it is a mismatch."""
-    return lookup(rows, mismatches, [*SCHEME_KEY, "invoice_id"])
+    return lookup(rows, in_parts(mismatches), [*SCHEME_KEY, "invoice_id"])
 
 
 def with_timing(rows: DataFrame, window: RunWindow) -> DataFrame:

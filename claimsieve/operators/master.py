@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.codes import UNPRICED_CODES, base_code, is_free_goods, is_site_code
 from claimsieve.functions.text import folded
-from claimsieve.operators.relational import lookup, prefer_primary, union_ragged
+from claimsieve.operators.relational import in_parts, lookup, prefer_primary, union_ragged
 
 # The product column that each level type names.
 PRODUCT_LEVELS = {
@@ -44,7 +44,7 @@ def master_in_force(scheme_master: DataFrame) -> DataFrame:
 def claimed_master(scheme_master: DataFrame, claim_rows: DataFrame) -> DataFrame:
     """The master rows in force for the schemes that are claimed."""
     claimed = claim_rows.select("scheme_code").distinct()
-    return lookup(master_in_force(scheme_master), claimed, "scheme_code", "left_semi")
+    return lookup(master_in_force(scheme_master), in_parts(claimed), "scheme_code", "left_semi")
 
 
 def member_list() -> Column:

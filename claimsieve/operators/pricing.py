@@ -16,7 +16,7 @@ from claimsieve.functions.text import folded
 from claimsieve.operators.claims import AUDIT_KEY, within_claim
 from claimsieve.operators.lines import with_product_levels
 from claimsieve.operators.master import SchemeTerms, value_at_level
-from claimsieve.operators.relational import lookup
+from claimsieve.operators.relational import in_parts, lookup, never_broadcast
 
 DOCUMENT_KEY = ["invoice_id", "ship_date", "retailer_id"]
 BASKET_KEY = [*AUDIT_KEY, "group_name", "sub_brandform"]
@@ -26,7 +26,7 @@ _SLAB_COLUMNS = ("by_quantity", "buy_min", "buy_max", "per_unit", "rate")
 
 def with_levels(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
     """Each claim once for every product `level` that its scheme's members are named at."""
-    return lookup(claims, terms.levels(), "scheme_code", "inner")
+    return lookup(claims, in_parts(terms.levels()), "scheme_code", "inner")
 
 
 def targeted_goods(claims: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms) -> DataFrame:
@@ -36,11 +36,11 @@ def targeted_goods(claims: DataFrame, goods: DataFrame, products: DataFrame, ter
     comparison an ordinary equi-join that hardly adds rows. A side that is bucketed by `DOCUMENT_KEY`
     meets the other without a shuffle.
     """
-    offered = with_product_levels(claims.join(goods, DOCUMENT_KEY), products)
+    offered = with_product_levels(claims.join(never_broadcast(goods), DOCUMENT_KEY), products)
     offered = offered.withColumn("member", folded(value_at_level()))
     columns = [*claims.drop("level").columns, *goods.drop(*DOCUMENT_KEY).columns, "group_name"]
     return (
-        offered.join(terms.members(), ["scheme_code", "level", "member"])
+        offered.join(in_parts(terms.members()), ["scheme_code", "level", "member"])
         .selectExpr(*columns)
         .repartition(*AUDIT_KEY)
         .distinct()
@@ -112,7 +112,7 @@ def _with_slabs(groups: DataFrame, terms: SchemeTerms, how: str) -> DataFrame:
     slabs = terms.slabs().withColumnsRenamed({"scheme_code": "slab_scheme", "group_name": "slab_group"})
     measure = "abs(IF(by_quantity, group_qty, group_net))"
     in_band = f"scheme_code = slab_scheme AND group_name = slab_group AND {measure} BETWEEN buy_min AND buy_max"
-    return groups.join(slabs, F.expr(in_band), how).withColumns(
+    return groups.join(in_parts(slabs), F.expr(in_band), how).withColumns(
         {"measure": money(measure), "discount": _discount("group_qty", "group_gross")}
     )
 

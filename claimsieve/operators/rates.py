@@ -10,7 +10,7 @@ from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.master import SchemeTerms
 from claimsieve.operators.overrides import with_override
 from claimsieve.operators.pricing import price_baskets, with_levels
-from claimsieve.operators.relational import lookup, occurrence_number, union_ragged
+from claimsieve.operators.relational import in_parts, lookup, occurrence_number, union_ragged
 from claimsieve.run_window import RunWindow
 
 USAGE_KEY = ["period", "scheme_code", "retailer_id"]
@@ -37,7 +37,7 @@ def retailer_usage(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
     """On how many days of a period each retailer used a limited scheme, against the limit."""
     uses = claims.where("amount > 0 AND retailer_id IS NOT NULL")
     return (
-        lookup(uses, terms.usage_limits(), "scheme_code", "inner")
+        lookup(uses, in_parts(terms.usage_limits()), "scheme_code", "inner")
         .groupBy(*USAGE_KEY, "usage_limit")
         .agg(F.expr(f"bigint(bit_count({DAYS_USED})) AS use_days"))
         .withColumn("over_used", F.expr("use_days > usage_limit"))
@@ -50,8 +50,8 @@ def price_claims(baskets: DataFrame, usage: DataFrame, terms: SchemeTerms) -> Da
     A claim without an eligible product or a matching slab is not priced and gives no row.
     """
     priced = price_baskets(baskets, terms, keep=["retailer_id", "amount"]).where("priced IS NOT NULL")
-    priced = lookup(priced, terms.schemes().drop("usage_limit"), "scheme_code", "inner")
-    return lookup(priced, usage.select(*USAGE_KEY, "usage_limit"), USAGE_KEY).selectExpr(
+    priced = lookup(priced, in_parts(terms.schemes().drop("usage_limit")), "scheme_code", "inner")
+    return lookup(priced, in_parts(usage.select(*USAGE_KEY, "usage_limit")), USAGE_KEY).selectExpr(
         *AUDIT_KEY,
         "retailer_id",
         "amount AS claimed",

@@ -62,6 +62,15 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def in_parts(table: DataFrame) -> DataFrame:
+    """Mark a join side that has few rows per key, but grows with the schemes, the retailers or the findings.
+
+    Each task hashes only its own part of it. So nothing passes through the driver, however small its files
+    are, and the other side is not sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def flag_exists(rows: DataFrame, others: DataFrame, key: list[str], name: str) -> DataFrame:
     """Add the boolean column `name`: whether `others` has a row with the same key."""
     found = others.select(*key).distinct().withColumn(name, F.lit(True))
@@ -70,7 +79,7 @@ def flag_exists(rows: DataFrame, others: DataFrame, key: list[str], name: str) -
 
 def prefer_primary(primary: DataFrame, fallback: DataFrame, key: str) -> DataFrame:
     """All of `primary`, plus the rows of `fallback` whose key it lacks."""
-    return primary.unionByName(lookup(fallback, primary.select(key).distinct(), key, "left_anti"))
+    return primary.unionByName(lookup(fallback, in_parts(primary.select(key).distinct()), key, "left_anti"))
 
 
 def union_ragged(*parts: DataFrame) -> DataFrame:

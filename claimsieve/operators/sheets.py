@@ -7,6 +7,7 @@ from claimsieve.functions.codes import NO_VARIANT_SUFFIX, base_code, is_free_goo
 from claimsieve.functions.dates import parse_date, period_start
 from claimsieve.functions.text import plain_number
 from claimsieve.operators.claims import SCHEME_KEY
+from claimsieve.operators.relational import in_parts
 
 PRIMARY = "primary"
 SECONDARY = "secondary"
@@ -85,7 +86,7 @@ def approval_status(claimed_schemes: DataFrame, scheme_sheets: DataFrame, scheme
         .groupBy("period", F.expr("trim(scheme_code) AS code"), "disbursement_count")
         .agg(F.max(parse_date("end_date")).alias("end_date"))
         .where(F.col("end_date") >= period_start())
-        .join(limits, "code", "left")
+        .join(in_parts(limits), "code", "left")
         .withColumns({"base": base_code("code"), "count": F.expr("try_cast(disbursement_count AS decimal(38,12))")})
     )
     # Each sheet row testifies about up to three base codes, so that one join answers all questions.
@@ -96,8 +97,8 @@ def approval_status(claimed_schemes: DataFrame, scheme_sheets: DataFrame, scheme
     facts = in_force.selectExpr("period", testimony).groupBy("period", "base").agg(F.collect_set("fact").alias("facts"))
     checked = (
         claimed_schemes.withColumns({"code": F.trim("scheme_code"), "base": base_code("scheme_code")})
-        .join(limits, "code", "left")
-        .join(facts, ["period", "base"], "left")
+        .join(in_parts(limits), "code", "left")
+        .join(in_parts(facts), ["period", "base"], "left")
     )
     status = {
         cycle: F.expr(

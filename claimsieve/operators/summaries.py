@@ -11,7 +11,7 @@ from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY, SCHEME_KEY
 from claimsieve.operators.ledger import COMPONENTS, PRESENT, RELEASED, RELEASED_MID_MONTH, with_components
 from claimsieve.operators.mapping import scheme_levels
 from claimsieve.operators.outlets import with_distributor_name
-from claimsieve.operators.relational import lookup, union_ragged
+from claimsieve.operators.relational import in_parts, lookup, union_ragged
 from claimsieve.operators.sheets import APPROVED, approval_status
 from claimsieve.run_window import RunWindow
 
@@ -83,7 +83,7 @@ def scheme_profiles(
 ) -> DataFrame:
     """What a summary says about each period's schemes: `brand_type`, `scheme_level` and both statuses."""
     schemes = approval_status(resolved_rules.select(*SCHEME_KEY, "brand_type"), scheme_sheets, scheme_master)
-    return schemes.join(scheme_levels(scheme_mapping), "scheme_code", "left")
+    return schemes.join(in_parts(scheme_levels(scheme_mapping)), "scheme_code", "left")
 
 
 def scheme_summary(ledger: DataFrame, profiles: DataFrame, branches: DataFrame, window: RunWindow) -> DataFrame:
@@ -107,7 +107,7 @@ def scheme_summary(ledger: DataFrame, profiles: DataFrame, branches: DataFrame,
     withheld = f"{payout.status} != '{APPROVED}' AND {payout.amount} > 0"
     after_withholding = {name: F.expr(f"IF({withheld}, 0, {name})") for name in (payout.amount, *RETURNS)}
     return (
-        with_distributor_name(lookup(sums, profiles, SCHEME_KEY), branches)
+        with_distributor_name(lookup(sums, in_parts(profiles), SCHEME_KEY), branches)
         .withColumns({"not_approved": F.expr(f"IF({withheld}, {payout.amount}, 0)"), **after_withholding})
         .selectExpr(
             *_SITE_COLUMNS,

@@ -29,7 +29,7 @@ from claimsieve.operators import (
 from claimsieve.operators.claims import SCHEME_KEY, consolidate_claims, consolidate_some
 from claimsieve.operators.master import SchemeTerms, claimed_master
 from claimsieve.operators.outlets import retailer_outlets
-from claimsieve.operators.relational import lookup, may_be_among, never_broadcast
+from claimsieve.operators.relational import in_parts, lookup, may_be_among, never_broadcast
 from claimsieve.run_window import RunWindow
 from claimsieve.session import side_by_side
 from claimsieve.sources.inputs import Inputs
@@ -251,7 +251,7 @@ class AuditPlan:
     def eligible_baskets(self) -> DataFrame:
         """The promoted goods of each claim's invoice."""
         _, sold_goods = self._claims_and("sold_goods")
-        goods = never_broadcast(sold_goods.drop("early_sub_brandform"))
+        goods = sold_goods.drop("early_sub_brandform")
         return pricing.fill_baskets(self.claims_to_price, goods, self.inputs.products, self.rate_terms)
 
     @step
@@ -359,7 +359,7 @@ class AuditPlan:
     @step
     def channel_audit(self) -> DataFrame:
         """Whether each claim was sold through an allowed channel."""
-        sales = channels.claim_channels(self.written("claims"), self.invoice_channels, self.window)
+        sales = channels.claim_channels(self.written("claims"), never_broadcast(self.invoice_channels), self.window)
         return channels.channel_audit(sales, self.inputs.scheme_sheets)
 
     # Ledger
@@ -393,7 +393,7 @@ class AuditPlan:
         terms, rate_audit, _ = self.all_written("payout_terms", "rate_audit", "return_audit")
         return (
             self.population.transform(ledger.with_rate_findings, rate_audit)
-            .transform(lookup, terms, SCHEME_KEY)
+            .transform(lookup, in_parts(terms), SCHEME_KEY)
             .transform(ledger.with_settlement)
             .transform(ledger.with_payouts, self.rules, self.scheme_overrides)
             .transform(ledger.with_remarks)

@@ -1,5 +1,6 @@
 """Looking at how Spark plans to run a DataFrame."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,6 +29,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_tables(plan: str) -> set[str]:
+    """The input tables and staged steps from which some broadcast is built."""
+    found, broadcast_depth = set(), None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if broadcast_depth is None or depth <= broadcast_depth:
+            broadcast_depth = depth if "BroadcastExchange" in line else None
+        else:
+            found.update(re.findall(r"/([\w-]+?)(?:\.parquet|-[0-9a-f]{32})\]", line))
+    return found
+
+
 def steps_up_to_a_join(plan: str, table: str) -> list[list[str]]:
     """For each scan of the path `table`, the operators that its rows pass until they are first joined."""
     above, found = [], []
