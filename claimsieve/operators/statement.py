@@ -11,7 +11,7 @@ from claimsieve.functions.money import total
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.ledger import with_timing
 from claimsieve.operators.outlets import with_distributor_name
-from claimsieve.operators.relational import union_ragged
+from claimsieve.operators.relational import never_broadcast, union_ragged
 from claimsieve.operators.summaries import CLAIM_FAULTS
 from claimsieve.run_window import RunWindow
 
@@ -161,11 +161,12 @@ def release_differences(
     """
     programme = _programme_number(rules.programme_remarks)
     never_paid = programme.isin([number for number, (*_, paid_later) in enumerate(PROGRAMMES) if not paid_later])
+    paid_early = mid_month_ledger.where("first_payout != 0").select(*AUDIT_KEY, "first_payout")
     return (
         with_timing(ledger, window)
         .where("current")
         .drop("first_payout")
-        .join(mid_month_ledger.where("first_payout != 0").select(*AUDIT_KEY, "first_payout"), AUDIT_KEY, "left")
+        .join(never_broadcast(paid_early), AUDIT_KEY, "left")
         .withColumn("excluded", programme.isNotNull() & (F.col("first_half") | never_paid))
         .withColumn("releases", F.expr("int(first_payout IS NOT NULL) + int(second_payout != 0)"))
         .groupBy("period", "distributor_id")

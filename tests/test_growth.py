@@ -6,13 +6,19 @@ import pytest
 
 from claimsieve import AuditPlan, Inputs
 from tests.builders import write_tables
-from tests.plans import broadcast_tables
+from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings
 from tests.test_scale import recorded_writes
 from tests.worked_month import worked_tables
 
 SMALL_TABLES = {"products", "brand_map", "release_rules", "branches"}
 
 
+@pytest.fixture(autouse=True)
+def whole_paths_in_plans(spark):
+    with settings(spark, LONG_LINES):
+        yield
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
     return Inputs(spark, write_tables(tmp_path_factory.mktemp("month"), **worked_tables()))
@@ -30,3 +36,8 @@ def audited(spark, inputs):
 def test_a_statement_broadcasts_no_table_that_grows(audited):
     _, plans = audited
     assert broadcast_tables(plans) == SMALL_TABLES
+
+
+def test_the_reconciliation_broadcasts_neither_ledger(audited):
+    plan, _ = audited
+    assert broadcast_tables(physical_plan(plan.payout_reconciliation)) <= SMALL_TABLES
