@@ -41,3 +41,8 @@ def test_a_statement_broadcasts_no_table_that_grows(audited):
 def test_the_reconciliation_broadcasts_neither_ledger(audited):
     plan, _ = audited
     assert broadcast_tables(physical_plan(plan.payout_reconciliation)) <= SMALL_TABLES
+
+
+def test_the_audit_lines_broadcast_no_scheme_profiles(audited):
+    plan, _ = audited
+    assert broadcast_tables(physical_plan(plan.statement_audit_lines)) <= SMALL_TABLES
