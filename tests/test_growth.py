@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from claimsieve import AuditPlan, Inputs
+from claimsieve import AuditPlan, Inputs, RunWindow
+from claimsieve.operators import returns
 from tests.builders import write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings
 from tests.test_scale import recorded_writes
@@ -46,3 +47,9 @@ def test_the_reconciliation_broadcasts_neither_ledger(audited):
 def test_the_audit_lines_broadcast_no_scheme_profiles(audited):
     plan, _ = audited
     assert broadcast_tables(physical_plan(plan.statement_audit_lines)) <= SMALL_TABLES
+
+
+def test_a_restatement_broadcasts_neither_claims_nor_masters(inputs):
+    reached = returns.periods_reached(inputs.claims, inputs.document_lines, RunWindow())
+    for rows in (reached, AuditPlan(inputs).readiness_check):
+        assert not broadcast_tables(physical_plan(rows))
