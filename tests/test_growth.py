@@ -6,7 +6,8 @@ import pytest
 
 from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.operators import returns
-from tests.builders import write_tables
+from claimsieve.sources import buckets
+from tests.builders import inputs_of, line, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings
 from tests.test_scale import recorded_writes
 from tests.worked_month import worked_tables
@@ -53,3 +54,12 @@ def test_a_restatement_broadcasts_neither_claims_nor_masters(inputs):
     reached = returns.periods_reached(inputs.claims, inputs.document_lines, RunWindow())
     for rows in (reached, AuditPlan(inputs).readiness_check):
         assert not broadcast_tables(physical_plan(rows))
+
+
+def test_more_lines_get_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_ROWS_PER_BUCKET", 100)
+    inputs = inputs_of(spark, tmp_path, lines=[line(f"I{number}") for number in range(1000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        goods = AuditPlan(inputs).written("sold_goods")
+    sizes = [size for _, size in goods.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 150
