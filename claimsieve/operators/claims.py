@@ -27,23 +27,26 @@ def keyed_rows(claim_rows: DataFrame) -> DataFrame:
     return keyed.withColumn("period", period_of("ship_date"))
 
 
-def consolidate_claims(claim_rows: DataFrame) -> DataFrame:
+def consolidate_claims(claim_rows: DataFrame, buckets: int | None = None) -> DataFrame:
     """One claim per invoice, scheme and ship date.
 
     A row that was sent twice counts once, while instalments add up. Where instalments disagree on
-    another field the least value is taken, so the order of the feed never matters.
+    another field the least value is taken, so the order of the feed never matters. With `buckets`,
+    the rows are shuffled only once, and the claims lie in so many partitions by `AUDIT_KEY`.
     """
-    claims = (
-        keyed_rows(claim_rows.distinct())
-        .groupBy(CLAIM_KEY)
+    rows = keyed_rows(claim_rows)
+    return (
+        (rows.repartition(buckets, *AUDIT_KEY) if buckets else rows)
+        .distinct()
+        .groupBy(*CLAIM_KEY, "period")
         .agg(
             *[F.expr(f"min({field}) AS {field}") for field in _CLAIM_FIELDS],
             total("amount", as_type=MONEY),
             F.expr("min(received_at) AS received_at"),
             F.expr("count(*) AS row_count"),
         )
+        .select(*AUDIT_KEY, *_CLAIM_FIELDS, "amount", "received_at", "row_count")
     )
-    return claims.select(period_of("ship_date").alias("period"), "*")
 
 
 def consolidate_some(claim_rows: DataFrame, keys: DataFrame) -> DataFrame:

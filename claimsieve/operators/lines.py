@@ -8,7 +8,9 @@ from claimsieve.functions.money import MONEY, goods_totals
 from claimsieve.functions.text import folded
 from claimsieve.operators.relational import lookup, never_broadcast, union_ragged
 from claimsieve.run_window import RunWindow
+from claimsieve.sources.buckets import bucket_count
 
+DOCUMENT_KEY = ["invoice_id", "ship_date", "retailer_id"]
 SALE_KEY = ["product", "invoice_id", "month"]
 _GOODS_KEY = ["invoice_id", "invoice_date", "retailer_id", "product_id"]
 
@@ -28,14 +30,25 @@ def enrich_invoice_lines(invoice_lines: DataFrame, document_lines: DataFrame, pr
     )
 
 
-def invoiced_goods(invoice_lines: DataFrame, document_lines: DataFrame, window: RunWindow) -> DataFrame:
+def invoiced_goods(
+    invoice_lines: DataFrame, document_lines: DataFrame, window: RunWindow, buckets: int | None = None
+) -> DataFrame:
     """What each invoice sold, by the billing feed: one row per product, keyed like a claim.
 
     Beside the `sub_brandform` stands the one that was known at mid-month, for `first_half_goods`.
+    The lines are summed where they meet their claims: in `buckets` partitions by `DOCUMENT_KEY`.
     """
-    goods = invoice_lines.groupBy(_GOODS_KEY).agg(*goods_totals())
     early = F.min(F.when(window.in_first_half("invoice_date"), folded("sub_brandform"))).alias("early_sub_brandform")
-    return _with_forms(_with_sale_key(goods), _sub_brandforms(document_lines, early))
+    forms = _sub_brandforms(document_lines, early).withColumnRenamed("invoice_id", "document_id")
+    same_sale = "trim(product_id) = product AND invoice_id = document_id AND trunc(invoice_date, 'month') = month"
+    return (
+        invoice_lines.select(*_GOODS_KEY, "qty", "gross", "net")
+        .join(forms, F.expr(same_sale), "left")
+        .withColumnRenamed("invoice_date", "ship_date")
+        .repartition(buckets or bucket_count(invoice_lines.sparkSession), *DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform", "early_sub_brandform")
+        .agg(*goods_totals())
+    )
 
 
 def billed_goods(invoice_lines: DataFrame) -> DataFrame:

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from claimsieve.functions.money import goods_totals, money
 from claimsieve.functions.text import folded
 from claimsieve.operators.claims import AUDIT_KEY, within_claim
-from claimsieve.operators.lines import with_product_levels
+from claimsieve.operators.lines import DOCUMENT_KEY, with_product_levels
 from claimsieve.operators.master import SchemeTerms, value_at_level
 from claimsieve.operators.relational import in_parts, lookup, never_broadcast
 
-DOCUMENT_KEY = ["invoice_id", "ship_date", "retailer_id"]
 BASKET_KEY = [*AUDIT_KEY, "group_name", "sub_brandform"]
 
 _SLAB_COLUMNS = ("by_quantity", "buy_min", "buy_max", "per_unit", "rate")

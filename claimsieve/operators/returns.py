@@ -8,16 +8,10 @@ from claimsieve.functions.dates import period_of
 from claimsieve.functions.money import MONEY, amount_if, goods_totals, money, total
 from claimsieve.functions.text import comma_list, folded
 from claimsieve.operators.claims import AUDIT_KEY, keyed_rows, within_claim
+from claimsieve.operators.lines import DOCUMENT_KEY
 from claimsieve.operators.master import SchemeTerms
 from claimsieve.operators.overrides import with_override
-from claimsieve.operators.pricing import (
-    BASKET_KEY,
-    DOCUMENT_KEY,
-    fill_baskets,
-    price_baskets,
-    targeted_goods,
-    with_levels,
-)
+from claimsieve.operators.pricing import BASKET_KEY, fill_baskets, price_baskets, targeted_goods, with_levels
 from claimsieve.operators.relational import in_parts, lookup, never_broadcast
 from claimsieve.run_window import RunWindow
 

@@ -11,9 +11,10 @@ from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY, SCHEME_KEY
 from claimsieve.operators.ledger import COMPONENTS, PRESENT, RELEASED, RELEASED_MID_MONTH, with_components
 from claimsieve.operators.mapping import scheme_levels
 from claimsieve.operators.outlets import with_distributor_name
-from claimsieve.operators.relational import in_parts, lookup, union_ragged
+from claimsieve.operators.relational import in_parts, lookup, may_be_among, union_ragged
 from claimsieve.operators.sheets import APPROVED, approval_status
 from claimsieve.run_window import RunWindow
+from claimsieve.sources.staging import materialize
 
 SITE_KEY = ["period", "distributor_id", "site"]
 CYCLE_KEY = ["period", "cycle", "distributor_id", "site"]
@@ -205,24 +206,24 @@ def deduction_advice(
     """
     payout = _MID_MONTH if window.fortnight else _MONTH_END
     summary_row = F.struct(*SITE_KEY, "scheme_code", "scheme_name").alias("summary_row")
-    withheld = summary.where("not_approved > 0").select(summary_row, "status")
+    withheld = materialize(summary.where("not_approved > 0").select(summary_row, "status"), "withheld")
     charged = f"{payout.charged} AND presence = '{PRESENT}'"
-    causes = {
-        "not_approved": f"IF(status IS NOT NULL, {payout.amount}, 0)",
-        **{fault: f"IF({charged}, {fault}, 0)" for fault in CLAIM_FAULTS},
-        **payout.deducted_returns(rules),
-    }
+    own_causes = {**{fault: f"IF({charged}, {fault}, 0)" for fault in CLAIM_FAULTS}, **payout.deducted_returns(rules)}
+    causes = {"not_approved": f"IF(status IS NOT NULL, {payout.amount}, 0)", **own_causes}
+    # Most claims lose nothing, and are left behind before the first shuffle.
+    at_fault = F.expr(" OR ".join(f"{amount} != 0" for amount in own_causes.values()))
     reason = f"""CASE WHEN cause = 'not_approved' THEN status WHEN cause = 'wrong_rate' THEN reason
         WHEN cause IN {RETURNS} THEN return_ids END AS reason"""
     pairs = [part for cause, amount in causes.items() for part in (F.lit(cause), money(amount))]
     return (
         with_components(ledger, window)
         .where(payout.listed)
+        .where(at_fault | may_be_among(withheld.select("summary_row.scheme_code"), "scheme_code"))
         .select("*", summary_row)
-        .transform(lookup, withheld, "summary_row")
+        .transform(lookup, in_parts(withheld), "summary_row")
         .select("*", F.explode(F.create_map(*pairs)).alias("cause", "deducted"))
         .where("deducted != 0")
-        .join(rate_audit.select(*AUDIT_KEY, "reason"), AUDIT_KEY, "left")
+        .join(in_parts(rate_audit.select(*AUDIT_KEY, "reason")), AUDIT_KEY, "left")
         .selectExpr(
             *("period", f"'{payout.cycle}' AS cycle", *CLAIM_KEY, "cause"),
             *("distributor_id", "site", "retailer_id", "amount", "deducted", reason),

@@ -128,7 +128,7 @@ class AuditPlan:
     @step
     def claims(self) -> DataFrame:
         """The claims that were shipped in the window."""
-        return consolidate_claims(self.claim_rows)
+        return consolidate_claims(self.claim_rows, self.claim_buckets)
 
     @step
     def periods(self) -> list[str]:
@@ -203,7 +203,7 @@ class AuditPlan:
             or not inputs.undelivered_invoice_lines.where(covers("invoice_date")).isEmpty()
             or not inputs.undelivered_document_lines.where(covers("document_date")).isEmpty()
         ):
-            return lines.invoiced_goods(*self._lines(), self.window)
+            return lines.invoiced_goods(*self._lines(), self.window, self.sale_buckets)
         goods, forms = (sums.where(covers("invoice_date")) for sums in (inputs.billed_goods, inputs.sale_forms))
         return lines.invoiced_goods_from_sums(goods, forms, self.window)
 
@@ -537,5 +537,5 @@ class AuditPlan:
     def _staged(self, rows: DataFrame, name: str) -> DataFrame:
         if name in _BY_DOCUMENT:
             count = self.claim_buckets if name == "original_goods" else self.sale_buckets
-            return materialize(rows, name, pricing.DOCUMENT_KEY, count)
+            return materialize(rows, name, lines.DOCUMENT_KEY, count)
         return materialize(rows, name)

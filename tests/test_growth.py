@@ -8,7 +8,7 @@ from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.operators import returns
 from claimsieve.sources import buckets
 from tests.builders import inputs_of, line, write_tables
-from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings
+from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
 from tests.test_scale import recorded_writes
 from tests.worked_month import worked_tables
 
@@ -63,3 +63,16 @@ def test_more_lines_get_more_buckets(spark, tmp_path, monkeypatch):
         goods = AuditPlan(inputs).written("sold_goods")
     sizes = [size for _, size in goods.groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 1000 and max(sizes) < 150
+
+
+def test_the_feeds_are_not_shuffled_just_to_be_summed(inputs):
+    plan = AuditPlan(inputs)
+    assert physical_plan(plan.claims).count("Exchange") == 1
+    assert physical_plan(plan.sold_goods).count("Exchange") == 3
+
+
+def test_the_advice_shuffles_only_claims_that_may_lose_something(audited):
+    plan, _ = audited
+    advice = physical_plan(plan.deductions)
+    assert re.search(r"Filter .*xxhash64\(scheme_code", advice) and not broadcast_tables(advice)
+    assert len(steps_up_to_a_join(advice, "/ledger_amounts-")) == 1
