@@ -80,11 +80,17 @@ def approval_terms(claimed_schemes: DataFrame, scheme_sheets: DataFrame, scheme_
     )
 
 
-def ledger_population(claims: DataFrame, history: DataFrame, return_audit: DataFrame, window: RunWindow) -> DataFrame:
-    """Each run's own claims, and the earlier claims of `history` that were returned in it."""
+def ledger_population(
+    claims: DataFrame, history: DataFrame, return_audit: DataFrame, window: RunWindow, buckets: int | None = None
+) -> DataFrame:
+    """Each run's own claims, and the earlier claims of `history` that were returned in it.
+
+    If `claims` lie in `buckets` partitions by `AUDIT_KEY`, so does the result, and it meets its findings there.
+    """
     shipped_in_run = (F.col("period") == period_of("ship_date")) & window.covers("ship_date")
     earlier = return_audit.where(~shipped_in_run).select(AUDIT_KEY)
-    return claims.unionByName(history.drop("period").join(in_parts(earlier), CLAIM_KEY))
+    returned = history.drop("period").join(in_parts(earlier), CLAIM_KEY)
+    return claims.unionByName(returned.repartition(buckets, *AUDIT_KEY) if buckets else returned)
 
 
 def with_outlet(rows: DataFrame, outlets: DataFrame) -> DataFrame:
@@ -134,8 +140,9 @@ def channel_mismatches(channel_audit: DataFrame) -> DataFrame:
 
 
 def with_channel_findings(rows: DataFrame, mismatches: DataFrame) -> DataFrame:
-    """Add the `channel_verdict`, which is null unless it is a mismatch."""
-    return lookup(rows, in_parts(mismatches), [*SCHEME_KEY, "invoice_id"])
+    """Add the `channel_verdict`, which is null unless it is a mismatch. Only the claims' keys go to find it."""
+    findings = lookup(rows.select(AUDIT_KEY), in_parts(mismatches), [*SCHEME_KEY, "invoice_id"], "inner")
+    return rows.join(in_parts(findings.distinct()), AUDIT_KEY, "left")
 
 
 def with_timing(rows: DataFrame, window: RunWindow) -> DataFrame:

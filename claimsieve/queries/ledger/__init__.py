@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.config import AuditRules, SchemeSelection
 from claimsieve.operators import blind_spots, ledger
 from claimsieve.operators.claims import AUDIT_KEY, SCHEME_KEY
-from claimsieve.operators.relational import lookup
+from claimsieve.operators.relational import in_parts, lookup
 from claimsieve.plans import jobs
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.plans.invoice_feed import InvoiceFeed
@@ -36,7 +36,7 @@ def claim_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ledger.with_invoice_header(plan.population, plan.inputs.invoice_lines, plan.window)
     claimed = plan.claims.select(SCHEME_KEY).distinct()
     terms = ledger.approval_terms(claimed, plan.inputs.scheme_sheets, plan.inputs.scheme_mapping)
-    checked = ledger.with_settlement(ledger.with_date_check(lookup(rows, terms, SCHEME_KEY), plan.rules))
+    checked = ledger.with_settlement(ledger.with_date_check(lookup(rows, in_parts(terms), SCHEME_KEY), plan.rules))
     return checked.select(*AUDIT_KEY, "presence", "date_check", "past_settlement", "settlement_disallowance")
 
 
@@ -102,9 +102,9 @@ def missed_return_disallowance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _released(plan: AuditPlan) -> DataFrame:
     terms, _ = plan.all_written("release_terms", "return_audit")
-    return ledger.with_payouts(lookup(plan.population, terms, SCHEME_KEY), plan.rules)
+    return ledger.with_payouts(lookup(plan.population, in_parts(terms), SCHEME_KEY), plan.rules)
 
 
 def _settled(plan: AuditPlan) -> DataFrame:
     terms, _ = plan.all_written("payout_terms", "return_audit")
-    return ledger.with_settlement(lookup(plan.population.where("clawback > 0"), terms, SCHEME_KEY))
+    return ledger.with_settlement(lookup(plan.population.where("clawback > 0"), in_parts(terms), SCHEME_KEY))

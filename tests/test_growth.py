@@ -76,3 +76,11 @@ def test_the_advice_shuffles_only_claims_that_may_lose_something(audited):
     advice = physical_plan(plan.deductions)
     assert re.search(r"Filter .*xxhash64\(scheme_code", advice) and not broadcast_tables(advice)
     assert len(steps_up_to_a_join(advice, "/ledger_amounts-")) == 1
+
+
+def test_the_claims_of_the_ledger_meet_their_findings_where_they_lie(audited):
+    month_end, _ = audited
+    for plan in (month_end, month_end.first_half):
+        ledger = physical_plan(plan.claim_ledger)
+        own_claims = steps_up_to_a_join(ledger, "/claims-")[0]
+        assert "Union" in own_claims and "Exchange" not in own_claims and "Bucketed: true" in ledger
