@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.codes import UNPRICED_CODES, base_code, is_free_goods, is_site_code
 from claimsieve.functions.text import folded
 from claimsieve.operators.relational import in_parts, lookup, prefer_primary, union_ragged
+from claimsieve.sources.buckets import bucket_count
 
 # The product column that each level type names.
 PRODUCT_LEVELS = {
@@ -24,6 +25,10 @@ PRODUCT_LEVELS = {
     "SKU": "product_id",
 }
 
+# The claims of a scheme are priced in lanes of bounded size, each with its own copy of the scheme's terms.
+LANE_KEY = ["scheme_code", "lane"]
+_CLAIMS_PER_LANE = 2000
+
 _BY_QUANTITY = "upper(scheme_type) <=> 'QUANTITY'"
 
 
@@ -42,9 +47,14 @@ def master_in_force(scheme_master: DataFrame) -> DataFrame:
 
 
 def claimed_master(scheme_master: DataFrame, claim_rows: DataFrame) -> DataFrame:
-    """The master rows in force for the schemes that are claimed."""
-    claimed = claim_rows.select("scheme_code").distinct()
-    return lookup(master_in_force(scheme_master), in_parts(claimed), "scheme_code", "left_semi")
+    """The master rows in force for the schemes that are claimed, with the number of `lanes` that their claims fill."""
+    claimed = claim_rows.groupBy("scheme_code").agg(F.expr(f"int(ceil(count(*) / {_CLAIMS_PER_LANE})) AS lanes"))
+    return lookup(master_in_force(scheme_master), in_parts(claimed), "scheme_code", "inner")
+
+
+def member_bits() -> Column:
+    """The two bits that a folded `member` sets in the `screen` of its scheme and level."""
+    return F.expr("shiftleft(1L, hash(member) & 63) | shiftleft(1L, shiftright(hash(member), 6) & 63)")
 
 
 def member_list() -> Column:
@@ -93,23 +103,34 @@ class SchemeTerms:
     """The master rows that one audit prices by, seen at the grain of scheme, group, member and slab.
 
     Keeping members and slabs apart means that a sales line is never multiplied by the slabs.
+    The lanes of all schemes are dealt among `buckets` tasks.
     """
 
     rows: DataFrame
+    buckets: int | None = None
 
     @classmethod
-    def for_rates(cls, master: DataFrame) -> SchemeTerms:
+    def for_rates(cls, master: DataFrame, buckets: int | None = None) -> SchemeTerms:
         """The rate audit uses either feed, but only complete rows."""
-        return cls(master.dropna(subset=["scheme_type", "valid_from", "valid_to", "group_name"]))
+        return cls(master.dropna(subset=["scheme_type", "valid_from", "valid_to", "group_name"]), buckets)
 
     @classmethod
-    def for_returns(cls, master: DataFrame) -> SchemeTerms:
+    def for_returns(cls, master: DataFrame, buckets: int | None = None) -> SchemeTerms:
         """The return audit uses the main feed only."""
-        return cls(master.where("feed = 'main' AND group_name IS NOT NULL"))
+        return cls(master.where("feed = 'main' AND group_name IS NOT NULL"), buckets)
+
+    def by_lane(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the tasks of their lanes. Spark drops the shuffle if they lie there already."""
+        return rows.repartition(self.buckets or bucket_count(rows.sparkSession), *LANE_KEY)
+
+    def lanes(self) -> DataFrame:
+        """Each scheme's number of `lanes`."""
+        return self.rows.select("scheme_code", self._lanes()).distinct()
 
-    def schemes(self) -> DataFrame:
+    def schemes(self, per_lane: bool = False) -> DataFrame:
         """Each scheme's `group_count`, and the strictest `cap` and `usage_limit` among its rows."""
-        return self.rows.groupBy("scheme_code").agg(
+        rows = self._per_lane("group_name", "cap", "usage_limit") if per_lane else self.rows
+        return rows.groupBy(LANE_KEY if per_lane else "scheme_code").agg(
             F.expr("count(DISTINCT group_name) AS group_count"),
             F.expr("min(cap) AS cap"),
             F.expr("min(usage_limit) AS usage_limit"),
@@ -120,30 +141,42 @@ class SchemeTerms:
         return self.schemes().where("usage_limit > 0").select("scheme_code", "usage_limit")
 
     def levels(self) -> DataFrame:
-        """The product levels, five at most, at which each scheme names members."""
-        levels = self.rows.selectExpr("scheme_code", "upper(level_type) AS level")
-        return levels.where(F.col("level").isin(*PRODUCT_LEVELS)).distinct()
+        """The product levels, five at most, at which each scheme names members, with a `screen` of their bits."""
+        members = _named_members(self.rows.select("scheme_code", self._lanes(), "level_type", "feed", "members"))
+        return members.groupBy("scheme_code", "lanes", "level").agg(F.bit_or(member_bits()).alias("screen"))
 
     def groups(self) -> DataFrame:
         """Each group's `min_variety`."""
         return self.rows.groupBy("scheme_code", "group_name").agg(F.expr("max(min_variety) AS min_variety"))
 
     def members(self) -> DataFrame:
-        """Each group's distinct members, folded, with their `level`."""
-        lists = self.rows.selectExpr("scheme_code", "group_name", "upper(level_type) AS level", "feed", "members")
-        return explode_members(lists).withColumn("member", folded("member")).drop("feed").distinct()
+        """Per lane, each group's distinct `members`, folded, as 'LEVEL:MEMBER'."""
+        members = _named_members(self._per_lane("group_name", "level_type", "feed", "members"))
+        return members.groupBy(*LANE_KEY, "group_name").agg(F.expr("collect_set(level || ':' || member) AS members"))
 
     def slabs(self) -> DataFrame:
-        """Each group's distinct slabs. One measures units if `by_quantity` and pays per unit if `per_unit`."""
-        return self.rows.selectExpr(
-            "scheme_code",
+        """Per lane, each group's distinct slabs. One counts units if `by_quantity` and pays per unit if `per_unit`."""
+        return self._per_lane(
             "group_name",
             f"{_BY_QUANTITY} AS by_quantity",
             "buy_min",
             "buy_max",
             "lower(get_type) <=> 'discount every' AS per_unit",
             "CAST(coalesce(rate, 0) AS decimal(9,4)) AS rate",
-        ).distinct()
+        )
+
+    def _lanes(self) -> Column:
+        return F.col("lanes") if "lanes" in self.rows.columns else F.lit(1).alias("lanes")
+
+    def _per_lane(self, *columns: str) -> DataFrame:
+        copies = self.rows.withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
+        return self.by_lane(copies.selectExpr(*LANE_KEY, *columns)).distinct()
+
+
+def _named_members(master: DataFrame) -> DataFrame:
+    """One row per folded `member` that is named at a known product `level`."""
+    known = master.withColumn("level", F.upper("level_type")).where(F.col("level").isin(*PRODUCT_LEVELS))
+    return explode_members(known).withColumn("member", folded("member"))
 
 
 def slab_conflicts(scheme_master: DataFrame) -> DataFrame:

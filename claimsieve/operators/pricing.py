@@ -1,9 +1,11 @@
 """Slab pricing, shared by the rate audit and the return audit.
 
 A basket row holds the goods of one claim, group and sub-brandform. Goods arrive summed per
-product, so a claim's rows are bounded by the catalogue however often a line is repeated. That makes
-it safe to partition by claim, which serves several sums and windows in a row. Spark drops such a
-repartition wherever the rows have not moved since the last one.
+product, so a claim's rows are bounded by the catalogue however often a line is repeated.
+
+The goods are shuffled once, to the `lane` of their claim. A lane holds a bounded number of one scheme's
+claims and a copy of its terms, so every later join, sum and window is done where the rows lie, and a
+nationwide scheme still spreads over all tasks.
 """
 
 from collections.abc import Sequence
@@ -15,33 +17,35 @@ from claimsieve.functions.money import goods_totals, money
 from claimsieve.functions.text import folded
 from claimsieve.operators.claims import AUDIT_KEY, within_claim
 from claimsieve.operators.lines import DOCUMENT_KEY, with_product_levels
-from claimsieve.operators.master import SchemeTerms, value_at_level
+from claimsieve.operators.master import LANE_KEY, SchemeTerms, member_bits, value_at_level
 from claimsieve.operators.relational import in_parts, lookup, never_broadcast
 
 BASKET_KEY = [*AUDIT_KEY, "group_name", "sub_brandform"]
 
+_LEVEL_COLUMNS = ("level", "screen")
 _SLAB_COLUMNS = ("by_quantity", "buy_min", "buy_max", "per_unit", "rate")
 
 
 def with_levels(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
-    """Each claim once for every product `level` that its scheme's members are named at."""
-    return lookup(claims, in_parts(terms.levels()), "scheme_code", "inner")
+    """Each claim once for every product `level` that its scheme's members are named at, with their `screen`."""
+    return _with_lane(claims, terms.levels(), "inner")
 
 
 def targeted_goods(claims: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms) -> DataFrame:
     """Each claim with the rows of `goods` on its document that its scheme targets, once per `group_name`.
 
-    `claims` come `with_levels`. A product is offered only at those, which makes the level-dependent
-    comparison an ordinary equi-join that hardly adds rows. A side that is bucketed by `DOCUMENT_KEY`
+    `claims` come `with_levels`. A product is offered only at those, and the screen stops most that
+    are no member ahead of the shuffle and the exact comparison. A side that is bucketed by `DOCUMENT_KEY`
     meets the other without a shuffle.
     """
     offered = with_product_levels(claims.join(never_broadcast(goods), DOCUMENT_KEY), products)
     offered = offered.withColumn("member", folded(value_at_level()))
-    columns = [*claims.drop("level").columns, *goods.drop(*DOCUMENT_KEY).columns, "group_name"]
+    columns = [*claims.drop(*_LEVEL_COLUMNS).columns, *goods.drop(*DOCUMENT_KEY).columns, "group_name"]
     return (
-        offered.join(in_parts(terms.members()), ["scheme_code", "level", "member"])
+        terms.by_lane(offered.where(F.col("screen").bitwiseOR(member_bits()) == F.col("screen")))
+        .join(in_parts(terms.members()), LANE_KEY)
+        .where("array_contains(members, level || ':' || member)")
         .selectExpr(*columns)
-        .repartition(*AUDIT_KEY)
         .distinct()
     )
 
@@ -49,7 +53,7 @@ def targeted_goods(claims: DataFrame, goods: DataFrame, products: DataFrame, ter
 def fill_baskets(claims: DataFrame, goods: DataFrame, products: DataFrame, terms: SchemeTerms) -> DataFrame:
     """The basket rows of claims `with_levels`, which keep their other columns. A null sub-brandform becomes ''."""
     targeted = targeted_goods(claims, goods, products, terms).fillna("", "sub_brandform")
-    return targeted.groupBy(*claims.drop("level").columns, "group_name", "sub_brandform").agg(*goods_totals())
+    return targeted.groupBy(*claims.drop(*_LEVEL_COLUMNS).columns, "group_name", "sub_brandform").agg(*goods_totals())
 
 
 def match_slabs(baskets: DataFrame, terms: SchemeTerms, how: str = "inner") -> DataFrame:
@@ -57,7 +61,7 @@ def match_slabs(baskets: DataFrame, terms: SchemeTerms, how: str = "inner") -> D
 
     With `how` set to 'left', a group that falls in none keeps one row without a slab.
     """
-    groups = baskets.groupBy(*AUDIT_KEY, "group_name").agg(
+    groups = _in_lanes(baskets, terms).groupBy(*AUDIT_KEY, "lane", "group_name").agg(
         *[F.sum(measure).alias(f"group_{measure}") for measure in ("qty", "gross", "net")]
     )
     return _with_slabs(groups, terms, how).select(*AUDIT_KEY, "group_name", *_SLAB_COLUMNS, "measure", "discount")
@@ -71,23 +75,22 @@ def price_baskets(
     A group qualifies for a slab with all its goods. A sub-brandform that is in several groups or
     slabs is then paid in the first by `group_order`, and next in the one with the greatest discount.
 
-    Returns one row per claim, with the claim-level columns `keep` and:
+    Returns one row per claim, with its `lane`, the claim-level columns `keep` and:
         priced: The discount, or null if no group reached a slab.
         groups_bought: The number of groups with goods.
         groups_kept: The number of groups that reached a slab and hold some quantity.
     """
-    whole_group = within_claim("group_name")
+    whole_group = within_claim("lane", "group_name")
     group_sums = {f"group_{measure}": F.sum(measure).over(whole_group) for measure in ("qty", "gross", "net")}
-    offers = _with_slabs(baskets.repartition(*AUDIT_KEY).withColumns(group_sums), terms, "left")
+    offers = _with_slabs(_in_lanes(baskets, terms).withColumns(group_sums), terms, "left")
 
-    best_first = within_claim("sub_brandform").orderBy(
+    best_first = within_claim("lane", "sub_brandform").orderBy(
         F.isnull("rate"), *group_order, F.desc("discount"), "group_name", F.desc("rate"), F.desc("per_unit")
     )
     groups = (
         offers.drop("buy_min", "buy_max")
-        .repartition(*AUDIT_KEY)
         .withColumn("paid_here", F.row_number().over(best_first) == 1)
-        .groupBy(*AUDIT_KEY, *keep, "group_name")
+        .groupBy(*AUDIT_KEY, "lane", *keep, "group_name")
         .agg(
             *goods_totals(where="paid_here"),
             F.expr("max(rate) FILTER (WHERE paid_here) AS rate"),
@@ -97,7 +100,7 @@ def price_baskets(
     )
     return (
         groups.withColumn("discount", _discount("qty", "gross"))
-        .groupBy(*AUDIT_KEY, *keep)
+        .groupBy(*AUDIT_KEY, "lane", *keep)
         .agg(
             money("sum(discount)").alias("priced"),
             F.expr("count(*) AS groups_bought"),
@@ -106,11 +109,23 @@ def price_baskets(
     )
 
 
+def _with_lane(rows: DataFrame, schemes: DataFrame, how: str) -> DataFrame:
+    """Join a table that gives each scheme's `lanes`, and deal its claims among them."""
+    lane = F.expr("int(pmod(xxhash64(invoice_id, ship_date), coalesce(lanes, 1)))")
+    return lookup(rows, in_parts(schemes), "scheme_code", how).withColumn("lane", lane).drop("lanes")
+
+
+def _in_lanes(baskets: DataFrame, terms: SchemeTerms) -> DataFrame:
+    return terms.by_lane(baskets if "lane" in baskets.columns else _with_lane(baskets, terms.lanes(), "left"))
+
+
 def _with_slabs(groups: DataFrame, terms: SchemeTerms, how: str) -> DataFrame:
     """Join the slabs whose band holds the group's quantity or net value."""
-    slabs = terms.slabs().withColumnsRenamed({"scheme_code": "slab_scheme", "group_name": "slab_group"})
+    slabs = terms.slabs().withColumnsRenamed({name: f"slab_{name}" for name in (*LANE_KEY, "group_name")})
     measure = "abs(IF(by_quantity, group_qty, group_net))"
-    in_band = f"scheme_code = slab_scheme AND group_name = slab_group AND {measure} BETWEEN buy_min AND buy_max"
+    # An equality of the groups would become a join key, and Spark would shuffle the rows out of their lanes for it.
+    in_band = f"""scheme_code = slab_scheme_code AND lane = slab_lane
+        AND group_name BETWEEN slab_group_name AND slab_group_name AND {measure} BETWEEN buy_min AND buy_max"""
     return groups.join(in_parts(slabs), F.expr(in_band), how).withColumns(
         {"measure": money(measure), "discount": _discount("group_qty", "group_gross")}
     )

@@ -7,11 +7,12 @@ from claimsieve.config import AuditRules
 from claimsieve.functions.codes import is_free_goods
 from claimsieve.functions.money import money
 from claimsieve.operators.claims import AUDIT_KEY
-from claimsieve.operators.master import SchemeTerms
+from claimsieve.operators.master import LANE_KEY, SchemeTerms
 from claimsieve.operators.overrides import with_override
 from claimsieve.operators.pricing import price_baskets, with_levels
-from claimsieve.operators.relational import in_parts, lookup, occurrence_number, union_ragged
+from claimsieve.operators.relational import in_parts, lookup, may_be_among, occurrence_number, union_ragged
 from claimsieve.run_window import RunWindow
+from claimsieve.sources.staging import materialize
 
 USAGE_KEY = ["period", "scheme_code", "retailer_id"]
 # The days of one month on which claims were shipped, as an aggregate with one bit per day.
@@ -35,9 +36,10 @@ def claims_to_price(claims: DataFrame, terms: SchemeTerms, window: RunWindow) ->
 
 def retailer_usage(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
     """On how many days of a period each retailer used a limited scheme, against the limit."""
-    uses = claims.where("amount > 0 AND retailer_id IS NOT NULL")
+    limits = terms.usage_limits()
+    uses = claims.where("amount > 0 AND retailer_id IS NOT NULL").where(may_be_among(limits, "scheme_code"))
     return (
-        lookup(uses, in_parts(terms.usage_limits()), "scheme_code", "inner")
+        lookup(uses, in_parts(limits), "scheme_code", "inner")
         .groupBy(*USAGE_KEY, "usage_limit")
         .agg(F.expr(f"bigint(bit_count({DAYS_USED})) AS use_days"))
         .withColumn("over_used", F.expr("use_days > usage_limit"))
@@ -47,19 +49,22 @@ def retailer_usage(claims: DataFrame, terms: SchemeTerms) -> DataFrame:
 def price_claims(baskets: DataFrame, usage: DataFrame, terms: SchemeTerms) -> DataFrame:
     """Each claim's slab price, with the `cap` and the retailer's `usage_limit` that still have to be applied.
 
-    A claim without an eligible product or a matching slab is not priced and gives no row.
+    A claim without an eligible product or a matching slab is not priced and gives no row. The prices are
+    staged, and only those of limited schemes are shuffled to meet their `usage`.
     """
     priced = price_baskets(baskets, terms, keep=["retailer_id", "amount"]).where("priced IS NOT NULL")
-    priced = lookup(priced, in_parts(terms.schemes().drop("usage_limit")), "scheme_code", "inner")
-    return lookup(priced, in_parts(usage.select(*USAGE_KEY, "usage_limit")), USAGE_KEY).selectExpr(
+    priced = priced.join(in_parts(terms.schemes(per_lane=True)), LANE_KEY).selectExpr(
         *AUDIT_KEY,
         "retailer_id",
         "amount AS claimed",
         "priced",
         "groups_bought < group_count AS groups_missing",
         "cap",
-        "usage_limit",
+        "(usage_limit > 0) IS TRUE AS limited",
     )
+    priced = materialize(priced, "slab-prices")
+    limited = lookup(priced.where("limited"), in_parts(usage.select(*USAGE_KEY, "usage_limit")), USAGE_KEY)
+    return union_ragged(priced.where("NOT limited"), materialize(limited, "limited-prices")).drop("limited")
 
 
 def number_uses(priced: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from claimsieve.functions.money import MONEY, amount_if, goods_totals, money, to
 from claimsieve.functions.text import comma_list, folded
 from claimsieve.operators.claims import AUDIT_KEY, keyed_rows, within_claim
 from claimsieve.operators.lines import DOCUMENT_KEY
-from claimsieve.operators.master import SchemeTerms
+from claimsieve.operators.master import LANE_KEY, SchemeTerms
 from claimsieve.operators.overrides import with_override
 from claimsieve.operators.pricing import BASKET_KEY, fill_baskets, price_baskets, targeted_goods, with_levels
 from claimsieve.operators.relational import in_parts, lookup, never_broadcast
@@ -135,7 +135,7 @@ def reprice_remaining(remaining: DataFrame, terms: SchemeTerms) -> DataFrame:
     """The discount that the kept goods still earn. It is nothing once a group of the scheme is gone."""
     priority = F.nullif(F.array_position(F.lit(list(GROUP_PRIORITY)), F.upper("group_name")), F.lit(0))
     priced = price_baskets(remaining, terms, group_order=[priority.asc_nulls_last()])
-    return lookup(priced, in_parts(terms.schemes()), "scheme_code", "inner").selectExpr(
+    return priced.join(in_parts(terms.schemes(per_lane=True)), LANE_KEY).selectExpr(
         *AUDIT_KEY,
         "coalesce(priced, 0) AS repriced",
         "groups_kept",

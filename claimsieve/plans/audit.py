@@ -251,7 +251,7 @@ class AuditPlan:
     @step
     def rate_terms(self) -> SchemeTerms:
         """The terms that claims are priced by."""
-        return SchemeTerms.for_rates(self.written("master"))
+        return SchemeTerms.for_rates(self.written("master"), self.claim_buckets)
 
     @step
     def claims_to_price(self) -> DataFrame:
@@ -275,7 +275,7 @@ class AuditPlan:
     @step
     def expected_discount(self) -> DataFrame:
         """What each claim should have been."""
-        return rates.expected_discount(rates.number_limited_uses(self.written("priced_claims")), self.rules)
+        return rates.expected_discount(rates.number_limited_uses(self.priced_claims), self.rules)
 
     @step
     def rate_audit(self) -> DataFrame:
@@ -287,7 +287,7 @@ class AuditPlan:
     @step
     def return_terms(self) -> SchemeTerms:
         """The terms that kept goods are priced by."""
-        return SchemeTerms.for_returns(self.written("master"))
+        return SchemeTerms.for_returns(self.written("master"), self.claim_buckets)
 
     @step
     def returned_goods(self) -> DataFrame:

@@ -43,7 +43,7 @@ def retailer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each claim should have been, after shared products, the usage limit and the cap."""
     plan = AuditPlan(Inputs(spark, data_dir))
-    return rates.expected_discount(rates.number_uses(plan.written("priced_claims")), plan.rules)
+    return rates.expected_discount(rates.number_uses(plan.priced_claims), plan.rules)
 
 
 def rate_audit(

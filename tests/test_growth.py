@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
-from claimsieve.operators import returns
+from claimsieve.operators import master, pricing, returns
 from claimsieve.sources import buckets
-from tests.builders import inputs_of, line, write_tables
+from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
 from tests.test_scale import recorded_writes
 from tests.worked_month import worked_tables
@@ -84,3 +85,23 @@ def test_the_claims_of_the_ledger_meet_their_findings_where_they_lie(audited):
         ledger = physical_plan(plan.claim_ledger)
         own_claims = steps_up_to_a_join(ledger, "/claims-")[0]
         assert "Union" in own_claims and "Exchange" not in own_claims and "Bucketed: true" in ledger
+
+
+def test_a_nationwide_scheme_is_priced_in_lanes_that_its_goods_never_leave(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(master, "_CLAIMS_PER_LANE", 5)
+    sold = {f"I{number}": 1 + number % 20 for number in range(400)}
+    # So many members fill the screen, and product B is stopped only by the exact comparison.
+    members = "|".join(["A", *map(str, range(500))])
+    tables = {
+        "claims": [claim(invoice) for invoice in sold],
+        "lines": [line(invoice, qty, product_id=product) for invoice, qty in sold.items() for product in "AB"],
+        "scheme_master": [slab(1, 9, 5, members=members), slab(10, 99, 10, members=members)],
+    }
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        plan = AuditPlan(inputs_of(spark, tmp_path, **tables))
+        priced = pricing.price_baskets(plan.eligible_baskets, plan.rate_terms)
+        before_the_goods = physical_plan(priced).partition("SortMergeJoin")[0]
+        tasks = priced.groupBy(F.spark_partition_id()).count().collect()
+    assert before_the_goods.count("Exchange") == 1 and max(size for _, size in tasks) < 150
+    earned = {invoice: qty * (5 if qty < 10 else 10) for invoice, qty in sold.items()}
+    assert dict(rows_of(plan.expected_discount, "invoice_id", "expected")) == earned
