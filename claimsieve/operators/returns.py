@@ -12,7 +12,7 @@ from claimsieve.operators.lines import DOCUMENT_KEY
 from claimsieve.operators.master import LANE_KEY, SchemeTerms
 from claimsieve.operators.overrides import with_override
 from claimsieve.operators.pricing import BASKET_KEY, fill_baskets, price_baskets, targeted_goods, with_levels
-from claimsieve.operators.relational import in_parts, lookup, never_broadcast
+from claimsieve.operators.relational import in_parts, lookup, may_be_among, never_broadcast
 from claimsieve.run_window import RunWindow
 
 FULL_RETURN = "Full Return"
@@ -82,11 +82,8 @@ def periods_reached(claim_rows: DataFrame, document_lines: DataFrame, window: Ru
 def original_goods(document_lines: DataFrame, returned: DataFrame) -> DataFrame:
     """What each returned invoice sold, by the document feed: one row per product, keyed like a claim."""
     returned_invoices = _by_original(returned).select("invoice_id").distinct()
-    return (
-        lookup(_keyed_like_claims(document_lines), in_parts(returned_invoices), "invoice_id", "left_semi")
-        .groupBy(_GOODS_KEY)
-        .agg(*goods_totals())
-    )
+    sold = _keyed_like_claims(document_lines).where(may_be_among(_by_original(returned), "invoice_id"))
+    return lookup(sold, in_parts(returned_invoices), "invoice_id", "left_semi").groupBy(_GOODS_KEY).agg(*goods_totals())
 
 
 def document_goods(document_lines: DataFrame) -> DataFrame:

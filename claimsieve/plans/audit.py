@@ -299,13 +299,9 @@ class AuditPlan:
     def history(self) -> DataFrame:
         """Claims that include all the returned ones, found without consolidating the whole look-back."""
         if self.window.covers_all_dates:
-            return self.written("claims")
-        if "return_audit" in self._written:
-            named = self.return_audit.select("invoice_id", "scheme_code")
-        else:
-            named = self.written("returned_goods").selectExpr("original_invoice_id AS invoice_id", "scheme_code")
-        in_reach = self.inputs.claims.where(self.window.reaches("ship_date"))
-        return materialize(consolidate_some(in_reach, named), "history")
+            return self._maybe_returned(self.written("claims"))
+        in_reach = self._maybe_returned(self.inputs.claims.where(self.window.reaches("ship_date")))
+        return materialize(consolidate_some(in_reach, self._named_by_returns()), "history")
 
     @step
     def original_goods(self) -> DataFrame:
@@ -488,7 +484,7 @@ class AuditPlan:
         }
         self._shared.update(plan._borrowed)
         if self.window.covers_all_dates:
-            plan._borrowed["history"] = lambda: self.written("claims")
+            plan._borrowed["history"] = lambda: plan._maybe_returned(self.written("claims"))
             plan._borrowed["header_lines"] = self._borrowed["header_lines"] = lambda: self.written("invoice_heads")
         return plan
 
@@ -534,6 +530,16 @@ class AuditPlan:
         steps = (lambda: self.written("claims"), lambda: getattr(self, name), lambda: self.written("master"))
         return side_by_side(self.inputs.spark, call, steps)[:2]
 
+    def _named_by_returns(self) -> DataFrame:
+        """The `invoice_id` and `scheme_code` of the claims that came back in the window."""
+        if "return_audit" in self._written:
+            return self.return_audit.select("invoice_id", "scheme_code")
+        return self.written("returned_goods").selectExpr("original_invoice_id AS invoice_id", "scheme_code")
+
+    def _maybe_returned(self, claims: DataFrame) -> DataFrame:
+        """`claims` without most of those whose invoice never came back, so that these are not shuffled."""
+        return claims.where(may_be_among(self._named_by_returns(), "invoice_id"))
+
     def _lines(self) -> tuple[DataFrame, DataFrame]:
         """The invoice lines and the document lines that are dated in the window."""
         return (

@@ -105,3 +105,13 @@ def test_a_nationwide_scheme_is_priced_in_lanes_that_its_goods_never_leave(spark
     assert before_the_goods.count("Exchange") == 1 and max(size for _, size in tasks) < 150
     earned = {invoice: qty * (5 if qty < 10 else 10) for invoice, qty in sold.items()}
     assert dict(rows_of(plan.expected_discount, "invoice_id", "expected")) == earned
+
+
+def test_invoices_that_never_came_back_stay_out_of_the_shuffles_of_the_return_audit(spark, tmp_path):
+    sold = [f"I{number}" for number in range(300)]
+    claims = [*map(claim, sold), claim("R1", -10)]
+    lines = [*map(line, sold), line("R1", -1, original_invoice_id="I7")]
+    plan = AuditPlan(inputs_of(spark, tmp_path, claims=claims, lines=lines, scheme_master=[slab()]))
+    looked_at = rows_of(plan.history, "invoice_id")
+    assert ("I7",) in looked_at and len(looked_at) < 10
+    assert "xxhash64(document_id" in physical_plan(plan.original_goods)
