@@ -3,6 +3,8 @@
 The ledger grows in steps that each add columns and never add or drop rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,16 +83,22 @@ def approval_terms(claimed_schemes: DataFrame, scheme_sheets: DataFrame, scheme_
 
 
 def ledger_population(
-    claims: DataFrame, history: DataFrame, return_audit: DataFrame, window: RunWindow, buckets: int | None = None
+    claims: DataFrame,
+    history: DataFrame,
+    return_audit: DataFrame,
+    window: RunWindow,
+    findings: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
     """Each run's own claims, and the earlier claims of `history` that were returned in it.
 
-    If `claims` lie in `buckets` partitions by `AUDIT_KEY`, so does the result, and it meets its findings there.
+    Each of `findings` adds its columns to the two kinds apart, so claims that are bucketed by `AUDIT_KEY` do not move.
     """
     shipped_in_run = (F.col("period") == period_of("ship_date")) & window.covers("ship_date")
     earlier = return_audit.where(~shipped_in_run).select(AUDIT_KEY)
     returned = history.drop("period").join(in_parts(earlier), CLAIM_KEY)
-    return claims.unionByName(returned.repartition(buckets, *AUDIT_KEY) if buckets else returned)
+    for add in findings:
+        claims, returned = add(claims), add(returned)
+    return claims.unionByName(returned)
 
 
 def with_outlet(rows: DataFrame, outlets: DataFrame) -> DataFrame:

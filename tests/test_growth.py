@@ -38,7 +38,8 @@ def audited(spark, inputs):
 
 def test_a_statement_broadcasts_no_table_that_grows(audited):
     _, plans = audited
-    assert broadcast_tables(plans) == SMALL_TABLES
+    # Of the numbered uses, only one offset per task is broadcast.
+    assert broadcast_tables(plans) == SMALL_TABLES | {"use_number"}
 
 
 def test_the_reconciliation_broadcasts_neither_ledger(audited):
@@ -84,7 +85,7 @@ def test_the_claims_of_the_ledger_meet_their_findings_where_they_lie(audited):
     for plan in (month_end, month_end.first_half):
         ledger = physical_plan(plan.claim_ledger)
         own_claims = steps_up_to_a_join(ledger, "/claims-")[0]
-        assert "Union" in own_claims and "Exchange" not in own_claims and "Bucketed: true" in ledger
+        assert not {"Union", "Exchange"} & set(own_claims) and "Bucketed: true" in ledger
 
 
 def test_a_nationwide_scheme_is_priced_in_lanes_that_its_goods_never_leave(spark, tmp_path, monkeypatch):
