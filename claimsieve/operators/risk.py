@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.codes import FREE_GOODS_CODES
 from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.master import SchemeTerms
-from claimsieve.operators.relational import lookup, running_total
+from claimsieve.operators.relational import in_parts, lookup, running_total
 from claimsieve.sources.files import StoragePath
 from claimsieve.sources.staging import materialize
 
@@ -40,7 +40,7 @@ _PRIOR_CLAIMS = 20
 def label_claims(claims: DataFrame, rate_audit: DataFrame) -> DataFrame:
     """The positive claims, with whether the rate audit found them `overclaimed`."""
     findings = rate_audit.selectExpr(*AUDIT_KEY, "claimed > expected AS overclaimed")
-    return claims.where("amount > 0").join(findings, AUDIT_KEY, "left").fillna(False, "overclaimed")
+    return claims.where("amount > 0").join(in_parts(findings), AUDIT_KEY, "left").fillna(False, "overclaimed")
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,8 @@ class RiskModel:
         if not 0 < overclaims < claims:
             return model
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        examples = assembler.transform(model._with_features(in_folds, terms))
+        features = model._with_features(in_folds, terms).select("overclaimed", *_FEATURES)
+        examples = assembler.transform(materialize(features, "risk-features"))
         fitted = LogisticRegression(regParam=0.001, tol=1e-4).fit(
             examples.selectExpr("features", "double(overclaimed) AS label")
         )
@@ -106,9 +107,9 @@ class RiskModel:
                 f"""(coalesce({field}_overclaims, 0) + {_PRIOR_CLAIMS * self.base_rate}D)
                 / (coalesce({field}_claims, 0) + {_PRIOR_CLAIMS})"""
             )
-            claims = lookup(claims, record, [field, "fold"]).withColumn(f"{field}_share", share)
+            claims = lookup(claims, in_parts(record), [field, "fold"]).withColumn(f"{field}_share", share)
         features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
-        return lookup(claims, terms.schemes(), "scheme_code").withColumns(features)
+        return lookup(claims, in_parts(terms.schemes()), "scheme_code").withColumns(features)
 
 
 def area_under_roc(scored: DataFrame, *scores: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
-from claimsieve.operators import master, pricing, returns
+from claimsieve.operators import master, pricing, returns, risk
 from claimsieve.sources import buckets
 from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
@@ -116,3 +116,10 @@ def test_invoices_that_never_came_back_stay_out_of_the_shuffles_of_the_return_au
     looked_at = rows_of(plan.history, "invoice_id")
     assert ("I7",) in looked_at and len(looked_at) < 10
     assert "xxhash64(document_id" in physical_plan(plan.original_goods)
+
+
+def test_risks_are_scored_without_a_broadcast(audited):
+    plan, _ = audited
+    labelled = risk.label_claims(*plan.all_written("claims", "rate_audit"))
+    scored = risk.RiskModel.fit(labelled, plan.rate_terms).score(labelled, plan.rate_terms)
+    assert not broadcast_tables(physical_plan(scored))
