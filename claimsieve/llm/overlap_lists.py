@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.operators.relational import lookup, never_broadcast
+from claimsieve.operators.relational import lookup, may_be_among, never_broadcast
 from claimsieve.sources.staging import materialize
 
 # A split is tried on a list with so many pairs per expected entry of its parts, and kept if it leaves
@@ -87,7 +87,12 @@ def _with_work(entries: DataFrame, percent: int) -> DataFrame:
         .groupBy("value", "group_id")
         .agg(F.expr("double(count(*)) AS n"), *totals)
         .groupBy("value")
-        .agg(F.expr("sum(n) AS members"), F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"), *totals)
+        .agg(
+            F.expr("sum(n) AS members"),
+            F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"),
+            F.expr("max(struct(n, group_id)).group_id AS largest_group"),
+            *totals,
+        )
         .where("pairs > 0")
         .withColumn("is_long", F.col("pairs") > _PAIRS_PER_BRANCH * expected)
         .drop("branches", "density")
@@ -96,6 +101,16 @@ def _with_work(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _split(entries: DataFrame, passages: DataFrame, percent: int) -> DataFrame:
+    """The parts of some lists. A list's largest group follows only into parts that another group has entered.
+
+    A part that holds one group has no pair, and a large family of near copies would fill very many of those.
+    """
+    others = materialize(_branches(entries.where("group_id != largest_group"), passages, percent), "branches")
+    following = _branches(entries.where("group_id = largest_group"), passages, percent)
+    return others.unionByName(following.where(may_be_among(others, "value")))
+
+
+def _branches(entries: DataFrame, passages: DataFrame, percent: int) -> DataFrame:
     """Each entry once for every passage that it could share next, and once for sharing no further one."""
     parents = entries.selectExpr(
         *_MEMBER, "value AS parent", "pairs AS parent_pairs", "smallest", "matched", "n_later AS n_open"

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from claimsieve.llm import near_duplicates, queries
+from claimsieve.llm import near_duplicates, overlap_lists, queries
 from claimsieve.llm.components import connected_components
 from claimsieve.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from claimsieve.llm.overlap_lists import short_lists
@@ -99,6 +99,29 @@ def test_split_lists_keep_every_similar_pair_together(spark):
     assert len(lists) > 2 * len(slots) and len(similar) > 500 and similar <= met
 
 
+@pytest.mark.parametrize("strays", [0, 3])
+def test_a_large_family_is_split_only_where_another_group_goes(spark, monkeypatch, strays):
+    random, followed, split = Random(7), [], overlap_lists._split
+    # Two families under one header. The strays are near copies of the larger one that are not yet in its group.
+    bodies = [range(100, 200)] * 400 + [range(300, 400)] * 100
+    sets = [{*range(10), *random.sample(body, 97)} for body in bodies]
+    rows = [(doc_id, len(values), b"", sorted(values)) for doc_id, values in enumerate(sets)]
+    table = spark.createDataFrame(rows, "doc_id long, n_shingles long, fingerprint binary, sketch array<long>")
+    groups = table.selectExpr("doc_id", f"IF(doc_id < 400, least(doc_id, {strays}), 400) AS group_id")
+
+    def counting(*arguments):
+        parts = split(*arguments)
+        followed.append(parts.where(parts.group_id == strays).count())
+        return parts
+
+    monkeypatch.setattr(overlap_lists, "_split", counting)
+    lists_of = {doc_id: set() for doc_id in range(len(sets))}
+    for entry in short_lists(table, groups, 75).where("reach >= n_shingles").collect():
+        lists_of[entry.doc_id].add(entry.value)
+    assert all(lists_of[stray] & lists_of[member] for stray in range(strays) for member in range(400))
+    assert followed and (strays or sum(followed) < 400)
+
+
 def test_repeated_and_missing_ids_leave_one_row_with_its_own_columns(spark):
     documents = documents_of(spark, [(7, "a b c"), (7, "a b c"), (9, "A B C"), (None, "d"), (-1, None), (-1, None)])
     kept = drop_near_duplicates(documents)
