@@ -13,6 +13,7 @@ from claimsieve.sources.staging import materialize
 _ALL_PARTITIONS = 2**31 - 1
 _SALTS = 32
 _MAX_SCREEN_CELLS = 1 << 21
+_KEYS_PER_CELL = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -42,16 +43,17 @@ def may_be_among(keys: DataFrame, column: str) -> Column:
     """A condition that holds for every value of `column` that `keys` has, and for few others.
 
     It thins out a large table at its scan, ahead of the shuffle of an exact join. It is a Bloom filter
-    of 16 MB at most, which beyond some twenty million keys just lets more rows through.
+    of 16 MB at most, which beyond some twenty million keys just lets more rows through. The executors
+    fold the keys into its cells, so the driver receives a few bytes for each.
     """
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {shift}) & 63))" for shift in (46, 52, 58))
-    cell = F.expr(f"xxhash64({column}) & {_MAX_SCREEN_CELLS - 1} AS cell")
-    filled = keys.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    cells = np.zeros(min(1 << filled.num_rows.bit_length(), _MAX_SCREEN_CELLS), np.int64)
-    np.bitwise_or.at(cells, filled["cell"].to_numpy() % len(cells), filled["bits"].to_numpy())
+    (n_keys,) = keys.agg(F.approx_count_distinct(column, 0.1)).first()
+    cells = np.zeros(min(1 << (n_keys // _KEYS_PER_CELL).bit_length(), _MAX_SCREEN_CELLS), np.int64)
+    cell = F.expr(f"int(xxhash64({column}) & {len(cells) - 1})")
+    filled = keys.groupBy(cell.alias("cell")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     screen = keys.sparkSession.createDataFrame(pa.table({"cells": [cells]})).scalar()
-    own_cell = F.get(screen, F.expr(f"int(xxhash64({column}) & {len(cells) - 1})"))
-    return own_cell.bitwiseAND(F.expr(bits)) == F.expr(bits)
+    return F.get(screen, cell).bitwiseAND(F.expr(bits)) == F.expr(bits)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.operators import master, pricing, returns, risk
+from claimsieve.operators.relational import may_be_among
 from claimsieve.sources import buckets
 from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
@@ -123,3 +124,11 @@ def test_risks_are_scored_without_a_broadcast(audited):
     labelled = risk.label_claims(*plan.all_written("claims", "rate_audit"))
     scored = risk.RiskModel.fit(labelled, plan.rate_terms).score(labelled, plan.rate_terms)
     assert not broadcast_tables(physical_plan(scored))
+
+
+def test_a_screen_sends_the_driver_a_few_bytes_per_key(spark, monkeypatch):
+    keys = spark.range(50_000).selectExpr("string(id) AS key")
+    received, to_arrow = [], type(keys).toArrow
+    monkeypatch.setattr(type(keys), "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
+    assert keys.where(may_be_among(keys, "key")).count() == 50_000
+    assert 0 < sum(table.nbytes for table in received) < 7 * 50_000
