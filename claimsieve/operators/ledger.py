@@ -16,10 +16,11 @@ from claimsieve.operators.channels import MISMATCH
 from claimsieve.operators.claims import AUDIT_KEY, CLAIM_KEY, SCHEME_KEY
 from claimsieve.operators.classification import LAUNDRY, MULTI_BRAND
 from claimsieve.operators.overrides import with_override
-from claimsieve.operators.relational import flag_exists, in_parts, lookup, never_broadcast
+from claimsieve.operators.relational import flag_exists, in_parts, lookup, may_be_among, never_broadcast
 from claimsieve.operators.release_rules import CONSIDER, NOT_CONSIDER
 from claimsieve.operators.sheets import sheet_dates
 from claimsieve.run_window import RunWindow
+from claimsieve.sources.staging import materialize
 
 PRESENT = "Present in CS / Mapping"
 NOT_PRESENT = "Not Present In CS / Mapping"
@@ -53,6 +54,13 @@ DETAIL_COLUMNS = (
     *("last_return_date", "scheme_month", "branch_id", "branch_name", "retailer_name", "channel", "sub_channel"),
     *("past_settlement", "fortnight_rule_remark", "monthly_rule_remark"),
 )
+AMOUNT_COLUMNS = tuple(column for column in LEDGER_COLUMNS if column not in DETAIL_COLUMNS)
+
+_ENDS_ON_ANOTHER_DAY = "scheme_end != primary_dates.end_date AND scheme_end != secondary_dates.end_date"
+_DATE_CHECK_INPUTS = (
+    *("period", "invoice_id", "retailer_id", "amount", "scheme_start", "scheme_end"),
+    *("primary_dates", "secondary_dates", "settlement_dates"),
+)
 
 RELEASED_MID_MONTH = f"fortnight_flag <=> '{CONSIDER}'"
 RELEASED = f"({RELEASED_MID_MONTH} OR monthly_flag <=> '{CONSIDER}')"
@@ -191,12 +199,30 @@ def with_date_check(rows: DataFrame, rules: AuditRules) -> DataFrame:
         WHEN scheme_start = primary_dates.start_date AND scheme_end = primary_dates.end_date
             OR scheme_start = secondary_dates.start_date AND scheme_end = secondary_dates.end_date
             THEN '{DATE_MATCH}'
-        WHEN scheme_end != primary_dates.end_date AND scheme_end != secondary_dates.end_date
+        WHEN {_ENDS_ON_ANOTHER_DAY}
             THEN IF(datediff(invoice_date, settlement_dates.end_date) <= {rules.grace_days:d},
                 '{DATE_MATCH}', '{DATE_MISMATCH}') END"""
     return rows.withColumn("date_check", F.expr(check))
 
 
+def date_checked_extract(
+    rows: DataFrame, columns: Sequence[str], invoice_lines: DataFrame, window: RunWindow, rules: AuditRules
+) -> DataFrame:
+    """The `columns` of ledger rows that lack only their invoice header and `date_check`, as a table.
+
+    The rows are staged, and only those whose check turns on the invoice date are shuffled to meet their
+    header. So `columns` can name the `date_check`, but no field of the header.
+    """
+    pending = F.when(F.expr(f"amount > 0 AND {_ENDS_ON_ANOTHER_DAY}"), F.struct(*_DATE_CHECK_INPUTS))
+    checked = with_date_check(rows.withColumn("invoice_date", F.lit(None).cast("date")), rules)
+    staged = materialize(checked.select(*columns, pending.alias("pending")), "ledger_amounts")
+    undated = staged.where("pending IS NOT NULL").drop(*_DATE_CHECK_INPUTS)
+    undated = undated.selectExpr("*", "pending.*", "string(NULL) AS channel")
+    dated = with_invoice_header(undated, invoice_lines.where(may_be_among(undated, "invoice_id")), window)
+    dated = materialize(with_date_check(dated, rules).select(*columns), "dated_amounts")
+    return staged.where("pending IS NULL").drop("pending").unionByName(dated)
+
+
 def is_late() -> Column:
     """Whether a claim belongs to the month-end payout. Needs the timing and the release terms."""
     month_end_only = f"fortnight_flag <=> '{NOT_CONSIDER}' AND monthly_flag <=> '{CONSIDER}'"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
-from claimsieve.operators import master, pricing, returns, risk
+from claimsieve.operators import ledger, master, pricing, returns, risk
 from claimsieve.operators.relational import may_be_among
 from claimsieve.sources import buckets
 from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
@@ -132,3 +132,15 @@ def test_a_screen_sends_the_driver_a_few_bytes_per_key(spark, monkeypatch):
     monkeypatch.setattr(type(keys), "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
     assert keys.where(may_be_among(keys, "key")).count() == 50_000
     assert 0 < sum(table.nbytes for table in received) < 7 * 50_000
+
+
+def test_the_ledger_amounts_ask_for_headers_only_where_the_date_check_needs_one(spark, messy_dir):
+    month_end = AuditPlan(Inputs(spark, messy_dir))
+    for plan in (month_end.first_half, month_end):
+        with recorded_writes(spark, {}) as plans:
+            amounts = plan.ledger_amounts
+        (with_headers,) = [written for written in plans if "min(invoice_date" in written]
+        assert "IsNotNull(pending)" in with_headers and "/claims-" not in with_headers
+        assert rows_of(amounts) == rows_of(plan.claim_ledger.drop(*ledger.DETAIL_COLUMNS))
+        dated = amounts.where(F.input_file_name().contains("/dated_amounts-"))
+        assert 0 < dated.count() < amounts.count() / 2
