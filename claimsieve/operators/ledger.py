@@ -156,8 +156,12 @@ def channel_mismatches(channel_audit: DataFrame) -> DataFrame:
 
 
 def with_channel_findings(rows: DataFrame, mismatches: DataFrame) -> DataFrame:
-    """Add the `channel_verdict`, which is null unless it is a mismatch. Only the claims' keys go to find it."""
-    findings = lookup(rows.select(AUDIT_KEY), in_parts(mismatches), [*SCHEME_KEY, "invoice_id"], "inner")
+    """Add the `channel_verdict`, which is null unless it is a mismatch.
+
+    Only the claims' keys go to find it, and only those of invoices that may have one.
+    """
+    suspects = rows.select(AUDIT_KEY).where(may_be_among(mismatches, "invoice_id"))
+    findings = lookup(suspects, in_parts(mismatches), [*SCHEME_KEY, "invoice_id"], "inner")
     return rows.join(in_parts(findings.distinct()), AUDIT_KEY, "left")
 
 

@@ -144,3 +144,9 @@ def test_the_ledger_amounts_ask_for_headers_only_where_the_date_check_needs_one(
         assert rows_of(amounts) == rows_of(plan.claim_ledger.drop(*ledger.DETAIL_COLUMNS))
         dated = amounts.where(F.input_file_name().contains("/dated_amounts-"))
         assert 0 < dated.count() < amounts.count() / 2
+
+
+def test_only_invoices_that_may_have_a_channel_mismatch_are_shuffled_to_find_it(audited):
+    plan, _ = audited
+    claims, mismatches = plan.all_written("claims", "channel_mismatches")
+    assert re.search(r"Filter .*xxhash64\(invoice_id", physical_plan(ledger.with_channel_findings(claims, mismatches)))
