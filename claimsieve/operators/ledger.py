@@ -55,6 +55,11 @@ DETAIL_COLUMNS = (
     *("past_settlement", "fortnight_rule_remark", "monthly_rule_remark"),
 )
 AMOUNT_COLUMNS = tuple(column for column in LEDGER_COLUMNS if column not in DETAIL_COLUMNS)
+# What `with_components` reads.
+FAULT_COLUMNS = (
+    *("period", "scheme_code", "ship_date", "amount", "channel_verdict", "date_check", "wrong_rate"),
+    *("return_disallowance", "settlement_disallowance", "fortnight_flag", "monthly_flag"),
+)
 
 _ENDS_ON_ANOTHER_DAY = "scheme_end != primary_dates.end_date AND scheme_end != secondary_dates.end_date"
 _DATE_CHECK_INPUTS = (

@@ -90,7 +90,8 @@ def fortnight_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def disallowance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger claim's disallowance by cause."""
     plan = AuditPlan(Inputs(spark, data_dir))
-    return ledger.with_components(plan.claim_ledger, plan.window).select(*AUDIT_KEY, "amount", *ledger.COMPONENTS)
+    faults = plan.ledger_extract(["invoice_id", *ledger.FAULT_COLUMNS])
+    return ledger.with_components(faults, plan.window).select(*AUDIT_KEY, "amount", *ledger.COMPONENTS)
 
 
 def missed_return_disallowance(spark: SparkSession, data_dir: str) -> DataFrame:

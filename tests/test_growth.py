@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.operators import ledger, master, pricing, returns, risk
 from claimsieve.operators.relational import may_be_among
+from claimsieve.queries.catalog import QUERIES
 from claimsieve.sources import buckets
 from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
@@ -150,3 +151,11 @@ def test_only_invoices_that_may_have_a_channel_mismatch_are_shuffled_to_find_it(
     plan, _ = audited
     claims, mismatches = plan.all_written("claims", "channel_mismatches")
     assert re.search(r"Filter .*xxhash64\(invoice_id", physical_plan(ledger.with_channel_findings(claims, mismatches)))
+
+
+@pytest.mark.parametrize("name", ["disallowance_components"])
+def test_figures_on_faults_shuffle_the_ledger_to_neither_outlets_nor_headers(spark, inputs, name):
+    with recorded_writes(spark, {}) as plans:
+        figures = physical_plan(QUERIES[name](spark, inputs.folder))
+    assert "/invoice_lines.parquet" not in figures
+    assert "/retailers.parquet" not in "\n".join([figures, *plans])
