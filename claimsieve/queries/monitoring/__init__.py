@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators import blind_spots, compliance, risk, segments
 from claimsieve.operators.claims import CLAIM_KEY
+from claimsieve.operators.ledger import FAULT_COLUMNS
 from claimsieve.plans.audit import AuditPlan
 from claimsieve.sources.inputs import Inputs
 from claimsieve.sources.staging import materialize
@@ -24,7 +25,7 @@ def compliance_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def disallowance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's disallowed share from month to month, and its rank."""
     plan = AuditPlan(Inputs(spark, data_dir))
-    return compliance.disallowance_trend(plan.claim_ledger, plan.window)
+    return compliance.disallowance_trend(plan.ledger_extract(["distributor_id", *FAULT_COLUMNS]), plan.window)
 
 
 def top_disallowed_retailers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
