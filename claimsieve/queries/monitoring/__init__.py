@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def compliance_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved and disallowed share of each scheme's claims, flagging those to investigate."""
     plan = AuditPlan(Inputs(spark, data_dir))
-    return compliance.compliance_kpis(plan.claim_ledger, plan.window, plan.rules)
+    return compliance.compliance_kpis(plan.ledger_extract(FAULT_COLUMNS), plan.window, plan.rules)
 
 
 def disallowance_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,7 @@ def test_only_invoices_that_may_have_a_channel_mismatch_are_shuffled_to_find_it(
     assert re.search(r"Filter .*xxhash64\(invoice_id", physical_plan(ledger.with_channel_findings(claims, mismatches)))
 
 
-@pytest.mark.parametrize("name", ["disallowance_components", "disallowance_trend"])
+@pytest.mark.parametrize("name", ["disallowance_components", "disallowance_trend", "compliance_kpis"])
 def test_figures_on_faults_shuffle_the_ledger_to_neither_outlets_nor_headers(spark, inputs, name):
     with recorded_writes(spark, {}) as plans:
         figures = physical_plan(QUERIES[name](spark, inputs.folder))
