@@ -40,6 +40,8 @@ Value = TypeVar("Value")
 
 # The steps that are joined by document. Whenever one is written, it is bucketed for that join.
 _BY_DOCUMENT = ("claims_to_price", "sold_goods", "original_goods")
+# Pricing sorts and hashes each row several times over, so its tasks get a smaller share than those of a join.
+_PRICING_WEIGHT = 2
 _HEADER_FIELDS = ("invoice_id", "retailer_id", "invoice_date", "channel", "txn_customer_type")
 
 
@@ -188,10 +190,15 @@ class AuditPlan:
 
     # Sales lines. Each feed is reduced to what the audits need, which both cycles can then share.
 
+    @step
+    def line_count(self) -> int:
+        """The number of billing lines that are dated in the window."""
+        return self._lines()[0].count()
+
     @step
     def sale_buckets(self) -> int:
         """Among how many tasks the billing lines are dealt, together with the claims on them."""
-        return max(self.claim_buckets, bucket_count(self.inputs.spark, self._lines()[0].count()))
+        return max(self.claim_buckets, bucket_count(self.inputs.spark, self.line_count))
 
     @step
     def sold_goods(self) -> DataFrame:
@@ -248,10 +255,15 @@ class AuditPlan:
 
     # Rate audit
 
+    @step
+    def price_buckets(self) -> int:
+        """Among how many tasks the pricing is dealt. A task holds the goods of its claims, so the lines count too."""
+        return max(self.claim_buckets, bucket_count(self.inputs.spark, _PRICING_WEIGHT * self.line_count))
+
     @step
     def rate_terms(self) -> SchemeTerms:
         """The terms that claims are priced by."""
-        return SchemeTerms.for_rates(self.written("master"), self.claim_buckets)
+        return SchemeTerms.for_rates(self.written("master"), self.price_buckets)
 
     @step
     def claims_to_price(self) -> DataFrame:

@@ -159,3 +159,19 @@ def test_figures_on_faults_shuffle_the_ledger_to_neither_outlets_nor_headers(spa
         figures = physical_plan(QUERIES[name](spark, inputs.folder))
     assert "/invoice_lines.parquet" not in figures
     assert "/retailers.parquet" not in "\n".join([figures, *plans])
+
+
+def test_long_invoices_are_priced_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(master, "_CLAIMS_PER_LANE", 1)
+    sold, products = [f"I{number}" for number in range(100)], [f"P{number}" for number in range(10)]
+    tables = {
+        "claims": [claim(invoice) for invoice in sold],
+        "lines": [line(invoice, product_id=product) for invoice in sold for product in products],
+        "scheme_master": [slab(members="|".join(products))],
+    }
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        plan = AuditPlan(inputs_of(spark, tmp_path, **tables))
+        tasks = plan.eligible_baskets.groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == plan.eligible_baskets.count() > 0 and max(sizes) < sum(sizes) / 5
