@@ -35,7 +35,8 @@ def invoiced_goods(
 ) -> DataFrame:
     """What each invoice sold, by the billing feed: one row per product, keyed like a claim.
 
-    Beside the `sub_brandform` stands the one that was known at mid-month, for `first_half_goods`.
+    Beside the `sub_brandform` stands the one that was known at mid-month, for `first_half_goods`. It is no
+    part of the grouping key, so it stays out of the shuffles unless it is read.
     The lines are summed where they meet their claims: in `buckets` partitions by `DOCUMENT_KEY`.
     """
     early = F.min(F.when(window.in_first_half("invoice_date"), folded("sub_brandform"))).alias("early_sub_brandform")
@@ -46,8 +47,8 @@ def invoiced_goods(
         .join(forms, F.expr(same_sale), "left")
         .withColumnRenamed("invoice_date", "ship_date")
         .repartition(buckets or bucket_count(invoice_lines.sparkSession), *DOCUMENT_KEY)
-        .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform", "early_sub_brandform")
-        .agg(*goods_totals())
+        .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform")
+        .agg(F.min("early_sub_brandform").alias("early_sub_brandform"), *goods_totals())
     )
 
 

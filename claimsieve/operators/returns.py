@@ -42,8 +42,9 @@ def returned_goods(claims: DataFrame, document_lines: DataFrame, products: DataF
         .drop("group_name")
         .distinct()
         .fillna("", "sub_brandform")
-        .groupBy(*AUDIT_KEY, "original_invoice_id", "sub_brandform", "reversal")
+        .groupBy(*AUDIT_KEY, "lane", "original_invoice_id", "sub_brandform", "reversal")
         .agg(*goods_totals())
+        .drop("lane")
         .withColumnsRenamed({"invoice_id": "return_id", "ship_date": "return_date"})
     )
 

@@ -175,3 +175,12 @@ def test_long_invoices_are_priced_in_more_tasks(spark, tmp_path, monkeypatch):
         tasks = plan.eligible_baskets.groupBy(F.spark_partition_id()).count().collect()
     sizes = [size for _, size in tasks]
     assert sum(sizes) == plan.eligible_baskets.count() > 0 and max(sizes) < sum(sizes) / 5
+
+
+def test_one_cycle_carries_no_mid_month_names_with_its_goods(inputs):
+    assert "early_sub_brandform" not in physical_plan(AuditPlan(inputs).eligible_baskets)
+
+
+def test_returned_goods_are_summed_in_their_lanes(inputs):
+    above_the_goods = physical_plan(AuditPlan(inputs).returned_goods).partition("SortMergeJoin")[0]
+    assert above_the_goods.count("Exchange") == 1
