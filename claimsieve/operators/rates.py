@@ -10,7 +10,7 @@ from claimsieve.operators.claims import AUDIT_KEY
 from claimsieve.operators.master import LANE_KEY, SchemeTerms
 from claimsieve.operators.overrides import with_override
 from claimsieve.operators.pricing import price_baskets, with_levels
-from claimsieve.operators.relational import in_parts, lookup, may_be_among, occurrence_number, union_ragged
+from claimsieve.operators.relational import in_parts, lookup, may_be_among, occurrence_number, range_count, union_ragged
 from claimsieve.run_window import RunWindow
 from claimsieve.sources.staging import materialize
 
@@ -69,7 +69,8 @@ def price_claims(baskets: DataFrame, usage: DataFrame, terms: SchemeTerms) -> Da
 
 def number_uses(priced: DataFrame) -> DataFrame:
     """Add the `use_number`, which counts a retailer's priced claims on a scheme through the period."""
-    return occurrence_number(priced, USAGE_KEY, ["ship_date", "invoice_id"], "use_number")
+    n_ranges = max(range_count(priced), priced.sparkSession.sparkContext.defaultParallelism)
+    return occurrence_number(priced, USAGE_KEY, ["ship_date", "invoice_id"], "use_number", n_ranges)
 
 
 def number_limited_uses(priced: DataFrame) -> DataFrame:

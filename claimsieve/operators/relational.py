@@ -1,5 +1,6 @@
 """Joins and rankings that the audits share. None of them sends a frequent key to a single task."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,6 +15,7 @@ _ALL_PARTITIONS = 2**31 - 1
 _SALTS = 32
 _MAX_SCREEN_CELLS = 1 << 21
 _KEYS_PER_CELL = 4
+_ROWS_PER_RANGE = 250_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -95,23 +97,36 @@ def keep_best(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def occurrence_number(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def range_count(rows: DataFrame) -> int:
+    """Into how many ranges stored `rows` are cut for a sort, so that each task gets a bounded share.
+
+    To find the bounds, Spark sends the driver some hundred rows per range, however few rows there are.
+    """
+    return max(1, math.ceil(rows.count() / _ROWS_PER_RANGE))
+
+
+def occurrence_number(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, n_ranges: int | None = None
+) -> DataFrame:
     """Add the column `name`, which numbers the rows of each non-null key from 1 in `order`."""
-    return running_total(rows, key, order, F.lit(1), name)
+    return running_total(rows, key, order, F.lit(1), name, n_ranges)
 
 
-def running_total(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str, n_ranges: int | None = None
+) -> DataFrame:
     """Add the column `name`: the sum of `value` over the rows of each non-null key, up to this one in `order`.
 
     The rows are cut into even ranges, so that a frequent key spreads over many tasks. Each range
-    is summed on its own, and what the key has in earlier ranges is added on top.
+    is summed on its own, and what the key has in earlier ranges is added on top. Without `n_ranges`, there
+    are as many as the session has shuffle partitions.
     """
 
     def up_to(window: Window, last_row: int) -> Column:
         return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
-    ranges = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges, name).withColumn("_value", value)
+    ranges = rows.repartitionByRange(n_ranges, *key, *order) if n_ranges else rows.repartitionByRange(*key, *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), name).withColumn("_value", value)
     piece = [*key, "_range"]
     offsets = (
         ranges.groupBy(piece)

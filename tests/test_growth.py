@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
-from claimsieve.operators import ledger, master, pricing, returns, risk
+from claimsieve.operators import ledger, master, pricing, rates, relational, returns, risk
 from claimsieve.operators.relational import may_be_among
 from claimsieve.queries.catalog import QUERIES
 from claimsieve.sources import buckets
@@ -184,3 +184,15 @@ def test_one_cycle_carries_no_mid_month_names_with_its_goods(inputs):
 def test_returned_goods_are_summed_in_their_lanes(inputs):
     above_the_goods = physical_plan(AuditPlan(inputs).returned_goods).partition("SortMergeJoin")[0]
     assert above_the_goods.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("ranges_per_core", [1, 3])
+def test_uses_are_numbered_in_as_many_ranges_as_they_fill(spark, monkeypatch, ranges_per_core):
+    monkeypatch.setattr(relational, "_ROWS_PER_RANGE", 10)
+    n_ranges = ranges_per_core * spark.sparkContext.defaultParallelism
+    key = ("'202404' AS period", "'S' AS scheme_code", "'R' AS retailer_id")
+    uses = spark.range(10 * n_ranges).selectExpr(*key, "date'2024-04-05' AS ship_date", "id AS invoice_id")
+    with recorded_writes(spark, {"spark.sql.shuffle.partitions": "1000"}) as plans:
+        numbered = rates.number_uses(uses)
+    assert re.findall(r"rangepartitioning\(.*?, (\d+)\)", "\n".join(plans)) == [str(n_ranges)]
+    assert rows_of(numbered, "invoice_id", "use_number") == [(number, number + 1) for number in range(10 * n_ranges)]
