@@ -298,7 +298,7 @@ def settlement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     amounts = ("settlement_disallowance", "return_disallowance")
     old = before.select(*AUDIT_KEY, *[F.col(name).alias(f"old_{name}") for name in ("past_settlement", *amounts)])
     return (
-        after.join(old, AUDIT_KEY)
+        after.join(never_broadcast(old), AUDIT_KEY)
         .where("past_settlement != old_past_settlement")
         .select(
             *(*CLAIM_KEY, "distributor_id", "amount", "past_settlement"),

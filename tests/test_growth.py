@@ -10,6 +10,7 @@ from claimsieve.operators import ledger, master, pricing, rates, relational, ret
 from claimsieve.operators.relational import may_be_among
 from claimsieve.queries.catalog import QUERIES
 from claimsieve.sources import buckets
+from claimsieve.sources.staging import materialize
 from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
 from tests.test_scale import recorded_writes
@@ -196,3 +197,15 @@ def test_uses_are_numbered_in_as_many_ranges_as_they_fill(spark, monkeypatch, ra
         numbered = rates.number_uses(uses)
     assert re.findall(r"rangepartitioning\(.*?, (\d+)\)", "\n".join(plans)) == [str(n_ranges)]
     assert rows_of(numbered, "invoice_id", "use_number") == [(number, number + 1) for number in range(10 * n_ranges)]
+
+
+def test_settlement_changes_broadcast_neither_ledger(spark):
+    def stored_ledger(past_settlement: str):
+        key = ("'202404' AS period", "id AS invoice_id", "'S' AS scheme_code", "date'2024-04-05' AS ship_date")
+        amounts = ("9 AS amount", "0 AS settlement_disallowance", "0 AS return_disallowance")
+        others = ("'D' AS distributor_id", "'' AS monthly_remark", f"{past_settlement} AS past_settlement")
+        return materialize(spark.range(100).selectExpr(*key, *amounts, *others), "ledger")
+
+    changes = ledger.settlement_changes(stored_ledger("id < 3"), stored_ledger("id < 5"))
+    assert [row.invoice_id for row in sorted(changes.collect())] == [3, 4]
+    assert "Broadcast" not in physical_plan(changes)
