@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.dates import SETTLEMENT_DATE_FORMATS, parse_date, period_of
 from claimsieve.functions.text import column_name, is_blank
-from claimsieve.operators.relational import keep_best, lookup, union_ragged
+from claimsieve.operators.relational import in_parts, keep_best, lookup, union_ragged
 from claimsieve.operators.sheets import PRIMARY, SECONDARY, SETTLEMENT
 
 IGNORED = "ignored"
@@ -118,7 +118,7 @@ def describe_files(files: DataFrame, sheet_rows: DataFrame, layout: SheetLayout)
     aliases = F.create_map(*pairs).cast("map<string,string>")
     return (
         files.drop("content")
-        .join(tops, "path", "left")
+        .join(in_parts(tops), "path", "left")
         .withColumn("col_nos", F.map_keys("cells"))
         .withColumn("headers", F.transform(F.expr("coalesce(map_values(cells), array())"), column_name))
         .withColumn("columns", F.transform("headers", lambda name: F.coalesce(F.try_element_at(aliases, name), name)))
@@ -157,7 +157,7 @@ def refused_deliveries(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 def sheet_records(described: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The rows below the headers, each with its file's description. Read their values with `cell`."""
-    return lookup(sheet_rows.where("row_no > 1").drop("error"), described, "path", "inner")
+    return lookup(sheet_rows.where("row_no > 1").drop("error"), in_parts(described), "path", "inner")
 
 
 def cell(column: str) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.operators import ledger, master, pricing, rates, relational, returns, risk
 from claimsieve.operators.relational import may_be_among
+from claimsieve.plans import loads
 from claimsieve.queries.catalog import QUERIES
 from claimsieve.sources import buckets
 from claimsieve.sources.staging import materialize
-from tests.builders import claim, inputs_of, line, rows_of, slab, write_tables
+from tests.builders import claim, inputs_of, line, rows_of, slab, workbook, write_tables
 from tests.plans import LONG_LINES, broadcast_tables, physical_plan, settings, steps_up_to_a_join
 from tests.test_scale import recorded_writes
 from tests.worked_month import worked_tables
@@ -209,3 +210,15 @@ def test_settlement_changes_broadcast_neither_ledger(spark):
     changes = ledger.settlement_changes(stored_ledger("id < 3"), stored_ledger("id < 5"))
     assert [row.invoice_id for row in sorted(changes.collect())] == [3, 4]
     assert "Broadcast" not in physical_plan(changes)
+
+
+def test_a_load_broadcasts_no_rows_of_its_workbooks(spark, warehouse, tmp_path):
+    headers = ["initiativecode", "initiativestartdate", "initiativeenddate"]
+    listed = [[f"S{number}", "20240430", "20240420"] for number in range(50)]
+    inputs = inputs_of(spark, tmp_path, workbooks=[workbook("Apr-24/Settlement.xlsx", headers, *listed)])
+    with recorded_writes(spark, {}) as plans:
+        loads.load_settlements(inputs.workbooks, warehouse)
+    assert rows_of(warehouse.table(loads.SHEET_TABLES["settlement"]).read(), "scheme_code") == sorted(
+        (code,) for code, *_ in listed
+    )
+    assert "/settlement-rows-" in plans[-1] and "Broadcast" not in "\n".join(plans)
