@@ -70,7 +70,7 @@ def with_override(rows: DataFrame, flag: str, selection: SchemeSelection, regist
     """Add the column `flag`: whether `selection` or the `scheme_overrides` in `registered` cover the row's scheme."""
     if registered is None:
         return rows.withColumn(flag, selection.matches())
-    marked = lookup(rows, registered.where(flag).select(*SCHEME_KEY, flag), SCHEME_KEY)
+    marked = lookup(rows, in_parts(registered.where(flag).select(*SCHEME_KEY, flag)), SCHEME_KEY)
     return marked.withColumn(flag, F.isnotnull(flag) | selection.matches())
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
-from claimsieve.operators import ledger, master, pricing, rates, relational, returns, risk
+from claimsieve.config import SchemeSelection
+from claimsieve.operators import ledger, master, overrides, pricing, rates, relational, returns, risk
 from claimsieve.operators.relational import may_be_among
 from claimsieve.plans import loads
 from claimsieve.queries.catalog import QUERIES
@@ -222,3 +223,11 @@ def test_a_load_broadcasts_no_rows_of_its_workbooks(spark, warehouse, tmp_path):
         (code,) for code, *_ in listed
     )
     assert "/settlement-rows-" in plans[-1] and "Broadcast" not in "\n".join(plans)
+
+
+def test_the_schemes_that_overrides_cover_are_not_broadcast(spark):
+    schemes = spark.range(100).selectExpr("'202404' AS period", "'S' || id AS scheme_code")
+    covered = materialize(schemes.withColumn("held", F.col("scheme_code").like("S_7")), "scheme_overrides")
+    held = overrides.with_override(schemes, "held", SchemeSelection(), covered).where("held")
+    assert sorted(row.scheme_code for row in held.collect()) == [f"S{tens}7" for tens in range(1, 10)]
+    assert "Broadcast" not in physical_plan(held)
