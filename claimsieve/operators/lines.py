@@ -37,16 +37,19 @@ def invoiced_goods(
 
     Beside the `sub_brandform` stands the one that was known at mid-month, for `first_half_goods`. It is no
     part of the grouping key, so it stays out of the shuffles unless it is read.
-    The lines are summed where they meet their claims: in `buckets` partitions by `DOCUMENT_KEY`.
+    The lines are summed where they meet their claims: in `buckets` partitions by `DOCUMENT_KEY`. The two
+    feeds meet in as many, so that a task's share of them does not grow with the feeds.
     """
+    buckets = buckets or bucket_count(invoice_lines.sparkSession)
     early = F.min(F.when(window.in_first_half("invoice_date"), folded("sub_brandform"))).alias("early_sub_brandform")
-    forms = _sub_brandforms(document_lines, early).withColumnRenamed("invoice_id", "document_id")
+    forms = _sub_brandforms(document_lines, early, buckets=buckets).withColumnRenamed("invoice_id", "document_id")
     same_sale = "trim(product_id) = product AND invoice_id = document_id AND trunc(invoice_date, 'month') = month"
     return (
         invoice_lines.select(*_GOODS_KEY, "qty", "gross", "net")
+        .repartition(buckets, F.trim("product_id"), "invoice_id", F.trunc("invoice_date", "month"))
         .join(forms, F.expr(same_sale), "left")
         .withColumnRenamed("invoice_date", "ship_date")
-        .repartition(buckets or bucket_count(invoice_lines.sparkSession), *DOCUMENT_KEY)
+        .repartition(buckets, *DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY, "product_id", "sub_brandform")
         .agg(F.min("early_sub_brandform").alias("early_sub_brandform"), *goods_totals())
     )
@@ -154,7 +157,10 @@ def _with_forms(goods: DataFrame, forms: DataFrame) -> DataFrame:
     return goods.join(forms, SALE_KEY, "left").drop("product", "month").withColumnRenamed("invoice_date", "ship_date")
 
 
-def _sub_brandforms(document_lines: DataFrame, *further: Column) -> DataFrame:
+def _sub_brandforms(document_lines: DataFrame, *further: Column, buckets: int | None = None) -> DataFrame:
     """The folded `sub_brandform` of each product as it was at a sale, which only the document feed knows."""
     least = F.min(folded("sub_brandform")).alias("sub_brandform")
-    return never_broadcast(_as_sales(document_lines).groupBy(SALE_KEY).agg(least, *further))
+    sales = _as_sales(document_lines)
+    if buckets:
+        sales = sales.repartition(buckets, *SALE_KEY)
+    return never_broadcast(sales.groupBy(SALE_KEY).agg(least, *further))

@@ -231,3 +231,12 @@ def test_the_schemes_that_overrides_cover_are_not_broadcast(spark):
     held = overrides.with_override(schemes, "held", SchemeSelection(), covered).where("held")
     assert sorted(row.scheme_code for row in held.collect()) == [f"S{tens}7" for tens in range(1, 10)]
     assert "Broadcast" not in physical_plan(held)
+
+
+def test_longer_feeds_meet_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_ROWS_PER_BUCKET", 100)
+    inputs = inputs_of(spark, tmp_path, lines=[line(f"I{number}") for number in range(1000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        goods = AuditPlan(inputs).sold_goods
+        assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", physical_plan(goods)) == ["10"] * 3
+        assert rows_of(goods.groupBy("sub_brandform").count()) == [("FORM A", 1000)]
