@@ -7,7 +7,7 @@ from claimsieve.functions.codes import is_site_code
 from claimsieve.functions.dates import period_start
 from claimsieve.functions.money import total
 from claimsieve.operators.claims import SCHEME_KEY
-from claimsieve.operators.relational import flag_exists, in_parts
+from claimsieve.operators.relational import flag_exists, in_parts, range_count
 from claimsieve.operators.release_rules import unmatched_codes
 from claimsieve.operators.sheets import PRIMARY, SECONDARY, rows_of
 
@@ -59,4 +59,6 @@ def readiness_check(
 def gap_report(readiness: DataFrame, gap: str) -> DataFrame:
     """The schemes with one kind of gap, largest amount first, for the team that owns that master."""
     unused = () if gap == "no_approval" else ("scheme_name", "scheme_end")
-    return readiness.where(F.col("gap") == gap).drop("gap", *unused).orderBy(F.desc("amount"), *SCHEME_KEY)
+    schemes = readiness.where(F.col("gap") == gap).drop("gap", *unused)
+    order = (F.desc("amount"), *SCHEME_KEY)
+    return schemes.repartitionByRange(range_count(schemes), *order).sortWithinPartitions(*order)

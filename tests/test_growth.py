@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve import AuditPlan, Inputs, RunWindow
 from claimsieve.config import SchemeSelection
-from claimsieve.operators import ledger, master, overrides, pricing, rates, relational, returns, risk
+from claimsieve.operators import ledger, master, overrides, pricing, rates, readiness, relational, returns, risk
 from claimsieve.operators.relational import may_be_among
 from claimsieve.plans import loads
 from claimsieve.queries.catalog import QUERIES
@@ -240,3 +240,14 @@ def test_longer_feeds_meet_in_more_tasks(spark, tmp_path, monkeypatch):
         goods = AuditPlan(inputs).sold_goods
         assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", physical_plan(goods)) == ["10"] * 3
         assert rows_of(goods.groupBy("sub_brandform").count()) == [("FORM A", 1000)]
+
+
+def test_a_gap_report_is_sorted_in_as_many_ranges_as_it_fills(spark, monkeypatch):
+    monkeypatch.setattr(relational, "_ROWS_PER_RANGE", 100)
+    columns = ("'202404' AS period", "'S' || id AS scheme_code", "id * 7 % 600 AS amount")
+    gaps = materialize(spark.range(600).selectExpr(*columns, "IF(id < 300, 'no_rule', 'no_master') AS gap"), "gaps")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        report = readiness.gap_report(gaps, "no_rule")
+        assert re.findall(r"rangepartitioning\(.*?, (\d+)\)", physical_plan(report)) == ["3"]
+        amounts = [row.amount for row in report.collect()]
+    assert amounts == sorted((number * 7 % 600 for number in range(300)), reverse=True)
